@@ -46,6 +46,8 @@ _UPPER_TAIL = (
      86.7807322029461, 16.064177579207, 1.75566716318264, 8.83883476483184e-2),
 )
 _TAIL_VANISHES_AT = 39
+# From here on Student's t is normal to eight digits, while the beta function starts to lose its own.
+_MAX_DOF = 10**8
 
 
 def _polynomial(coefficients: Sequence[float], x: str) -> str:
@@ -101,7 +103,8 @@ def _regularized_beta(x: str, a: str, b: str) -> str:
 
 def with_t_pvalue(df: DataFrame, t: str, dof: str, name: str, two_sided: bool = True) -> DataFrame:
     """Add the two-sided or the upper tail of Student's t; null where the statistic is undefined."""
-    both = _regularized_beta(f"try_divide({dof}, ({dof}) + {t} * {t})", f"({dof}) / 2", "0.5D")
+    dof = f"IF({dof} > {_MAX_DOF}, {_MAX_DOF}, {dof})"
+    both = _regularized_beta(f"try_divide({dof}, {dof} + {t} * {t})", f"{dof} / 2", "0.5D")
     tail = "_tails" if two_sided else f"IF({t} > 0, _tails / 2, 1 - _tails / 2)"
     staged = df.selectExpr("*", f"{both} AS _tails")
     return staged.selectExpr("* EXCEPT (_tails)", f"{tail} AS {name}")
@@ -116,5 +119,5 @@ def with_f_pvalue(df: DataFrame, f: str, dof_model: str, dof_resid: str, name: s
 
 def t_quantile(spark: SparkSession, probability: float, dof: int) -> float:
     """One quantile of Student's t."""
-    distributions = spark._jvm.org.apache.commons.math3.distribution
-    return distributions.TDistribution(float(dof), 1e-13).inverseCumulativeProbability(probability)
+    student = spark._jvm.org.apache.commons.math3.distribution.TDistribution
+    return student(float(min(dof, _MAX_DOF)), 1e-13).inverseCumulativeProbability(probability)

@@ -14,7 +14,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import double
@@ -87,8 +87,10 @@ class TreeEnsemble:
         return small_frame(spark, rows, "feature string, importance double, rank int")
 
 
-def _vector(design: Design):
-    return array_to_vector(F.expr(design.features()))
+def _vector(design: Design) -> Column:
+    """Vectors cannot hold nulls, so an incomplete row gets zeros; its prediction is discarded."""
+    zeros = f"array_repeat(0D, {len(design.terms)})"
+    return array_to_vector(F.expr(f"IF(complete, {design.features()}, {zeros})"))
 
 
 def _examples(

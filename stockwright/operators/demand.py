@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.ordering import top_n
+
 SERIES = ("series_id",)
 SEASON = 52
 HOLDOUT = 26
@@ -149,6 +151,11 @@ def baseline_backtest(
     )
 
 
+def latest_weeks(weeks: DataFrame, n: int, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The last ``n`` rows of each series."""
+    return top_n(weeks, [F.desc("week_no")], n, keys).drop("rank")
+
+
 def as_arrays(weeks: DataFrame, *columns: str, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series, in which ``week_no`` and ``columns`` are arrays in week order."""
     fields = ["week_no", *columns]
@@ -172,7 +179,8 @@ def features_after(values: str) -> list[str]:
 
 def next_week_features(weeks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series, the lags and means from which its next week will be forecast."""
-    return as_arrays(weeks, "demand_cartons", keys=keys).selectExpr(
+    recent = latest_weeks(weeks, max(LAGS + MEAN_WIDTHS), keys)
+    return as_arrays(recent, "demand_cartons", keys=keys).selectExpr(
         *keys, "element_at(week_no, -1) + 1 AS week_no", *features_after("demand_cartons")
     )
 
@@ -180,11 +188,12 @@ def next_week_features(weeks: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
 def latest_year(weeks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The ``total`` and ``weekly_std`` of the last season of each series that has a full one."""
     return (
-        holdout_split(weeks, keys, SEASON)
-        .filter(f"split = 'test' AND series_rows >= {SEASON}")
+        latest_weeks(weeks, SEASON, keys)
         .groupBy(*keys)
         .agg(
+            F.expr("count(*) AS weeks"),
             F.expr("sum(demand_cartons) AS total"),
             F.expr("stddev_samp(demand_cartons) AS weekly_std"),
         )
+        .filter(f"weeks = {SEASON}")
     )

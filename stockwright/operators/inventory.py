@@ -87,6 +87,11 @@ def reorder_point(skus: DataFrame, days: int = DAYS_PER_YEAR) -> DataFrame:
     return safety_stock(skus).selectExpr("*", f"{point} AS reorder_point")
 
 
+def stock_policy(skus: DataFrame) -> DataFrame:
+    """The plannable SKUs with their safety stocks and reorder points."""
+    return reorder_point(plannable(skus))
+
+
 def stock_cover(skus: DataFrame) -> DataFrame:
     """As much of safety stock and reorder point as each row of an unchecked master allows."""
     point = f"IF({_VALID['annual_demand_units']}, reorder_point, NULL) AS reorder_point"
@@ -312,7 +317,7 @@ def demand_driven_reorder_point(skus: DataFrame, latest_year: DataFrame) -> Data
         "total AS annual_demand_units",
         "weekly_std / sqrt(7) AS daily_demand_std",
     )
-    master = reorder_point(plannable(skus)).selectExpr(
+    master = stock_policy(skus).selectExpr(
         "sku_id", "lead_time_days", "service_level_target", "reorder_point AS master_point"
     )
     return reorder_point(master.join(observed, "sku_id")).selectExpr(

@@ -55,9 +55,10 @@ subsets(txn_id, items, total) AS (
     UNION ALL
     SELECT txn_id, list_append(items, item), subsets.total
     FROM subsets JOIN frequent USING (txn_id) WHERE item > items[-1]
+    QUALIFY 20 * count(*) OVER (PARTITION BY items, item) >= subsets.total
 )
 SELECT items, len(items)::INT AS item_count, count(*) AS baskets, count(*) / total AS support
-FROM subsets GROUP BY items, total HAVING 20 * count(*) >= total
+FROM subsets GROUP BY items, total
 """
 
 COLOCATION_PARTNERS = f"""

@@ -51,6 +51,12 @@ def demand_series_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return series.series_audit(read_input(spark, input_dir, "demand"))
 
 
+def recent_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The latest ten weeks of every series, to show beside its forecast."""
+    weeks = series.current_weeks(read_input(spark, input_dir, "demand"))
+    return series.latest_weeks(weeks.drop("loaded_at"), 10)
+
+
 def demand_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lags, means and seasonal terms on which the boosted forecaster trains."""
     return series.demand_features(_weeks(spark, input_dir))

@@ -36,6 +36,8 @@ SELECT raw.*, coalesce(n, 0) AS weeks, first_week, last_week,
 FROM raw LEFT JOIN usable USING (series_id)
 """
 
+RECENT_DEMAND = f"WITH {WEEKS} SELECT * EXCLUDE (loaded_at, i, n) FROM weeks WHERE n - i < 10"
+
 DEMAND_FEATURES = f"""
 WITH {WEEKS}
 SELECT series_id, week_no, demand_cartons, promo_flag, festival_flag,

@@ -27,9 +27,8 @@ def plan_inventory(spark: SparkSession, input_dir: str, output_dir: str | None =
     return publish(results, output_dir)["Replenishment_Plan"]
 
 
-def stock_policy(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The plannable SKUs with their safety stocks and reorder points."""
-    return inventory.reorder_point(inventory.plannable(read_input(spark, input_dir, "skus")))
+def _policy(spark: SparkSession, input_dir: str) -> DataFrame:
+    return inventory.stock_policy(read_input(spark, input_dir, "skus"))
 
 
 def _cycles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,17 +71,17 @@ def abc_migration(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def expected_service_level(spark: SparkSession, input_dir: str) -> DataFrame:
     """The service that each rounded policy gives if lead-time demand is normal."""
-    return inventory.expected_service_level(stock_policy(spark, input_dir))
+    return inventory.expected_service_level(_policy(spark, input_dir))
 
 
 def sampled_service_level(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each policy's service over 10,000 cycles drawn from its SKU's own demand figures."""
-    return inventory.sampled_service_level(stock_policy(spark, input_dir))
+    return inventory.sampled_service_level(_policy(spark, input_dir))
 
 
 def service_level_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The service that each reorder point gave in its SKU's real cycles."""
-    return inventory.service_level_audit(stock_policy(spark, input_dir), _cycles(spark, input_dir))
+    return inventory.service_level_audit(_policy(spark, input_dir), _cycles(spark, input_dir))
 
 
 def abc_service_gaps(spark: SparkSession, input_dir: str) -> DataFrame:

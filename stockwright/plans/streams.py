@@ -11,8 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.models.linear import LinearModel
-from stockwright.operators import delays, freight, quality
-from stockwright.plans.inventory import stock_policy
+from stockwright.operators import delays, freight, inventory, quality
 from stockwright.sources.storage import exists, work_folder
 from stockwright.sources.tables import read_input
 from stockwright.streaming import monitors, scoring, upserts
@@ -124,7 +123,7 @@ def stream_weekly_lead_times(
 def stream_stockouts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The four-week windows in which a SKU's service was below its target."""
     stored, cycles, folder = _backlog(spark, input_dir, "stock_cycles", output_dir)
-    policy = stock_policy(spark, input_dir)
+    policy = inventory.stock_policy(read_input(spark, input_dir, "skus"))
     return monitors.service_shortfalls(cycles, policy, folder, stored).catch_up()
 
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators import quality
+from stockwright.operators.ordering import running_totals
+from stockwright.operators.skew import join_lookup
+from stockwright.sources.schemas import event_time
 from stockwright.sources.storage import materialize, work_folder
-from stockwright.sources.tables import Results, publish, read_input
+from stockwright.sources.tables import Results, conform, publish, read_input
 from stockwright.sources.workbooks import (
-    LAYOUTS,
+    SHEET_TABLES,
     archive_uploads,
+    read_folder,
     scan_workbooks,
     sheet_rows,
     sheet_statuses,
@@ -22,10 +26,32 @@ DEPOT_KINDS = ("inventory", "demand", "quality")
 def workbook_results(uploads: DataFrame, kind: str) -> Results:
     """A table per sheet from the files that have all their sheets, and the files skipped."""
     scan = materialize(scan_workbooks(uploads))
-    sheets = {sheet: sheet_rows(scan.filter("file_ok"), kind, sheet) for sheet in LAYOUTS[kind]}
+    intact = scan.filter("file_ok")
+    sheets = {sheet: sheet_rows(intact, kind, sheet) for sheet in SHEET_TABLES[kind]}
     return {**sheets, "Skipped_Files": sheet_statuses(scan).filter("status != 'ok'")}
 
 
+def import_workbooks(spark: SparkSession, folder: str, kind: str, input_dir: str) -> DataFrame:
+    """Turn a folder of workbooks of one kind into input tables, and return the files skipped.
+
+    Sheets lack some columns of the tables. A row counts as recorded when its file was last changed,
+    each demand file is one series, and inspections are numbered by file and row.
+    """
+    uploads = read_folder(spark, folder, kind)
+    results = workbook_results(uploads, kind)
+    times = materialize(uploads.select("source_file", "uploaded_at"))
+    for sheet, table in SHEET_TABLES[kind].items():
+        rows = join_lookup(results[sheet], times, "source_file", "sheet_row")
+        if table == "demand":
+            rows = rows.selectExpr("*", "source_file AS series_id")
+        if table == "inspections":
+            rows = running_totals(rows, ["source_file", "sheet_row"], {"inspection_id": "1"})
+        if recorded := event_time(table):
+            rows = rows.withColumnRenamed("uploaded_at", recorded)
+        conform(rows, table).write.parquet(f"{input_dir}/{table}.parquet")
+    return results["Skipped_Files"]
+
+
 def _uploads(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
     return read_input(spark, input_dir, "workbooks").filter(F.col("kind").isin(*kinds))
 

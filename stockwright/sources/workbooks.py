@@ -18,34 +18,21 @@ from pyspark.sql.types import StructType
 
 from stockwright.functions.numbers import finite
 from stockwright.session import ship_with_tasks, shuffle_partitions
-from stockwright.sources.schemas import SCHEMAS
+from stockwright.sources.schemas import SCHEMAS, event_time
 from stockwright.sources.storage import qualified
 from stockwright.sources.xlsx import read_sheets
 
 ship_with_tasks(__name__)
 
-
-def _without(table: str, *columns: str) -> dict[str, str]:
-    return {name: kind for name, kind in SCHEMAS[table].items() if name not in columns}
-
-
-# The sheets, with their columns and types, that each kind of workbook must have.
-LAYOUTS: dict[str, dict[str, dict[str, str]]] = {
-    "demand": {
-        "Demand": {"week_start": "date", **_without("demand", "series_id", "loaded_at")},
-    },
-    "inventory": {"SKUs": SCHEMAS["skus"]},
-    "delays": {"Shipments": _without("shipments", "dispatched_at")},
-    "quality": {
-        "Inspections": _without("inspections", "inspection_id", "recorded_at"),
-        "LeadTimes": _without("lead_times", "received_at"),
-    },
-    "freight": {"Shipments": _without("freight", "invoiced_at")},
-    "tender": {"Lanes": _without("lanes", "requested_at")},
-    "segments": {
-        "SKU_Profile": SCHEMAS["sku_profile"],
-        "Transactions": _without("basket_lines", "scanned_at"),
-    },
+# The sheets that each kind of workbook must have, and the input table that each one holds.
+SHEET_TABLES = {
+    "demand": {"Demand": "demand"},
+    "inventory": {"SKUs": "skus"},
+    "delays": {"Shipments": "shipments"},
+    "quality": {"Inspections": "inspections", "LeadTimes": "lead_times"},
+    "freight": {"Shipments": "freight"},
+    "tender": {"Lanes": "lanes"},
+    "segments": {"SKU_Profile": "sku_profile", "Transactions": "basket_lines"},
 }
 
 _SCAN_SCHEMA = (
@@ -53,11 +40,18 @@ _SCAN_SCHEMA = (
     " data_rows bigint, sheet_row int, cells array<struct<kind: string, text: string>>"
 )
 _ROWS_PER_BATCH = 5_000
-# Spreadsheets count days from this date.
+# Spreadsheets count days from this date; these counts reach the years 1 and 9999.
 _DAY_ZERO = "DATE '1899-12-30'"
 _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
 
 
+def sheet_columns(table: str) -> dict[str, str]:
+    """The columns, dates first, of a table's sheet: all but those that loading assigns."""
+    assigned = ("series_id", "inspection_id", event_time(table))
+    dates_first = sorted(SCHEMAS[table].items(), key=lambda column: column[1] != "date")
+    return {name: kind for name, kind in dates_first if name not in assigned}
+
+
 def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The xlsx files at any depth of a folder as uploads, named by their relative paths.
 
@@ -109,11 +103,15 @@ def scan_workbooks(uploads: DataFrame) -> DataFrame:
     """A status row for each sheet that a file's kind requires, and its data rows as raw cells."""
     schema = StructType.fromDDL(_SCAN_SCHEMA)
     record_type = pa.struct(to_arrow_schema(schema))
+    wanted = {
+        kind: {sheet: list(sheet_columns(table)) for sheet, table in sheets.items()}
+        for kind, sheets in SHEET_TABLES.items()
+    }
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for upload in batch.to_pylist():
-                sheets = read_sheets(upload["content"], LAYOUTS[upload["kind"]])
+                sheets = read_sheets(upload["content"], wanted[upload["kind"]])
                 file_ok = all(status == "ok" for status, _, _ in sheets.values())
                 for sheet, (status, missing, rows) in sheets.items():
                     origin = upload["source_file"], sheet, file_ok, status
@@ -127,7 +125,7 @@ def scan_workbooks(uploads: DataFrame) -> DataFrame:
 
     # Decoding a file costs far more than moving it, so the files are spread evenly first.
     return (
-        uploads.filter(F.col("kind").isin(*LAYOUTS))
+        uploads.filter(F.col("kind").isin(*SHEET_TABLES))
         .select("source_file", "kind", "content")
         .repartition(shuffle_partitions(uploads.sparkSession), "source_file")
         .mapInArrow(decode, schema)
@@ -162,7 +160,7 @@ def _typed(cell: str, kind: str) -> str:
 
 def sheet_rows(scan: DataFrame, kind: str, sheet: str) -> DataFrame:
     """The typed rows of one sheet over all scanned files of a kind, with where each came from."""
-    columns = enumerate(LAYOUTS[kind][sheet].items())
+    columns = enumerate(sheet_columns(SHEET_TABLES[kind][sheet]).items())
     return scan.filter(f"sheet = '{sheet}' AND sheet_row IS NOT NULL").selectExpr(
         "source_file",
         "sheet_row",
