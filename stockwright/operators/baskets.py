@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import double, exact, rounded
 from stockwright.operators.components import connected_components
-from stockwright.operators.cooccurrence import PAIR, pair_counts
+from stockwright.operators.cooccurrence import PAIR, join_both_items, pair_counts
 from stockwright.operators.ordering import top_n
-from stockwright.operators.skew import join_lookup, with_overall
+from stockwright.operators.skew import Lookup, join_lookup, with_overall
 from stockwright.session import shuffle_partitions, small_frame
 from stockwright.sources.storage import materialize
 
@@ -67,13 +67,11 @@ def pair_support(
     Rows also carry each item's own count, ``baskets_a`` and ``baskets_b``, and the ``total``.
     """
     members = materialize(members)
-    items = materialize(_item_counts(members))
     total = _basket_total(members)
     needed = max(min_baskets, _baskets_needed(min_support, total))
-    pairs = pair_counts(members, items, needed)
-    for side, other in ("ab", "ba"):
-        own = items.filter(f"baskets >= {needed}").toDF(f"item_{side}", f"baskets_{side}")
-        pairs = join_lookup(pairs, own, f"item_{side}", f"item_{other}")
+    # No pair is in more baskets than either of its items.
+    items = Lookup(_item_counts(members).filter(f"baskets >= {needed}"), "item")
+    pairs = join_both_items(pair_counts(members, items, needed), items)
     return pairs.selectExpr(
         *PAIR, "baskets", f"baskets / {total} AS support", "baskets_a", "baskets_b", f"{total}L AS total"
     )

@@ -45,14 +45,51 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     return F.broadcast(small_frame(df.sparkSession, salts, heavy.toDF(key, "_salts").schema))
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    sizes = [str(_BYTES_PER_FIELD * len(df.columns))] + [
-        f"coalesce(octet_length(string({name})), 0L)"
-        for name, kind in df.dtypes
-        if kind.startswith(("string", "binary", "array", "map", "struct"))
-    ]
-    size = df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    return size <= _setting(df, BROADCAST_BYTES)
+class Lookup:
+    """A table with one row per key. It is computed and measured once, however often it is joined."""
+
+    def __init__(self, df: DataFrame, key: str):
+        self._table, self._key = materialize(df), key
+        widths = [str(_BYTES_PER_FIELD * len(df.columns))] + [
+            f"coalesce(octet_length(string({name})), 0L)"
+            for name, kind in df.dtypes
+            if kind.startswith(("string", "binary", "array", "map", "struct"))
+        ]
+        self.rows, size = self._table.selectExpr("count(*)", f"sum({' + '.join(widths)})").first()
+        self._is_small = (size or 0) <= _setting(df, BROADCAST_BYTES)
+
+    def join(
+        self,
+        rows: DataFrame,
+        spread_by: str,
+        how: str = "inner",
+        suffix: str = "",
+        history: DataFrame | None = None,
+    ) -> DataFrame:
+        """Inner or left join of ``rows`` to this table, whose columns and key get the ``suffix``.
+
+        A small table is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
+        spread by a hash of ``spread_by`` and its row of this table repeated to match. A stream
+        cannot be counted, so its hot keys are taken from ``history``, its past rows.
+        """
+        key = self._key + suffix
+        table = self._table.toDF(*(column + suffix for column in self._table.columns))
+        if self._is_small:
+            return rows.join(F.broadcast(table), key, how)
+
+        if history is None and not rows.isStreaming:
+            rows = history = materialize(rows)
+        hot = None if history is None else hot_keys(history, key)
+        if hot is None:
+            return rows.join(table.hint("merge"), key, how)
+
+        salted_rows = rows.join(hot, key, "left").selectExpr(
+            "* EXCEPT (_salts)", f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
+        )
+        salted_table = table.join(hot, key, "left").selectExpr(
+            "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+        )
+        return salted_rows.join(salted_table.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -63,29 +100,8 @@ def join_lookup(
     how: str = "inner",
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of ``rows`` to a ``lookup`` that has one row per key.
-
-    The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, with
-    the rows of each hot key spread by a hash of ``spread_by`` and its lookup row repeated to match.
-    A stream cannot be counted, so its hot keys are taken from ``history``, its past rows.
-    """
-    lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-
-    if history is None and not rows.isStreaming:
-        rows = history = materialize(rows)
-    hot = None if history is None else hot_keys(history, key)
-    if hot is None:
-        return rows.join(lookup.hint("merge"), key, how)
-
-    salted_rows = rows.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_salts)", f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
-    )
-    salted_lookup = lookup.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    )
-    return salted_rows.join(salted_lookup.hint("merge"), [key, "_salt"], how).drop("_salt")
+    """``Lookup.join`` for a table that is joined only once."""
+    return Lookup(lookup, key).join(rows, spread_by, how, history=history)
 
 
 def with_overall(df: DataFrame, source: DataFrame | None = None, **aggregates: str) -> DataFrame:

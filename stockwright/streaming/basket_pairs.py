@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockwright.operators.baskets import MIN_SHARED_BASKETS, basket_members
+from stockwright.operators.baskets import MIN_SHARED_BASKETS
 from stockwright.operators.cooccurrence import (
+    BULK_SIZE,
     PAIR,
     combine_counts,
+    join_both_items,
     ordinary_tallies,
+    split_by_size,
     sum_by_pair,
-    with_bulk_size,
 )
-from stockwright.operators.skew import join_lookup
+from stockwright.operators.skew import Lookup, join_lookup
 from stockwright.sources.storage import materialize
 from stockwright.streaming.job import StreamJob, batch_job
 from stockwright.streaming.stored_table import StoredTable, latest_by
@@ -21,6 +24,23 @@ _MEMBERS = "txn_id string, item string"
 _COUNTS = "item_a string, item_b string, baskets bigint"
 
 
+def _touched_baskets(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """All members of the receipts in ``lines``, flagged ``fresh``, ``is_bulk`` and ``was_bulk``."""
+    arrived = lines.filter("item IS NOT NULL").selectExpr("txn_id", "item", "true AS fresh")
+    known = join_lookup(stored, arrived.select("txn_id").distinct(), "txn_id", "item")
+    members = materialize(
+        known.selectExpr("txn_id", "item", "false AS fresh")
+        .unionByName(arrived)
+        .groupBy("txn_id", "item")
+        .agg(F.expr("every(fresh) AS fresh"))
+    )
+    sizes = members.groupBy("txn_id").agg(
+        F.expr(f"count(*) > {BULK_SIZE} AS is_bulk"),
+        F.expr(f"count_if(NOT fresh) > {BULK_SIZE} AS was_bulk"),
+    )
+    return join_lookup(members, sizes.filter("is_bulk"), "txn_id", "item", "left").fillna(False)
+
+
 def basket_pairs(
     basket_lines: DataFrame, folder: str, min_baskets: int = MIN_SHARED_BASKETS
 ) -> StreamJob:
@@ -36,30 +56,19 @@ def basket_pairs(
     tallies = StoredTable(spark, f"{folder}/tallies", _COUNTS, sum_by_pair)
     pairs = StoredTable(spark, f"{folder}/table", _COUNTS, latest_by(*PAIR))
 
-    def in_bulk(sized: DataFrame) -> DataFrame:
-        return sized.filter("bulk_size IS NOT NULL").select("txn_id", "item")
-
     def apply(lines: DataFrame, batch_id: int) -> None:
-        arrived = materialize(basket_members(lines))
-        receipts = arrived.select("txn_id").distinct()
-        known = materialize(join_lookup(members.read(), receipts, "txn_id", "item"))
-        fresh = materialize(arrived.join(known, ["txn_id", "item"], "anti"))
-        before, after = with_bulk_size(known), with_bulk_size(known.unionByName(fresh))
-
-        taken_back = ordinary_tallies(before).selectExpr(*PAIR, "-baskets AS baskets")
-        change = sum_by_pair(ordinary_tallies(after).unionByName(taken_back))
+        touched = _touched_baskets(members.read(), lines)
+        now = ordinary_tallies(touched.filter("NOT is_bulk"))
+        before = ordinary_tallies(touched.filter("NOT fresh AND NOT was_bulk"))
+        change = sum_by_pair(now.unionByName(before.selectExpr(*PAIR, "-baskets AS baskets")))
         tallies.commit(change.filter("baskets != 0"), batch_id)
-        bulk.commit(in_bulk(after).join(in_bulk(before), ["txn_id", "item"], "anti"), batch_id)
-
-        items = materialize(after.select("item").distinct())
-
-        def among_touched(counts: DataFrame) -> DataFrame:
-            counts = join_lookup(counts, items.toDF("item_a"), "item_a", "item_b")
-            return join_lookup(counts, items.toDF("item_b"), "item_b", "item_a")
+        bulk.commit(touched.filter("is_bulk AND (fresh OR NOT was_bulk)"), batch_id)
 
-        touched_bulk = join_lookup(with_bulk_size(bulk.read()), items, "item", "txn_id")
-        pairs.commit(combine_counts(tallies.read(among_touched), touched_bulk, min_baskets), batch_id)
+        items = Lookup(touched.select("item").distinct(), "item")
+        tallied = tallies.read(lambda rows: join_both_items(rows, items))
+        _, bulk_members = split_by_size(bulk.read())
+        pairs.commit(combine_counts(tallied, items.join(bulk_members, "txn_id"), min_baskets), batch_id)
         # Last, so that a batch which is delivered again finds the same lines to be fresh.
-        members.commit(fresh, batch_id)
+        members.commit(touched.filter("fresh"), batch_id)
 
     return batch_job(basket_lines, folder, apply, pairs.read)
