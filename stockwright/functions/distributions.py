@@ -46,7 +46,7 @@ _UPPER_TAIL = (
      86.7807322029461, 16.064177579207, 1.75566716318264, 8.83883476483184e-2),
 )
 _TAIL_VANISHES_AT = 39
-# From here on Student's t is normal to eight digits, while the beta function starts to lose its own.
+# From here on Student's t is normal to eight digits, and the beta function starts to lose digits.
 _MAX_DOF = 10**8
 
 

@@ -26,7 +26,9 @@ class Design:
     rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Design:
+    def fit(
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
+    ) -> Design:
         """Learn means, population deviations (1 for a constant) and levels from complete rows."""
         moments = [
             f"IF(min({c}) < max({c}), array(avg({c}), stddev_pop({c})),"
@@ -49,9 +51,11 @@ class Design:
         return [f"_level_{column}" for column in self.levels]
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Add level numbers (from 1; 0 when unseen) and the flags ``complete``, ``known_levels``."""
+        """Add level numbers (from 1; 0 if unseen), ``complete`` and ``known_levels``."""
         numbers = {
-            code: F.coalesce(F.array_position(F.lit(levels).cast("array<string>"), F.col(c)), F.lit(0))
+            code: F.coalesce(
+                F.array_position(F.lit(levels).cast("array<string>"), F.col(c)), F.lit(0)
+            )
             for code, (c, levels) in zip(self.codes, self.levels.items(), strict=True)
         }
         known = " AND ".join([f"{self.rows} > 0", *(f"{code} > 0" for code in self.codes)])
@@ -89,11 +93,15 @@ def _levels(rows: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]
         return {}
     found = rows.unpivot([], list(categorical), "column", "level").distinct().take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(categorical)} have over {MAX_LEVELS} levels; group them first")
+        raise ValueError(
+            f"{', '.join(categorical)} have over {MAX_LEVELS} levels; group them first"
+        )
     return {c: sorted(level for column, level in found if column == c) for c in categorical}
 
 
-def standardize(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
+def standardize(
+    df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None
+) -> DataFrame:
     """Add ``z_<column>`` for each column, scaled by ``fit_on`` or else by ``df`` itself."""
     return df.selectExpr("*", *Design.fit(df if fit_on is None else fit_on, columns).z_columns())
 

@@ -68,7 +68,9 @@ class TreeEnsemble:
         for number, part in enumerate(self.parts):
             scored = part.transform(scored).withColumnRenamed("_prediction", f"_part{number}")
         counts = self._tree_counts()
-        total = " + ".join(f"{double(count)} * _part{number}" for number, count in enumerate(counts))
+        total = " + ".join(
+            f"{double(count)} * _part{number}" for number, count in enumerate(counts)
+        )
         allowed = "complete" if unseen_as_first else "complete AND known_levels"
         return scored.selectExpr(
             *(f"`{column}`" for column in df.columns),

@@ -73,7 +73,12 @@ def pair_support(
     items = Lookup(_item_counts(members).filter(f"baskets >= {needed}"), "item")
     pairs = join_both_items(pair_counts(members, items, needed), items)
     return pairs.selectExpr(
-        *PAIR, "baskets", f"baskets / {total} AS support", "baskets_a", "baskets_b", f"{total}L AS total"
+        *PAIR,
+        "baskets",
+        f"baskets / {total} AS support",
+        "baskets_a",
+        "baskets_b",
+        f"{total}L AS total",
     )
 
 
@@ -131,7 +136,9 @@ def frequent_itemsets(members: DataFrame, min_support: float = MIN_SUPPORT) -> D
     found = small_frame(spark, [], "items array<string>, freq bigint")
     if remaining := reduced.count():
         # MLlib rounds support times rows up; half a basket less keeps the boundary exact.
-        miner = FPGrowth(minSupport=(needed - 0.5) / remaining, numPartitions=shuffle_partitions(spark))
+        miner = FPGrowth(
+            minSupport=(needed - 0.5) / remaining, numPartitions=shuffle_partitions(spark)
+        )
         found = miner.fit(reduced).freqItemsets
     return found.selectExpr(
         "sort_array(items) AS items",

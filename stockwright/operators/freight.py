@@ -104,7 +104,9 @@ def ols_diagnostics(
     )
 
 
-def lane_quotes(lanes: DataFrame, ols: LinearModel, forest: TreeEnsemble | None = None) -> DataFrame:
+def lane_quotes(
+    lanes: DataFrame, ols: LinearModel, forest: TreeEnsemble | None = None
+) -> DataFrame:
     """Add each lane's ``status`` and its quotes in whole rupees, null unless it is "quoted".
 
     Lanes are encoded with the training levels, so one lane never affects the quote of another.

@@ -22,7 +22,9 @@ def _sliced(df: DataFrame, order: Order, key: str | None) -> DataFrame:
     """Add ``_group`` and ``_slice``. The checkpoint fixes the sampled cuts for every later read."""
     ranges = df.repartitionByRange(*([key] if key else []), *order)
     group = f"struct({key})" if key else "0"
-    return materialize(ranges.selectExpr("*", f"{group} AS _group", "spark_partition_id() AS _slice"))
+    return materialize(
+        ranges.selectExpr("*", f"{group} AS _group", "spark_partition_id() AS _slice")
+    )
 
 
 def _window_totals(
@@ -46,7 +48,8 @@ def _sliced_totals(
         *(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
     )
     whole = "(PARTITION BY _group)"
-    earlier = "(PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"(PARTITION BY _group ORDER BY _slice {frame})"
     # Only the first and the last group of a slice can reach into another one.
     carried = subtotals.selectExpr(
         "_group",

@@ -23,7 +23,8 @@ def column_profile(df: DataFrame) -> DataFrame:
             'row_count', {rows_where('true')},
             'repeated_rows', {rows_where('true')} - count(*),
             'null_count', {rows_where(f'{name} IS NULL')},
-            'non_finite_count', {rows_where(f'NOT {finite(name)}') if kind == 'double' else '0L'})"""
+            'non_finite_count', {rows_where(f'NOT {finite(name)}') if kind == 'double' else '0L'}
+        )"""
         for name, kind in df.dtypes
     ]
     return (

@@ -215,7 +215,8 @@ def lead_time_test(
         f"{rounded('deviation', 2)} AS std_dev",
         f"{rounded('t', 2)} AS t_stat",
         f"{rounded('p', 4)} AS one_sided_p",
-        f"IF(p < {double(alpha)}, 'breaches promise', 'consistent with promise') AS verdict_at_5pct",
+        f"""CASE WHEN p < {double(alpha)} THEN 'breaches promise'
+                 ELSE 'consistent with promise' END AS verdict_at_5pct""",
     )
 
 

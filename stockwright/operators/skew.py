@@ -46,7 +46,7 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
 
 
 class Lookup:
-    """A table with one row per key. It is computed and measured once, however often it is joined."""
+    """A table with one row per key, computed and measured once however often it is joined."""
 
     def __init__(self, df: DataFrame, key: str):
         self._table, self._key = materialize(df), key

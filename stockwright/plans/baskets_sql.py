@@ -64,7 +64,8 @@ FROM subsets GROUP BY items, total
 COLOCATION_PARTNERS = f"""
 WITH {PAIRS}
 SELECT item,
-       row_number() OVER (PARTITION BY item ORDER BY baskets / other DESC, baskets DESC, partner)::INT
+       row_number()
+           OVER (PARTITION BY item ORDER BY baskets / other DESC, baskets DESC, partner)::INT
            AS rank,
        partner, baskets, baskets / own AS confidence, baskets * total / (own * other) AS lift
 FROM pairs WHERE {_AFFINITY} QUALIFY rank <= 3
@@ -72,7 +73,9 @@ FROM pairs WHERE {_AFFINITY} QUALIFY rank <= 3
 
 COLOCATION_GROUPS = f"""
 WITH RECURSIVE {PAIRS},
-links AS (SELECT item, partner FROM pairs WHERE {_AFFINITY} AND 10 * baskets >= greatest(own, other)),
+links AS (
+    SELECT item, partner FROM pairs WHERE {_AFFINITY} AND 10 * baskets >= greatest(own, other)
+),
 reach(item, origin) AS (
     SELECT item, item FROM links
     UNION

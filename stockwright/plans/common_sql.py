@@ -25,6 +25,7 @@ def t_upper_tail(t: str, dof: str) -> str:
     """The upper tail of Student's t, by Simpson's rule over the angle atan(t / sqrt(dof))."""
     step = f"atan({t} / sqrt({dof})) / 2000"
     weight = "CASE WHEN i IN (0, 2000) THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
-    area = f"list_sum(list_transform(range(2001), lambda i: {weight} * cos(i * {step}) ^ ({dof} - 1)))"
+    term = f"{weight} * cos(i * {step}) ^ ({dof} - 1)"
+    area = f"list_sum(list_transform(range(2001), lambda i: {term}))"
     height = f"exp(lgamma(({dof} + 1) / 2) - lgamma({dof} / 2)) / sqrt(pi())"
     return f"(0.5 - {height} * {area} * {step} / 3)"

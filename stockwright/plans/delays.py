@@ -4,37 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.models.trees import ForestSettings
+from stockwright.models.linear import LinearModel
+from stockwright.models.trees import ForestSettings, TreeEnsemble
 from stockwright.operators import delays, evaluation, splits
 from stockwright.operators.delays import FOREST
+from stockwright.session import side_by_side
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Results, publish, read_input
 
 LOGISTIC, RANDOM_FOREST = "Logistic Regression", "Random Forest"
 
 
+def _test_scores(test: DataFrame, logistic: LinearModel, forest: TreeEnsemble) -> DataFrame:
+    """Both models' scores for every test row, so here an unseen level counts as the first.
+
+    If training saw one label only, there is no logistic fit, and both models predict that label.
+    """
+    scored = forest.predict(test, "forest", unseen_as_first=True).fillna(0, "forest")
+    scored = logistic.predict(scored, "logistic", unseen_as_first=True)
+    return materialize(
+        scored.selectExpr("delayed AS label", "coalesce(logistic, forest) AS logistic", "forest")
+    )
+
+
 def delay_results(shipments: DataFrame, settings: ForestSettings = FOREST) -> Results:
     """Train both classifiers, compare them on held-out rows, explain them and score the book."""
     spark = shipments.sparkSession
     book = materialize(delays.shipment_book(shipments))
     history = splits.stratified_split(delays.labelled_history(book), "shipment_id", "delayed")
     train, test = materialize(history.filter("split = 'train'")), history.filter("split = 'test'")
-    logistic, forest = delays.delay_logistic(train), delays.delay_forest(train, settings)
+    logistic, forest = side_by_side(
+        spark, lambda: delays.delay_logistic(train), lambda: delays.delay_forest(train, settings)
+    )
 
-    # Both models are judged on every test row, so here an unseen level counts as the first.
-    test = forest.predict(test, "forest", unseen_as_first=True)
-    test = logistic.predict(test, "logistic", unseen_as_first=True)
-    test = materialize(test.selectExpr("delayed AS label", "logistic", "forest"))
+    test = _test_scores(test, logistic, forest)
     by_model = evaluation.model_comparison(
         test, {LOGISTIC: "logistic", RANDOM_FOREST: "forest"}, "score"
     )
     comparison = evaluation.classification_metrics(by_model, "model").selectExpr(
-        "model", f"{forest.design.rows}L AS train_rows", "cases AS test_rows", "* EXCEPT (model, cases)"
+        "model",
+        f"{forest.design.rows}L AS train_rows",
+        "cases AS test_rows",
+        "* EXCEPT (model, cases)",
     )
     scored = materialize(delays.score_shipments(forest, book))
     return {
         "Model_Comparison": comparison,
-        "RF_Confusion_Matrix": evaluation.confusion_matrix(test.withColumnRenamed("forest", "score")),
+        "RF_Confusion_Matrix": evaluation.confusion_matrix(
+            test.withColumnRenamed("forest", "score")
+        ),
         "Logit_Odds_Ratios": delays.odds_ratios(spark, logistic),
         "RF_Importance": forest.feature_importance(spark),
         "Risk_Watchlist": delays.risk_watchlist(scored),
@@ -100,4 +118,6 @@ def delay_feature_importance(
 
 def _scored_book(spark: SparkSession, input_dir: str, settings: ForestSettings) -> DataFrame:
     book = materialize(_book(spark, input_dir))
-    return delays.score_shipments(delays.delay_forest(delays.labelled_history(book), settings), book)
+    return delays.score_shipments(
+        delays.delay_forest(delays.labelled_history(book), settings), book
+    )

@@ -69,7 +69,9 @@ def holdout_split(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def holt_winters_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def holt_winters_fit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish and return the fitted weights and initial states of every series."""
     parameters = holt_winters.holt_winters_fit(_weeks(spark, input_dir))
     return publish({"Holt_Winters_Parameters": parameters}, output_dir)["Holt_Winters_Parameters"]

@@ -30,7 +30,8 @@ usable AS (
     GROUP BY series_id
 )
 SELECT raw.*, coalesce(n, 0) AS weeks, first_week, last_week,
-       coalesce(last_week - first_week + 1 - n, 0) AS missing_weeks, coalesce(gap, 0) AS longest_gap,
+       coalesce(last_week - first_week + 1 - n, 0) AS missing_weeks,
+       coalesce(gap, 0) AS longest_gap,
        CASE WHEN n >= 130 THEN 'backtest' WHEN n >= 104 THEN 'forecast_only'
             ELSE 'too_short' END AS status
 FROM raw LEFT JOIN usable USING (series_id)
@@ -65,7 +66,8 @@ holdout AS (
     FROM weeks WHERE n >= 78 AND n - i < 26
 )
 SELECT series_id, model,
-       {rounded("100 * avg(abs(actual - demand_cartons) / nullif(actual, 0))", 2)} AS MAPE_holdout_pct,
+       {rounded("100 * avg(abs(actual - demand_cartons) / nullif(actual, 0))", 2)}
+           AS MAPE_holdout_pct,
        {rounded("sqrt(avg((actual - demand_cartons) ^ 2))", 1)} AS RMSE_holdout
 FROM holdout JOIN weeks USING (series_id, i)
 GROUP BY series_id, model

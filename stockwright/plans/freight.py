@@ -29,15 +29,16 @@ def freight_results(
     train, test = materialize(history.filter("split = 'train'")), history.filter("split = 'test'")
     fit, forest = costs.freight_regression(train), costs.freight_forest(train, settings)
 
-    test = fit.model.predict(forest.predict(test, "forest"), "ols").withColumnRenamed(COST, "actual")
+    test = test.withColumnRenamed(COST, "actual")
+    test = fit.model.predict(forest.predict(test, "forest"), "ols")
     summary = with_overall(
-        costs.ols_fit_stats(train, fit), costs.ols_diagnostics(train, fit), checks="first(struct(*))"
+        costs.ols_fit_stats(train, fit), costs.ols_diagnostics(train, fit), tests="first(struct(*))"
     )
     models = {REGRESSION: "ols", RANDOM_FOREST: "forest"}
     return {
         "Model_Comparison": evaluation.regression_metrics(test, models),
         "OLS_Cost_Drivers": costs.ols_coefficients(freight.sparkSession, fit),
-        "OLS_Summary": summary.selectExpr("* EXCEPT (checks)", "checks.*"),
+        "OLS_Summary": summary.selectExpr("* EXCEPT (tests)", "tests.*"),
         "Lane_Quotes": costs.lane_quotes(lanes, fit.model, forest).selectExpr(*_QUOTE_COLUMNS),
         "details/Test_Residuals": evaluation.residuals(test, "actual", "ols", "shipment_id"),
     }
@@ -96,7 +97,7 @@ def freight_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The regression against a constant, both trained on older invoices and tested on the newest."""
+    """The regression against a constant, trained on older invoices and tested on the newest."""
     order = ["invoiced_at", "shipment_id"]
     history = materialize(splits.chronological_split(_history(spark, input_dir), order))
     train, test = history.filter("split = 'train'"), history.filter("split = 'test'")

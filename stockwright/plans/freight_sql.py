@@ -20,7 +20,8 @@ def _encoded(table: str) -> str:
 
 def _predicted(table: str) -> str:
     return f"""
-    SELECT *, beta[1] + list_sum(list_transform(features, lambda x, i: x * beta[i + 1])) AS predicted
+    SELECT *,
+           beta[1] + list_sum(list_transform(features, lambda x, i: x * beta[i + 1])) AS predicted
     FROM (SELECT *, (SELECT beta FROM solution) AS beta FROM ({_encoded(table)}))"""
 
 
@@ -51,7 +52,8 @@ solution AS (SELECT list(v ORDER BY i) AS beta FROM elimination WHERE step = wid
 
 
 ALIGN_DESIGN = f"""
-WITH {_regression()} SELECT lane, features, known_levels FROM ({_encoded("lanes")}) WHERE {_COMPLETE}
+WITH {_regression()}
+SELECT lane, features, known_levels FROM ({_encoded("lanes")}) WHERE {_COMPLETE}
 """
 
 FREIGHT_RESIDUALS = f"""

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import baskets, inventory, segments
+from stockwright.session import side_by_side
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Results, publish, read_input
 
 
 def segment_results(sku_profile: DataFrame, basket_lines: DataFrame) -> Results:
     """Choose k, name the segments, and mine the receipts for co-purchase rules."""
-    clustered, diagnostics = segments.learn_segments(sku_profile)
+    members = baskets.basket_members(basket_lines)
+    (clustered, diagnostics), pairs = side_by_side(
+        sku_profile.sparkSession,
+        lambda: segments.learn_segments(sku_profile),
+        lambda: materialize(baskets.pair_support(members)),
+    )
     centers = segments.cluster_centers(clustered)
-    rules = baskets.association_rules(baskets.pair_support(baskets.basket_members(basket_lines)))
-    rules = materialize(baskets.strong_rules(rules))
+    rules = baskets.strong_rules(baskets.association_rules(pairs))
     return {
         "SKU_Segments": segments.label_segments(clustered, centers),
         "Cluster_Centers": centers,
@@ -25,7 +30,9 @@ def segment_results(sku_profile: DataFrame, basket_lines: DataFrame) -> Results:
     }
 
 
-def segment_and_mine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_and_mine(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish SKU segments and co-purchase rules, and return each SKU with its segment."""
     results = segment_results(
         read_input(spark, input_dir, "sku_profile"), read_input(spark, input_dir, "basket_lines")
@@ -55,10 +62,12 @@ def k_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def slotting_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Storage zones and count frequencies from learned segments, value classes and co-purchases."""
-    clustered, _ = segments.learn_segments(read_input(spark, input_dir, "sku_profile"))
     members = baskets.basket_members(read_input(spark, input_dir, "basket_lines"))
-    return segments.slotting_plan(
-        segments.label_segments(clustered, segments.cluster_centers(clustered)),
-        inventory.value_classes(read_input(spark, input_dir, "skus")),
-        baskets.colocation_groups(baskets.affinities(members)),
+    (clustered, _), classes, groups = side_by_side(
+        spark,
+        lambda: segments.learn_segments(read_input(spark, input_dir, "sku_profile")),
+        lambda: inventory.value_classes(read_input(spark, input_dir, "skus")),
+        lambda: baskets.colocation_groups(baskets.affinities(members)),
     )
+    named = segments.label_segments(clustered, segments.cluster_centers(clustered))
+    return segments.slotting_plan(named, classes, groups)

@@ -13,4 +13,6 @@ def _scaled(feature: str) -> str:
     return f"coalesce(({feature} - avg({feature}) OVER ()) / {deviation}, 0) AS z_{feature}"
 
 
-STANDARDIZE = f"WITH {USABLE_PROFILE} SELECT sku_id, {', '.join(map(_scaled, FEATURES))} FROM profile"
+STANDARDIZE = f"""
+WITH {USABLE_PROFILE} SELECT sku_id, {", ".join(map(_scaled, FEATURES))} FROM profile
+"""

@@ -29,7 +29,7 @@ def _backlog(
     """A stored input, the stream that replays it, and the job's folder."""
     folder = output_dir or work_folder(spark, "stream")
     rows = read_input(spark, input_dir, table)
-    return rows, replay(rows, table, f"{folder}/inbox"), folder
+    return rows, replay(rows, table, folder), folder
 
 
 def _stored_model(spark: SparkSession, folder: str, fit: Callable[[], LinearModel]) -> str:
@@ -54,7 +54,9 @@ def demand_history_upsert(
     return upserts.demand_history(loads, folder).catch_up()
 
 
-def sku_master_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sku_master_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored SKU master, after late, repeated and out-of-order edits."""
     _, changes, folder = _backlog(spark, input_dir, "sku_changes", output_dir)
     return upserts.sku_master(read_input(spark, input_dir, "skus"), changes, folder).catch_up()
@@ -105,7 +107,9 @@ def stream_control_alerts(
     return monitors.control_alerts(later, _frozen_limits(stored, folder), folder, stored).catch_up()
 
 
-def stream_run_rule(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_run_rule(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each vendor's runs above its first-year defect rate, with an alarm at eight in a row."""
     stored, inspections, folder = _backlog(spark, input_dir, "inspections", output_dir)
     later = inspections.filter(f"week > {BASELINE_WEEKS}")
@@ -120,7 +124,9 @@ def stream_weekly_lead_times(
     return monitors.weekly_lead_times(deliveries, folder).catch_up()
 
 
-def stream_stockouts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_stockouts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The four-week windows in which a SKU's service was below its target."""
     stored, cycles, folder = _backlog(spark, input_dir, "stock_cycles", output_dir)
     policy = inventory.stock_policy(read_input(spark, input_dir, "skus"))

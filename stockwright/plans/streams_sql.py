@@ -1,5 +1,6 @@
 """What the streaming jobs must have stored in the end, as one pass of DuckDB SQL."""
 
+from stockwright.operators.demand import LAGS
 from stockwright.plans.baskets_sql import PAIRS
 from stockwright.plans.forecasting_sql import WEEKS
 from stockwright.plans.inventory_sql import CYCLES, POLICY
@@ -12,7 +13,7 @@ VENDOR_TOTALS = f"WITH {LOTS} SELECT vendor, week, {TOTALS} FROM lots GROUP BY v
 NEXT_WEEK_FEATURES = f"""
 WITH {WEEKS}
 SELECT series_id, max(week_no) + 1 AS week_no,
-       {", ".join(f"max(demand_cartons) FILTER (i + {k} = n + 1) AS lag_{k}" for k in (1, 2, 4, 13, 52))},
+       {", ".join(f"max(demand_cartons) FILTER (i + {k} = n + 1) AS lag_{k}" for k in LAGS)},
        avg(demand_cartons) FILTER (n >= 4 AND n - i < 4) AS roll_mean_4,
        avg(demand_cartons) FILTER (n >= 13 AND n - i < 13) AS roll_mean_13
 FROM weeks GROUP BY series_id

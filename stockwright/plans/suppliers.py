@@ -33,7 +33,9 @@ def supplier_results(inspections: DataFrame, lead_times: DataFrame) -> Results:
     }
 
 
-def assess_suppliers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def assess_suppliers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish control charts, tests and the tiered scorecard, and return that scorecard."""
     results = supplier_results(
         read_input(spark, input_dir, "inspections"), read_input(spark, input_dir, "lead_times")

@@ -21,7 +21,7 @@ sum(defects) / sum(sample_size) AS defect_rate"""
 
 
 def charts(baseline: str = "true", monitored: str = "true") -> str:
-    """Limits from the baseline lots, the monitored lots as points, and their runs of high points."""
+    """Limits from the baseline lots, the monitored lots as points, and runs of high points."""
     return f"""
 {LOTS},
 limits AS (
@@ -74,7 +74,8 @@ FROM points LEFT JOIN runs USING (vendor, i) GROUP BY vendor
 
 EXTREME_VENDORS = f"""
 WITH {_RATES}
-(SELECT 'best' AS role, vendor, sampled, defect_rate FROM rates ORDER BY defect_rate, vendor LIMIT 1)
+(SELECT 'best' AS role, vendor, sampled, defect_rate FROM rates
+ ORDER BY defect_rate, vendor LIMIT 1)
 UNION ALL
 (SELECT 'worst', vendor, sampled, defect_rate FROM rates ORDER BY defect_rate DESC, vendor LIMIT 1)
 """

@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
             temporary = tempfile.mkdtemp(prefix="stockwright-")
             atexit.register(shutil.rmtree, temporary, ignore_errors=True)
             folder = Path(temporary).as_uri()
-        if in_use is None:
+        if in_use is None or not in_use.startswith(qualified(spark, folder)):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -67,6 +67,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources report it."""
     filesystem, location = _locate(spark, path)

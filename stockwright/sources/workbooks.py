@@ -1,4 +1,4 @@
-"""Ingesting uploaded spreadsheets: files are decoded in parallel, and a broken one is only reported.
+"""Ingesting spreadsheets: files are decoded in parallel, and a broken one is only reported.
 
 ``uploads`` is a DataFrame with a ``source_file`` name, a ``kind`` and the file's ``content``.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from stockwright.functions.numbers import finite
 from stockwright.session import ship_with_tasks, shuffle_partitions
 from stockwright.sources.schemas import SCHEMAS, event_time
-from stockwright.sources.storage import qualified
+from stockwright.sources.storage import make_folder, materialize, qualified
 from stockwright.sources.xlsx import read_sheets
 
 ship_with_tasks(__name__)
@@ -78,7 +78,6 @@ def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        filesystem.create_dir(root)
         for batch in batches:
             for upload in batch.select(["stored_as", "content"]).to_pylist():
                 with filesystem.open_output_stream(f"{root}/{upload['stored_as']}") as file:
@@ -88,14 +87,11 @@ def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     named = uploads.selectExpr(
         "source_file", "kind", "sha2(source_file, 256) || '.xlsx' AS stored_as", "content"
     )
-    index = named.mapInArrow(write_files, named.drop("content").schema)
-    index.write.parquet(f"{folder}/index", mode="overwrite")
+    make_folder(spark, folder)
+    index = materialize(named.mapInArrow(write_files, named.drop("content").schema))
     files = read_folder(spark, folder, "").selectExpr("source_file AS stored_as", "content")
-    return (
-        spark.read.schema(index.schema)
-        .parquet(f"{folder}/index")
-        .join(files, "stored_as", "left")
-        .selectExpr("source_file", "kind", "coalesce(content, X'') AS content")
+    return index.join(files, "stored_as", "left").selectExpr(
+        "source_file", "kind", "coalesce(content, X'') AS content"
     )
 
 
@@ -148,7 +144,8 @@ def _typed(cell: str, kind: str) -> str:
         days = f"try_cast({text} AS DOUBLE)"
         return rf"""CASE WHEN {cell}.kind = 'number' AND {days} BETWEEN {_FIRST_DAY} AND {_LAST_DAY}
                          THEN date_add({_DAY_ZERO}, int(floor({days})))
-                         WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d\z' THEN try_cast({text} AS DATE) END"""
+                         WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d\z'
+                         THEN try_cast({text} AS DATE) END"""
     decimal_text = rf"regexp_extract({text}, r'^[\s\h]*([+-]?(?:\d+\.?\d*|\.\d+))[\s\h]*$')"
     digits = f"IF({cell}.kind = 'number', {text}, {decimal_text})"
     number = f"try_cast({digits} AS DOUBLE)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,24 +17,31 @@ def read_feed(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(ddl(SCHEMAS[table])).parquet(inbox, recursiveFileLookup=True)
 
 
-def replay(rows: DataFrame, table: str, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill: file stored rows in ``inbox`` by period, and stream them in about as many batches.
+def _file_by_period(rows: DataFrame, time: str, folder: str, periods: int) -> int:
+    """Write the rows to files by equal periods, without a shuffle, and count the files."""
+    second = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
+    first, last = rows.selectExpr(f"min({second})", f"max({second})").first()
+    period = f"width_bucket({second}, {first or 0}, {(last or 0) + 1}, {periods}) AS period"
+    rows.selectExpr("*", period).write.parquet(folder, partitionBy="period")
+    return data_files(rows.sparkSession, folder).count()
 
-    The rows are filed once, without a shuffle, so a restarted job sees the same files.
+
+def replay(rows: DataFrame, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream stored rows in about so many batches, and then whatever arrives in ``folder/inbox``.
+
+    The rows are filed in ``folder`` only once, so a restarted job sees the same files.
     """
     spark = rows.sparkSession
-    marker = f"{inbox}/_replay.json"
-    filed = read_json(spark, marker)
-    if filed is None:
-        second = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {event_time(table)})"
-        first, last = rows.selectExpr(f"min({second})", f"max({second})").first()
-        period = f"width_bucket({second}, {first or 0}, {(last or 0) + 1}, {batches}) AS period"
-        backlog = f"{inbox}/backlog"
-        rows.selectExpr("*", period).write.parquet(backlog, mode="overwrite", partitionBy="period")
-        filed = {"files": data_files(spark, backlog).count()}
-        write_json(spark, marker, filed)
-    return read_feed(spark, inbox, table, max(1, math.ceil(filed["files"] / batches)))
+    marker = f"{folder}/_replay.json"
+    backlog = read_json(spark, marker)
+    if backlog is None:
+        name = f"backlog-{uuid.uuid4().hex[:8]}"
+        files = _file_by_period(rows, event_time(table), f"{folder}/{name}", batches)
+        backlog = {"name": name, "files_per_batch": max(1, math.ceil(files / batches))}
+        write_json(spark, marker, backlog)
+    both = f"{folder}/{{{backlog['name']},inbox}}"
+    return read_feed(spark, both, table, backlog["files_per_batch"])

@@ -5,28 +5,47 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockwright.session import session_settings
 from stockwright.streaming.stored_table import StoredTable, latest_by
 
+# Jobs remember every id they have seen, which is more than executors' heaps should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A job that carries on where it stopped. ``result()`` reads its table at any time."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running, with a micro-batch at each interval."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._launch(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._launch(availableNow=True).awaitTermination()
         return self.result()
 
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        chosen = self.spark.conf
+        defaults = {
+            name: value for name, value in _STATE_ON_DISK.items() if not chosen.get(name, None)
+        }
+        # A query copies the session's settings when it starts.
+        with session_settings(self.spark, defaults):
+            return self.writer.trigger(**trigger).start()
+
 
 def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
@@ -36,6 +55,7 @@ def append_job(stream: DataFrame, folder: str) -> StreamJob:
     """Append each row once, through Spark's transactional file sink."""
     table = f"{folder}/table"
     return StreamJob(
+        stream.sparkSession,
         _writer(stream, folder).format("parquet").option("path", table),
         lambda: stream.sparkSession.read.schema(stream.schema).parquet(table),
     )
@@ -48,10 +68,13 @@ def batch_job(
     result: Callable[[], DataFrame],
 ) -> StreamJob:
     """Hand each micro-batch with its id to ``apply``, which may get the last one twice."""
-    return StreamJob(_writer(stream, folder).outputMode("update").foreachBatch(apply), result)
+    writer = _writer(stream, folder).outputMode("update").foreachBatch(apply)
+    return StreamJob(stream.sparkSession, writer, result)
 
 
 def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Store the groups of a streaming aggregate, replacing those that each batch changes."""
-    table = StoredTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, latest_by(*keys))
+    table = StoredTable(
+        aggregate.sparkSession, f"{folder}/table", aggregate.schema, latest_by(*keys)
+    )
     return batch_job(aggregate, folder, table.commit, table.read)

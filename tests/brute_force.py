@@ -8,7 +8,9 @@ import numpy as np
 import pandas as pd
 
 
-def complete_rows(path: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> pd.DataFrame:
+def complete_rows(
+    path: str, numeric: Sequence[str], categorical: Sequence[str] = ()
+) -> pd.DataFrame:
     """The distinct rows of a table whose named columns are present and finite."""
     rows = pd.read_parquet(path).drop_duplicates().dropna(subset=[*numeric, *categorical])
     return rows[np.isfinite(rows[list(numeric)]).all(axis=1)]

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from stockwright.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
-from stockwright.session import build_session
+from stockwright.session import build_session, session_settings
 from tests import odd_rows
-from tests.support import session_settings, write_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")

@@ -48,7 +48,8 @@ class _Maker:
 
     def demand(self):
         rows = []
-        for series, weeks in {"S00": 170, "S01": 140, "s01": 110, "S02": 80, "S03": 20, "": 1}.items():
+        lengths = {"S00": 170, "S01": 140, "s01": 110, "S02": 80, "S03": 20, "": 1}
+        for series, weeks in lengths.items():
             for week in range(1, weeks + 1):
                 usual = 40 + week / 5 + 25 * math.sin(week * math.pi / 26)
                 loads = 3 if series == "S00" else self.random.choice([0] + [1] * 60 + [2] * 3)
@@ -66,7 +67,9 @@ class _Maker:
                 ]
         blanked = {"series_id": "blanked", "week_no": 3}
         later = NEW_YEAR + timedelta(days=300)
-        return self.resent([*rows, {**blanked, "demand_cartons": 5}, {**blanked, "loaded_at": later}])
+        return self.resent(
+            [*rows, {**blanked, "demand_cartons": 5}, {**blanked, "loaded_at": later}]
+        )
 
     def shipment(self, number):
         distance, congestion = self.random.randrange(50, 2500), self.random.uniform(1, 10)
@@ -101,7 +104,9 @@ class _Maker:
         route = self.route(["10T", "16t", "24T "])
         cost = 9000 + 26 * route["distance_km"] + 2500 * (route["vehicle_type"] != "10T")
         cost = self.spoil(round(self.random.gauss(cost, 900)), None, None, 0)
-        return {"shipment_id": f"F{number}", **route, "total_cost_inr": cost, "invoiced_at": self.time()}
+        return {
+            "shipment_id": f"F{number}", **route, "total_cost_inr": cost, "invoiced_at": self.time()
+        }
 
     def inspection(self, number):
         week = self.hot(60, range(-3, 105))
@@ -123,12 +128,15 @@ class _Maker:
 
     def lead_times(self):
         days = [
-            (self.hot("Acme", [*VENDORS[1:], None]), self.spoil(self.random.uniform(3, 8), -2.0, NAN, INF, 5.0))
+            (
+                self.hot("Acme", [*VENDORS[1:], None]),
+                self.spoil(self.random.uniform(3, 8), -2.0, NAN, INF, 5.0),
+            )
             for _ in range(300)
         ]
         days += [("Once", 7.0), ("Zero", 0.0), *[("Steady", 5.1)] * 9]
         return self.resent([
-            {"shipment_ref": f"G{i}", "vendor": vendor, "lead_time_days": value, "received_at": self.time()}
+            dict(shipment_ref=f"G{i}", vendor=vendor, lead_time_days=value, received_at=self.time())
             for i, (vendor, value) in enumerate(days)
         ])
 

@@ -52,11 +52,14 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_text: bool = True)
     members = {
         "_rels/.rels": _relations([("officeDocument", "xl/book.xml")]),
         "xl/_rels/book.xml.rels": _relations(links),
-        "xl/book.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>',
+        "xl/book.xml": (
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>'
+        ),
     }
     for part, rows in zip(parts, sheets.values()):
         data = "".join(row(number, values) for number, values in enumerate(rows, 1))
-        members[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        members[f"xl/{part}"] = sheet
     members["xl/texts.xml"] = f'<sst xmlns="{_MAIN}">{"".join(shared)}</sst>'
 
     content = io.BytesIO()

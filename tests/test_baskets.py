@@ -61,9 +61,10 @@ def test_partners_are_ranked_by_exact_fractions(spark):
     shares = {"upper": (big, big), "middle": (big + 1, big + 2), "lower": (2 * big, 2 * big + 2)}
     shares["least"] = (3 * big - 1, 3 * big + 2)
     rows = [("a", name, shared, 4 * big, own, 9 * big) for name, (shared, own) in shares.items()]
-    columns = "item_a string, item_b string, baskets long, baskets_a long, baskets_b long, total long"
+    counts = "baskets long, baskets_a long, baskets_b long, total long"
+    columns = f"item_a string, item_b string, {counts}"
     partners = baskets.colocation_partners(small_frame(spark, rows, columns)).filter("item = 'a'")
-    assert [row.partner for row in partners.orderBy("rank").collect()] == ["upper", "middle", "lower"]
+    assert_rows(partners.select("rank", "partner"), [(1, "upper"), (2, "middle"), (3, "lower")])
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

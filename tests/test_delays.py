@@ -10,8 +10,9 @@ from stockwright.operators import delays
 from stockwright.operators.delays import CATEGORICAL, NUMERIC
 from stockwright.plans import delays as plans
 from stockwright.plans import ingestion, streams
+from stockwright.session import session_settings
 from tests import brute_force, odd_rows
-from tests.support import assert_rows, by_key, session_settings, write_inputs
+from tests.support import assert_rows, by_key, write_inputs
 
 QUICK = replace(delays.FOREST, trees=24, max_depth=6)
 
@@ -23,7 +24,9 @@ def history_of(inputs):
 
 def test_odds_ratios_and_streamed_scores_come_from_the_unique_optimum(spark, odd_inputs):
     history = history_of(odd_inputs)
-    x = brute_force.design_matrix(brute_force.z_scores(history[[*NUMERIC]]), history[[*CATEGORICAL]])
+    x = brute_force.design_matrix(
+        brute_force.z_scores(history[[*NUMERIC]]), history[[*CATEGORICAL]]
+    )
     beta = brute_force.logistic_coefficients(x.to_numpy(), history.delayed.to_numpy())
     assert_rows(plans.odds_ratios(spark, odd_inputs), zip(x.columns[1:], np.exp(beta[1:]).round(3)))
 
@@ -52,7 +55,8 @@ def test_scores_are_calibrated_and_agree_with_the_watchlist(spark, odd_inputs):
     complete = brute_force.complete_rows(f"{odd_inputs}/shipments.parquet", NUMERIC, CATEGORICAL)
     scorable = set(complete.shipment_id[complete.carrier != "Unlabelled"])
     assert len(scores) == 500
-    assert all(row.scored == (key in scorable) == (row.delay_risk is not None) for key, row in scores.items())
+    for shipment, row in scores.items():
+        assert row.scored == (shipment in scorable) == (row.delay_risk is not None)
     history = history_of(odd_inputs)
     risks = [scores[shipment].delay_risk for shipment in history.shipment_id]
     assert np.mean(risks) == pytest.approx(history.delayed.mean(), abs=0.05)

@@ -24,7 +24,8 @@ def weeks_of(spark, **series):
         for name, values in series.items()
         for week, value in enumerate(values, 1)
     ]
-    columns = "series_id string, week_no long, demand_cartons long, promo_flag int, festival_flag int"
+    flags = "promo_flag int, festival_flag int"
+    columns = f"series_id string, week_no long, demand_cartons long, {flags}"
     return small_frame(spark, rows, columns)
 
 
@@ -77,7 +78,9 @@ def test_noiseless_series_are_continued_exactly(spark):
     weeks = weeks_of(spark, short=[5] * 103, **{name: ys[:-12] for name, ys in exact.items()})
     forecast = holt_winters.forecast_band(holt_winters.holt_winters_forecast(weeks), "series_id")
     expected = [
-        (name, week, y, y, y) for name, ys in exact.items() for week, y in list(enumerate(ys, 1))[-12:]
+        (name, week, y, y, y)
+        for name, ys in exact.items()
+        for week, y in list(enumerate(ys, 1))[-12:]
     ]
     assert_rows(forecast, expected)
 
@@ -95,7 +98,9 @@ def test_a_series_forecast_depends_on_no_other_and_survives_storage(spark):
 def test_series_can_have_several_key_columns_and_another_period(spark):
     rows = [(depot, 1, week, depot * (week % 4)) for depot in (1, 2) for week in range(8)]
     weeks = small_frame(spark, rows, "depot int, part int, week_no long, demand_cartons long")
-    forecast = holt_winters.holt_winters_forecast(weeks, keys=["depot", "part"], period=4, horizon=2)
+    forecast = holt_winters.holt_winters_forecast(
+        weeks, keys=["depot", "part"], period=4, horizon=2
+    )
     assert_rows(
         holt_winters.forecast_band(forecast, "depot").drop("lo_95", "hi_95"),
         [(1, 8, 0), (1, 9, 1), (2, 8, 0), (2, 9, 2)],
@@ -111,7 +116,9 @@ def test_recursion_equals_predicting_one_week_at_a_time(spark):
     columns = ", ".join(f"{feature} double" for feature in demand.FEATURES)
     for week in range(157, 161):
         angle = 2 * math.pi * (week % 52) / 52
-        features = [known[-lag] for lag in demand.LAGS] + [np.mean(known[-4:]), np.mean(known[-13:])]
+        features = [known[-lag] for lag in demand.LAGS] + [
+            np.mean(known[-4:]), np.mean(known[-13:])
+        ]
         features += [math.sin(angle), math.cos(angle), 0.0, float(week % 52 == 3)]
         known.append(booster.predict(small_frame(spark, [features], columns), "y").first().y)
     expected = [("long", step, 156 + step, known[155 + step]) for step in range(1, 5)]
@@ -143,7 +150,9 @@ def test_job_beats_the_training_mean_and_reports_short_series(spark, medium_inpu
     assert forecasts.keys() == {series for series, ys in history.items() if len(ys) >= 104}
     assert follows_last_season(forecasts, history)
     for rows in forecasts.values():
-        reaches = {r.hi_95 - r.forecast_cartons for r in rows} | {r.forecast_cartons - r.lo_95 for r in rows}
+        reaches = {r.hi_95 - r.forecast_cartons for r in rows} | {
+            r.forecast_cartons - r.lo_95 for r in rows
+        }
         assert len(rows) == 12 and len(reaches) == 1
 
     backtests = per_series(spark.read.parquet(f"{tmp_path}/Backtest_26wk"))
@@ -171,7 +180,8 @@ def test_boosted_reports_on_odd_rows(spark, odd_inputs):
     assert forecasts.keys() == {series for series, ys in history.items() if len(ys) >= 52}
     assert follows_last_season(forecasts, history)
 
-    flags = f"WITH {WEEKS} SELECT series_id, week_no FROM weeks WHERE promo_flag + festival_flag IS NULL"
+    unknown = "promo_flag + festival_flag IS NULL"
+    flags = f"WITH {WEEKS} SELECT series_id, week_no FROM weeks WHERE {unknown}"
     unflagged = set(database(odd_inputs).sql(flags).fetchall())
     for row in plans.backtest_table(spark, odd_inputs, settings).collect():
         assert (row.gradient_boosting is None) == (row[:2] in unflagged)
@@ -192,5 +202,8 @@ def test_each_series_is_forecast_by_its_own_winner(spark):
         "young": {forecasting.HOLT_WINTERS},
     }
     assert [row.forecast_cartons for row in forecasts["seasonal"]] == seasonal[:12]
-    assert [row.forecast_cartons for row in forecasts["cyclic"]] == pytest.approx(cyclic[1:13], abs=40)
-    assert all(r.lo_95 <= r.forecast_cartons <= r.hi_95 for rows in forecasts.values() for r in rows)
+    boosted = [row.forecast_cartons for row in forecasts["cyclic"]]
+    assert boosted == pytest.approx(cyclic[1:13], abs=40)
+    assert all(
+        r.lo_95 <= r.forecast_cartons <= r.hi_95 for rows in forecasts.values() for r in rows
+    )

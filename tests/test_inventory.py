@@ -65,7 +65,8 @@ def test_sampled_service_agrees_with_the_closed_form(spark, odd_inputs):
         chance = expected[sku].expected_service
         assert chance >= row.target - 1e-12
         assert row.cycles == 10_000
-        assert abs(row.achieved - chance) <= 4.5 * math.sqrt(chance * (1 - chance) / row.cycles) + 1e-4
+        standard_error = math.sqrt(chance * (1 - chance) / row.cycles)
+        assert abs(row.achieved - chance) <= 4.5 * standard_error + 1e-4
 
 
 def test_the_plan_is_listed_by_value(spark, odd_inputs):
@@ -73,7 +74,9 @@ def test_the_plan_is_listed_by_value(spark, odd_inputs):
     assert values == sorted(values, reverse=True)
 
 
-def test_job_accounts_for_every_sku_and_a_rerun_replaces_it(spark, small_inputs, odd_inputs, tmp_path):
+def test_job_accounts_for_every_sku_and_a_rerun_replaces_it(
+    spark, small_inputs, odd_inputs, tmp_path
+):
     plans.plan_inventory(spark, small_inputs, str(tmp_path))
     planned = by_key(plans.plan_inventory(spark, odd_inputs, str(tmp_path)), "sku_id")
 

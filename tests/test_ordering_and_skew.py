@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from stockwright.operators import splits
 from stockwright.operators.ordering import running_totals, top_n, with_previous
 from stockwright.operators.skew import hot_keys, join_lookup
-from stockwright.session import small_frame
-from tests.support import assert_rows, session_settings
+from stockwright.session import session_settings, small_frame
+from tests.support import assert_rows
 
 _random = random.Random(3)
 ROWS = [
-    (number, _random.choice(["hot", "hot", "hot", None, f"k{number % 90}"]), _random.randrange(-5, 9))
+    (number, _random.choice([*["hot"] * 3, None, f"k{number % 90}"]), _random.randrange(-5, 9))
     for number in _random.sample(range(1000), 400)
 ]
 
@@ -60,7 +60,9 @@ def test_top_n_per_key_is_limited_before_the_shuffle(rows, capsys):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_lookup_equals_a_plain_join(spark, rows, as_if_huge, how):
     lookup = small_frame(spark, [("hot", 1), ("k7", 2), ("unused", 3)], "key string, value int")
-    assert_rows(join_lookup(rows, lookup, "key", "id", how), rows.join(lookup, "key", how).collect())
+    assert_rows(
+        join_lookup(rows, lookup, "key", "id", how), rows.join(lookup, "key", how).collect()
+    )
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, as_if_huge):

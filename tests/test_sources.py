@@ -18,11 +18,15 @@ def test_columns_are_matched_by_name_and_cast(spark, tmp_path):
     (tmp_path / "basket_lines.csv").write_text(text, newline="")
     lines = read_input(spark, str(tmp_path), "basket_lines")
     assert dict(lines.dtypes) == SCHEMAS["basket_lines"]
-    assert_rows(lines, [("007", "a,b", datetime(2024, 3, 10, 2, 30)), ("8", None, datetime(2024, 1, 1))])
+    assert_rows(
+        lines, [("007", "a,b", datetime(2024, 3, 10, 2, 30)), ("8", None, datetime(2024, 1, 1))]
+    )
 
 
 def test_what_is_missing_is_named(spark, tmp_path):
-    with pytest.raises(MissingColumnsError, match="'basket_lines' lacks the columns: txn_id, scanned_at"):
+    with pytest.raises(
+        MissingColumnsError, match="'basket_lines' lacks the columns: txn_id, scanned_at"
+    ):
         conform(spark.range(1).toDF("item"), "basket_lines")
     with pytest.raises(FileNotFoundError, match="skus.parquet"):
         read_input(spark, str(tmp_path), "skus")
@@ -50,7 +54,8 @@ def test_only_chosen_tables_are_written_and_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     for size in (5, 2):
         bundle = {"chosen": spark.range(size), "other": spark.range(1)}
-        assert write_results(bundle, str(tmp_path), "csv", only=["chosen"])["chosen"].count() == size
+        stored = write_results(bundle, str(tmp_path), "csv", only=["chosen"])
+        assert stored["chosen"].count() == size
     assert sorted(path.name for path in tmp_path.iterdir()) == ["chosen", "notes.txt"]
 
 

@@ -6,20 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockwright.plans import forecasting_sql, inventory_sql, streams, streams_sql
-from stockwright.session import small_frame
+from stockwright.session import session_settings, small_frame
 from stockwright.streaming import stored_table, upserts
 from stockwright.streaming.basket_pairs import basket_pairs
 from stockwright.streaming.feeds import read_feed
 from stockwright.streaming.stored_table import StoredTable, latest_by
 from tests import odd_rows
-from tests.support import (
-    NEW_YEAR,
-    assert_matches_sql,
-    assert_rows,
-    session_settings,
-    write_inputs,
-    write_rows,
-)
+from tests.support import NEW_YEAR, assert_matches_sql, assert_rows, write_inputs, write_rows
 
 JOBS = {
     streams.demand_history_upsert: ("demand", forecasting_sql.LATEST_LOADS),
@@ -53,7 +46,9 @@ def test_a_restart_takes_late_and_repeated_rows(spark, odd_inputs, tmp_path, job
     table, sql = JOBS[job]
     tables = odd_rows.tables()
     # Limits are frozen on the first run, so it must see the whole first year of inspections.
-    early = [row for i, row in enumerate(tables[table]) if i % 2 or (row.get("week", 99) or 0) <= 52]
+    early = [
+        row for i, row in enumerate(tables[table]) if i % 2 or (row.get("week", 99) or 0) <= 52
+    ]
     inputs = write_inputs(tmp_path / "inputs", **{**tables, table: early})
     folder = tmp_path / "job"
     job(spark, inputs, str(folder))
@@ -80,14 +75,16 @@ def test_a_blank_restatement_removes_a_week_and_then_its_series(spark, tmp_path)
         row["loaded_at"] = NEW_YEAR + timedelta(days=day)
         write_rows(tmp_path / "inbox" / f"{number}.parquet", "demand", [row])
         feed = read_feed(spark, f"{tmp_path}/inbox", "demand")
-        return [row[:4] for row in upserts.forecast_inputs(feed, f"{tmp_path}/job").catch_up().collect()]
+        return [
+            row[:4] for row in upserts.forecast_inputs(feed, f"{tmp_path}/job").catch_up().collect()
+        ]
 
     assert load(0, week=7, cartons=70, day=1) == [("s", 8, 70, None)]
     assert load(1, week=7, cartons=None, day=3) == []
     assert load(2, week=7, cartons=71, day=2) == []
 
 
-def test_pair_counts_stay_current_as_a_receipt_grows_and_a_commit_fails(spark, tmp_path, monkeypatch):
+def test_pair_counts_survive_a_growing_receipt_and_a_failed_commit(spark, tmp_path, monkeypatch):
     def arrive(name, receipts):
         rows = [{"txn_id": key, "item": item} for key, items in receipts.items() for item in items]
         write_rows(tmp_path / "inbox" / f"{name}.parquet", "basket_lines", rows)
