@@ -23,7 +23,8 @@ from stockwright.session import concurrently, small_frame
 from stockwright.sources.storage import materialize
 
 _GROVES = 8
-_MAX_ROWS_PER_PARTITION = 1_000_000
+_PASSES_PER_CHECKPOINT = 20
+_MAX_ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -142,6 +143,8 @@ def fit_forest(
             featureSubsetStrategy=settings.features_per_split,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
+            cacheNodeIds=True,
+            checkpointInterval=_PASSES_PER_CHECKPOINT,
             # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
             seed=settings.seed + (grove << 32),
         ).fit(examples)
