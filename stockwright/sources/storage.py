@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
-_checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,14 +46,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def already_stored(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` only reads files that never change, so ``materialize`` leaves it be."""
+    _stored.add(df)
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    if df in _checkpoints:
+    if df in _stored:
         return df
     shared_folder(df.sparkSession)
-    checkpoint = df.select("*").checkpoint()
-    _checkpoints.add(checkpoint)
-    return checkpoint
+    return already_stored(df.select("*").checkpoint())
 
 
 def _locate(spark: SparkSession, path: str):

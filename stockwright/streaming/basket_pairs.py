@@ -27,7 +27,10 @@ _COUNTS = "item_a string, item_b string, baskets bigint"
 def _touched_baskets(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """All members of the receipts in ``lines``, flagged ``fresh``, ``is_bulk`` and ``was_bulk``."""
     arrived = lines.filter("item IS NOT NULL").selectExpr("txn_id", "item", "true AS fresh")
-    known = join_lookup(stored, arrived.select("txn_id").distinct(), "txn_id", "item")
+    # Receipt numbers tend to rise with time, so this range lets the scan skip most older files.
+    first, last = arrived.selectExpr("min(txn_id)", "max(txn_id)").first()
+    nearby = stored.filter(F.col("txn_id").between(first, last))
+    known = join_lookup(nearby, arrived.select("txn_id").distinct(), "txn_id", "item")
     members = materialize(
         known.selectExpr("txn_id", "item", "false AS fresh")
         .unionByName(arrived)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.session import small_frame
-from stockwright.sources.storage import read_json, write_json
+from stockwright.sources.storage import already_stored, read_json, write_json
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -61,7 +61,7 @@ class StoredTable:
         if not names:
             return small_frame(self._spark, [], self._stored_schema)
         paths = [f"{self._folder}/{name}" for name in names]
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        return already_stored(self._spark.read.schema(self._stored_schema).parquet(*paths))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self._merge(rows) if self._merge else rows).selectExpr(*self._columns)

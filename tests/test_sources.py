@@ -79,6 +79,15 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_gets_a_temporary_shared_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder] and folder.startswith("file:///")
+
+
 def test_control_files_are_replaced_whole(spark, tmp_path):
     path = f"{tmp_path}/new/state.json"
     assert storage.read_json(spark, path) is None
