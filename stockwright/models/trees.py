@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import double
 from stockwright.models.design import Design
 from stockwright.session import concurrently, small_frame
-from stockwright.sources.storage import materialize
+from stockwright.sources.storage import materialize, read_json, write_json
 
 _GROVES = 8
 _PASSES_PER_CHECKPOINT = 20
@@ -89,6 +89,23 @@ class TreeEnsemble:
         rows = [(term, share, rank) for rank, (term, share) in enumerate(ranked, 1)]
         return small_frame(spark, rows, "feature string, importance double, rank int")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, with its levels, in a new folder."""
+        for number, part in enumerate(self.parts):
+            part.save(f"{folder}/part-{number}")
+        kinds = [type(part).__name__ for part in self.parts]
+        write_json(spark, f"{folder}/model.json", {"design": asdict(self.design), "parts": kinds})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TreeEnsemble:
+        """Read a model that ``save`` stored."""
+        stored = read_json(spark, f"{folder}/model.json")
+        if stored is None:
+            raise FileNotFoundError(f"{folder} holds no model")
+        kinds = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
+        parts = [kinds[kind].load(f"{folder}/part-{n}") for n, kind in enumerate(stored["parts"])]
+        return cls(Design(**stored["design"]), parts)
+
 
 def _vector(design: Design) -> Column:
     """Vectors cannot hold nulls, so an incomplete row gets zeros; its prediction is discarded."""

@@ -135,7 +135,7 @@ def frequent_itemsets(members: DataFrame, min_support: float = MIN_SUPPORT) -> D
     reduced = materialize(baskets(join_lookup(members, frequent, "item", "txn_id")).select("items"))
     found = small_frame(spark, [], "items array<string>, freq bigint")
     if remaining := reduced.count():
-        # MLlib rounds support times rows up; half a basket less keeps the boundary exact.
+        # MLlib takes the ceiling of support times rows; half a basket less keeps that exact.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / remaining, numPartitions=shuffle_partitions(spark)
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.distributions import with_normal_cdf, with_normal_quantile
 from stockwright.functions.numbers import double, exact, finite, hashed_uniform, rounded, whole
+from stockwright.operators.copies import drop_copies
 from stockwright.operators.ordering import running_totals, top_n
 from stockwright.operators.skew import join_lookup, with_overall
 from stockwright.session import shuffle_partitions
@@ -214,11 +215,8 @@ def sampled_service_level(
 
 def usable_cycles(stock_cycles: DataFrame, *extra: str) -> DataFrame:
     """Each cycle once, if it names a SKU and a demand; ``extra`` columns are carried along."""
-    return (
-        stock_cycles.filter("sku_id IS NOT NULL AND lead_time_demand IS NOT NULL")
-        .select("cycle_id", "sku_id", "lead_time_demand", *extra)
-        .distinct()
-    )
+    valid = stock_cycles.filter("sku_id IS NOT NULL AND lead_time_demand IS NOT NULL")
+    return drop_copies(valid.select("cycle_id", "sku_id", "lead_time_demand", *extra), "cycle_id")
 
 
 def count_stockouts(cycles: DataFrame, *keys: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.distributions import with_normal_pvalue, with_t_pvalue
 from stockwright.functions.numbers import double, finite, rounded
+from stockwright.operators.copies import drop_copies
 from stockwright.operators.ordering import running_totals
 from stockwright.operators.skew import join_lookup, with_overall
 from stockwright.sources.storage import materialize
@@ -34,15 +35,14 @@ def valid_inspections(inspections: DataFrame) -> DataFrame:
 
 def usable_lots(inspections: DataFrame) -> DataFrame:
     """Each valid inspection once."""
-    return valid_inspections(inspections).distinct()
+    return drop_copies(valid_inspections(inspections), "inspection_id")
 
 
 def usable_deliveries(lead_times: DataFrame, *extra: str) -> DataFrame:
     """Each delivery once, if it has a vendor and a possible lead time, with ``extra`` columns."""
-    return (
-        lead_times.filter(_VALID_DELIVERY)
-        .selectExpr("shipment_ref", "vendor", "lead_time_days", *extra)
-        .distinct()
+    valid = lead_times.filter(_VALID_DELIVERY)
+    return drop_copies(
+        valid.selectExpr("shipment_ref", "vendor", "lead_time_days", *extra), "shipment_ref"
     )
 
 

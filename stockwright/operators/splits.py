@@ -29,7 +29,8 @@ def _lowest_draws(rows: DataFrame, key: str, seed: int, quota: int) -> Column:
         return F.lit(False)
     ticket = F.expr(f"struct(xxhash64({key}, {seed}) AS draw, {key} AS key)")
     tickets = rows.select(ticket.alias("ticket"))
-    # Narrow down, a few leading bits at a time, to a bucket that is small enough to sort.
+    # Narrow down, a few leading bits at a time, to a bucket that is small enough to sort. Each step
+    # collects at most 4,096 counts.
     for shift in range(64 - _BUCKET_BITS, 0, -_BUCKET_BITS):
         prefix = F.expr(f"shiftright(ticket.draw, {shift})")
         for bucket, size in sorted(tickets.groupBy(prefix).count().collect()):

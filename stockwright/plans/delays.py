@@ -118,6 +118,5 @@ def delay_feature_importance(
 
 def _scored_book(spark: SparkSession, input_dir: str, settings: ForestSettings) -> DataFrame:
     book = materialize(_book(spark, input_dir))
-    return delays.score_shipments(
-        delays.delay_forest(delays.labelled_history(book), settings), book
-    )
+    forest = delays.delay_forest(delays.labelled_history(book), settings)
+    return delays.score_shipments(forest, book)

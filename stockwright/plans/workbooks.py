@@ -35,7 +35,8 @@ def import_workbooks(spark: SparkSession, folder: str, kind: str, input_dir: str
     """Turn a folder of workbooks of one kind into input tables, and return the files skipped.
 
     Sheets lack some columns of the tables. A row counts as recorded when its file was last changed,
-    each demand file is one series, and inspections are numbered by file and row.
+    each demand file is one series, and inspections are numbered by file and row. A table that
+    already exists is never replaced: the import fails instead.
     """
     uploads = read_folder(spark, folder, kind)
     results = workbook_results(uploads, kind)

@@ -70,9 +70,8 @@ def basket_pairs(
         items = Lookup(touched.select("item").distinct(), "item")
         tallied = tallies.read(lambda rows: join_both_items(rows, items))
         _, bulk_members = split_by_size(bulk.read())
-        pairs.commit(
-            combine_counts(tallied, items.join(bulk_members, "txn_id"), min_baskets), batch_id
-        )
+        counts = combine_counts(tallied, items.join(bulk_members, "txn_id"), min_baskets)
+        pairs.commit(counts, batch_id)
         # Last, so that a batch which is delivered again finds the same lines to be fresh.
         members.commit(touched.filter("fresh"), batch_id)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import double
+from stockwright.operators.copies import thin_copies
 from stockwright.operators.inventory import ACHIEVED, count_stockouts, usable_cycles
 from stockwright.operators.quality import (
     PROMISED_DAYS,
@@ -36,7 +37,8 @@ def control_alerts(
     inspections: DataFrame, limits: DataFrame, folder: str, history: DataFrame | None = None
 ) -> StreamJob:
     """A log of the lots outside their vendor's frozen limits. Only alerts are kept in state."""
-    points = p_chart_points(valid_inspections(inspections), limits, history)
+    lots = thin_copies(valid_inspections(inspections), "inspection_id")
+    points = p_chart_points(lots, limits, history)
     alerts = points.filter("beyond_limits").selectExpr(
         "inspection_id",
         "vendor",

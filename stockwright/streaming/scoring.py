@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stockwright.models.linear import LinearModel
+from stockwright.operators.copies import drop_copies
 from stockwright.operators.freight import lane_quotes
 from stockwright.streaming.job import StreamJob, append_job
 
@@ -13,7 +14,7 @@ def delay_scores(shipments: DataFrame, model_path: str, folder: str) -> StreamJo
     """One delay probability per shipment, however often it is sent; null if it cannot be scored."""
     model = LinearModel.load(shipments.sparkSession, model_path)
     scores = model.predict(shipments, "delay_risk").select("shipment_id", "delay_risk")
-    return append_job(scores.dropDuplicates(["shipment_id"]), folder)
+    return append_job(drop_copies(scores, "shipment_id"), folder)
 
 
 def quote_requests(lanes: DataFrame, model_path: str, folder: str) -> StreamJob:

@@ -16,7 +16,9 @@ from tests.support import write_inputs
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

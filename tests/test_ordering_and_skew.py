@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.operators import splits
+from stockwright.operators.copies import thin_copies
 from stockwright.operators.ordering import running_totals, top_n, with_previous
 from stockwright.operators.skew import hot_keys, join_lookup
 from stockwright.session import session_settings, small_frame
@@ -84,6 +85,12 @@ def test_a_lookup_is_broadcast_only_when_its_measured_size_allows(spark, rows, c
         assert "BroadcastHashJoin" not in plan(1000)
 
 
+def test_a_flood_of_copies_is_thinned_out_without_a_shuffle(spark):
+    rows = spark.range(0, 60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS id")
+    ids = Counter(row.id for row in thin_copies(rows, "id").collect())
+    assert len(ids) == 40_001 and ids[-1] <= 6
+
+
 @pytest.mark.parametrize("size", [0, 1, 5, 400])
 def test_random_split_has_an_exact_size(rows, size):
     marked = splits.train_test_split(rows.orderBy("id").limit(size), "id")
