@@ -121,7 +121,9 @@ def _examples(
     Every partition ships its own histograms, so their number grows with the square root of the
     rows until they are full.
     """
-    partitions = max(math.sqrt(design.rows / rows_per_task), design.rows / _MAX_ROWS_PER_PARTITION)
+    partitions = max(
+        2, math.sqrt(design.rows / rows_per_task), design.rows / _MAX_ROWS_PER_PARTITION
+    )
     needed = rows.select(*dict.fromkeys([*keys, *design.numeric, *design.levels, label]))
     laid_out = needed.repartition(math.ceil(partitions), *keys).sortWithinPartitions(*keys)
     return materialize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_launching = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,11 @@ class StreamJob:
         return self.result()
 
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
-        chosen = self.spark.conf
-        defaults = {
-            name: value for name, value in _STATE_ON_DISK.items() if not chosen.get(name, None)
-        }
-        # A query copies the session's settings when it starts.
-        with session_settings(self.spark, defaults):
-            return self.writer.trigger(**trigger).start()
+        # A query copies the session's settings when it starts, so they change only that long.
+        with _launching:
+            unset = {k: v for k, v in _STATE_ON_DISK.items() if not self.spark.conf.get(k, None)}
+            with session_settings(self.spark, unset):
+                return self.writer.trigger(**trigger).start()
 
 
 def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:

@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from stockwright.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from stockwright.session import build_session, session_settings
 from tests import odd_rows
-from tests.support import write_inputs
+from tests.support import AS_IF_HUGE, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -31,15 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Send small tables down the paths of large ones: no broadcasts, hot keys and many slices."""
-    settings = {
-        BROADCAST_BYTES: "-1",
-        HOT_KEY_ROWS: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -12,11 +12,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from stockwright.session import small_frame
 from stockwright.sources.schemas import SCHEMAS, ddl, event_time
 
 NEW_YEAR = datetime(2024, 1, 1)
 
+# These send small tables down the paths of large ones: no broadcasts, hot keys and many slices.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: "-1",
+    HOT_KEY_ROWS: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),

@@ -1,5 +1,7 @@
 """Every job and report that SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockwright.plans import (
@@ -22,7 +24,9 @@ from stockwright.plans import (
     suppliers,
     suppliers_sql,
 )
-from tests.support import assert_matches_sql
+from stockwright.session import session_settings
+from stockwright.sources.storage import materialize
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 DEFINITIONS = {
     forecasting.demand_series_audit: forecasting_sql.DEMAND_SERIES_AUDIT,
@@ -88,11 +92,34 @@ DEFINITIONS = {
 each_plan = pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
 
 
+def run_selected(request, spark, inputs):
+    """The finished runs that the selected tests need. Small jobs mostly wait, so they overlap."""
+
+    def run(plan):
+        return materialize(plan(spark, inputs))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        plans = [test.callspec.params["plan"] for test in reversed(tests)]
+        return {plan: pool.submit(run, plan) for plan in plans}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_inputs):
+    return run_selected(request, spark, small_inputs)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_inputs):
+    with session_settings(spark, AS_IF_HUGE):
+        return run_selected(request, spark, odd_inputs)
+
+
 @each_plan
-def test_on_sample_tables(spark, small_inputs, plan):
-    assert_matches_sql(plan(spark, small_inputs), DEFINITIONS[plan], small_inputs)
+def test_on_sample_tables(on_sample_tables, small_inputs, plan):
+    assert_matches_sql(on_sample_tables[plan].result(), DEFINITIONS[plan], small_inputs)
 
 
 @each_plan
-def test_on_odd_rows_with_hot_keys(spark, odd_inputs, as_if_huge, plan):
-    assert_matches_sql(plan(spark, odd_inputs), DEFINITIONS[plan], odd_inputs)
+def test_on_odd_rows_with_hot_keys(on_odd_rows, odd_inputs, plan):
+    assert_matches_sql(on_odd_rows[plan].result(), DEFINITIONS[plan], odd_inputs)
