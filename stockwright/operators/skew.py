@@ -2,9 +2,9 @@
 
 Two session settings tune them:
 
-``stockwright.broadcastBytes``
+``spark.stockwright.broadcastBytes``
     The largest measured size at which a lookup table is broadcast.
-``stockwright.hotKeyRows``
+``spark.stockwright.hotKeyRows``
     The number of rows above which a key is spread over several tasks.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from stockwright.session import small_frame
 from stockwright.sources.storage import materialize
 
-BROADCAST_BYTES = "stockwright.broadcastBytes"
-HOT_KEY_ROWS = "stockwright.hotKeyRows"
+BROADCAST_BYTES = "spark.stockwright.broadcastBytes"
+HOT_KEY_ROWS = "spark.stockwright.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, HOT_KEY_ROWS: 20_000}
 
 # Every key outside the heaviest 10,000 holds under 0.01% of the rows, which a shuffle can balance.

@@ -11,6 +11,7 @@ from stockwright.operators import demand as series
 from stockwright.operators import evaluation, forecasting
 from stockwright.operators.demand import SERIES
 from stockwright.operators.forecasting import BOOSTING
+from stockwright.session import side_by_side
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Results, publish, read_input
 
@@ -18,9 +19,12 @@ from stockwright.sources.tables import Results, publish, read_input
 def forecasting_results(demand: DataFrame, settings: BoostingSettings = BOOSTING) -> Results:
     """Backtest both models, then forecast with Holt-Winters whichever of them won."""
     weeks = materialize(series.current_weeks(demand).drop("week_start", "loaded_at"))
-    backtest, booster = forecasting.backtest(weeks, settings=settings)
+    (backtest, booster), forecast = side_by_side(
+        demand.sparkSession,
+        lambda: forecasting.backtest(weeks, settings=settings),
+        lambda: materialize(holt_winters.holt_winters_forecast(weeks)),
+    )
     backtest = materialize(backtest)
-    forecast = holt_winters.holt_winters_forecast(weeks)
     return {
         "Model_Comparison": evaluation.forecast_accuracy(backtest, forecasting.MODELS, SERIES),
         "Backtest_26wk": backtest,

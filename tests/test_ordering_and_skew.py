@@ -80,7 +80,7 @@ def test_a_lookup_is_broadcast_only_when_its_measured_size_allows(spark, rows, c
         join_lookup(rows, lookup, "key", "id").explain()
         return capsys.readouterr().out
 
-    with session_settings(spark, {"stockwright.broadcastBytes": "10000"}):
+    with session_settings(spark, {"spark.stockwright.broadcastBytes": "10000"}):
         assert "BroadcastHashJoin" in plan(1)
         assert "BroadcastHashJoin" not in plan(1000)
 
