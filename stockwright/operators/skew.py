@@ -58,6 +58,11 @@ class Lookup:
         self.rows, size = self._table.selectExpr("count(*)", f"sum({' + '.join(widths)})").first()
         self._is_small = (size or 0) <= _setting(df, BROADCAST_BYTES)
 
+    @property
+    def table(self) -> DataFrame:
+        """The table for a plain join: broadcast if small, else left to adaptive skew handling."""
+        return self._table.hint("broadcast" if self._is_small else "merge")
+
     def join(
         self,
         rows: DataFrame,
