@@ -65,7 +65,8 @@ def pack(df: DataFrame, **working: Column) -> DataFrame:
 
 def carried(packed: DataFrame) -> list[Column]:
     """The columns that ``pack`` renamed."""
-    return [packed[place] for place, name in enumerate(packed.columns) if name.startswith(_CARRIED)]
+    names = (name for name in packed.columns if name.startswith(_CARRIED))
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
 
 
 def unpack(packed: DataFrame, *results: str) -> DataFrame:

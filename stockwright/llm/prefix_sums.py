@@ -84,7 +84,7 @@ class PrefixSums:
             for amount in self._amounts
         }
         summed = placed.withColumns(local).join(F.broadcast(self._offsets), self._cell, "left")
-        return summed.withColumns(whole).select(*rows.columns, *whole)
+        return summed.withColumns(whole).drop("partition", *(f"{a}_in" for a in self._amounts))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
