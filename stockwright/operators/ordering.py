@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.skew import hot_keys
+from stockwright.operators.skew import hot_keys, join_lookup
 from stockwright.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -80,10 +80,10 @@ def running_totals(
     """
     if key is None:
         return _sliced_totals(df, order, amounts, None)
-    df = materialize(df)
     hot = hot_keys(df, key)
     if hot is None:
         return _window_totals(df, order, amounts, [key])
+    df = materialize(df)
     is_hot = df[key].eqNullSafe(hot[key])
     ordinary = _window_totals(df.join(hot, is_hot, "anti"), order, amounts, [key])
     return ordinary.unionByName(_sliced_totals(df.join(hot, is_hot, "semi"), order, amounts, key))
@@ -105,6 +105,16 @@ def with_previous(df: DataFrame, order: Sequence[str], column: str, name: str) -
     )
 
 
+def with_stored_position(stored: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place, from 1, when a Parquet table's files are read by name."""
+    rows = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    files = running_totals(rows.groupBy("_file").count(), ["_file"], {"through": "count"})
+    starts = files.selectExpr("_file", "through - count AS _before")
+    return join_lookup(rows, starts, "_file", "_row").selectExpr(
+        "* EXCEPT (_file, _row, _before)", "_before + _row + 1 AS position"
+    )
+
+
 def top_n(df: DataFrame, order: Order, n: int, keys: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, overall or per ``keys``, numbered from 1 in a column ``rank``.
 

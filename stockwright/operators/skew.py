@@ -56,12 +56,12 @@ class Lookup:
             if kind.startswith(("string", "binary", "array", "map", "struct"))
         ]
         self.rows, size = self._table.selectExpr("count(*)", f"sum({' + '.join(widths)})").first()
-        self._is_small = (size or 0) <= _setting(df, BROADCAST_BYTES)
+        self.is_small = (size or 0) <= _setting(df, BROADCAST_BYTES)
 
     @property
     def table(self) -> DataFrame:
         """The table for a plain join: broadcast if small, else left to adaptive skew handling."""
-        return self._table.hint("broadcast" if self._is_small else "merge")
+        return self._table.hint("broadcast" if self.is_small else "merge")
 
     def join(
         self,
@@ -79,11 +79,11 @@ class Lookup:
         """
         key = self._key + suffix
         table = self._table.toDF(*(column + suffix for column in self._table.columns))
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(table), key, how)
 
         if history is None and not rows.isStreaming:
-            rows = history = materialize(rows)
+            history = rows
         hot = None if history is None else hot_keys(history, key)
         if hot is None:
             return rows.join(table.hint("merge"), key, how)
