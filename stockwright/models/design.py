@@ -8,12 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright import limits
 from stockwright.functions.numbers import complete, double
 from stockwright.sources.storage import materialize
 
-# A model holds a term per level. A column with more levels than this is an id, not a category.
-MAX_LEVELS = 4096
-
 
 @dataclass(frozen=True)
 class Design:
@@ -39,6 +37,11 @@ class Design:
         means, scales = [mean for mean, _ in scaling], [scale for _, scale in scaling]
         return cls(list(numeric), _levels(rows, categorical), means, scales, count)
 
+    @classmethod
+    def unscaled(cls, numeric: Sequence[str], rows: int) -> Design:
+        """The layout of plain numbers, for a model that has no use for scaling."""
+        return cls(list(numeric), {}, [0.0] * len(numeric), [1.0] * len(numeric), rows)
+
     @property
     def terms(self) -> list[str]:
         """The names of the terms, in order."""
@@ -91,11 +94,7 @@ class Design:
 def _levels(rows: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
     if not categorical:
         return {}
-    found = rows.unpivot([], list(categorical), "column", "level").distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(
-            f"{', '.join(categorical)} have over {MAX_LEVELS} levels; group them first"
-        )
+    found = limits.LEVELS.collect(rows.unpivot([], list(categorical), "column", "level").distinct())
     return {c: sorted(level for column, level in found if column == c) for c in categorical}
 
 

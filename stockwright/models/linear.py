@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright import limits
 from stockwright.functions.numbers import double, double_array
 from stockwright.models.design import Design
 from stockwright.sources.storage import materialize, read_json, write_json
 
-_MAX_LEVEL_COMBINATIONS = 250_000
 # Convergence is quadratic, so the error left after a step this small is about its square.
 _NEWTON_TOLERANCE = 1e-6
 
@@ -99,14 +99,11 @@ def _cross_products(rows: DataFrame, design: Design) -> tuple[np.ndarray, np.nda
     upper = np.triu_indices(width)
     sums = [f"sum(_weight * _x{i} * _x{j})" for i, j in zip(*upper, strict=True)]
     sums += [f"sum(_r * _x{i})" for i in range(width)] + ["sum(_loss)"]
-    cells = (
+    cells = limits.LEVEL_COMBINATIONS.collect(
         rows.selectExpr("*", *(f"{term} AS _x{i}" for i, term in enumerate(dense)))
         .groupBy(*design.codes)
         .agg(F.expr(f"array({', '.join(sums)})"))
-        .take(_MAX_LEVEL_COMBINATIONS + 1)
     )
-    if len(cells) > _MAX_LEVEL_COMBINATIONS:
-        raise ValueError(f"Over {_MAX_LEVEL_COMBINATIONS} combinations of levels; group them first")
 
     size = len(design.terms) + 1
     starts = np.cumsum([width, *(len(levels) - 1 for levels in design.levels.values())])

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright import limits
 from stockwright.operators.ordering import Order, running_totals
 from stockwright.session import concurrently
 from stockwright.sources.storage import materialize
@@ -19,7 +20,6 @@ from stockwright.sources.storage import materialize
 TEST_SHARE = 0.25
 SEED = 7
 
-_MAX_LABELS = 100
 _BUCKET_BITS = 12
 
 
@@ -54,6 +54,12 @@ def _mark(rows: DataFrame, is_test: Column) -> DataFrame:
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def random_sample(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` random rows, or all of them if there are no more."""
+    rows = materialize(df)
+    return rows.filter(_lowest_draws(rows, key, seed, size)) if rows.count() > size else rows
+
+
 def train_test_split(
     df: DataFrame, key: str, test: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -67,9 +73,7 @@ def stratified_split(
 ) -> DataFrame:
     """As ``train_test_split``, with test rows shared among the labels by largest remainder."""
     rows = materialize(df)
-    sizes = dict(rows.groupBy(label).count().orderBy(label).take(_MAX_LABELS + 1))
-    if len(sizes) > _MAX_LABELS:
-        raise ValueError(f"Column {label} has over {_MAX_LABELS} values, so it is no class label")
+    sizes = dict(limits.CLASS_LABELS.collect(rows.groupBy(label).count().orderBy(label)))
     total = sum(sizes.values())
     wanted = _test_rows(total, test)
     quotas = {value: wanted * size // total for value, size in sizes.items()}
