@@ -16,6 +16,9 @@ from stockwright.sources.storage import exists, work_folder
 Results = dict[str, DataFrame]
 
 FORMATS = ("parquet", "csv")
+# Set this to true if no field of a CSV input holds a line break. Spark can then split each file
+# among tasks, whereas otherwise only one task can tell where its records begin.
+SINGLE_LINE_CSV = "spark.stockwright.singleLineCsv"
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text is "".
 _CSV = {
@@ -37,12 +40,19 @@ class MissingColumnsError(ValueError):
         self.missing = missing
 
 
-def _read_options(fmt: str) -> dict[str, str]:
+def _read_options(fmt: str, single_line: bool = False) -> dict[str, str]:
     if fmt != "csv":
         return {}
     # Spark hands unquoted empty fields over as nullValue. Under a value that no file holds, they
     # become null while a quoted "" stays empty text.
-    return {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+    return {**_CSV, "multiLine": str(not single_line).lower(), "nullValue": uuid.uuid4().hex}
+
+
+def _cast(name: str, found: str, declared: str) -> str:
+    # Many tools write an integer column that has blanks as 12.0.
+    whole_text = found == "string" and declared in ("int", "bigint")
+    value = rf"regexp_replace({name}, r'(?<=\d)\.0*\s*$', '')" if whole_text else name
+    return f"CAST({value} AS {declared}) AS {name}"
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -51,14 +61,14 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     missing = [name for name in SCHEMAS[table] if name not in present]
     if missing:
         raise MissingColumnsError(table, missing)
-    return df.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items())
-    )
+    declared = SCHEMAS[table].items()
+    return df.selectExpr(*(_cast(name, present[name], kind) for name, kind in declared))
 
 
 def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read a file or folder as the input called ``table``."""
-    return conform(spark.read.load(path, format=fmt, **_read_options(fmt)), table)
+    single_line = spark.conf.get(SINGLE_LINE_CSV, "false").lower() == "true"
+    return conform(spark.read.load(path, format=fmt, **_read_options(fmt, single_line)), table)
 
 
 def locate_input(spark: SparkSession, input_dir: str, table: str) -> tuple[str, str]:

@@ -6,10 +6,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from stockwright.session import small_frame
+from stockwright.operators.profiling import column_profile
+from stockwright.session import session_settings, small_frame
 from stockwright.sources import storage
 from stockwright.sources.schemas import SCHEMAS
-from stockwright.sources.tables import MissingColumnsError, conform, read_input, write_results
+from stockwright.sources.tables import (
+    SINGLE_LINE_CSV,
+    MissingColumnsError,
+    conform,
+    read_input,
+    write_results,
+)
 from tests.support import assert_rows
 
 
@@ -23,6 +30,38 @@ def test_columns_are_matched_by_name_and_cast(spark, tmp_path):
     )
 
 
+def test_whole_decimals_load_as_integers_but_fractions_fail(spark, tmp_path):
+    def load(*demands):
+        lines = [f"1,1.0,{demand},2024-01-01" for demand in demands]
+        text = "\n".join([",".join(SCHEMAS["stock_cycles"]), *lines])
+        (tmp_path / "stock_cycles.csv").write_text(text)
+        return read_input(spark, str(tmp_path), "stock_cycles")["sku_id", "lead_time_demand"]
+
+    cells = {"12.0": 12, "-30.00": -30, "100": 100, f"{2**62 + 1}.0": 2**62 + 1, "": None}
+    assert_rows(load(*cells), [("1.0", value) for value in cells.values()])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load("12.5").collect()
+
+
+def test_a_csv_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
+    lines = [f'{number},"a,""{number}""",2024-01-01' for number in range(2000)]
+    (tmp_path / "basket_lines.csv").write_text("\n".join(["txn_id,item,scanned_at", *lines]))
+    whole = read_input(spark, str(tmp_path), "basket_lines").collect()
+    settings = {SINGLE_LINE_CSV: "true", "spark.sql.files.maxPartitionBytes": "10k"}
+    with session_settings(spark, settings):
+        split = read_input(spark, str(tmp_path), "basket_lines")
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(split, whole)
+
+
+def test_worked_column_profile(spark):
+    rows = [("a", 1.0), ("a", 1.0), ("", math.nan), (None, math.inf), (None, None), (None, None)]
+    assert_rows(
+        column_profile(small_frame(spark, rows, "name string, x double")),
+        [("name", 6, 2, 3, 0), ("x", 6, 2, 2, 2)],
+    )
+
+
 def test_what_is_missing_is_named(spark, tmp_path):
     with pytest.raises(
         MissingColumnsError, match="'basket_lines' lacks the columns: txn_id, scanned_at"
