@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -20,23 +21,30 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import double
 from stockwright.models.design import Design
 from stockwright.session import concurrently, small_frame
-from stockwright.sources.storage import materialize, read_json, write_json
+from stockwright.sources.storage import materialize, read_json, work_folder, write_json, written
 
 _GROVES = 8
-_PASSES_PER_CHECKPOINT = 20
+_NODES_PER_GROVE = 250_000
+_PASSES_PER_CHECKPOINT = 40
 _MAX_ROWS_PER_PARTITION = 500_000
+_MODEL_KINDS = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_depth`` bounds the size of the model, which would otherwise grow with the data."""
+    """Only ``min_leaf`` stops a tree; ``max_depth`` is the most that MLlib can represent.
+
+    A forest thus grows with its training rows. ``nodes_in_memory``, at about 400 bytes each, bounds
+    the part of it that is grown or applied at a time, and has no effect on any result.
+    """
 
     trees: int = 400
     min_leaf: int = 5
     features_per_split: str = "sqrt"
-    max_depth: int = 10
-    max_bins: int = 32
+    max_depth: int = 30
+    max_bins: int = 64
     seed: int = 7
+    nodes_in_memory: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -51,39 +59,63 @@ class BoostingSettings:
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class Grove:
+    """Some of an ensemble's trees: an MLlib model, or the folder in which it is stored."""
+
+    source: RandomForestRegressionModel | GBTRegressionModel | str
+    kind: str
+    trees: int
+    nodes: int
+    importances: list[float]
+
+    @classmethod
+    def of(cls, model: RandomForestRegressionModel | GBTRegressionModel) -> Grove:
+        importances = model.featureImportances.toArray().tolist()
+        return cls(model, type(model).__name__, model.getNumTrees, model.totalNumNodes, importances)
+
+    def model(self) -> RandomForestRegressionModel | GBTRegressionModel:
+        is_stored = isinstance(self.source, str)
+        return _MODEL_KINDS[self.kind].load(self.source) if is_stored else self.source
+
+    def stored_in(self, folder: str) -> Grove:
+        self.model().save(folder)
+        return replace(self, source=folder)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """MLlib models whose predictions are averaged by tree count; none without training rows."""
+    """Groves whose predictions are averaged by tree count; none without training rows.
 
-    design: Design
-    parts: list[RandomForestRegressionModel | GBTRegressionModel]
+    They are applied ``at_once`` at a time, with the running sums stored in between.
+    """
 
-    def _tree_counts(self) -> list[int]:
-        return [part.getNumTrees for part in self.parts]
+    design: Design
+    groves: list[Grove]
+    at_once: int = 1
 
     def predict(self, df: DataFrame, name: str, unseen_as_first: bool = False) -> DataFrame:
         """Add the prediction; null for an incomplete row and, unless allowed, an unseen level."""
-        if not self.parts:
+        if not self.groves:
             return df.selectExpr("*", f"double(NULL) AS {name}")
-        scored = self.design.encode(df).withColumn("_features", _vector(self.design))
-        for number, part in enumerate(self.parts):
-            scored = part.transform(scored).withColumnRenamed("_prediction", f"_part{number}")
-        counts = self._tree_counts()
-        total = " + ".join(
-            f"{double(count)} * _part{number}" for number, count in enumerate(counts)
-        )
+        start = {"_features": _vector(self.design), "_sum": F.lit(0.0)}
+        scored = self.design.encode(df).withColumns(start)
+        for groves in batched(self.groves, self.at_once):
+            scored = _add_predictions(scored, groves)
+            if len(self.groves) > self.at_once:
+                scored = written(scored)
         allowed = "complete" if unseen_as_first else "complete AND known_levels"
+        trees = sum(grove.trees for grove in self.groves)
         return scored.selectExpr(
             *(f"`{column}`" for column in df.columns),
-            f"IF({allowed}, ({total}) / {sum(counts)}, NULL) AS {name}",
+            f"IF({allowed}, _sum / {trees}, NULL) AS {name}",
         )
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each term's share of the impurity reduction, ranked; ties go by name."""
         shares = np.zeros(len(self.design.terms))
-        if self.parts:
-            each = [part.featureImportances.toArray() for part in self.parts]
-            shares = np.average(each, axis=0, weights=self._tree_counts())
+        for grove in self.groves:
+            shares += grove.trees * np.array(grove.importances)
         shares = (shares / (shares.sum() or 1)).round(4).tolist()
         ranked = sorted(zip(self.design.terms, shares, strict=True), key=lambda x: (-x[1], x[0]))
         rows = [(term, share, rank) for rank, (term, share) in enumerate(ranked, 1)]
@@ -91,20 +123,26 @@ class TreeEnsemble:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, with its levels, in a new folder."""
-        for number, part in enumerate(self.parts):
-            part.save(f"{folder}/part-{number}")
-        kinds = [type(part).__name__ for part in self.parts]
-        write_json(spark, f"{folder}/model.json", {"design": asdict(self.design), "parts": kinds})
+        groves = [grove.stored_in(f"{folder}/part-{n}") for n, grove in enumerate(self.groves)]
+        write_json(spark, f"{folder}/model.json", asdict(replace(self, groves=groves)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeEnsemble:
-        """Read a model that ``save`` stored."""
+        """Open a model that ``save`` stored. Its groves are read when they are applied."""
         stored = read_json(spark, f"{folder}/model.json")
         if stored is None:
             raise FileNotFoundError(f"{folder} holds no model")
-        kinds = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
-        parts = [kinds[kind].load(f"{folder}/part-{n}") for n, kind in enumerate(stored["parts"])]
-        return cls(Design(**stored["design"]), parts)
+        listed = enumerate(stored["groves"])
+        groves = [Grove(**grove | {"source": f"{folder}/part-{n}"}) for n, grove in listed]
+        return cls(Design(**stored["design"]), groves, stored["at_once"])
+
+
+def _add_predictions(scored: DataFrame, groves: Sequence[Grove]) -> DataFrame:
+    models = concurrently(scored.sparkSession, Grove.model, groves)
+    for grove, model in zip(groves, models, strict=True):
+        total = f"_sum + {double(grove.trees)} * _prediction AS _sum"
+        scored = model.transform(scored).selectExpr("* EXCEPT (_sum, _prediction)", total)
+    return scored
 
 
 def _vector(design: Design) -> Column:
@@ -145,7 +183,8 @@ def fit_forest(
 
     On a 0/1 label this is a classifier: variance picks the splits that Gini impurity would, and a
     leaf's mean is its probability. Trees are independent, so they are grown as several groves side
-    by side, which keeps executors busy while one grove's splits are being chosen.
+    by side, which keeps executors busy while one grove's splits are being chosen. Unless they all
+    fit in memory, each finished grove moves to the shared folder.
     """
     rows = materialize(rows)
     design = Design.fit(rows, numeric, categorical)
@@ -153,11 +192,18 @@ def fit_forest(
         return TreeEnsemble(design, [])
     examples = _examples(rows, design, label, keys, rows_per_task=12_000)
 
-    def grow(grove: int) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
+    nodes_per_tree = 2 * math.ceil(design.rows / settings.min_leaf)
+    by_size = math.ceil(settings.trees * nodes_per_tree / _NODES_PER_GROVE)
+    groves = min(max(_GROVES, by_size), settings.trees)
+    nodes_per_grove = nodes_per_tree * settings.trees // groves
+    at_once = max(settings.nodes_in_memory // nodes_per_grove, 1)
+    folder = work_folder(rows.sparkSession, "forest")
+
+    def grow(grove: int) -> Grove:
+        model = RandomForestRegressor(
             featuresCol="_features",
             predictionCol="_prediction",
-            numTrees=len(range(grove, settings.trees, _GROVES)),
+            numTrees=len(range(grove, settings.trees, groves)),
             minInstancesPerNode=settings.min_leaf,
             featureSubsetStrategy=settings.features_per_split,
             maxDepth=settings.max_depth,
@@ -167,9 +213,11 @@ def fit_forest(
             # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
             seed=settings.seed + (grove << 32),
         ).fit(examples)
+        grown = Grove.of(model)
+        return grown if groves <= at_once else grown.stored_in(f"{folder}/part-{grove}")
 
-    groves = range(min(_GROVES, settings.trees))
-    return TreeEnsemble(design, concurrently(rows.sparkSession, grow, groves))
+    grown = concurrently(rows.sparkSession, grow, range(groves), min(at_once, _GROVES))
+    return TreeEnsemble(design, grown, at_once)
 
 
 def fit_boosting(
@@ -180,8 +228,7 @@ def fit_boosting(
     settings: BoostingSettings,
 ) -> TreeEnsemble:
     """Gradient-boosted trees for squared error, on complete rows that ``keys`` identify."""
-    rows = materialize(rows)
-    design = Design.fit(rows, numeric)
+    design = Design.unscaled(numeric, rows.count())
     if design.rows == 0:
         return TreeEnsemble(design, [])
     learner = GBTRegressor(
@@ -196,4 +243,4 @@ def fit_boosting(
         seed=settings.seed,
     )
     examples = _examples(rows, design, label, keys, rows_per_task=4_000)
-    return TreeEnsemble(design, [learner.fit(examples)])
+    return TreeEnsemble(design, [Grove.of(learner.fit(examples))])

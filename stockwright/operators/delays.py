@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +12,17 @@ from stockwright.functions.numbers import complete, rounded
 from stockwright.models.design import Design
 from stockwright.models.linear import LinearModel, fit_logistic
 from stockwright.models.trees import ForestSettings, TreeEnsemble, fit_forest
+from stockwright.operators.evaluation import classification_metrics
 from stockwright.operators.ordering import top_n
-from stockwright.session import shuffle_partitions, small_frame
+from stockwright.operators.splits import random_sample
+from stockwright.session import concurrently, shuffle_partitions, small_frame
 from stockwright.sources.schemas import SHIPMENT_FEATURES, categorical, numeric
 from stockwright.sources.storage import materialize
 
 NUMERIC = numeric(SHIPMENT_FEATURES)
 CATEGORICAL = categorical(SHIPMENT_FEATURES)
 FOREST = ForestSettings(trees=400, min_leaf=5, features_per_split="sqrt")
+MAX_FOREST_ROWS = 1_000_000
 
 WATCHLIST_COLUMNS = (
     "rank", "shipment_id", "distance_km", "weather", "carrier", "border_toll_halts",
@@ -24,9 +30,9 @@ WATCHLIST_COLUMNS = (
 )
 
 
-def shipment_book(shipments: DataFrame) -> DataFrame:
-    """Each shipment once, with its features and label."""
-    return shipments.selectExpr("shipment_id", *SHIPMENT_FEATURES, "delayed").distinct()
+def shipment_book(shipments: DataFrame, *extra: str) -> DataFrame:
+    """Each shipment once, with its features, its label and ``extra`` columns."""
+    return shipments.selectExpr("shipment_id", *SHIPMENT_FEATURES, "delayed", *extra).distinct()
 
 
 def labelled_history(book: DataFrame) -> DataFrame:
@@ -84,9 +90,16 @@ def odds_ratios(spark: SparkSession, model: LinearModel) -> DataFrame:
     )
 
 
-def delay_forest(history: DataFrame, settings: ForestSettings = FOREST) -> TreeEnsemble:
-    """The random forest whose prediction is the probability of a delay."""
-    return fit_forest(history, NUMERIC, CATEGORICAL, "delayed", ["shipment_id"], settings)
+def delay_forest(
+    history: DataFrame, settings: ForestSettings = FOREST, max_rows: int = MAX_FOREST_ROWS
+) -> TreeEnsemble:
+    """The random forest whose prediction is the probability of a delay.
+
+    Full-grown trees are as large as their training set, so this classifier learns from at most
+    ``max_rows`` labelled shipments, drawn at random and repeatably.
+    """
+    training = random_sample(history, "shipment_id", max_rows, settings.seed + 1)
+    return fit_forest(training, NUMERIC, CATEGORICAL, "delayed", ["shipment_id"], settings)
 
 
 def score_shipments(forest: TreeEnsemble, book: DataFrame) -> DataFrame:
@@ -101,3 +114,45 @@ def risk_watchlist(scored: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` shipments with the highest rounded risk."""
     order = [F.desc("delay_risk"), "shipment_id"]
     return top_n(scored, order, n).filter("scored").selectExpr(*WATCHLIST_COLUMNS)
+
+
+def walk_forward_scores(history: DataFrame, period: str) -> DataFrame:
+    """Score each date in column ``period`` by a logistic model fitted on the earlier ones alone.
+
+    Periods are left out until both labels have occurred. A level that training never saw gives a
+    null ``score``.
+    """
+    history = materialize(history)
+    labels = sorted(history.groupBy(period).agg(F.collect_set("delayed")).collect())
+    seen, periods = set(), []
+    for start, own in labels:
+        if seen == {0, 1}:
+            periods.append(start)
+        seen |= set(own)
+
+    def score(start: date) -> DataFrame:
+        model = delay_logistic(history.filter(F.col(period) < start))
+        scored = model.predict(history.filter(F.col(period) == start), "score")
+        return scored.select(period, F.lit(model.design.rows), "delayed", "score")
+
+    spark = history.sparkSession
+    none = small_frame(spark, [], f"{period} date, train_rows bigint, label int, score double")
+    return reduce(DataFrame.union, concurrently(spark, score, periods), none)
+
+
+def quarterly_model_health(shipments: DataFrame) -> DataFrame:
+    """Per calendar quarter, how a model of all earlier shipments did on that quarter's own."""
+    quarter = "trunc(date(dispatched_at), 'quarter') AS quarter_start"
+    history = labelled_history(shipment_book(shipments, quarter))
+    scores = materialize(walk_forward_scores(history, "quarter_start"))
+    metrics = classification_metrics(scores.dropna(), "quarter_start", places=None)
+    return (
+        scores.groupBy("quarter_start", "train_rows")
+        .agg(
+            F.expr("count(score) AS scored_rows"),
+            F.expr("count_if(score IS NULL) AS unseen_rows"),
+            F.expr("avg(label) FILTER (WHERE score IS NOT NULL) AS delayed_share"),
+            F.expr("avg(score) AS mean_risk"),
+        )
+        .join(metrics["quarter_start", "precision", "recall", "ROC_AUC"], "quarter_start", "left")
+    )

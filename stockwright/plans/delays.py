@@ -116,6 +116,11 @@ def delay_feature_importance(
     return delays.delay_forest(history, settings).feature_importance(spark)
 
 
+def monitor_delay_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the logistic model's warnings hold up, when it is refitted before every quarter."""
+    return delays.quarterly_model_health(read_input(spark, input_dir, "shipments"))
+
+
 def _scored_book(spark: SparkSession, input_dir: str, settings: ForestSettings) -> DataFrame:
     book = materialize(_book(spark, input_dir))
     forest = delays.delay_forest(delays.labelled_history(book), settings)

@@ -60,6 +60,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return already_stored(df.select("*").checkpoint())
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: the result keeps nothing of the plan behind it alive."""
+    folder = work_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return already_stored(df.sparkSession.read.schema(df.schema).parquet(folder))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -77,6 +84,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers must have made it themselves, in this run."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources report it."""
     filesystem, location = _locate(spark, path)

@@ -2,8 +2,10 @@
 
 import math
 from dataclasses import replace
+from datetime import date, datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from stockwright.operators import delays
@@ -102,3 +104,50 @@ def test_every_shipment_is_routed_to_exactly_one_table(spark, odd_inputs, tmp_pa
     assert history.keys() == set(history_of(odd_inputs).shipment_id)
     assert sorted([*history, *live, *rejected]) == [f"T{number:04}" for number in range(500)]
     assert all(row.reason for row in rejected.values())
+
+
+def test_the_forest_is_full_grown_on_a_bounded_sample(spark, medium_inputs):
+    book = delays.shipment_book(spark.read.parquet(f"{medium_inputs}/shipments.parquet"))
+    settings = replace(delays.FOREST, trees=4)
+    forest = delays.delay_forest(delays.labelled_history(book), settings, max_rows=4000)
+    depths = [tree.depth for grove in forest.groves for tree in grove.model().trees]
+    assert forest.design.rows == 4000
+    assert 10 < min(depths) and max(depths) < settings.max_depth
+
+
+def quarter_by_hand(train, test):
+    """A quarter's row from an independent fit, and from all pairs for the ROC area."""
+    scored = test[test.weather.isin(train.weather) & test.carrier.isin(train.carrier)]
+    both, numbers = pd.concat([train, scored]), train[[*NUMERIC]]
+    scales = numbers.std(ddof=0).where(numbers.nunique() > 1, 1)
+    scaled = (both[[*NUMERIC]] - numbers.mean()) / scales
+    x = brute_force.design_matrix(scaled, both[[*CATEGORICAL]])
+    known, new = np.split(x.to_numpy(), [len(train)])
+    beta = brute_force.logistic_coefficients(known, train.delayed.to_numpy())
+    risk, late = 1 / (1 + np.exp(-new @ beta)), scored.delayed.to_numpy() == 1
+    area = (np.sign(risk[late, None] - risk[~late]).mean() + 1) / 2
+    shares = late.mean(), risk.mean(), late[risk >= 0.5].mean(), (risk[late] >= 0.5).mean(), area
+    return len(train), len(scored), len(test) - len(scored), *shares
+
+
+def test_each_quarter_is_judged_by_a_model_of_the_earlier_ones(spark, tmp_path):
+    shipments = list({row["shipment_id"]: row for row in odd_rows.tables()["shipments"]}.values())
+    quarters = [
+        (shipments[:20], datetime(2023, 12, 31, 23, 59), {"delayed": 0}),
+        (shipments[20:250], datetime(2024, 1, 1), {}),
+        (shipments[250:360], datetime(2024, 6, 30, 23, 59), {}),
+        (shipments[360:380], datetime(2024, 4, 1), {"carrier": "Newcomer"}),
+        (shipments[380:480], datetime(2024, 11, 5), {}),
+        (shipments[480:], datetime(2025, 2, 2), {"weather": "Hail"}),
+    ]
+    rows = [row | {"dispatched_at": at} | changes for own, at, changes in quarters for row in own]
+    inputs = write_inputs(tmp_path, shipments=rows + rows[::3])
+    history = history_of(inputs)
+    start = history.dispatched_at.dt.to_period("Q").dt.start_time.dt.date
+    expected = [
+        (day, *quarter_by_hand(history[start < day], history[start == day]))
+        for day in (date(2024, 4, 1), date(2024, 10, 1))
+    ]
+    last = date(2025, 1, 1)
+    expected.append((last, int((start < last).sum()), 0, int((start == last).sum()), *[None] * 5))
+    assert_rows(plans.monitor_delay_model(spark, inputs), expected, 1e-7)
