@@ -12,8 +12,8 @@ from stockwright.models.trees import BoostingSettings
 from stockwright.operators import demand, forecasting
 from stockwright.plans import forecasting as plans
 from stockwright.plans.forecasting_sql import WEEKS
-from stockwright.session import small_frame
-from tests.support import assert_rows, by_key, database
+from stockwright.session import session_settings, small_frame
+from tests.support import AS_IF_HUGE, assert_rows, by_key, database
 
 QUICK = BoostingSettings(trees=25, rate=0.3)
 
@@ -144,8 +144,8 @@ def follows_last_season(forecasts, history):
     return np.mean([close(rows, history[series]) for series, rows in forecasts.items()]) > 0.5
 
 
-def test_job_beats_the_training_mean_and_reports_short_series(spark, medium_inputs, tmp_path):
-    forecasts = per_series(plans.forecast_demand(spark, medium_inputs, str(tmp_path), QUICK))
+def test_job_with_all_trees_beats_the_mean_and_reports_short_series(spark, medium_inputs, tmp_path):
+    forecasts = per_series(plans.forecast_demand(spark, medium_inputs, str(tmp_path)))
     history = histories(medium_inputs)
     assert forecasts.keys() == {series for series, ys in history.items() if len(ys) >= 104}
     assert follows_last_season(forecasts, history)
@@ -171,6 +171,7 @@ def test_job_beats_the_training_mean_and_reports_short_series(spark, medium_inpu
     shares = by_key(spark.read.parquet(f"{tmp_path}/GB_Feature_Importance"), "feature")
     assert shares.keys() == set(demand.FEATURES)
     assert sum(row.importance for row in shares.values()) == pytest.approx(1, abs=0.001)
+    assert sum(shares[name].importance for name in demand.LAG_FEATURES + demand.MEAN_FEATURES) > 0.5
 
 
 def test_boosted_reports_on_odd_rows(spark, odd_inputs):
@@ -179,6 +180,9 @@ def test_boosted_reports_on_odd_rows(spark, odd_inputs):
     forecasts = per_series(plans.recursive_boosted_forecast(spark, odd_inputs, settings))
     assert forecasts.keys() == {series for series, ys in history.items() if len(ys) >= 52}
     assert follows_last_season(forecasts, history)
+    with session_settings(spark, AS_IF_HUGE):
+        rerun = plans.recursive_boosted_forecast(spark, odd_inputs, settings)
+        assert per_series(rerun) == forecasts
 
     unknown = "promo_flag + festival_flag IS NULL"
     flags = f"WITH {WEEKS} SELECT series_id, week_no FROM weeks WHERE {unknown}"
