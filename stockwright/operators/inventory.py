@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.distributions import with_normal_cdf, with_normal_quantile
-from stockwright.functions.numbers import double, exact, finite, hashed_uniform, rounded, whole
+from stockwright.functions.numbers import double, exact, finite, rounded, whole
 from stockwright.operators.copies import drop_copies
 from stockwright.operators.ordering import running_totals, top_n
 from stockwright.operators.skew import join_lookup, with_overall
-from stockwright.session import shuffle_partitions
 from stockwright.sources.storage import materialize
 
 DAYS_PER_YEAR = 360
@@ -135,17 +134,36 @@ def abc_classify(valued: DataFrame, cuts: tuple[float, float] = ABC_CUTS) -> Dat
     )
 
 
-def value_classes(skus: DataFrame) -> DataFrame:
+def value_classes(skus: DataFrame, cuts: tuple[float, float] = ABC_CUTS) -> DataFrame:
     """The Pareto curve of the plannable SKUs, sorting nothing but their ids and values."""
-    return abc_classify(with_annual_value(plannable(skus)).select("sku_id", "annual_value_inr"))
+    values = with_annual_value(plannable(skus)).select("sku_id", "annual_value_inr")
+    return abc_classify(values, cuts)
+
+
+def _class_by_cutoffs(pareto: DataFrame) -> Column:
+    """The class of any SKU on a Pareto curve, from the last SKU in class A and the last in B."""
+    place = "struct(-annual_value_inr AS value, sku_id)"
+    lasts = pareto.selectExpr(*(f"max({place}) FILTER (WHERE abc_class = '{c}')" for c in "AB"))
+    abc_class = F.lit("C")
+    for name, last in zip("BA", reversed(lasts.first()), strict=True):
+        if last:
+            cutoff = F.struct(F.lit(last.value).alias("value"), F.lit(last.sku_id).alias("sku_id"))
+            abc_class = F.when(F.expr(place) <= cutoff, name).otherwise(abc_class)
+    return abc_class
+
+
+def ranked_plan(skus: DataFrame, pareto: DataFrame, days: int = DAYS_PER_YEAR) -> DataFrame:
+    """``replenishment_plan`` from the SKUs' ``value_classes``; only its sort moves whole rows."""
+    valued = with_annual_value(plannable(skus)).withColumn("abc_class", _class_by_cutoffs(pareto))
+    plan = inventory_costs(reorder_point(eoq(valued), days)).selectExpr(*PLAN_COLUMNS)
+    return plan.orderBy(F.desc("annual_value_inr"), "sku_id")
 
 
 def replenishment_plan(
     skus: DataFrame, days: int = DAYS_PER_YEAR, cuts: tuple[float, float] = ABC_CUTS
 ) -> DataFrame:
-    """How much of each plannable SKU to order, when, at what yearly cost, and its value class."""
-    classified = abc_classify(with_annual_value(plannable(skus)), cuts)
-    return inventory_costs(reorder_point(eoq(classified), days)).selectExpr(*PLAN_COLUMNS)
+    """How much of each plannable SKU to order, when and at what cost, the most valuable first."""
+    return ranked_plan(skus, value_classes(skus, cuts), days)
 
 
 def abc_summary(plan: DataFrame) -> DataFrame:
@@ -186,33 +204,6 @@ def expected_service_level(policy: DataFrame, days: int = DAYS_PER_YEAR) -> Data
     )
 
 
-def sampled_service_level(
-    policy: DataFrame, cycles: int = 10_000, seed: int = 7, days: int = DAYS_PER_YEAR
-) -> DataFrame:
-    """Monte-Carlo check of every policy: the share of normal draws within the reorder point.
-
-    Draws are Box-Muller transforms of hashes of SKU and cycle, so a retried task repeats them. They
-    are counted in the stage that makes them and are never shuffled.
-    """
-    draws = policy.repartition(shuffle_partitions(policy.sparkSession), "sku_id").selectExpr(
-        "sku_id",
-        "sigma",
-        f"reorder_point - {_mean_lead_time_demand(days)} AS margin",
-        f"xxhash64(sku_id, {seed}) AS _seed",
-    )
-    radius, angle = (hashed_uniform("_seed", "cycle", stream) for stream in ("0", "1"))
-    deviate = f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
-    counts = (
-        draws.selectExpr("*", f"explode(sequence(1, {cycles})) AS cycle")
-        .groupBy("sku_id")
-        .agg(
-            F.expr("count(*) AS cycles"),
-            F.expr(f"count_if(sigma * {deviate} > margin) AS stockouts"),
-        )
-    )
-    return _audit_rows(policy, counts)
-
-
 def usable_cycles(stock_cycles: DataFrame, *extra: str) -> DataFrame:
     """Each cycle once, if it names a SKU and a demand; ``extra`` columns are carried along."""
     valid = stock_cycles.filter("sku_id IS NOT NULL AND lead_time_demand IS NOT NULL")
@@ -227,8 +218,10 @@ def count_stockouts(cycles: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _audit_rows(policy: DataFrame, counts: DataFrame, *extra: str) -> DataFrame:
-    return policy.join(counts, "sku_id", "left").selectExpr(
+def service_level_audit(policy: DataFrame, cycles: DataFrame, *extra: str) -> DataFrame:
+    """The service that each reorder point gave in real cycles, beside ``extra`` policy columns."""
+    matched = join_lookup(cycles, policy.select("sku_id", "reorder_point"), "sku_id", "cycle_id")
+    return policy.join(count_stockouts(matched, "sku_id"), "sku_id", "left").selectExpr(
         "sku_id",
         "service_level_target AS target",
         "safety_stock",
@@ -240,12 +233,6 @@ def _audit_rows(policy: DataFrame, counts: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def service_level_audit(policy: DataFrame, cycles: DataFrame, *extra: str) -> DataFrame:
-    """The service that each reorder point gave in real cycles, beside ``extra`` policy columns."""
-    matched = join_lookup(cycles, policy.select("sku_id", "reorder_point"), "sku_id", "cycle_id")
-    return _audit_rows(policy, count_stockouts(matched, "sku_id"), *extra)
-
-
 def abc_service_gaps(plan: DataFrame, cycles: DataFrame) -> DataFrame:
     """Achieved service per class, and how many of its SKUs missed their own target."""
     return (
@@ -326,3 +313,50 @@ def demand_driven_reorder_point(skus: DataFrame, latest_year: DataFrame) -> Data
         "reorder_point AS new_reorder_point",
         "reorder_point - master_point AS change_units",
     )
+
+
+def replay_policy(skus: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The orders, shortages and stock that each policy gives under its SKU's real weekly demand.
+
+    Stock starts at the reorder point plus one EOQ. Whenever stock and open orders are down to the
+    reorder point, the fewest EOQs that lift them above it are ordered. They arrive after the lead
+    time, rounded up to whole weeks and at least one, and unmet demand waits as backlog.
+
+    No loop is needed: the units ordered so far are the most whole EOQs that cumulative demand has
+    ever held. Arrivals join the weeks as rows of their own, so all windows share one shuffle.
+    """
+    policy = eoq(stock_policy(skus)).filter("EOQ > 0").selectExpr(
+        "sku_id", "EOQ", "reorder_point", "greatest(ceil(lead_time_days / 7), 1) AS lead_weeks"
+    )
+    demand = weeks.selectExpr("series_id AS sku_id", "week_no", "demand_cartons AS demand")
+    by_week = "OVER (PARTITION BY sku_id ORDER BY week_no)"
+    ordering = (
+        demand.join(policy, "sku_id")
+        .selectExpr("*", f"greatest(sum(demand) {by_week}, 0) DIV EOQ * EOQ AS needed")
+        .selectExpr("*", f"max(needed) {by_week} AS so_far")
+        .selectExpr("*", f"so_far - lag(so_far, 1, 0) {by_week} AS ordered")
+    )
+    events = ordering.selectExpr(
+        "sku_id",
+        "EOQ",
+        "reorder_point",
+        "ordered",
+        "stack(2, week_no, true, demand, week_no + lead_weeks, false, -ordered)"
+        " AS (week_no, is_demand, outflow)",
+    )
+    arrivals_first = "OVER (PARTITION BY sku_id ORDER BY week_no, is_demand)"
+    return (
+        events.selectExpr("*", f"reorder_point + EOQ - sum(outflow) {arrivals_first} AS stock")
+        .filter("is_demand")
+        .selectExpr("*", "greatest(least(outflow, -stock), 0) AS shortage")
+        .groupBy("sku_id", "EOQ", "reorder_point")
+        .agg(
+            F.expr("count(*) AS weeks"),
+            F.expr("count_if(ordered > 0) AS orders"),
+            F.expr("sum(ordered) AS units_ordered"),
+            F.expr("sum(shortage) AS short_units"),
+            F.expr("count_if(shortage > 0) AS stockout_weeks"),
+            F.expr("1 - try_divide(sum(shortage), sum(greatest(outflow, 0))) AS fill_rate"),
+            F.expr("avg(greatest(stock, 0)) AS mean_on_hand"),
+        )
+    )

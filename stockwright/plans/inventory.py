@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwright.operators import demand, inventory, master_data
+from stockwright.operators.ordering import with_stored_position
 from stockwright.sources.tables import Results, publish, read_input
 
 
 def inventory_results(skus: DataFrame) -> Results:
-    """The plan, its summary, a service check of the top-value SKU, and the SKUs left out."""
-    plan = inventory.replenishment_plan(skus)
+    """The ranked plan, its summary and curve, a check of the top SKU, and the SKUs left out."""
+    pareto = inventory.value_classes(skus)
+    plan = inventory.ranked_plan(skus, pareto)
     top_sku = inventory.reorder_point(inventory.top_value_skus(skus, 1))
     return {
         "Replenishment_Plan": plan,
         "ABC_Summary": inventory.abc_summary(plan),
         "Service_Check": inventory.expected_service_level(top_sku),
+        "details/Pareto": pareto,
         "details/Unplannable_SKUs": inventory.unplannable(skus),
     }
 
@@ -37,8 +39,20 @@ def _cycles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def replenishment_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The replenishment plan as a planner reads it, most valuable SKU first."""
-    plan = inventory.replenishment_plan(read_input(spark, input_dir, "skus"))
-    return plan.orderBy(F.desc("annual_value_inr"), "sku_id")
+    return inventory.replenishment_plan(read_input(spark, input_dir, "skus"))
+
+
+def publish_ranked_plan(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the plan in value order with its Pareto curve, and give each SKU's place in both."""
+    skus = read_input(spark, input_dir, "skus")
+    pareto = inventory.value_classes(skus)
+    tables = {"Replenishment_Plan": inventory.ranked_plan(skus, pareto), "Pareto": pareto}
+    plan, pareto = publish(tables, output_dir).values()
+    from_plan = "position", "sku_id", "EOQ", "safety_stock", "reorder_point"
+    placed = with_stored_position(plan).select(*from_plan)
+    return placed.join(pareto, "sku_id").select(*from_plan, *pareto.drop("sku_id").columns)
 
 
 def safety_stock(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -74,9 +88,10 @@ def expected_service_level(spark: SparkSession, input_dir: str) -> DataFrame:
     return inventory.expected_service_level(_policy(spark, input_dir))
 
 
-def sampled_service_level(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each policy's service over 10,000 cycles drawn from its SKU's own demand figures."""
-    return inventory.sampled_service_level(_policy(spark, input_dir))
+def replay_inventory_policy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders, shortages and stock held when each policy meets its SKU's real weekly demand."""
+    weeks = demand.current_weeks(read_input(spark, input_dir, "demand"))
+    return inventory.replay_policy(read_input(spark, input_dir, "skus"), weeks)
 
 
 def service_level_audit(spark: SparkSession, input_dir: str) -> DataFrame:

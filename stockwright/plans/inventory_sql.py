@@ -168,3 +168,39 @@ SELECT observed.*, reorder_point,
        new_reorder_point - reorder_point AS change_units
 FROM observed JOIN policy USING (sku_id)
 """
+
+RANKED_PLAN = f"""
+WITH {POLICY}
+SELECT value_rank AS position, sku_id, EOQ, safety_stock, reorder_point, annual_value_inr,
+       value_rank, cum_value_share, abc_class
+FROM policy
+"""
+
+# Week by week, with a list of the orders that are still open.
+POLICY_REPLAY = f"""
+WITH {POLICY}, {WEEKS},
+replay(sku_id, i, stock, pending, wanted, shortage, ordered) AS (
+    SELECT sku_id, 0::BIGINT, reorder_point + EOQ, []::BIGINT[][], 0::BIGINT, 0::BIGINT, 0::BIGINT
+    FROM policy WHERE EOQ > 0
+    UNION ALL
+    SELECT sku_id, turn, closing, list_append(waiting, [due, placed]), demand_cartons,
+           greatest(0, demand_cartons - greatest(0, opening)), placed
+    FROM (
+        SELECT sku_id, weeks.i AS turn, demand_cartons,
+               week_no + greatest(1, ceil(lead_time_days / 7))::BIGINT AS due,
+               [o FOR o IN pending IF o[1] > week_no] AS waiting,
+               stock + coalesce(list_sum([o[2] FOR o IN pending IF o[1] <= week_no]), 0) AS opening,
+               opening - demand_cartons AS closing,
+               stock - demand_cartons + coalesce(list_sum([o[2] FOR o IN pending]), 0) AS cover,
+               if(cover > reorder_point, 0, ((reorder_point - cover) // EOQ + 1) * EOQ) AS placed
+        FROM replay JOIN policy USING (sku_id)
+        JOIN weeks ON series_id = sku_id AND weeks.i = replay.i + 1
+    )
+)
+SELECT sku_id, EOQ, reorder_point, count(*) AS weeks, count(*) FILTER (ordered > 0) AS orders,
+       sum(ordered)::BIGINT AS units_ordered, sum(shortage)::BIGINT AS short_units,
+       count(*) FILTER (shortage > 0) AS stockout_weeks,
+       1 - sum(shortage) / nullif(sum(greatest(wanted, 0)), 0) AS fill_rate,
+       avg(greatest(stock, 0)) AS mean_on_hand
+FROM replay JOIN policy USING (sku_id) WHERE i > 0 GROUP BY 1, 2, 3
+"""

@@ -2,9 +2,10 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
-from stockwright.operators import inventory
+from stockwright.operators import demand, inventory
 from stockwright.plans import inventory as plans
 from stockwright.plans import inventory_sql
 from stockwright.session import small_frame
@@ -57,16 +58,82 @@ def test_histogram_edges_and_single_values(spark):
     )
 
 
-def test_sampled_service_agrees_with_the_closed_form(spark, odd_inputs):
-    expected = by_key(plans.expected_service_level(spark, odd_inputs), "sku_id")
-    sampled = by_key(plans.sampled_service_level(spark, odd_inputs), "sku_id")
-    assert sampled.keys() == expected.keys()
-    for sku, row in sampled.items():
-        chance = expected[sku].expected_service
-        assert chance >= row.target - 1e-12
-        assert row.cycles == 10_000
-        standard_error = math.sqrt(chance * (1 - chance) / row.cycles)
-        assert abs(row.achieved - chance) <= 4.5 * standard_error + 1e-4
+def cycles_of(spark, **demands):
+    pairs = [(sku, demand) for sku, own in demands.items() for demand in own]
+    rows = [{"cycle_id": i, "sku_id": s, "lead_time_demand": x} for i, (s, x) in enumerate(pairs)]
+    return inventory.usable_cycles(frame(spark, "stock_cycles", rows))
+
+
+def master_of(spark, **unit_costs):
+    rows = [{**SKU, "sku_id": sku, "unit_cost_inr": cost} for sku, cost in unit_costs.items()]
+    return frame(spark, "skus", rows)
+
+
+def weeks_of(spark, **series):
+    rows = [(name, week, x) for name, weeks in series.items() for week, x in weeks.items()]
+    return small_frame(spark, rows, "series_id string, week_no long, demand_cartons long")
+
+
+def test_expected_service_reaches_every_target(spark, odd_inputs):
+    rows = plans.expected_service_level(spark, odd_inputs).collect()
+    assert rows and all(row.expected_service >= row.target - 1e-12 for row in rows)
+
+
+def test_worked_class_changes(spark):
+    old, new = master_of(spark, a=60, b=25, c=10, d=5), master_of(spark, a=60, b=10, c=25, e=5)
+    assert_rows(
+        inventory.abc_migration(old, new),
+        [("b", "B", "C"), ("c", "C", "B"), ("d", "C", None), ("e", None, "C")],
+    )
+
+
+def test_worked_service_gaps(spark):
+    plan = inventory.replenishment_plan(master_of(spark, a=40, b=30, c=20, d=10))
+    cycles = cycles_of(spark, a=[110, 111, 90, 150], b=[110], c=[0], unknown=[999])
+    assert_rows(
+        inventory.abc_service_gaps(plan, cycles),
+        [("A", 2, 5, 2, 0.6, 1), ("B", 1, 1, 0, 1.0, 0), ("C", 1, 0, 0, None, 0)],
+    )
+
+
+def test_worked_observed_reorder_points(spark):
+    cycles = cycles_of(spark, a=range(200, 0, -10), b=[7, -2, 7, 5])
+    assert_rows(
+        inventory.observed_reorder_point(master_of(spark, a=1, b=1, c=1), cycles),
+        [("a", 0.95, 20, 190), ("b", 0.95, 4, 7)],
+    )
+
+
+def test_worked_reorder_point_from_real_demand(spark):
+    # The last 52 weeks alternate 131 and 145: 7,176 in all, so 179.4 in a lead time of nine days.
+    recent = {0: 9999} | {week: 131 + 14 * (week % 2) for week in range(1, 53)}
+    year = demand.latest_year(weeks_of(spark, a=recent, b=dict.fromkeys(range(51), 5)))
+    assert_rows(
+        inventory.demand_driven_reorder_point(master_of(spark, a=1, b=1), year),
+        [("a", 7176, math.sqrt(7 * 52 / 51), 110, 194, 84)],
+    )
+
+
+def test_worked_replay_with_backlog_a_gap_and_a_return(spark):
+    # Stock starts at 378. Orders of 268 and 536 in weeks 1 and 2 arrive in weeks 3 and 4, so the
+    # weeks end with 110, -490, -272, 284 and 184.
+    weeks = weeks_of(spark, a={1: 268, 2: 600, 3: 50, 7: -20, 8: 100}, b={1: 0}, unknown={1: 5})
+    assert_rows(
+        inventory.replay_policy(master_of(spark, a=200, b=200, idle=200), weeks),
+        [
+            ("a", 268, 110, 5, 2, 804, 540, 2, 1 - 540 / 1018, 578 / 5),
+            ("b", 268, 110, 1, 0, 0, 0, 0, None, 378.0),
+        ],
+    )
+
+
+def test_the_stored_plan_is_ranked_across_its_files(spark, odd_inputs, as_if_huge, tmp_path):
+    plans.plan_inventory(spark, odd_inputs, str(tmp_path))
+    files = sorted((tmp_path / "Replenishment_Plan").glob("*.parquet"))
+    stored = [sku for file in files for sku in pq.read_table(file)["sku_id"].to_pylist()]
+    pareto = spark.read.parquet(f"{tmp_path}/details/Pareto").select("value_rank", "sku_id")
+    assert len(files) > 1
+    assert_rows(pareto, enumerate(stored, 1))
 
 
 def test_the_plan_is_listed_by_value(spark, odd_inputs):

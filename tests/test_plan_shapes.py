@@ -17,6 +17,8 @@ def plan_of(spark, odd_inputs, capsys):
 @pytest.mark.parametrize(
     ("report", "shuffles"),
     [
+        (inventory.replenishment_plan, 1),
+        (inventory.replay_inventory_policy, 2),
         (inventory.safety_stock, 0),
         (inventory.expected_service_level, 0),
         (inventory.top_value_skus, 1),

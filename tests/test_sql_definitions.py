@@ -38,6 +38,8 @@ DEFINITIONS = {
     forecasting.forecast_accuracy: forecasting_sql.FORECAST_ACCURACY,
     inventory.plan_inventory: inventory_sql.REPLENISHMENT_PLAN,
     inventory.replenishment_plan: inventory_sql.REPLENISHMENT_PLAN,
+    inventory.publish_ranked_plan: inventory_sql.RANKED_PLAN,
+    inventory.replay_inventory_policy: inventory_sql.POLICY_REPLAY,
     inventory.safety_stock: inventory_sql.SAFETY_STOCK,
     inventory.abc_classify: inventory_sql.ABC_CLASSIFY,
     inventory.abc_summary: inventory_sql.ABC_SUMMARY,
