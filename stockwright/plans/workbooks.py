@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.models.trees import BoostingSettings
 from stockwright.operators import quality
+from stockwright.operators.forecasting import BOOSTING
 from stockwright.operators.ordering import running_totals
-from stockwright.operators.skew import join_lookup
+from stockwright.operators.skew import Lookup
+from stockwright.plans.forecasting import forecast_demand
+from stockwright.plans.inventory import plan_inventory
+from stockwright.plans.suppliers import assess_suppliers
+from stockwright.session import concurrently
 from stockwright.sources.schemas import event_time
 from stockwright.sources.storage import materialize, work_folder
 from stockwright.sources.tables import Results, conform, publish, read_input
@@ -15,12 +24,25 @@ from stockwright.sources.workbooks import (
     SHEET_TABLES,
     archive_uploads,
     read_folder,
+    read_uploads,
     scan_workbooks,
     sheet_rows,
     sheet_statuses,
+    without_copies,
 )
 
 DEPOT_KINDS = ("inventory", "demand", "quality")
+SWAP_DAY = date(2025, 1, 1)
+
+# What identifies a row, in the tables where a later sheet row restates an earlier one.
+_KEYS = {
+    "skus": ["sku_id"],
+    "demand": ["series_id", "week_no"],
+    "shipments": ["shipment_id"],
+    "freight": ["shipment_id"],
+    "lanes": ["lane"],
+    "sku_profile": ["sku_id"],
+}
 
 
 def workbook_results(uploads: DataFrame, kind: str) -> Results:
@@ -31,28 +53,69 @@ def workbook_results(uploads: DataFrame, kind: str) -> Results:
     return {**sheets, "Skipped_Files": sheet_statuses(scan).filter("status != 'ok'")}
 
 
-def import_workbooks(spark: SparkSession, folder: str, kind: str, input_dir: str) -> DataFrame:
-    """Turn a folder of workbooks of one kind into input tables, and return the files skipped.
+def _as_table(rows: DataFrame, table: str) -> DataFrame:
+    """Give sheet rows the columns that sheets lack, and one row per key where a table has keys."""
+    if table == "demand":
+        rows = rows.selectExpr("*", "source_file AS series_id")
+    if table == "inspections":
+        rows = running_totals(rows, ["source_file", "sheet_row"], {"inspection_id": "1"})
+    if table == "lead_times":
+        place = F.concat_ws(":", "source_file", "sheet_row", "shipment_ref")
+        rows = rows.withColumn("shipment_ref", place)
+    if keys := _KEYS.get(table):
+        order = F.struct("uploaded_at", "source_file", "sheet_row")
+        last = F.max_by(F.struct(*rows.columns), order).alias("row")
+        rows = rows.dropna(subset=keys).groupBy(*keys).agg(last).select("row.*")
+    return conform(rows.withColumnRenamed("uploaded_at", event_time(table) or "uploaded_at"), table)
+
+
+def import_uploads(
+    uploads: DataFrame, kind: str, input_dir: str, replace: bool = False
+) -> DataFrame:
+    """Turn the uploads of one kind into input tables, and return the files skipped.
 
-    Sheets lack some columns of the tables. A row counts as recorded when its file was last changed,
-    each demand file is one series, and inspections are numbered by file and row. A table that
-    already exists is never replaced: the import fails instead.
+    A row counts as recorded when its file was uploaded. Each demand file is one series. Where rows
+    need a key, such as a SKU or a series' week, those without it are left out, and the last by
+    upload time, file and row wins. Every inspection and delivery counts, but quality files with
+    equal content only once. A table that already exists fails the import, unless ``replace``.
     """
-    uploads = read_folder(spark, folder, kind)
-    results = workbook_results(uploads, kind)
-    times = materialize(uploads.select("source_file", "uploaded_at"))
+    uploads = uploads.filter(F.col("kind") == kind)
+    results = workbook_results(without_copies(uploads) if kind == "quality" else uploads, kind)
+    times = Lookup(uploads.select("source_file", "uploaded_at"), "source_file")
     for sheet, table in SHEET_TABLES[kind].items():
-        rows = join_lookup(results[sheet], times, "source_file", "sheet_row")
-        if table == "demand":
-            rows = rows.selectExpr("*", "source_file AS series_id")
-        if table == "inspections":
-            rows = running_totals(rows, ["source_file", "sheet_row"], {"inspection_id": "1"})
-        if recorded := event_time(table):
-            rows = rows.withColumnRenamed("uploaded_at", recorded)
-        conform(rows, table).write.parquet(f"{input_dir}/{table}.parquet")
+        rows = _as_table(times.join(results[sheet], "sheet_row"), table)
+        rows.write.parquet(f"{input_dir}/{table}.parquet", "overwrite" if replace else "error")
     return results["Skipped_Files"]
 
 
+def import_workbooks(
+    spark: SparkSession, folder: str, kind: str, input_dir: str, replace: bool = False
+) -> DataFrame:
+    """``import_uploads`` for a folder of files, each uploaded when it was last changed (UTC)."""
+    return import_uploads(read_folder(spark, folder, kind), kind, input_dir, replace)
+
+
+def analyse_workbooks(
+    spark: SparkSession, folder: str, output_dir: str, settings: BoostingSettings = BOOSTING
+) -> Results:
+    """Import the depots' workbooks (see ``read_uploads``) and publish their three analyses.
+
+    The output folder gets ``inputs``, a folder per analysis and ``Skipped_Files``. All of them
+    replace those of an earlier run. Returns the main table of each analysis, as stored.
+    """
+    uploads, inputs = read_uploads(spark, folder), f"{output_dir}/inputs"
+    jobs = {
+        "plan_inventory": plan_inventory,
+        "forecast_demand": partial(forecast_demand, settings=settings),
+        "assess_suppliers": assess_suppliers,
+    }
+    import_kind = partial(import_uploads, uploads, input_dir=inputs, replace=True)
+    skipped = reduce(DataFrame.union, concurrently(spark, import_kind, DEPOT_KINDS))
+    publish({"Skipped_Files": skipped}, output_dir)
+    tables = concurrently(spark, lambda job: jobs[job](spark, inputs, f"{output_dir}/{job}"), jobs)
+    return dict(zip(jobs, tables, strict=True))
+
+
 def _uploads(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
     return read_input(spark, input_dir, "workbooks").filter(F.col("kind").isin(*kinds))
 
@@ -62,7 +125,8 @@ def read_sku_workbooks(
 ) -> DataFrame:
     """File the inventory uploads in a folder, and ingest that folder into one typed table."""
     folder = output_dir or work_folder(spark, "workbooks")
-    files = archive_uploads(_uploads(spark, input_dir, "inventory"), f"{folder}/uploads")
+    archive_uploads(_uploads(spark, input_dir, "inventory"), f"{folder}/uploads")
+    files = read_uploads(spark, f"{folder}/uploads")
     return publish(workbook_results(files, "inventory"), folder)["SKUs"]
 
 
@@ -87,11 +151,42 @@ def workbook_vendor_summary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each vendor's defect rate and mean lead time in the quality uploads; copies count once."""
-    files = (
-        _uploads(spark, input_dir, "quality")
-        .groupBy("kind", "content")
-        .agg(F.expr("min(source_file) AS source_file"))
-    )
-    results = workbook_results(files, "quality")
+    results = workbook_results(without_copies(_uploads(spark, input_dir, "quality")), "quality")
     publish({"Skipped_Files": results["Skipped_Files"]}, output_dir)
     return quality.vendor_summary(results["Inspections"], results["LeadTimes"])
+
+
+def _headlines(results: Results) -> DataFrame:
+    """One row per analysis and SKU, vendor or series, with what the analysis says of it."""
+    forecasts = results["forecast_demand"].groupBy(F.col("series_id").alias("subject"))
+    figures = {
+        "plan_inventory": results["plan_inventory"].selectExpr(
+            "sku_id AS subject", "abc_class", "EOQ", "reorder_point"
+        ),
+        "assess_suppliers": results["assess_suppliers"].selectExpr(
+            "vendor AS subject", "defect_rate", "tier"
+        ),
+        "forecast_demand": forecasts.agg(F.sum("forecast_cartons").alias("forecast_cartons")),
+    }
+    named = (table.select(F.lit(job).alias("analysis"), "*") for job, table in figures.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def rerun_from_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    swap_on: date = SWAP_DAY,
+    settings: BoostingSettings = BOOSTING,
+) -> DataFrame:
+    """Analyse the earlier uploads, swap in the later ones, and return both editions' results."""
+    folder = output_dir or work_folder(spark, "workbooks")
+    uploads = _uploads(spark, input_dir, *DEPOT_KINDS)
+    is_earlier = F.col("uploaded_at").cast("date") < swap_on
+    editions = []
+    for edition, chosen in enumerate([is_earlier, ~is_earlier], 1):
+        archive = f"{folder}/uploads/edition_{edition}"
+        archive_uploads(uploads.filter(chosen), archive)
+        rows = _headlines(analyse_workbooks(spark, archive, folder, settings))
+        editions.append(materialize(rows.select(F.lit(edition).alias("edition"), "*")))
+    return reduce(DataFrame.union, editions)

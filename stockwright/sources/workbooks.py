@@ -5,21 +5,24 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockwright.functions.numbers import finite
-from stockwright.session import ship_with_tasks, shuffle_partitions
+from stockwright.session import ship_with_tasks, shuffle_partitions, small_frame
 from stockwright.sources.schemas import SCHEMAS, event_time
-from stockwright.sources.storage import make_folder, materialize, qualified
+from stockwright.sources.storage import exists, make_folder, qualified
+from stockwright.sources.tables import write_results
 from stockwright.sources.xlsx import read_sheets
 
 ship_with_tasks(__name__)
@@ -40,6 +43,8 @@ _SCAN_SCHEMA = (
     " data_rows bigint, sheet_row int, cells array<struct<kind: string, text: string>>"
 )
 _ROWS_PER_BATCH = 5_000
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_MANIFEST = "manifest"
 # Spreadsheets count days from this date; these counts reach the years 1 and 9999.
 _DAY_ZERO = "DATE '1899-12-30'"
 _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
@@ -52,29 +57,65 @@ def sheet_columns(table: str) -> dict[str, str]:
     return {name: kind for name, kind in dates_first if name not in assigned}
 
 
-def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The xlsx files at any depth of a folder as uploads, named by their relative paths.
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
-    Spark passes over files of zero bytes, and names that start with a dot or an underscore.
-    """
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX}"
-    )
-    return files.select(
-        F.expr(f"substring(path, {len(qualified(spark, folder)) + 2}) AS source_file"),
-        F.lit(kind).alias("kind"),
-        F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_at"),
-        "content",
-    )
+
+def _content(spark: SparkSession, folder: str, name: str) -> Column:
+    """The bytes of the file that column ``name`` locates in a folder, read inside the tasks."""
+    uri = _arrow_uri(spark, folder)
+
+    def read_files(names: pa.Array) -> pa.Array:
+        filesystem, root = FileSystem.from_uri(uri)
+        contents = []
+        for relative in names.to_pylist():
+            with filesystem.open_input_file(f"{root}/{relative}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    return F.arrow_udf(read_files, "binary")(name)
 
 
-def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
-    """Write each upload to a file in a shared folder, and return the uploads as read from there.
+def _with_contents(files: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace each file's ``size`` by its ``content``, with a bounded share for each task."""
+    tasks = (files.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TASK + 1
+    spread = files.repartition(tasks, name).drop("size")
+    return spread.withColumn("content", _content(files.sparkSession, folder, name))
+
+
+def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Every file at any depth of a folder as an upload, named by its relative path.
+
+    Spark's file sources pass over empty files and names that start with a dot or an underscore,
+    so the folder is listed and read through Arrow's file systems instead.
+    """
+    filesystem, root = FileSystem.from_uri(_arrow_uri(spark, folder))
+    listing = [
+        (posixpath.relpath(entry.path, root), kind, entry.mtime.replace(tzinfo=None), entry.size)
+        for entry in filesystem.get_file_info(FileSelector(root, recursive=True))
+        if entry.is_file
+    ]
+    columns = "source_file string, kind string, uploaded_at timestamp_ntz, size bigint"
+    return _with_contents(small_frame(spark, listing, columns), folder, "source_file")
+
+
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads in a folder that has a subfolder per kind, or that ``archive_uploads`` wrote."""
+    if exists(spark, f"{folder}/{_MANIFEST}"):
+        manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")
+        return _with_contents(manifest, folder, "stored_as").drop("stored_as")
+    kinds = [kind for kind in SHEET_TABLES if exists(spark, f"{folder}/{kind}")]
+    if not kinds:
+        raise FileNotFoundError(f"{folder} has none of the subfolders {', '.join(SHEET_TABLES)}")
+    return reduce(DataFrame.union, (read_folder(spark, f"{folder}/{kind}", kind) for kind in kinds))
+
+
+def archive_uploads(uploads: DataFrame, folder: str) -> None:
+    """Write each upload to a file in a shared folder, with a manifest that lists just these.
 
     Files are named by a hash of ``source_file``, so that no uploaded name can leave the folder.
     """
-    spark = uploads.sparkSession
-    uri = quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(uploads.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
@@ -85,14 +126,16 @@ def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
             yield batch.drop_columns("content")
 
     named = uploads.selectExpr(
-        "source_file", "kind", "sha2(source_file, 256) || '.xlsx' AS stored_as", "content"
-    )
-    make_folder(spark, folder)
-    index = materialize(named.mapInArrow(write_files, named.drop("content").schema))
-    files = read_folder(spark, folder, "").selectExpr("source_file AS stored_as", "content")
-    return index.join(files, "stored_as", "left").selectExpr(
-        "source_file", "kind", "coalesce(content, X'') AS content"
+        "*", "sha2(source_file, 256) || '.xlsx' AS stored_as", "length(content) AS size"
     )
+    make_folder(uploads.sparkSession, folder)
+    write_results({_MANIFEST: named.mapInArrow(write_files, named.drop("content").schema)}, folder)
+
+
+def without_copies(uploads: DataFrame) -> DataFrame:
+    """Of files with the same content, only the first by name."""
+    firsts = uploads.groupBy(F.sha2("content", 256)).agg(F.min("source_file").alias("source_file"))
+    return uploads.join(firsts.select("source_file"), "source_file", "semi")
 
 
 def scan_workbooks(uploads: DataFrame) -> DataFrame:

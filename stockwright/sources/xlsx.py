@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
@@ -18,11 +17,6 @@ Cell = tuple[str, str]
 # A sheet is its status, its missing columns, and each data row's number and cells.
 Sheet = tuple[str, list[str], list[tuple[int, list[Cell | None]]]]
 
-_DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
-)
-
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` points to, by relationship id and by the last word of its type."""
@@ -91,7 +85,8 @@ def _sheet(source: io.IOBase, shared: Sequence[str], columns: Sequence[str]) ->
 def read_sheets(content: bytes, wanted: Mapping[str, Sequence[str]]) -> dict[str, Sheet]:
     """Read the wanted columns of each wanted sheet, taking row 1 as its headers.
 
-    Damage is reported as the status "unreadable". The format bounds a sheet at 1,048,576 rows.
+    Uploads are arbitrary bytes and every decompressor has errors of its own, so any failure is
+    reported as the status "unreadable". The format bounds a sheet at 1,048,576 rows.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -110,5 +105,5 @@ def read_sheets(content: bytes, wanted: Mapping[str, Sequence[str]]) -> dict[str
                     with archive.open(parts[attributes["id"]]) as source:
                         sheets[name] = _sheet(source, shared, wanted[name])
             return sheets
-    except _DAMAGE:
+    except Exception:
         return dict.fromkeys(wanted, ("unreadable", [], []))
