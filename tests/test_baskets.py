@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockwright.operators import baskets, cooccurrence
@@ -55,6 +57,36 @@ def test_giant_baskets_count_without_being_paired_up(spark):
     assert_rows(found.groupBy("baskets").count(), [(5, 50_000)])
 
 
+def dealer_orders(spark, holds):
+    """The members of a matrix of items by baskets, and the pairs in five baskets or more."""
+    item, basket = np.nonzero(holds)
+    members = spark.createDataFrame(pa.table({"txn_id": basket, "item": item}))
+    matrix, expected = holds.astype(np.float32), []
+    for first in range(0, len(holds), 1000):
+        shared = matrix[first : first + 1000] @ matrix[first:].T
+        a, b = np.nonzero(shared >= 5)
+        found = np.column_stack([a + first, b + first, shared[a, b].astype(int)])
+        expected += found[a < b].tolist()
+    return members, expected
+
+
+def test_many_dealer_orders_are_counted_from_few_candidates(spark):
+    holds = np.tile(np.arange(40_000)[:, None] < 2000, 200)
+    members, expected = dealer_orders(spark, np.random.default_rng(9).permuted(holds, axis=0))
+    assert_rows(baskets.pair_support(members, 0, 5)["item_a", "item_b", "baskets"], expected)
+    # These baskets hold 400 million pairs, of which prefix filtering alone would leave half.
+    _, bulk = cooccurrence.split_by_size(members)
+    assert cooccurrence.bulk_candidates(bulk, 5).tallies.count() < 5_000_000
+
+
+def test_rare_and_frequent_items_meet_in_bulk_and_ordinary_baskets(spark, as_if_huge):
+    chance = np.full((3000, 300), 0.003)
+    chance[:, :100], chance[:8], chance[8:40, 100:] = 0.08, 0.7, 0.1
+    holds = np.random.default_rng(10).random(chance.shape) < chance
+    members, expected = dealer_orders(spark, holds)
+    assert_rows(baskets.pair_support(members, 0, 5)["item_a", "item_b", "baskets"], expected)
+
+
 def test_partners_are_ranked_by_exact_fractions(spark):
     # As doubles, all but the first of these shares of the partner's baskets are equal.
     big = 10**15
