@@ -124,17 +124,37 @@ def run_rule(points: DataFrame, length: int = RUN_LENGTH) -> DataFrame:
     )
 
 
-def run_status(points: DataFrame, length: int = RUN_LENGTH) -> DataFrame:
-    """Per vendor, its longest run above the centre line and the run that it is on now."""
+def weekly_runs(points: DataFrame) -> DataFrame:
+    """Per vendor and week: its ``points``, and its ``opening``, ``longest`` and ``closing`` run."""
+    marked = points.selectExpr("*", "struct(vendor, week) AS cell", "p_hat > p_bar AS high")
     return (
-        _with_run_numbers(points)
-        .groupBy("vendor", "breaks")
+        running_totals(marked, ["inspection_id"], {"breaks": "int(NOT high)"}, key="cell")
+        .groupBy("cell", "breaks")
         .agg(F.expr("count(*) AS points"), F.expr("count_if(high) AS run"))
+        .groupBy("cell")
+        .agg(
+            F.expr("sum(points) AS points"),
+            F.expr("max(IF(breaks = 0, run, 0)) AS opening"),
+            F.expr("max(run) AS longest"),
+            F.expr("max_by(run, breaks) AS closing"),
+        )
+        .selectExpr("cell.*", "* EXCEPT (cell)")
+    )
+
+
+def run_status(weeks: DataFrame, length: int = RUN_LENGTH) -> DataFrame:
+    """From ``weekly_runs``, each vendor's longest run above the centre line and its current one."""
+    in_order = "PARTITION BY vendor ORDER BY week"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    last_low = f"max(IF(closing < points, through - closing, 0)) OVER ({earlier})"
+    return (
+        weeks.selectExpr("*", f"sum(points) OVER ({in_order}) AS through")
+        .selectExpr("*", f"through - points - coalesce({last_low}, 0) AS carried_in")
         .groupBy("vendor")
         .agg(
             F.expr("sum(points) AS points"),
-            F.expr("max(run) AS longest_run"),
-            F.expr("max_by(run, breaks) AS current_run"),
+            F.expr("max(greatest(longest, carried_in + opening)) AS longest_run"),
+            F.expr("max_by(closing + IF(closing = points, carried_in, 0), week) AS current_run"),
         )
         .selectExpr("*", f"current_run >= {length} AS alarm")
     )

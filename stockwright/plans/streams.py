@@ -1,7 +1,7 @@
 """Backfills: each runs a streaming job over a replay of its stored input and returns its table.
 
-Given the same output folder again, a backfill resumes with the model or limits that it first
-stored, and also takes any files that have been added to ``<output folder>/inbox`` since.
+Given the same output folder again, a backfill resumes with the model, limits or policy that it
+first stored, and also takes any files that have been added to ``<output folder>/inbox`` since.
 """
 
 from __future__ import annotations
@@ -39,11 +39,15 @@ def _stored_model(spark: SparkSession, folder: str, fit: Callable[[], LinearMode
     return path
 
 
+def _frozen(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows as they were when this folder first stored them."""
+    stored = StoredTable(rows.sparkSession, folder, rows.schema)
+    return stored.commit(rows) if stored.is_new else stored.read()
+
+
 def _frozen_limits(inspections: DataFrame, folder: str) -> DataFrame:
     baseline = quality.usable_lots(inspections.filter(f"week <= {BASELINE_WEEKS}"))
-    limits = quality.p_chart_limits(baseline)
-    stored = StoredTable(inspections.sparkSession, f"{folder}/limits", limits.schema)
-    return stored.commit(limits) if stored.is_new else stored.read()
+    return _frozen(quality.p_chart_limits(baseline), f"{folder}/limits")
 
 
 def demand_history_upsert(
@@ -129,7 +133,8 @@ def stream_stockouts(
 ) -> DataFrame:
     """The four-week windows in which a SKU's service was below its target."""
     stored, cycles, folder = _backlog(spark, input_dir, "stock_cycles", output_dir)
-    policy = inventory.stock_policy(read_input(spark, input_dir, "skus"))
+    current = inventory.stock_policy(read_input(spark, input_dir, "skus"))
+    policy = _frozen(current["sku_id", "reorder_point", "service_level_target"], f"{folder}/policy")
     return monitors.service_shortfalls(cycles, policy, folder, stored).catch_up()
 
 

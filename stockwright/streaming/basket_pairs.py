@@ -10,12 +10,11 @@ from stockwright.operators.cooccurrence import (
     BULK_SIZE,
     PAIR,
     combine_counts,
-    join_both_items,
     ordinary_tallies,
     split_by_size,
     sum_by_pair,
 )
-from stockwright.operators.skew import Lookup, join_lookup
+from stockwright.operators.skew import join_lookup
 from stockwright.sources.storage import materialize
 from stockwright.streaming.job import StreamJob, batch_job
 from stockwright.streaming.stored_table import StoredTable, latest_by
@@ -24,13 +23,10 @@ _MEMBERS = "txn_id string, item string"
 _COUNTS = "item_a string, item_b string, baskets bigint"
 
 
-def _touched_baskets(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def _touched_baskets(stored: StoredTable, lines: DataFrame) -> DataFrame:
     """All members of the receipts in ``lines``, flagged ``fresh``, ``is_bulk`` and ``was_bulk``."""
     arrived = lines.filter("item IS NOT NULL").selectExpr("txn_id", "item", "true AS fresh")
-    # Receipt numbers tend to rise with time, so this range lets the scan skip most older files.
-    first, last = arrived.selectExpr("min(txn_id)", "max(txn_id)").first()
-    nearby = stored.filter(F.col("txn_id").between(first, last))
-    known = join_lookup(nearby, arrived.select("txn_id").distinct(), "txn_id", "item")
+    known = stored.matching(arrived.select("txn_id"))
     members = materialize(
         known.selectExpr("txn_id", "item", "false AS fresh")
         .unionByName(arrived)
@@ -51,26 +47,29 @@ def basket_pairs(
 
     Ordinary baskets are tallied once: a batch adds what the receipts it touches contribute now and
     takes back what they contributed before. Bulk baskets are never tallied. Their members are kept
-    apart and combined with the tallies for the items that the batch touched.
+    apart and combined with the tallies for the items that the batch touched. Of all these tables, a
+    batch reads only what belongs to its own receipts and their items.
     """
     spark = basket_lines.sparkSession
-    members = StoredTable(spark, f"{folder}/members", _MEMBERS)
-    bulk = StoredTable(spark, f"{folder}/bulk", _MEMBERS)
-    tallies = StoredTable(spark, f"{folder}/tallies", _COUNTS, sum_by_pair)
+    members = StoredTable(spark, f"{folder}/members", _MEMBERS, key="txn_id")
+    bulk = StoredTable(spark, f"{folder}/bulk", _MEMBERS, key="item")
+    tallies = StoredTable(spark, f"{folder}/tallies", _COUNTS, sum_by_pair, key="item_a")
     pairs = StoredTable(spark, f"{folder}/table", _COUNTS, latest_by(*PAIR))
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        touched = _touched_baskets(members.read(), lines)
+        touched = _touched_baskets(members, lines)
         now = ordinary_tallies(touched.filter("NOT is_bulk"))
         before = ordinary_tallies(touched.filter("NOT fresh AND NOT was_bulk"))
         change = sum_by_pair(now.unionByName(before.selectExpr(*PAIR, "-baskets AS baskets")))
         tallies.commit(change.filter("baskets != 0"), batch_id)
         bulk.commit(touched.filter("is_bulk AND (fresh OR NOT was_bulk)"), batch_id)
 
-        items = Lookup(touched.select("item").distinct(), "item")
-        tallied = tallies.read(lambda rows: join_both_items(rows, items))
-        _, bulk_members = split_by_size(bulk.read())
-        counts = combine_counts(tallied, items.join(bulk_members, "txn_id"), min_baskets)
+        items = materialize(touched.select("item").distinct())
+        tallied = tallies.matching(items.toDF("item_a"))
+        tallied = join_lookup(tallied, items.toDF("item_b"), "item_b", "item_a")
+        # Cut down to the touched items, many bulk baskets are of ordinary size.
+        few, many = split_by_size(materialize(bulk.matching(items)))
+        counts = combine_counts(tallied.unionByName(ordinary_tallies(few)), many, min_baskets)
         pairs.commit(counts, batch_id)
         # Last, so that a batch which is delivered again finds the same lines to be fresh.
         members.commit(touched.filter("fresh"), batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import double
-from stockwright.operators.copies import thin_copies
+from stockwright.operators.copies import drop_copies
 from stockwright.operators.inventory import ACHIEVED, count_stockouts, usable_cycles
 from stockwright.operators.quality import (
     PROMISED_DAYS,
@@ -21,12 +21,14 @@ from stockwright.operators.quality import (
     usable_deliveries,
     usable_lots,
     valid_inspections,
+    weekly_runs,
 )
 from stockwright.operators.skew import join_lookup
 from stockwright.streaming.job import StreamJob, append_job, batch_job, upsert_job
 from stockwright.streaming.stored_table import StoredTable, latest_by
 
 _RUN_STATUS = "vendor string, points bigint, longest_run bigint, current_run bigint, alarm boolean"
+_WEEKLY_RUNS = "vendor string, week long, points long, opening long, longest long, closing long"
 
 
 def _monday(timestamp: str) -> str:
@@ -37,8 +39,7 @@ def control_alerts(
     inspections: DataFrame, limits: DataFrame, folder: str, history: DataFrame | None = None
 ) -> StreamJob:
     """A log of the lots outside their vendor's frozen limits. Only alerts are kept in state."""
-    lots = thin_copies(valid_inspections(inspections), "inspection_id")
-    points = p_chart_points(lots, limits, history)
+    points = p_chart_points(valid_inspections(inspections), limits, history)
     alerts = points.filter("beyond_limits").selectExpr(
         "inspection_id",
         "vendor",
@@ -47,7 +48,7 @@ def control_alerts(
         "IF(p_hat > UCL, 'high', 'low') AS side",
         "IF(p_hat > UCL, UCL, LCL) AS crossed_limit",
     )
-    return append_job(alerts.dropDuplicates(["inspection_id"]), folder)
+    return append_job(drop_copies(alerts, "inspection_id"), folder)
 
 
 def run_alarms(
@@ -56,19 +57,22 @@ def run_alarms(
     """Each vendor's longest and current run above its frozen centre line.
 
     A late lot can break any earlier run, so all points are kept: in a table rather than in one
-    state entry per vendor. Only the vendors that a batch touches are recomputed.
+    state entry per vendor. A batch reads only the points of the vendor weeks that it adds to, and
+    takes the rest of those vendors' history from one stored summary per week.
     """
     spark = inspections.sparkSession
     points = p_chart_points(usable_lots(inspections), limits, history).select(
         "vendor", "week", "inspection_id", "p_hat", "p_bar"
     )
-    stored = StoredTable(spark, f"{folder}/points", points.schema)
+    stored = StoredTable(spark, f"{folder}/points", points.schema, key="vendor")
+    by_week = latest_by("vendor", "week")
+    summaries = StoredTable(spark, f"{folder}/weeks", _WEEKLY_RUNS, by_week, key="vendor")
     status = StoredTable(spark, f"{folder}/table", _RUN_STATUS, latest_by("vendor"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = stored.commit(batch, batch_id).select("vendor").distinct()
-        affected = join_lookup(stored.read(), touched, "vendor", "inspection_id")
-        status.commit(run_status(affected), batch_id)
+        touched = stored.commit(batch, batch_id).select("vendor", "week")
+        summaries.commit(weekly_runs(stored.matching(touched)), batch_id)
+        status.commit(run_status(summaries.matching(touched.select("vendor"))), batch_id)
 
     return batch_job(points, folder, apply, status.read)
 

@@ -7,21 +7,27 @@ however large the table is. Rows of one key from different batches are merged wh
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwright.operators.skew import Lookup
 from stockwright.session import small_frame
-from stockwright.sources.storage import already_stored, read_json, write_json
+from stockwright.sources.storage import already_stored, read_json, remove_folder, write_json
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # This many folders of one generation are merged into one of the next, which keeps both the number
 # of folders and the rewrites of a row logarithmic in the number of batches.
 _FOLDERS_PER_MERGE = 8
+_BUCKETS = 4096
+_MAX_RANGES = 32
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 def latest_by(*keys: str) -> Transform:
@@ -34,10 +40,20 @@ def latest_by(*keys: str) -> Transform:
     return merge
 
 
+def _covering(buckets: Sequence[int]) -> str:
+    """A few ranges that hold all these sorted buckets, in a form that Parquet can skip pages by."""
+    gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    edges = sorted([buckets[0], *chain.from_iterable(gaps), buckets[-1]])
+    return " OR ".join(f"_bucket BETWEEN {low} AND {high}" for low, high in batched(edges, 2))
+
+
 class StoredTable:
     """A table with a single writer. ``merge`` must give the same result when applied in stages.
 
-    Folders that the control file no longer names are left for the storage's retention rules.
+    With a ``key``, files are sorted by a hash bucket of it, so ``matching`` reads only a few pages.
+
+    Folders that a merge has replaced are deleted after ``grace_seconds``, which readers have to
+    finish, but only if this object wrote them. Those of earlier runs are never touched.
     """
 
     def __init__(
@@ -46,12 +62,17 @@ class StoredTable:
         folder: str,
         schema: StructType | str,
         merge: Transform | None = None,
+        key: str | None = None,
+        grace_seconds: float = 3600,
     ):
         self._spark, self._folder, self._merge = spark, folder, merge
+        self._bucket = f"int(pmod(xxhash64({key}), {_BUCKETS})) AS _bucket" if key else None
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = declared.names
-        self._stored_schema = StructType(list(declared)).add("_version", "long")
+        self._schema = StructType(list(declared)).add("_version", "long").add("_bucket", "integer")
         self._control_file = f"{folder}/_table.json"
+        self._grace_seconds = grace_seconds
+        self._last_listed: dict[str, float] = {}
 
     def _state(self) -> dict:
         empty = {"version": 0, "batch_id": None, "newest": None, "parts": []}
@@ -59,28 +80,62 @@ class StoredTable:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
-            return small_frame(self._spark, [], self._stored_schema)
+            return small_frame(self._spark, [], self._schema)
         paths = [f"{self._folder}/{name}" for name in names]
-        return already_stored(self._spark.read.schema(self._stored_schema).parquet(*paths))
+        return already_stored(self._spark.read.schema(self._schema).parquet(*paths))
+
+    def _current(self) -> DataFrame:
+        return self._scan([name for name, _ in self._state()["parts"]])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop("_bucket")
         return (self._merge(rows) if self._merge else rows).selectExpr(*self._columns)
 
     def _write(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:09}-{uuid.uuid4().hex[:8]}"
         versioned = rows.selectExpr(*self._columns, f"{version}L AS _version")
-        versioned.write.parquet(f"{self._folder}/{name}")
+        writer = versioned.write
+        if self._bucket:
+            bucketed = versioned.selectExpr("*", self._bucket).hint("rebalance", "_bucket")
+            writer = bucketed.sortWithinPartitions("_bucket").write.options(**_SMALL_PAGES)
+        writer.parquet(f"{self._folder}/{name}")
+        self._last_listed[name] = time.monotonic()
         return name
 
+    def _expire(self, *states: dict) -> None:
+        """Delete the folders written here that no state has listed for the grace period."""
+        listed = {name for state in states for name, _ in [*state["parts"], (state["newest"], 0)]}
+        now = time.monotonic()
+        for name, last_listed in list(self._last_listed.items()):
+            if name in listed:
+                self._last_listed[name] = now
+            elif now - last_listed >= self._grace_seconds:
+                remove_folder(self._spark, f"{self._folder}/{name}")
+                del self._last_listed[name]
+
     @property
     def is_new(self) -> bool:
         """Whether nothing was ever committed."""
         return self._state()["version"] == 0
 
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks whole keys first, so that only those are merged."""
-        rows = self._scan([name for name, _ in self._state()["parts"]])
-        return self._merged(narrow(rows) if narrow else rows)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self._current())
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns, which include the key.
+
+        The scan is limited to the wanted buckets, and to the range of each column. The latter
+        passes over older folders wherever values, such as weeks or receipt numbers, rise with time.
+        """
+        keys = Lookup(wanted.distinct(), wanted.columns[0]).table
+        ranges = (f"array(min({column}), max({column}))" for column in wanted.columns)
+        bucketed = keys.selectExpr("*", self._bucket)
+        buckets, *ranges = bucketed.selectExpr("sort_array(collect_set(_bucket))", *ranges).first()
+        rows = self._current().filter(f"_bucket IS NULL OR {_covering(buckets or [-1])}")
+        for column, (lowest, highest) in zip(wanted.columns, ranges, strict=True):
+            rows = rows.filter(F.col(column).between(lowest, highest))
+        return self._merged(rows.join(keys, wanted.columns, "semi"))
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add a batch, unless it is the last one delivered again, and return it as stored."""
@@ -91,7 +146,7 @@ class StoredTable:
                 raise RuntimeError(f"{self._folder} is at batch {last}; its checkpoint is older")
             # A stateful stream saves its state only when the batch is computed.
             rows.write.save(format="noop", mode="append")
-            return self._scan([state["newest"]]).drop("_version")
+            return self._scan([state["newest"]]).select(*self._columns)
 
         version = state["version"] + 1
         newest = self._write(rows, version)
@@ -101,6 +156,7 @@ class StoredTable:
             merged = self._write(self._merged(self._scan(names)), version)
             parts[-_FOLDERS_PER_MERGE:] = [[merged, parts[-1][1] + 1]]
         last = last if batch_id is None else batch_id
-        state = {"version": version, "batch_id": last, "newest": newest, "parts": parts}
-        write_json(self._spark, self._control_file, state)
-        return self._scan([newest]).drop("_version")
+        committed = {"version": version, "batch_id": last, "newest": newest, "parts": parts}
+        write_json(self._spark, self._control_file, committed)
+        self._expire(state, committed)
+        return self._scan([newest]).select(*self._columns)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from stockwright.operators.demand import latest_loads, next_week_features
 from stockwright.operators.master_data import as_versions, live_skus, newest_versions
 from stockwright.operators.quality import usable_lots, vendor_defect_rates
-from stockwright.operators.skew import join_lookup
 from stockwright.sources.storage import materialize
 from stockwright.streaming.job import StreamJob, batch_job, upsert_job
 from stockwright.streaming.stored_table import StoredTable, latest_by
@@ -45,14 +44,14 @@ def forecast_inputs(demand: DataFrame, folder: str) -> StreamJob:
     """Each series' lags and means for its next week, rebuilt whenever a load touches it."""
     spark = demand.sparkSession
     loads = demand.select("series_id", "week_no", "demand_cartons", "loaded_at")
-    history = StoredTable(spark, f"{folder}/history", loads.schema, latest_loads)
+    history = StoredTable(spark, f"{folder}/history", loads.schema, latest_loads, "series_id")
     schema = next_week_features(history.read()).schema
     inputs = StoredTable(spark, f"{folder}/table", schema, latest_by("series_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = history.commit(latest_loads(batch), batch_id)
         touched = materialize(stored.select("series_id").distinct())
-        weeks = history.read(lambda rows: join_lookup(rows, touched, "series_id", "week_no"))
+        weeks = history.matching(touched)
         features = next_week_features(weeks.filter("demand_cartons IS NOT NULL"))
         # A series whose weeks have all been blanked gets an empty row, which hides its older one.
         inputs.commit(touched.join(features, "series_id", "left"), batch_id)

@@ -13,6 +13,7 @@ from stockwright.streaming.feeds import read_feed
 from stockwright.streaming.stored_table import StoredTable, latest_by
 from tests import odd_rows
 from tests.support import NEW_YEAR, assert_matches_sql, assert_rows, write_inputs, write_rows
+from tests.test_inventory import SKU
 
 JOBS = {
     streams.demand_history_upsert: ("demand", forecasting_sql.LATEST_LOADS),
@@ -69,6 +70,19 @@ def test_a_restart_keeps_the_stored_model_and_doubles_nothing(
     assert (tmp_path / "model.json").read_text() == model
 
 
+def test_a_restart_keeps_the_policy_although_the_master_has_changed(spark, tmp_path):
+    def cycle(number):
+        return {"cycle_id": number, "sku_id": "A", "lead_time_demand": 150}
+
+    def run(name, sku):
+        inputs = write_inputs(tmp_path / name, skus=[sku], stock_cycles=[cycle(1)])
+        return streams.stream_stockouts(spark, inputs, f"{tmp_path}/job")["cycles", "stockouts"]
+
+    assert_rows(run("before", SKU), [(1, 1)] * 4)
+    write_rows(tmp_path / "job" / "inbox" / "later.parquet", "stock_cycles", [cycle(2)])
+    assert_rows(run("after", {**SKU, "lead_time_days": 30}), [(2, 2)] * 4)
+
+
 def test_a_blank_restatement_removes_a_week_and_then_its_series(spark, tmp_path):
     def load(number, week, cartons, day):
         row = {"series_id": "s", "week_no": week, "demand_cartons": cartons}
@@ -119,3 +133,28 @@ def test_a_stored_table_merges_folders_and_takes_each_batch_once(spark, tmp_path
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
     with pytest.raises(RuntimeError, match="checkpoint is older"):
         table.commit(small_frame(spark, [], columns), 0)
+
+
+def test_a_table_expires_only_replaced_folders_that_it_wrote_itself(spark, tmp_path):
+    def commit(table, batches):
+        for batch in batches:
+            table.commit(spark.range(batch, batch + 1), batch)
+        return sorted(int(folder.name[1:10]) for folder in tmp_path.glob("v*"))
+
+    commit(StoredTable(spark, str(tmp_path), "id long"), range(2))
+    table = StoredTable(spark, str(tmp_path), "id long", grace_seconds=0)
+    assert commit(table, range(2, 8)) == [1, 2, 3, 4, 5, 6, 7, 8, 8]
+    assert commit(table, [8, 9]) == [1, 2, 8, 9, 10]
+    assert_rows(table.read(), [(batch,) for batch in range(9)])
+
+
+def test_a_lookup_of_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    history = spark.range(200_000).selectExpr("string(id % 10000) AS key", "id")
+    table = StoredTable(spark, str(tmp_path), history.schema, key="key")
+    for batch in range(2):
+        table.commit(history, batch)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.matching(small_frame(spark, [("0",), ("9999",)], "key string"))
+        assert len(found.collect()) == 80
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 80 <= scan.metrics().apply("numOutputRows").value() < 0.05 * 400_000
