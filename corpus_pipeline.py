@@ -4,10 +4,14 @@ Every stage takes a session, the documents that the stage before it kept, and th
 Its result is written as Parquet to the shared folder and read back for the next one, so a lost
 executor costs no more than part of one stage. All stages but the last return the input's columns.
 Every stage accepts nulls in any column, texts of any length, extra columns and an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <inputs> <outputs>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.llm import reports
@@ -16,6 +20,7 @@ from stockwright.llm.mixing import mix_sources, repeating_weights
 from stockwright.llm.near_duplicates import drop_near_duplicates
 from stockwright.llm.quality import drop_low_quality
 from stockwright.llm.sharding import assign_shards
+from stockwright.session import build_session
 from stockwright.sources.storage import work_folder
 
 
@@ -66,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("outputs", help="the folder that gets one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.inputs, options.outputs)
