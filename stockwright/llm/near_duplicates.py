@@ -68,11 +68,12 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     shared = stored(_shared_buckets(nodes))
     is_crowded = F.col("members") > _PAIRED_UP_TO
     sharing = shared.groupBy("node").agg(F.bool_or(is_crowded).alias("in_crowd"))
-    wanted = Lookup(nodes.select("key", "node", "signature").join(sharing, "node"), "key")
-    suspects = stored(texts.join(wanted.table, "key").drop("key").dropDuplicates(["node"]))
+    sharing = stored(nodes.select("key", "node", "signature").join(sharing, "node"))
+    fetched = texts.join(Lookup(sharing.select("key", "node"), "key").table, "key")
+    suspects = stored(fetched.dropDuplicates(["node"]).join(sharing, "node").drop("key"))
 
     pairs = _bucket_pairs(shared.filter(~is_crowded)).union(hub_pairs(shared.filter(is_crowded)))
-    apart = sharing.withColumn("component", F.col("node"))
+    apart = sharing.selectExpr("node", "in_crowd", "node AS component")
     labels = stored(_relabelled(apart, _links(pairs, suspects, minhash)))
     if labels.filter("in_crowd").isEmpty():
         return labels
