@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.frames import per_text, stored, with_fields
+from stockwright.llm.frames import join_summary, per_text, stored, with_fields
 from stockwright.llm.minhash import Similarity
 from stockwright.llm.text import Ragged, spread
 
@@ -33,7 +33,7 @@ def hub_pairs(crowded: DataFrame) -> DataFrame:
     )
     hubs = typical.select("hub", F.explode("buckets").alias("bucket"))
     hubs = hubs.groupBy("bucket").agg(F.max("hub").alias("hub"))
-    chosen = crowded.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
+    chosen = join_summary(crowded, hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
     pairs = chosen.selectExpr("least(node, hub.node) AS a", "greatest(node, hub.node) AS b")
     return pairs.filter("a < b")
 
@@ -62,12 +62,12 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("count(*) AS holders"), F.expr("min(component) < max(component) AS contested")
     )
     ordered = (
-        held.join(rarity.filter("contested"), "shingle")
+        join_summary(held, rarity.filter("contested"), "shingle")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS ordered"))
         .join(sets.drop("shingles"), "node")
-        .join(clans, "component", "left")
     )
+    ordered = join_summary(ordered, clans, "component", "left")
     front = f"CAST(greatest(size(ordered) - floor(size * {similarity.threshold}) + 1, 0) AS INT)"
     entries = ordered.selectExpr("*", f"posexplode(slice(ordered, 1, {front})) AS (place, shingle)")
     return entries.selectExpr(

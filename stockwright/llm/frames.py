@@ -24,6 +24,15 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key``, however many of them share one key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
+    aggregate does not until it has been stored.
+    """
+    return rows.join(stored(summary), key, how)
+
+
 def utf8(text_col: str) -> Column:
     """The bytes of a text; a null text has none."""
     return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.crowds import hub_pairs, remaining_pairs
-from stockwright.llm.frames import carried, pack, stored, unpack, utf8, with_fields
+from stockwright.llm.frames import carried, join_summary, pack, stored, unpack, utf8, with_fields
 from stockwright.llm.minhash import MinHash
 from stockwright.operators.components import connected_components
 from stockwright.operators.skew import Lookup
@@ -34,7 +34,7 @@ def _row_key(id_col: str, text_col: str) -> Column:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("members"))
-    return placed.join(sizes.filter("members > 1"), "bucket")
+    return join_summary(placed, sizes.filter("members > 1"), "bucket")
 
 
 def _bucket_pairs(small: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _grouped(docs: DataFrame, minhash: MinHash, id_col: str, text_col: str) -> D
     labelled = labelled.selectExpr("fingerprint", "key", "coalesce(component, node) AS component")
     labelled = stored(labelled)
     keepers = labelled.groupBy("component").agg(F.min("key").alias("keeper"))
-    by_set = labelled.join(keepers, "component").select("fingerprint", "keeper")
+    by_set = join_summary(labelled, keepers, "component").select("fingerprint", "keeper")
     joined = sketches.join(by_set, "fingerprint", "left")
     return joined.select("key", "size", F.coalesce("keeper", "key").alias("keeper"))
 
