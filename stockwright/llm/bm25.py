@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.llm.frames import join_summary
 from stockwright.llm.text import Ragged, changes, spread
 
 # Impacts are integers, so a score does not depend on the order in which it is added up.
@@ -29,7 +30,8 @@ def weighted_postings(units: DataFrame, k1: float = 1.2, b: float = 0.75) -> Dat
     tf, df = F.col("tf"), F.col("df")
     saturation = k1 * (1 - b + b * F.col("length") / (mean_length or 1))
     weight = F.log1p((count - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + saturation)
-    weighted = postings.join(holders, "term").withColumn("weight", F.ceil(weight * FULL_SCORE))
+    weighted = join_summary(postings, holders, "term")
+    weighted = weighted.withColumn("weight", F.ceil(weight * FULL_SCORE))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("unit"))
     return weighted.select("unit", "term", F.ceil(share * FULL_SCORE).alias("impact"))
 

@@ -38,7 +38,8 @@ _TERM_WORDS = 2
 # Items are indexed in units of at most this many terms. Passages are twice as long and start this
 # far apart, so wherever a unit stands in a document, one passage holds all of it.
 _UNIT = 64
-_BYTES_PER_POSTING = 64
+# The most that a word of an item adds to a broadcast: its hash, and a posting list of its own.
+_BYTES_PER_WORD = 72
 _EVIDENCE = "score: double, question_overlap: double, answer_overlap: double"
 
 
@@ -67,8 +68,8 @@ def _signed(hashes: Ragged) -> Ragged:
     return Ragged(hashes.values.view(np.int64), hashes.bounds)
 
 
-def _units(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Items as word hashes, cut into equally long units of ``terms`` for the index."""
+def _hashed_items(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct ``item``, numbered, with hashes of its ``words`` and ``terms``."""
 
     def hashed(texts: list[bytes]) -> tuple:
         words = _words(texts)
@@ -79,26 +80,39 @@ def _units(items: DataFrame, rules: LeakRules) -> DataFrame:
     items = with_fields(items.distinct(), asked)
     items = with_fields(items, per_text(hashed, "words array<long>, terms array<long>", "text"))
     items = items.filter(F.size("words") >= max(rules.run_words, _TERM_WORDS))
+    numbered = items.withColumn("item", F.monotonically_increasing_id())
+    return stored(numbered.drop("question", "text"))
+
+
+def _units(items: DataFrame) -> DataFrame:
+    """The terms of each item, cut into numbered units of about equal length."""
     width = f"CAST(ceil(size(terms) / ceil(size(terms) / {_UNIT})) AS INT)"
     cut = f"transform(sequence(1, size(terms), {width}), at -> slice(terms, at, {width}))"
-    units = items.selectExpr("item_id", "question_words", "words", f"explode({cut}) AS terms")
-    return units.withColumn("unit", F.monotonically_increasing_id())
+    units = items.selectExpr("item", f"explode({cut}) AS terms")
+    return stored(units.withColumn("unit", F.monotonically_increasing_id()))
+
+
+def _row_numbers(table: pa.Table, wanted: pa.Table, key: str) -> np.ndarray:
+    return np.searchsorted(table[key].to_numpy(), wanted[key].to_numpy())
 
 
-def _index_parts(items: DataFrame, rules: LeakRules, max_bytes: int) -> Iterator[tuple]:
-    """The index and the items of its units, in as many parts as their measured size calls for."""
-    units = stored(_units(items, rules))
-    size = F.sum(_BYTES_PER_POSTING * F.size("terms") + 8 * F.size("words"))
-    parts = math.ceil((units.agg(size).first()[0] or 0) / max_bytes)
+def _index_parts(items: DataFrame, max_bytes: int) -> Iterator[tuple]:
+    """An index, its items and the item of each unit, in as many parts as their size calls for."""
+    size = F.sum(_BYTES_PER_WORD * F.size("words").cast("long"))
+    parts = math.ceil((items.agg(size).first()[0] or 0) / max_bytes)
+    units = _units(items)
     postings = stored(weighted_postings(units))
     for part in range(parts):
-        chosen = units.filter(F.pmod(F.xxhash64("item_id", "words"), parts) == part)
-        table = chosen.drop("terms").toArrow().sort_by("unit")
-        if len(table):
-            weighted = postings.join(chosen, "unit", "semi").toArrow()
-            row_of_unit = np.searchsorted(table["unit"].to_numpy(), weighted["unit"].to_numpy())
-            renumbered = weighted.drop_columns("unit").append_column("unit", [row_of_unit])
-            yield tuple(InvertedIndex.build(renumbered, len(table))), table
+        in_part = F.pmod(F.xxhash64("item"), parts) == part
+        own_items = items.filter(in_part).drop("terms").toArrow().sort_by("item")
+        if len(own_items):
+            own_units = units.filter(in_part).drop("terms").toArrow().sort_by("unit")
+            weighted = postings.join(units.filter(in_part), "unit", "semi").toArrow()
+            unit = _row_numbers(own_units, weighted, "unit")
+            renumbered = weighted.drop_columns("unit").append_column("unit", [unit])
+            index = InvertedIndex.build(renumbered, len(own_units))
+            # Plain arrays, which executors can unpickle without having this package.
+            yield tuple(index), own_items, _row_numbers(own_items, own_units, "item")
 
 
 def _passages(words: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -124,27 +138,31 @@ def _found_words(part: list[int], surroundings: list[list[int]], run_words: int)
     return len({start + offset for start in starts for offset in range(length)})
 
 
-def _find_leaks(
-    texts: list[bytes], index: InvertedIndex, units: pa.Table, rules: LeakRules
-) -> list[list[tuple]]:
+def _overlaps(item: dict, surroundings: list[list[int]], rules: LeakRules) -> list | None:
+    """The overlap of an item's question and of its answer, or None if it has not leaked."""
+    parts = item["words"][: item["question_words"]], item["words"][item["question_words"] :]
+    found = [_found_words(part, surroundings, rules.run_words) for part in parts]
+    overlaps = [count / len(part) if part else None for count, part in zip(found, parts)]
+    weakest = min(overlap for overlap in overlaps if overlap is not None)
+    return overlaps if weakest >= rules.min_overlap or sum(found) >= rules.sure_words else None
+
+
+def _find_leaks(texts: list[bytes], part: tuple, rules: LeakRules) -> list[list[tuple]]:
+    arrays, items, item_of = part
     words = _words(texts)
     passages, text_of, start_of = _passages(words)
-    hits = index.search(passages, max(math.ceil(rules.min_score * FULL_SCORE), 1))
+    hits = InvertedIndex(*arrays).search(passages, max(math.ceil(rules.min_score * FULL_SCORE), 1))
     retrieved = defaultdict(list)
-    for (passage, _, score), unit in zip(hits.tolist(), units.take(hits[:, 1]).to_pylist()):
-        item = unit["item_id"], unit["question_words"], tuple(unit["words"])
-        retrieved[text_of[passage], item].append((score, start_of[passage]))
+    for passage, unit, score in hits.tolist():
+        retrieved[text_of[passage], item_of[unit]].append((score, start_of[passage]))
 
     leaks = [[] for _ in texts]
-    for (text, (item_id, asked, item_words)), places in retrieved.items():
+    for (text, row), places in retrieved.items():
         starts, text_words = {start for _, start in places}, _signed(words).of(text)
         near = [text_words[max(at - _UNIT, 0) : at + 3 * _UNIT].tolist() for at in starts]
-        parts = item_words[:asked], item_words[asked:]
-        found = [_found_words(part, near, rules.run_words) for part in parts]
-        overlaps = [count / len(part) if part else None for count, part in zip(found, parts)]
-        weakest = min(overlap for overlap in overlaps if overlap is not None)
-        if weakest >= rules.min_overlap or sum(found) >= rules.sure_words:
-            leaks[text].append((item_id, min(max(places)[0] / FULL_SCORE, 1.0), *overlaps))
+        (item,) = items.slice(row, 1).to_pylist()
+        if overlaps := _overlaps(item, near, rules):
+            leaks[text].append((item["item_id"], min(max(places)[0] / FULL_SCORE, 1.0), *overlaps))
     return leaks
 
 
@@ -159,15 +177,11 @@ def _with_leaks(
 
     def search_in(part: tuple) -> Column:
         shipped = docs.sparkSession.sparkContext.broadcast(part)
-
-        def search(texts: list[bytes]) -> list:
-            arrays, units = shipped.value
-            return [_find_leaks(texts, InvertedIndex(*arrays), units, rules)]
-
-        return per_text(search, f"leaks {leaks_type}", "text")
+        schema = f"leaks {leaks_type}"
+        return per_text(lambda texts: [_find_leaks(texts, shipped.value, rules)], schema, "text")
 
     no_leaks = F.array().cast(leaks_type)
-    searches = [search_in(part) for part in _index_parts(items, rules, max_index_bytes)]
+    searches = list(map(search_in, _index_parts(_hashed_items(items, rules), max_index_bytes)))
     rows = pack(docs, text=F.col(text_col), digest=F.md5(text_col))
     searched = with_fields(rows, searches.pop() if searches else F.struct(no_leaks.alias("leaks")))
     if searches:
