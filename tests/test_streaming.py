@@ -145,7 +145,7 @@ def test_a_table_expires_only_replaced_folders_that_it_wrote_itself(spark, tmp_p
     table = StoredTable(spark, str(tmp_path), "id long", grace_seconds=0)
     assert commit(table, range(2, 8)) == [1, 2, 3, 4, 5, 6, 7, 8, 8]
     assert commit(table, [8, 9]) == [1, 2, 8, 9, 10]
-    assert_rows(table.read(), [(batch,) for batch in range(9)])
+    assert_rows(table.read(), [(batch,) for batch in range(10)])
 
 
 def test_a_lookup_of_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_path):
