@@ -159,9 +159,7 @@ def _examples(
     Every partition ships its own histograms, so their number grows with the square root of the
     rows until they are full.
     """
-    partitions = max(
-        2, math.sqrt(design.rows / rows_per_task), design.rows / _MAX_ROWS_PER_PARTITION
-    )
+    partitions = max(math.sqrt(design.rows / rows_per_task), design.rows / _MAX_ROWS_PER_PARTITION)
     needed = rows.select(*dict.fromkeys([*keys, *design.numeric, *design.levels, label]))
     laid_out = needed.repartition(math.ceil(partitions), *keys).sortWithinPartitions(*keys)
     return materialize(
@@ -190,7 +188,7 @@ def fit_forest(
     design = Design.fit(rows, numeric, categorical)
     if design.rows == 0:
         return TreeEnsemble(design, [])
-    examples = _examples(rows, design, label, keys, rows_per_task=12_000)
+    examples = _examples(rows, design, label, keys, rows_per_task=50_000)
 
     nodes_per_tree = 2 * math.ceil(design.rows / settings.min_leaf)
     by_size = math.ceil(settings.trees * nodes_per_tree / _NODES_PER_GROVE)
@@ -242,5 +240,5 @@ def fit_boosting(
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    examples = _examples(rows, design, label, keys, rows_per_task=4_000)
+    examples = _examples(rows, design, label, keys, rows_per_task=8_000)
     return TreeEnsemble(design, [Grove.of(learner.fit(examples))])

@@ -10,6 +10,7 @@ from stockwright.operators import evaluation, splits
 from stockwright.operators import freight as costs
 from stockwright.operators.freight import COST, FOREST
 from stockwright.operators.skew import with_overall
+from stockwright.session import side_by_side
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Results, publish, read_input
 
@@ -27,7 +28,8 @@ def freight_results(
     """Fit both models, compare them on held-out invoices, and quote every lane with each."""
     history = splits.train_test_split(costs.invoice_history(freight), "shipment_id")
     train, test = materialize(history.filter("split = 'train'")), history.filter("split = 'test'")
-    fit, forest = costs.freight_regression(train), costs.freight_forest(train, settings)
+    fits = lambda: costs.freight_regression(train), lambda: costs.freight_forest(train, settings)
+    fit, forest = side_by_side(freight.sparkSession, *fits)
 
     test = test.withColumnRenamed(COST, "actual")
     test = fit.model.predict(forest.predict(test, "forest"), "ols")
