@@ -21,6 +21,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # Decimal sums are exact, so no result depends on the order in which partitions are added up.
 _COPIES = "decimal(18, 12)"
 _OFFSET_STEPS = 10**9
+# What the other columns of a row weigh, in words.
+_WORDS_BESIDE_TEXT = 30
 
 
 def _source_key(source_col: str) -> Column:
@@ -36,7 +38,7 @@ def repeating_weights(
     sources = stored(sources.distinct())
     turn = (F.col("sources_before") % len(cycle)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-    ranked = PrefixSums(sources, ["sources"]).over(sources)
+    ranked = PrefixSums(sources, ["sources"], F.lit(1)).over(sources)
     return ranked.select(F.col("key.name").alias("source"), weight.alias("weight"))
 
 
@@ -96,7 +98,8 @@ def _sampled(
     )
     rows, ledger = with_ledger(packed.withColumn("key", F.struct("source", "size", "lot")))
     quotas = Lookup(_quotas(ledger, weights, volume, max_copies, seed), "source")
-    sums = PrefixSums(quotas.join(ledger, "key", "left", history=ledger), ["due"], ["source"])
+    load = F.col("size") + _WORDS_BESIDE_TEXT
+    sums = PrefixSums(quotas.join(ledger, "key", "left"), ["due"], load, ["source"])
     summed = sums.over(quotas.join(rows, "key", "left", history=ledger))
     crossed = "floor(offset + due_before + due) - floor(offset + due_before)"
     return summed.withColumn("copies", F.expr(crossed).cast("int"))

@@ -35,11 +35,12 @@ def with_ledger(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return numbered, stored(numbered.drop(*carried(numbered)))
 
 
-def _partition_of_key(ledger: DataFrame) -> tuple[Column, int]:
+def _partition_of_key(ledger: DataFrame, load: Column) -> tuple[Column, int]:
     """A binary search for ``key`` among sampled cuts, and the number of partitions they give."""
     partitions = shuffle_partitions(ledger.sparkSession)
     wanted = min(_SAMPLES_PER_PARTITION * partitions, _MAX_SAMPLES)
-    sample = ledger.select("key").sample(min(1.0, wanted / max(ledger.count(), 1)), seed=0)
+    load_per_sample = (ledger.agg(F.sum(load)).first()[0] or 0) / wanted
+    sample = ledger.filter(F.rand(0) * load_per_sample < load).select("key")
     keys = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key")).collect()
     ranks = sorted({len(keys) * cut // partitions for cut in range(partitions)} - {0})
     listed = F.lit(f"[{','.join(keys[rank][0] for rank in ranks)}]")
@@ -56,12 +57,15 @@ def _partition_of_key(ledger: DataFrame) -> tuple[Column, int]:
 class PrefixSums:
     """Running sums of non-null ``amounts`` in the order of a struct column ``key``.
 
+    Partitions are cut to equal sums of ``load``, which should follow the bytes of a full row.
     Sums restart for each value of the ``within`` columns, which must also lead the key.
     """
 
-    def __init__(self, ledger: DataFrame, amounts: Sequence[str], within: Sequence[str] = ()):
+    def __init__(
+        self, ledger: DataFrame, amounts: Sequence[str], load: Column, within: Sequence[str] = ()
+    ):
         self._amounts, self._cell = amounts, ["partition", *within]
-        self._partition, self._partitions = _partition_of_key(ledger)
+        self._partition, self._partitions = _partition_of_key(ledger, load)
         totals = ledger.groupBy(self._partition.alias("partition"), *within).agg(
             *(F.sum(amount).alias(amount) for amount in amounts)
         )

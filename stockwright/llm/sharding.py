@@ -14,6 +14,8 @@ from stockwright.llm.prefix_sums import PrefixSums, with_ledger
 
 MAX_SHARDS = 1_000_000
 
+_BYTES_BESIDE_TEXT = 200
+
 
 def assign_shards(
     docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text"
@@ -32,7 +34,7 @@ def assign_shards(
     size = F.octet_length(utf8(text_col)).cast("long") + 1
     rows, ledger = with_ledger(pack(docs, key=key, size=size, documents=F.lit(1)))
     total = ledger.agg(F.sum("size")).first()[0] or 1
-    sums = PrefixSums(ledger, ["size", "documents"])
+    sums = PrefixSums(ledger, ["size", "documents"], F.col("size") + _BYTES_BESIDE_TEXT)
 
     middle = "CAST(2 * size_before + size AS DECIMAL(20))"
     shard = F.expr(f"CAST({middle} * {shards} DIV {2 * total} AS INT)").alias("shard")

@@ -60,6 +60,15 @@ def test_the_mix_follows_the_seed_and_not_the_layout(spark):
     assert Counter(map(tuple, mix_sources(docs, weights, seed=8).collect())) != Counter(expected)
 
 
+def test_long_documents_do_not_pile_up_in_one_task(spark):
+    text = "repeat('w ', IF(id % 10 = 0, 2000, 10)) AS text"
+    docs = spark.range(2000).selectExpr("id AS doc_id", text, "'web' AS source")
+    planned, words = plan_mix(docs, weights_of(spark, [("web", 1.0)])), Counter()
+    for task, size, _ in planned.selectExpr("spark_partition_id()", "size", "copies").collect():
+        words[task] += size
+    assert max(words.values()) < words.total() / 3
+
+
 def test_odd_rows_and_odd_weights(spark):
     given = [("web", 1.0), ("web", 2.0), (None, 1.0), ("", 4.0), ("books", float("nan"))]
     given += [("books", None), ("books", -1.0), ("absent", 9.0)]
