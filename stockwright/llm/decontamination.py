@@ -76,12 +76,14 @@ def _hashed_items(items: DataFrame, rules: LeakRules) -> DataFrame:
         return _signed(words).to_arrow(), _signed(word_grams(words, _TERM_WORDS)).to_arrow()
 
     items = items.selectExpr("item_id", "question", "concat_ws(' ', question, answer) AS text")
-    asked = per_text(lambda texts: [_words(texts).counts], "question_words int", "question")
-    items = with_fields(items.distinct(), asked)
-    items = with_fields(items, per_text(hashed, "words array<long>, terms array<long>", "text"))
-    items = items.filter(F.size("words") >= max(rules.run_words, _TERM_WORDS))
-    numbered = items.withColumn("item", F.monotonically_increasing_id())
-    return stored(numbered.drop("question", "text"))
+    schema = "words array<long>, terms array<long>"
+    both = F.struct(*(per_text(hashed, schema, name).alias(name) for name in ("question", "text")))
+    return stored(
+        with_fields(items.distinct(), both)
+        .selectExpr("item_id", "size(question.words) AS question_words", "text.*")
+        .filter(F.size("words") >= max(rules.run_words, _TERM_WORDS))
+        .withColumn("item", F.monotonically_increasing_id())
+    )
 
 
 def _units(items: DataFrame) -> DataFrame:
