@@ -14,6 +14,8 @@ SPACE = ord(" ")
 
 # Small enough for the arrays of a block to stay in the processor's cache.
 _BLOCK_BYTES = 1 << 18
+# A block holds whole texts, so one with a very long text is worked through in steps.
+VALUES_PER_STEP = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,6 +32,9 @@ class Ragged(NamedTuple):
     def of(self, text: int) -> np.ndarray:
         return self.values[self.bounds[text] : self.bounds[text + 1]]
 
+    def owners(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, positions, side="right") - 1
+
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.bounds.tolist()))
 
@@ -67,6 +72,21 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - bounds_of(counts)[group]
 
 
+def steps(length: int, weight: int = 1) -> Iterator[tuple[int, int]]:
+    """Starts and ends that cover ``length`` items, each of which stands for ``weight`` values."""
+    return pairwise([*range(0, length, max(VALUES_PER_STEP // weight, 1)), length])
+
+
+def spread_in_steps(counts: np.ndarray, weight: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``spread`` for a bounded number of members at a time, however large a group is."""
+    bounds = bounds_of(counts)
+    for start, end in steps(bounds[-1], weight):
+        first, last = np.searchsorted(bounds, [start, end - 1], side="right") - 1
+        members = np.diff(bounds[first : last + 2].clip(start, end))
+        group = np.repeat(np.arange(first, last + 1), members)
+        yield group, np.arange(start, end) - bounds[group]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection in which every bit depends on every other."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -118,22 +138,28 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 
 def word_hashes(spaced: Ragged, blank: np.ndarray) -> Ragged:
     """A 64-bit hash of every word, a word being a run of values that are not ``blank``."""
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-    starts, ends = edges[::2] * spaced.values.itemsize, edges[1::2] * spaced.values.itemsize
+    data, value_bytes = spaced.values.view(np.uint8), spaced.values.itemsize
+    edges = (np.flatnonzero(blank[1:] != blank[:-1]) + 1) * value_bytes
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.zeros(len(starts), np.uint64)
     # A word is read eight bytes at a time; the shift drops what lies beyond its end.
-    loads = (ends - starts + 7) // 8
-    word, load = spread(loads)
-    position = starts[word] + 8 * load
-    left = ends[word] - position
-    padded = np.concatenate([spaced.values.view(np.uint8), np.zeros(8, np.uint8)])
-    parts = at_every_byte(padded, "<u8")[position] << (8 * (8 - left).clip(0)).astype(np.uint64)
-    hashes = np.add.reduceat(scramble(parts + left.astype(np.uint64) * _ODD), bounds_of(loads)[:-1])
-    return Ragged(hashes, np.searchsorted(edges[::2], spaced.bounds))
+    for word, load in spread_in_steps((ends - starts + 7) // 8):
+        position = starts[word] + 8 * load
+        left = ends[word] - position
+        padded = np.concatenate([data[position[0] : position[-1] + 8], np.zeros(8, np.uint8)])
+        parts = at_every_byte(padded, "<u8")[position - position[0]]
+        parts <<= (8 * (8 - left).clip(0)).astype(np.uint64)
+        parts = scramble(parts + left.astype(np.uint64) * _ODD)
+        hashes[word[0] : word[-1] + 1] += np.add.reduceat(parts, np.flatnonzero(changes(word)))
+    return Ragged(hashes, np.searchsorted(starts, spaced.bounds * value_bytes))
 
 
 def word_grams(words: Ragged, width: int) -> Ragged:
     """A hash of every run of ``width`` words inside one text."""
     counts = (words.counts - width + 1).clip(0)
-    text, place = spread(counts)
-    hashes = gram_hashes(words.values, range(width))
-    return Ragged(hashes[words.bounds[text] + place], bounds_of(counts))
+    grams = Ragged(np.empty(counts.sum(), np.uint64), bounds_of(counts))
+    for text, place in spread_in_steps(counts):
+        first = words.bounds[text] + place
+        hashes = gram_hashes(words.values[first[0] : first[-1] + width], range(width))
+        grams.values[grams.bounds[text] + place] = hashes[first - first[0]]
+    return grams
