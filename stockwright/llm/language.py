@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.frames import per_text, stored, utf8, with_fields
-from stockwright.llm.text import SPACE, Ragged, blocks, folded_characters, gram_hashes
+from stockwright.llm.text import SPACE, Ragged, blocks, folded_characters, gram_hashes, steps
 from stockwright.session import small_frame
 
 UNDETERMINED = "und"
@@ -29,6 +30,8 @@ MAX_LANGUAGES = 256
 _CELL_BITS = 21
 _CELLS = 1 << _CELL_BITS
 _SHIFTS = (0, _CELL_BITS, 2 * _CELL_BITS)
+# Portions of n-gram counts that a task adds up before it hands them to the shuffle.
+_TALLIES_AT_ONCE = 48
 
 
 @dataclass(frozen=True)
@@ -42,29 +45,30 @@ class LanguageFilters:
 
 
 def _grams(texts: list[bytes], orders: Sequence[int]) -> Iterator[Ragged]:
-    """For each order, hashes of the n-grams inside words, a space at either end included."""
+    """Hashes of the n-grams inside words, a space at either end included, in bounded portions."""
     codes, bounds = folded_characters(texts, str.isalpha)
-    letter = codes != SPACE
-    for order in orders:
-        hashes = gram_hashes(codes, range(order))
+    for (start, end), order in product(steps(len(codes)), orders):
+        stretch = codes[start : end + order - 1]
+        hashes, letter = gram_hashes(stretch, range(order)), stretch != SPACE
         letters = [letter[offset : offset + len(hashes)] for offset in range(order)]
         in_word = np.all(letters[1:-1], axis=0) if order > 2 else np.any(letters, axis=0)
-        yield Ragged(hashes, bounds).where(in_word)
+        yield Ragged(hashes, bounds - start).where(in_word)
 
 
 def _gram_counts(labelled: DataFrame, orders: Sequence[int]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
-                tallies = [
+                tallies = (
                     pa.table(np.unique(grams.values.view(np.int64), return_counts=True), ["g", "n"])
                     for texts in blocks(batch["text"].filter(pc.equal(batch["lang"], lang)))
                     for grams in _grams(texts, orders)
-                ]
-                merged = pa.concat_tables(tallies).group_by("g", use_threads=False)
-                sums = merged.aggregate([("n", "sum")])
-                columns = [pa.repeat(lang, len(sums)), sums["g"], sums["n_sum"]]
-                yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
+                )
+                for some in batched(tallies, _TALLIES_AT_ONCE):
+                    merged = pa.concat_tables(some).group_by("g", use_threads=False)
+                    sums = merged.aggregate([("n", "sum")])
+                    columns = [pa.repeat(lang, len(sums)), sums["g"], sums["n_sum"]]
+                    yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
 
     partial = labelled.mapInArrow(count, "lang string, gram long, n long")
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
