@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stockwright.llm.frames import per_text, with_fields
-from stockwright.llm.text import bounds_of, spread
+from stockwright.llm.text import bounds_of, spread_in_steps
 
 
 class Form(NamedTuple):
@@ -69,13 +69,12 @@ _SCHEMA = "secrets array<struct<kind: string, start: long, end: long, entropy: d
 _FIXED_POINT = 1 << 32
 
 
-def peak_entropies(candidates: Sequence[str], window: int) -> np.ndarray:
-    """The highest entropy of any window in each ASCII string, none of them shorter than a window.
+def _count_sums(data: np.ndarray, window: int) -> np.ndarray:
+    """For each window of ``data``, the sum of ``c * log2(c)`` over its character counts.
 
-    The window slides over all strings end to end. Each step changes two character counts, that of
-    the character that leaves and that of the one that enters, and updates the sum by those alone.
+    Each move of the window changes two counts, that of the character that leaves and that of the
+    one that enters, and updates the sum by those alone.
     """
-    data = np.frombuffer("".join(candidates).encode("ascii"), np.uint8)
     on_entry, on_exit = np.zeros((2, len(data)), np.uint16)
     for distance in range(1, window):
         same = data[distance:] == data[:-distance]
@@ -83,14 +82,20 @@ def peak_entropies(candidates: Sequence[str], window: int) -> np.ndarray:
         on_exit[:-distance] += same
     counts = np.arange(window + 1)
     one_more = np.diff(np.rint(counts * np.log2(counts.clip(1)) * _FIXED_POINT).astype(np.int64))
-    steps = one_more[on_entry]
-    steps[window:] -= one_more[on_exit[:-window]]
-    sums = np.cumsum(steps)[window - 1 :]
-
-    lengths = np.array([len(candidate) for candidate in candidates], np.int64)
-    owner, place = spread(lengths - window + 1)
-    inside = sums[bounds_of(lengths)[owner] + place]
-    lowest = np.minimum.reduceat(inside, np.flatnonzero(place == 0))
+    moves = one_more[on_entry]
+    moves[window:] -= one_more[on_exit[:-window]]
+    return np.cumsum(moves)[window - 1 :]
+
+
+def peak_entropies(candidates: Sequence[str], window: int) -> np.ndarray:
+    """The highest entropy of any window in each ASCII string, none of them shorter than one."""
+    data = np.frombuffer("".join(candidates).encode("ascii"), np.uint8)
+    bounds = bounds_of([len(candidate) for candidate in candidates])
+    lowest = np.full(len(candidates), np.iinfo(np.int64).max)
+    for owner, place in spread_in_steps(np.diff(bounds) - window + 1, weight=window):
+        at = bounds[owner] + place
+        sums = _count_sums(data[at[0] : at[-1] + window], window)
+        np.minimum.at(lowest, owner, sums[at - at[0]])
     return np.log2(window) - lowest / (window * _FIXED_POINT)
 
 
