@@ -18,10 +18,10 @@ from stockwright.llm.frames import pack, per_text, unpack, with_fields
 from stockwright.llm.text import (
     Ragged,
     bounds_of,
+    changes,
     is_blank,
     scramble,
     spaced_bytes,
-    spread,
     word_grams,
     word_hashes,
 )
@@ -70,13 +70,19 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _recurring(keys: np.ndarray) -> np.ndarray:
+    """The positions of the values that occur more than once."""
+    order = np.argsort(keys)
+    tied = ~changes(keys[order])
+    return order[tied | np.roll(tied, -1)]
+
+
 def _repeated_words(words: Ragged) -> np.ndarray:
     """Per text, the words that lie in a window which the text holds more than once."""
     windows = word_grams(words, _REPEAT_WINDOW)
-    text, place = spread(windows.counts)
-    keys = windows.values + scramble(text.astype(np.uint64))
-    _, kind, occurrences = np.unique(keys, return_inverse=True, return_counts=True)
-    starts = (words.bounds[text] + place)[occurrences[kind] > 1]
+    salts = scramble(np.arange(len(windows.counts), dtype=np.uint64))
+    starts = _recurring(np.repeat(salts, windows.counts) + windows.values)
+    starts += (words.bounds - windows.bounds)[windows.owners(starts)]
     covered = np.zeros(len(words.values), bool)
     for offset in range(_REPEAT_WINDOW):
         covered[starts + offset] = True
