@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from stockwright.llm.text import (
     bounds_of,
     folded_characters,
     spread,
+    spread_in_steps,
     word_grams,
     word_hashes,
 )
@@ -117,30 +119,30 @@ def _index_parts(items: DataFrame, max_bytes: int) -> Iterator[tuple]:
             yield tuple(index), own_items, _row_numbers(own_items, own_units, "item")
 
 
-def _passages(words: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The terms of all passages, and for each passage its text and the word it starts at."""
+def _passages(words: Ragged) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
+    """In bounded portions: the terms of passages, the text of each and the word it starts at."""
     terms = _signed(word_grams(words, _TERM_WORDS))
-    text, number = spread(((terms.counts - 1) // _UNIT).clip(1))
-    lengths = np.minimum(terms.counts[text] - number * _UNIT, 2 * _UNIT)
-    passage, place = spread(lengths)
-    values = terms.values[(terms.bounds[text] + number * _UNIT)[passage] + place]
-    return Ragged(values, bounds_of(lengths)), text, number * _UNIT
+    for text, number in spread_in_steps(((terms.counts - 1) // _UNIT).clip(1), weight=2 * _UNIT):
+        lengths = np.minimum(terms.counts[text] - number * _UNIT, 2 * _UNIT)
+        passage, place = spread(lengths)
+        values = terms.values[(terms.bounds[text] + number * _UNIT)[passage] + place]
+        yield Ragged(values, bounds_of(lengths)), text, number * _UNIT
 
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[offset:] for offset in range(length)))
 
 
-def _found_words(part: list[int], surroundings: list[list[int]], run_words: int) -> int:
+def _found_words(part: list[int], surroundings: list[np.ndarray], run_words: int) -> int:
     """How many words of a question or answer lie in runs that the surroundings also hold."""
     length = min(run_words, len(part))
-    own = set(_runs(part, length))
-    shared = set().union(*(own.intersection(_runs(words, length)) for words in surroundings))
+    nearby = chain.from_iterable(_runs(words.tolist(), length) for words in surroundings)
+    shared = set(_runs(part, length)).intersection(nearby)
     starts = [at for at, run in enumerate(_runs(part, length)) if run in shared]
     return len({start + offset for start in starts for offset in range(length)})
 
 
-def _overlaps(item: dict, surroundings: list[list[int]], rules: LeakRules) -> list | None:
+def _overlaps(item: dict, surroundings: list[np.ndarray], rules: LeakRules) -> list | None:
     """The overlap of an item's question and of its answer, or None if it has not leaked."""
     parts = item["words"][: item["question_words"]], item["words"][item["question_words"] :]
     found = [_found_words(part, surroundings, rules.run_words) for part in parts]
@@ -151,17 +153,16 @@ def _overlaps(item: dict, surroundings: list[list[int]], rules: LeakRules) -> li
 
 def _find_leaks(texts: list[bytes], part: tuple, rules: LeakRules) -> list[list[tuple]]:
     arrays, items, item_of = part
-    words = _words(texts)
-    passages, text_of, start_of = _passages(words)
-    hits = InvertedIndex(*arrays).search(passages, max(math.ceil(rules.min_score * FULL_SCORE), 1))
-    retrieved = defaultdict(list)
-    for passage, unit, score in hits.tolist():
-        retrieved[text_of[passage], item_of[unit]].append((score, start_of[passage]))
+    index, threshold = InvertedIndex(*arrays), max(math.ceil(rules.min_score * FULL_SCORE), 1)
+    words, retrieved = _words(texts), defaultdict(list)
+    for passages, text_of, start_of in _passages(words):
+        for passage, unit, score in index.search(passages, threshold).tolist():
+            retrieved[text_of[passage], item_of[unit]].append((score, start_of[passage]))
 
     leaks = [[] for _ in texts]
     for (text, row), places in retrieved.items():
         starts, text_words = {start for _, start in places}, _signed(words).of(text)
-        near = [text_words[max(at - _UNIT, 0) : at + 3 * _UNIT].tolist() for at in starts]
+        near = [text_words[max(at - _UNIT, 0) : at + 3 * _UNIT] for at in starts]
         (item,) = items.slice(row, 1).to_pylist()
         if overlaps := _overlaps(item, near, rules):
             leaks[text].append((item["item_id"], min(max(places)[0] / FULL_SCORE, 1.0), *overlaps))
