@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ from stockwright.llm.text import (
     word_hashes,
 )
 
+_MAX_NUMBER = np.iinfo(np.int64).max
+
+
+def _word_numbers(texts: list[bytes]) -> Ragged:
+    """The lower-cased words of the texts, numbered from 1 by one dictionary for them all."""
+    trimmed = pa.array([text.lower().strip() or None for text in texts], pa.large_binary())
+    words = pc.ascii_split_whitespace(trimmed.view(pa.large_string()))
+    return Ragged(words.values.dictionary_encode().indices.to_numpy() + 1, words.offsets.to_numpy())
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -45,29 +55,53 @@ class Similarity:
         above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         return below * shared >= above * (size_a + size_b - shared)
 
+    def _filled(self, words: Ragged) -> Ragged:
+        """Fill up texts that have some words, but too few for a shingle, with zeros."""
+        lacking = (self.shingle_words - words.counts).clip(0) * (words.counts > 0)
+        if not lacking.any():
+            return words
+        filled = np.insert(words.values, np.repeat(words.bounds[1:], lacking), 0)
+        return Ragged(filled, bounds_of(words.counts + lacking))
+
     def shingle_hashes(self, texts: list[bytes]) -> Ragged:
         """The sorted, distinct 64-bit hashes of each text's shingles."""
         spaced = spaced_bytes([text.lower() for text in texts])
         words = word_hashes(spaced, is_blank(spaced.values))
-        lacking = (self.shingle_words - words.counts).clip(0) * (words.counts > 0)
-        filled = np.insert(words.values, np.repeat(words.bounds[1:], lacking), 0)
-        shingles = word_grams(Ragged(filled, bounds_of(words.counts + lacking)), self.shingle_words)
+        shingles = word_grams(self._filled(words), self.shingle_words)
         for row in shingles.rows():
             row.sort()
         is_new = changes(shingles.values)
         is_new[shingles.bounds[:-1][shingles.counts > 0]] = True
         return shingles.where(is_new)
 
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
+    def _numbered(self, words: np.ndarray) -> np.ndarray:
+        """Number the shingle at every place, with its word numbers as digits, so that none collide.
+
+        Before one more digit would overflow, the numbers so far are replaced by their ranks.
+        """
+        base = int(words.max(initial=0)) + 1
+        numbers = np.zeros(max(len(words) - self.shingle_words + 1, 0), np.int64)
+        for offset in range(self.shingle_words):
+            if numbers.max(initial=0) >= _MAX_NUMBER // base:
+                numbers = np.searchsorted(np.sort(numbers), numbers)
+            numbers *= base
+            numbers += words[offset : offset + len(numbers)]
+        return numbers
+
+    def overlap(self, text_a: bytes, text_b: bytes) -> tuple[int, int, int]:
+        """Exactly how many shingles two texts share, and how many each has."""
+        words = self._filled(_word_numbers([text_a, text_b]))
+        shingles, border = self._numbered(words.values), words.bounds[1]
+        a, b = shingles[: max(border - self.shingle_words + 1, 0)], shingles[border:]
+        size_a, size_b, union = (int(changes(np.sort(x)).sum()) for x in (a, b, np.append(a, b)))
+        return size_a + size_b - union, size_a, size_b
 
     def confirms(self, text_a: str, text_b: str) -> Column:
         """Whether two binary texts are linked, by their full sets of words and with no hashing."""
 
         def linked(first: pa.Array, second: pa.Array) -> pa.Array:
-            sets = (map(self._shingles, (t.as_py() for t in texts)) for texts in (first, second))
-            return pa.array([self.reached(len(a & b), len(a), len(b)) for a, b in zip(*sets)])
+            overlaps = (self.overlap(a.as_py(), b.as_py()) for a, b in zip(first, second))
+            return pa.array([self.reached(*overlap) for overlap in overlaps], pa.bool_())
 
         return F.arrow_udf(linked, "boolean")(text_a, text_b)
 
