@@ -2,8 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder.
 Its result is written as Parquet to the shared folder and read back for the next one, so a lost
-executor costs no more than part of one stage. All stages but the last return the input's columns.
-Every stage accepts nulls in any column, texts of any length, extra columns and an empty table.
+executor costs no more than part of one stage, and a stopped run no more than one stage. All stages
+but the last return the input's columns. Every stage accepts nulls in any column, texts of any
+length, extra columns and an empty table.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <inputs> <outputs>
 """
@@ -20,9 +21,12 @@ from stockwright.llm.mixing import mix_sources, repeating_weights
 from stockwright.llm.near_duplicates import drop_near_duplicates
 from stockwright.llm.quality import drop_low_quality
 from stockwright.llm.sharding import assign_shards
+from stockwright.llm.stages import finished_stages, run_stages
 from stockwright.session import build_session
 from stockwright.sources.storage import work_folder
 
+INPUTS = ("documents.parquet", "benchmark.parquet")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or incompressible; repeated rows stay."""
@@ -62,15 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents, writing each to ``<output_dir>/<stage>``.
 
-    The output folder must not hold them yet; by default it is a new one in the shared folder.
+    By default the output folder is a new one in the shared folder. Given that of an earlier run on
+    the same inputs, only the stages that it did not finish are applied.
     """
     folder = output_dir or work_folder(spark, "corpus")
-    docs = reports.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(reports.read_documents(spark, sf_dir), STAGES, sf_dir, INPUTS, folder)
 
 
 if __name__ == "__main__":
@@ -78,4 +78,7 @@ if __name__ == "__main__":
     parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("outputs", help="the folder that gets one table per stage")
     options = parser.parse_args()
-    run(build_session(), options.inputs, options.outputs)
+    session = build_session()
+    run(session, options.inputs, options.outputs)
+    for finished in finished_stages(session, options.outputs):
+        print(f"{finished.documents:>15,} documents in {options.outputs}/{finished.folder}")
