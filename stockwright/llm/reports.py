@@ -64,13 +64,13 @@ def shard_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licenses that every document announces, comma-joined, and its best containment."""
     docs = _texts(spark, input_dir)
-    found = find_licenses(docs).groupBy("doc_id").agg(
+    found = find_licenses(docs).groupBy(F.col("doc_id").alias("found_in")).agg(
         F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses"),
         F.count("*").alias("n_licenses"),
         F.max("containment").alias("containment"),
     )
-    scanned = docs.select("doc_id").join(found, "doc_id", "left")
-    return scanned.fillna({"licenses": "", "n_licenses": 0, "containment": 0.0})
+    scanned = docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left")
+    return scanned.drop("found_in").fillna({"licenses": "", "n_licenses": 0, "containment": 0.0})
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -76,3 +76,10 @@ def test_the_report_covers_every_document_without_python(spark, small_inputs, ca
     assert not texts and any(row.n_licenses for row in rows)
     report.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_the_report_keeps_the_licenses_of_a_document_without_an_id(spark, tmp_path):
+    docs = documents(spark, {None: "All rights reserved.", 1: None})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(None, "proprietary", 1, 1.0), (1, "", 0, 0.0)]
+    assert_rows(reports.license_scan(spark, str(tmp_path)), expected)
