@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -83,6 +85,14 @@ class Grove:
         return replace(self, source=folder)
 
 
+class Cases(NamedTuple):
+    """Rows to predict, the column to add, and whether an unseen level counts as the first."""
+
+    rows: DataFrame
+    name: str
+    unseen_as_first: bool = False
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Groves whose predictions are averaged by tree count; none without training rows.
@@ -96,19 +106,31 @@ class TreeEnsemble:
 
     def predict(self, df: DataFrame, name: str, unseen_as_first: bool = False) -> DataFrame:
         """Add the prediction; null for an incomplete row and, unless allowed, an unseen level."""
+        return self.predict_together(Cases(df, name, unseen_as_first))[0]
+
+    def predict_together(self, *tables: Cases) -> list[DataFrame]:
+        """``predict`` for several tables, with every grove read and broadcast only once."""
         if not self.groves:
-            return df.selectExpr("*", f"double(NULL) AS {name}")
-        start = {"_features": _vector(self.design), "_sum": F.lit(0.0)}
-        scored = self.design.encode(df).withColumns(start)
+            return [cases.rows.selectExpr("*", f"double(NULL) AS {cases.name}") for cases in tables]
+        encoded = (self._encoded(cases, f"_row_{n}") for n, cases in enumerate(tables))
+        scored = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), encoded)
         for groves in batched(self.groves, self.at_once):
             scored = _add_predictions(scored, groves)
-            if len(self.groves) > self.at_once:
+            if len(self.groves) > self.at_once or len(tables) > 1:
                 scored = written(scored)
-        allowed = "complete" if unseen_as_first else "complete AND known_levels"
-        trees = sum(grove.trees for grove in self.groves)
-        return scored.selectExpr(
-            *(f"`{column}`" for column in df.columns),
-            f"IF({allowed}, _sum / {trees}, NULL) AS {name}",
+        mean = f"IF(_allowed, _sum / {sum(grove.trees for grove in self.groves)}, NULL)"
+        return [
+            scored.filter(f"_row_{n} IS NOT NULL").selectExpr(f"_row_{n}.*", f"{mean} AS {name}")
+            for n, (_, name, _) in enumerate(tables)
+        ]
+
+    def _encoded(self, cases: Cases, row_column: str) -> DataFrame:
+        allowed = "complete" if cases.unseen_as_first else "complete AND known_levels"
+        return self.design.encode(cases.rows).select(
+            F.struct(*(f"`{column}`" for column in cases.rows.columns)).alias(row_column),
+            F.expr(allowed).alias("_allowed"),
+            _vector(self.design).alias("_features"),
+            F.lit(0.0).alias("_sum"),
         )
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import complete, rounded
 from stockwright.models.design import Design
 from stockwright.models.linear import LinearModel, fit_logistic
-from stockwright.models.trees import ForestSettings, TreeEnsemble, fit_forest
+from stockwright.models.trees import Cases, ForestSettings, TreeEnsemble, fit_forest
 from stockwright.operators.evaluation import classification_metrics
 from stockwright.operators.ordering import top_n
 from stockwright.operators.splits import random_sample
@@ -102,14 +102,23 @@ def delay_forest(
     return fit_forest(training, NUMERIC, CATEGORICAL, "delayed", ["shipment_id"], settings)
 
 
-def score_shipments(forest: TreeEnsemble, book: DataFrame) -> DataFrame:
-    """Add ``delay_risk`` and whether each shipment could be ``scored``."""
-    spread = book.repartition(shuffle_partitions(book.sparkSession), "shipment_id")
-    return forest.predict(spread, "risk").selectExpr(
+def book_cases(book: DataFrame) -> Cases:
+    """The book for a forest to predict, spread over all tasks."""
+    return Cases(book.repartition(shuffle_partitions(book.sparkSession), "shipment_id"), "risk")
+
+
+def delay_risks(predicted: DataFrame) -> DataFrame:
+    """Turn the prediction for ``book_cases`` into ``scored`` and the rounded ``delay_risk``."""
+    return predicted.selectExpr(
         "* EXCEPT (risk)", "risk IS NOT NULL AS scored", f"{rounded('risk', 3)} AS delay_risk"
     )
 
 
+def score_shipments(forest: TreeEnsemble, book: DataFrame) -> DataFrame:
+    """Add ``delay_risk`` and whether each shipment could be ``scored``."""
+    return delay_risks(forest.predict(*book_cases(book)))
+
+
 def risk_watchlist(scored: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` shipments with the highest rounded risk."""
     order = [F.desc("delay_risk"), "shipment_id"]

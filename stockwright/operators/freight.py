@@ -11,7 +11,7 @@ from stockwright.functions.distributions import t_quantile, with_f_pvalue, with_
 from stockwright.functions.normality import with_jarque_bera, with_omnibus
 from stockwright.functions.numbers import complete, double, flushed, rounded, whole
 from stockwright.models.linear import LeastSquares, LinearModel, fit_least_squares
-from stockwright.models.trees import ForestSettings, TreeEnsemble, fit_forest
+from stockwright.models.trees import Cases, ForestSettings, TreeEnsemble, fit_forest
 from stockwright.operators.ordering import with_previous
 from stockwright.session import shuffle_partitions, small_frame
 from stockwright.sources.schemas import COST_FACTORS, categorical, numeric
@@ -118,9 +118,14 @@ def lane_quotes(
                 ELSE 'quoted' END AS status""",
         f"{whole('cost')} AS OLS_quote_inr",
     )
-    if forest is None:
-        return quoted
-    spread = quoted.repartition(shuffle_partitions(lanes.sparkSession), "lane")
-    return forest.predict(spread, "cost").selectExpr(
-        "* EXCEPT (cost)", f"{whole('cost')} AS RF_quote_inr"
-    )
+    return quoted if forest is None else forest_quotes(forest.predict(*lane_cases(quoted)))
+
+
+def lane_cases(lanes: DataFrame) -> Cases:
+    """The lanes for a forest to predict, spread over all tasks."""
+    return Cases(lanes.repartition(shuffle_partitions(lanes.sparkSession), "lane"), "cost")
+
+
+def forest_quotes(predicted: DataFrame) -> DataFrame:
+    """Turn the prediction for ``lane_cases`` into a quote in whole rupees."""
+    return predicted.selectExpr("* EXCEPT (cost)", f"{whole('cost')} AS RF_quote_inr")

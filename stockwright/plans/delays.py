@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.models.linear import LinearModel
-from stockwright.models.trees import ForestSettings, TreeEnsemble
+from stockwright.models.trees import Cases, ForestSettings
 from stockwright.operators import delays, evaluation, splits
 from stockwright.operators.delays import FOREST
 from stockwright.session import side_by_side
@@ -15,13 +15,12 @@ from stockwright.sources.tables import Results, publish, read_input
 LOGISTIC, RANDOM_FOREST = "Logistic Regression", "Random Forest"
 
 
-def _test_scores(test: DataFrame, logistic: LinearModel, forest: TreeEnsemble) -> DataFrame:
-    """Both models' scores for every test row, so here an unseen level counts as the first.
+def _test_scores(test: DataFrame, logistic: LinearModel) -> DataFrame:
+    """The logistic score of every test row, beside the ``forest`` score that it has already.
 
     If training saw one label only, there is no logistic fit, and both models predict that label.
     """
-    scored = forest.predict(test, "forest", unseen_as_first=True).fillna(0, "forest")
-    scored = logistic.predict(scored, "logistic", unseen_as_first=True)
+    scored = logistic.predict(test.fillna(0, "forest"), "logistic", unseen_as_first=True)
     return materialize(
         scored.selectExpr("delayed AS label", "coalesce(logistic, forest) AS logistic", "forest")
     )
@@ -37,7 +36,10 @@ def delay_results(shipments: DataFrame, settings: ForestSettings = FOREST) -> Re
         spark, lambda: delays.delay_logistic(train), lambda: delays.delay_forest(train, settings)
     )
 
-    test = _test_scores(test, logistic, forest)
+    # Every test row must get a score, so there an unseen level counts as the first.
+    held_out = Cases(test, "forest", unseen_as_first=True)
+    test, book = forest.predict_together(held_out, delays.book_cases(book))
+    test, scored = _test_scores(test, logistic), delays.delay_risks(book)
     by_model = evaluation.model_comparison(
         test, {LOGISTIC: "logistic", RANDOM_FOREST: "forest"}, "score"
     )
@@ -47,7 +49,6 @@ def delay_results(shipments: DataFrame, settings: ForestSettings = FOREST) -> Re
         "cases AS test_rows",
         "* EXCEPT (model, cases)",
     )
-    scored = materialize(delays.score_shipments(forest, book))
     return {
         "Model_Comparison": comparison,
         "RF_Confusion_Matrix": evaluation.confusion_matrix(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.models import design
-from stockwright.models.trees import ForestSettings
+from stockwright.models.trees import Cases, ForestSettings
 from stockwright.operators import evaluation, splits
 from stockwright.operators import freight as costs
 from stockwright.operators.freight import COST, FOREST
@@ -31,8 +31,10 @@ def freight_results(
     fits = lambda: costs.freight_regression(train), lambda: costs.freight_forest(train, settings)
     fit, forest = side_by_side(freight.sparkSession, *fits)
 
-    test = test.withColumnRenamed(COST, "actual")
-    test = fit.model.predict(forest.predict(test, "forest"), "ols")
+    held_out = Cases(test.withColumnRenamed(COST, "actual"), "forest")
+    requests = costs.lane_cases(costs.lane_quotes(lanes, fit.model))
+    test, quoted = forest.predict_together(held_out, requests)
+    test = fit.model.predict(test, "ols")
     summary = with_overall(
         costs.ols_fit_stats(train, fit), costs.ols_diagnostics(train, fit), tests="first(struct(*))"
     )
@@ -41,7 +43,7 @@ def freight_results(
         "Model_Comparison": evaluation.regression_metrics(test, models),
         "OLS_Cost_Drivers": costs.ols_coefficients(freight.sparkSession, fit),
         "OLS_Summary": summary.selectExpr("* EXCEPT (tests)", "tests.*"),
-        "Lane_Quotes": costs.lane_quotes(lanes, fit.model, forest).selectExpr(*_QUOTE_COLUMNS),
+        "Lane_Quotes": costs.forest_quotes(quoted).selectExpr(*_QUOTE_COLUMNS),
         "details/Test_Residuals": evaluation.residuals(test, "actual", "ols", "shipment_id"),
     }
 
