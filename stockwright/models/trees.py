@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,22 +21,34 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import double
 from stockwright.models.design import Design
-from stockwright.session import concurrently, small_frame
+from stockwright.operators.partial_sums import add_up
+from stockwright.operators.splits import random_sample
+from stockwright.session import concurrently, heap_bytes, small_frame
 from stockwright.sources.storage import materialize, read_json, work_folder, write_json, written
 
 _GROVES = 8
 _NODES_PER_GROVE = 250_000
+_NODES_PER_WAVE = 2_000_000
+_BYTES_PER_NODE = 400
+_MAX_CONCURRENT_FITS = 64
 _PASSES_PER_CHECKPOINT = 40
 _MAX_ROWS_PER_PARTITION = 500_000
 _MODEL_KINDS = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
+# Decimal sums are exact, so a prediction does not depend on how the groves are dealt into waves.
+_EXACT = "DECIMAL(37, 15)"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Only ``min_leaf`` stops a tree; ``max_depth`` is the most that MLlib can represent.
 
-    A forest thus grows with its training rows. ``nodes_in_memory``, at about 400 bytes each, bounds
-    the part of it that is grown or applied at a time, and has no effect on any result.
+    A forest thus grows with its training rows. With ``max_rows``, its trees are grown on a random,
+    repeatable sample of at most that many, while its terms still come from all of them.
+
+    Two budgets count nodes, of about 400 bytes each, and have no effect on any result.
+    ``growing_nodes`` bounds the groves that are fitted at once. They live on the submitting
+    machine, and by default get a third of its heap. ``wave_nodes`` bounds those that are applied
+    at once, which every executor must hold.
     """
 
     trees: int = 400
@@ -46,7 +57,14 @@ class ForestSettings:
     max_depth: int = 30
     max_bins: int = 64
     seed: int = 7
-    nodes_in_memory: int = 2_000_000
+    max_rows: int | None = None
+    growing_nodes: int | None = None
+    wave_nodes: int = _NODES_PER_WAVE
+
+    def __post_init__(self):
+        counts = self.trees, self.min_leaf, self.max_rows, self.growing_nodes, self.wave_nodes
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError(f"Counts must be at least 1: {self}")
 
 
 @dataclass(frozen=True)
@@ -97,28 +115,45 @@ class Cases(NamedTuple):
 class TreeEnsemble:
     """Groves whose predictions are averaged by tree count; none without training rows.
 
-    They are applied ``at_once`` at a time, with the running sums stored in between.
+    ``design`` describes all training rows, of which ``fitted_rows`` went into the trees.
     """
 
     design: Design
     groves: list[Grove]
-    at_once: int = 1
+    fitted_rows: int = 0
+    wave_nodes: int = _NODES_PER_WAVE
+
+    @property
+    def waves(self) -> list[list[Grove]]:
+        """The groves in sets of at most ``wave_nodes`` nodes; a larger grove is a wave alone."""
+        waves, room = [], 0
+        for grove in self.groves:
+            if grove.nodes > room:
+                waves.append([])
+                room = self.wave_nodes
+            waves[-1].append(grove)
+            room -= grove.nodes
+        return waves
 
     def predict(self, df: DataFrame, name: str, unseen_as_first: bool = False) -> DataFrame:
         """Add the prediction; null for an incomplete row and, unless allowed, an unseen level."""
         return self.predict_together(Cases(df, name, unseen_as_first))[0]
 
     def predict_together(self, *tables: Cases) -> list[DataFrame]:
-        """``predict`` for several tables, with every grove read and broadcast only once."""
+        """``predict`` for several tables, with every grove read and broadcast only once.
+
+        The full rows are written at most once, however many waves there are.
+        """
         if not self.groves:
             return [cases.rows.selectExpr("*", f"double(NULL) AS {cases.name}") for cases in tables]
-        encoded = (self._encoded(cases, f"_row_{n}") for n, cases in enumerate(tables))
-        scored = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), encoded)
-        for groves in batched(self.groves, self.at_once):
-            scored = _add_predictions(scored, groves)
-            if len(self.groves) > self.at_once or len(tables) > 1:
-                scored = written(scored)
-        mean = f"IF(_allowed, _sum / {sum(grove.trees for grove in self.groves)}, NULL)"
+        each = (self._encoded(cases, f"_row_{n}") for n, cases in enumerate(tables))
+        encoded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), each)
+        if len(self.waves) > 1:
+            scored = self._summed_in_waves(encoded)
+        else:
+            scored = _with_sum(encoded, self.groves)
+            scored = written(scored) if len(tables) > 1 else scored
+        mean = f"IF(_allowed, double(_sum) / {sum(grove.trees for grove in self.groves)}, NULL)"
         return [
             scored.filter(f"_row_{n} IS NOT NULL").selectExpr(f"_row_{n}.*", f"{mean} AS {name}")
             for n, (_, name, _) in enumerate(tables)
@@ -130,11 +165,17 @@ class TreeEnsemble:
             F.struct(*(f"`{column}`" for column in cases.rows.columns)).alias(row_column),
             F.expr(allowed).alias("_allowed"),
             _vector(self.design).alias("_features"),
-            F.lit(0.0).alias("_sum"),
         )
 
+    def _summed_in_waves(self, encoded: DataFrame) -> DataFrame:
+        """Store the rows under ids. A wave reads only their features and gives an id and a sum."""
+        rows = written(encoded.withColumn("_id", F.monotonically_increasing_id()))
+        features = rows.filter("_allowed").select("_id", "_features")
+        sums = add_up((_with_sum(features, wave) for wave in self.waves), "_id", "_sum")
+        return rows.join(sums, "_id", "left")
+
     def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Each term's share of the impurity reduction, ranked; ties go by name."""
+        """Each term's share of the impurity reduction, 0 if unused, ranked; ties go by name."""
         shares = np.zeros(len(self.design.terms))
         for grove in self.groves:
             shares += grove.trees * np.array(grove.importances)
@@ -156,15 +197,20 @@ class TreeEnsemble:
             raise FileNotFoundError(f"{folder} holds no model")
         listed = enumerate(stored["groves"])
         groves = [Grove(**grove | {"source": f"{folder}/part-{n}"}) for n, grove in listed]
-        return cls(Design(**stored["design"]), groves, stored["at_once"])
+        design = Design(**stored["design"])
+        fitted_rows = stored.get("fitted_rows", design.rows)
+        return cls(design, groves, fitted_rows, stored.get("wave_nodes", _NODES_PER_WAVE))
 
 
-def _add_predictions(scored: DataFrame, groves: Sequence[Grove]) -> DataFrame:
-    models = concurrently(scored.sparkSession, Grove.model, groves)
+def _with_sum(rows: DataFrame, groves: Sequence[Grove]) -> DataFrame:
+    """Add ``_sum``, the total of what all trees of these groves predict from ``_features``."""
+    models = concurrently(rows.sparkSession, Grove.model, groves)
+    rows = rows.withColumn("_sum", F.lit(0).cast(_EXACT))
     for grove, model in zip(groves, models, strict=True):
-        total = f"_sum + {double(grove.trees)} * _prediction AS _sum"
-        scored = model.transform(scored).selectExpr("* EXCEPT (_sum, _prediction)", total)
-    return scored
+        share = f"CAST({double(grove.trees)} * _prediction AS {_EXACT})"
+        total = f"CAST(_sum + {share} AS {_EXACT}) AS _sum"
+        rows = model.transform(rows).selectExpr("* EXCEPT (_sum, _prediction)", total)
+    return rows
 
 
 def _vector(design: Design) -> Column:
@@ -173,17 +219,18 @@ def _vector(design: Design) -> Column:
     return array_to_vector(F.expr(f"IF(complete, {design.features()}, {zeros})"))
 
 
+def _partitions(rows: int, rows_per_task: int) -> int:
+    """Every partition ships its own histograms, so their number grows with the square root of the
+    rows until they are full."""
+    return math.ceil(max(math.sqrt(rows / rows_per_task), rows / _MAX_ROWS_PER_PARTITION))
+
+
 def _examples(
-    rows: DataFrame, design: Design, label: str, keys: Sequence[str], rows_per_task: int
+    rows: DataFrame, design: Design, label: str, keys: Sequence[str], partitions: int
 ) -> DataFrame:
-    """Training vectors in a layout that depends on the rows alone, as MLlib samples by position.
-
-    Every partition ships its own histograms, so their number grows with the square root of the
-    rows until they are full.
-    """
-    partitions = max(math.sqrt(design.rows / rows_per_task), design.rows / _MAX_ROWS_PER_PARTITION)
+    """Training vectors in a layout that depends on the rows alone, as MLlib samples by position."""
     needed = rows.select(*dict.fromkeys([*keys, *design.numeric, *design.levels, label]))
-    laid_out = needed.repartition(math.ceil(partitions), *keys).sortWithinPartitions(*keys)
+    laid_out = needed.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return materialize(
         design.encode(laid_out).select(
             _vector(design).alias("_features"), F.expr(f"double({label}) AS label")
@@ -191,39 +238,69 @@ def _examples(
     )
 
 
+class GrowthPlan(NamedTuple):
+    """How a forest is grown. Only ``partitions`` and ``groves`` shape its trees, and they depend
+    on neither the cluster nor the budgets."""
+
+    partitions: int
+    groves: int
+    concurrent_fits: int
+    shelved: bool
+
+    @classmethod
+    def of(cls, rows: int, settings: ForestSettings, heap: int, cores: int) -> GrowthPlan:
+        """Fit as many groves at once as keep the ``cores`` busy and as the ``heap`` can hold."""
+        partitions = _partitions(rows, rows_per_task=50_000)
+        nodes_per_tree = 2 * math.ceil(rows / settings.min_leaf)
+        nodes = settings.trees * nodes_per_tree
+        groves = min(max(_GROVES, math.ceil(nodes / _NODES_PER_GROVE)), settings.trees)
+        budget = settings.growing_nodes or heap // 3 // _BYTES_PER_NODE
+        by_memory = max(budget // (nodes_per_tree * math.ceil(settings.trees / groves)), 1)
+        by_cores = max(math.ceil(cores / partitions), _GROVES)
+        fits = min(groves, by_memory, by_cores, _MAX_CONCURRENT_FITS)
+        return cls(partitions, groves, fits, shelved=nodes > budget)
+
+
+def forest_sample(rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
+    """The rows on which ``fit_forest`` grows its trees."""
+    if settings.max_rows is None:
+        return rows
+    return random_sample(rows, key, settings.max_rows, settings.seed + 1)
+
+
 def fit_forest(
     rows: DataFrame,
     numeric: Sequence[str],
     categorical: Sequence[str],
     label: str,
-    keys: Sequence[str],
+    key: str,
     settings: ForestSettings,
 ) -> TreeEnsemble:
-    """A random forest on complete rows that ``keys`` identify.
+    """A random forest on complete rows that ``key`` identifies.
 
     On a 0/1 label this is a classifier: variance picks the splits that Gini impurity would, and a
     leaf's mean is its probability. Trees are independent, so they are grown as several groves side
     by side, which keeps executors busy while one grove's splits are being chosen. Unless they all
     fit in memory, each finished grove moves to the shared folder.
+
+    Every level of the rows becomes a term. One that ``forest_sample`` misses is never split on,
+    so it has no importance and its rows are predicted like those of the first level.
     """
-    rows = materialize(rows)
+    spark, rows = rows.sparkSession, materialize(rows)
     design = Design.fit(rows, numeric, categorical)
     if design.rows == 0:
         return TreeEnsemble(design, [])
-    examples = _examples(rows, design, label, keys, rows_per_task=50_000)
-
-    nodes_per_tree = 2 * math.ceil(design.rows / settings.min_leaf)
-    by_size = math.ceil(settings.trees * nodes_per_tree / _NODES_PER_GROVE)
-    groves = min(max(_GROVES, by_size), settings.trees)
-    nodes_per_grove = nodes_per_tree * settings.trees // groves
-    at_once = max(settings.nodes_in_memory // nodes_per_grove, 1)
-    folder = work_folder(rows.sparkSession, "forest")
+    fitted_rows = min(design.rows, settings.max_rows or design.rows)
+    cores = spark.sparkContext.defaultParallelism
+    plan = GrowthPlan.of(fitted_rows, settings, heap_bytes(spark), cores)
+    examples = _examples(forest_sample(rows, key, settings), design, label, [key], plan.partitions)
+    folder = work_folder(spark, "forest")
 
     def grow(grove: int) -> Grove:
         model = RandomForestRegressor(
             featuresCol="_features",
             predictionCol="_prediction",
-            numTrees=len(range(grove, settings.trees, groves)),
+            numTrees=len(range(grove, settings.trees, plan.groves)),
             minInstancesPerNode=settings.min_leaf,
             featureSubsetStrategy=settings.features_per_split,
             maxDepth=settings.max_depth,
@@ -234,10 +311,10 @@ def fit_forest(
             seed=settings.seed + (grove << 32),
         ).fit(examples)
         grown = Grove.of(model)
-        return grown if groves <= at_once else grown.stored_in(f"{folder}/part-{grove}")
+        return grown.stored_in(f"{folder}/part-{grove}") if plan.shelved else grown
 
-    grown = concurrently(rows.sparkSession, grow, range(groves), min(at_once, _GROVES))
-    return TreeEnsemble(design, grown, at_once)
+    groves = concurrently(spark, grow, range(plan.groves), plan.concurrent_fits)
+    return TreeEnsemble(design, groves, fitted_rows, settings.wave_nodes)
 
 
 def fit_boosting(
@@ -262,5 +339,5 @@ def fit_boosting(
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    examples = _examples(rows, design, label, keys, rows_per_task=8_000)
-    return TreeEnsemble(design, [Grove.of(learner.fit(examples))])
+    examples = _examples(rows, design, label, keys, _partitions(design.rows, rows_per_task=8_000))
+    return TreeEnsemble(design, [Grove.of(learner.fit(examples))], design.rows)

@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import complete, rounded
 from stockwright.models.design import Design
 from stockwright.models.linear import LinearModel, fit_logistic
-from stockwright.models.trees import Cases, ForestSettings, TreeEnsemble, fit_forest
+from stockwright.models.trees import Cases, ForestSettings, TreeEnsemble, fit_forest, forest_sample
 from stockwright.operators.evaluation import classification_metrics
 from stockwright.operators.ordering import top_n
-from stockwright.operators.splits import random_sample
 from stockwright.session import concurrently, shuffle_partitions, small_frame
 from stockwright.sources.schemas import SHIPMENT_FEATURES, categorical, numeric
 from stockwright.sources.storage import materialize
 
 NUMERIC = numeric(SHIPMENT_FEATURES)
 CATEGORICAL = categorical(SHIPMENT_FEATURES)
-FOREST = ForestSettings(trees=400, min_leaf=5, features_per_split="sqrt")
-MAX_FOREST_ROWS = 1_000_000
+FOREST = ForestSettings(trees=400, min_leaf=5, features_per_split="sqrt", max_rows=1_000_000)
 
 WATCHLIST_COLUMNS = (
     "rank", "shipment_id", "distance_km", "weather", "carrier", "border_toll_halts",
@@ -90,16 +88,51 @@ def odds_ratios(spark: SparkSession, model: LinearModel) -> DataFrame:
     )
 
 
-def delay_forest(
-    history: DataFrame, settings: ForestSettings = FOREST, max_rows: int = MAX_FOREST_ROWS
-) -> TreeEnsemble:
+def delay_forest(history: DataFrame, settings: ForestSettings = FOREST) -> TreeEnsemble:
     """The random forest whose prediction is the probability of a delay.
 
-    Full-grown trees are as large as their training set, so this classifier learns from at most
-    ``max_rows`` labelled shipments, drawn at random and repeatably.
+    Full-grown trees are as large as their training set, so they learn from at most
+    ``settings.max_rows`` labelled shipments. Weathers and carriers are learned from the whole
+    history: the bound decides neither which shipments get a risk nor which features are listed.
     """
-    training = random_sample(history, "shipment_id", max_rows, settings.seed + 1)
-    return fit_forest(training, NUMERIC, CATEGORICAL, "delayed", ["shipment_id"], settings)
+    return fit_forest(history, NUMERIC, CATEGORICAL, "delayed", "shipment_id", settings)
+
+
+def level_coverage(
+    book: DataFrame, history: DataFrame, settings: ForestSettings = FOREST
+) -> DataFrame:
+    """How much evidence a forest on ``history`` has for each weather and carrier of the book.
+
+    Per ``feature`` and ``level``: its ``shipments``, its ``history_rows`` with their
+    ``delayed_share``, and the ``fitted_rows`` among them. Its ``status`` is "unseen" if history
+    lacks it, so that its shipments get no risk, "thin" if the trees see too few rows of it to fill
+    a leaf, and otherwise "learned". Raise ``max_rows`` if levels with a long history are thin.
+    """
+    sides = {
+        "book": book, "history": history, "fitted": forest_sample(history, "shipment_id", settings)
+    }
+    marked = (
+        rows.select(F.lit(side).alias("side"), "delayed", *CATEGORICAL)
+        for side, rows in sides.items()
+    )
+    return (
+        reduce(DataFrame.union, marked)
+        .unpivot(["side", "delayed"], list(CATEGORICAL), "feature", "level")
+        .filter("level IS NOT NULL")
+        .groupBy("feature", "level")
+        .agg(
+            F.expr("count_if(side = 'book') AS shipments"),
+            F.expr("count_if(side = 'history') AS history_rows"),
+            F.expr("avg(delayed) FILTER (WHERE side = 'history') AS delayed_share"),
+            F.expr("count_if(side = 'fitted') AS fitted_rows"),
+        )
+        .selectExpr(
+            "*",
+            f"""CASE WHEN history_rows = 0 THEN 'unseen'
+                     WHEN fitted_rows < {settings.min_leaf} THEN 'thin'
+                     ELSE 'learned' END AS status""",
+        )
+    )
 
 
 def book_cases(book: DataFrame) -> Cases:

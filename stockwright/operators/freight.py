@@ -34,7 +34,7 @@ def freight_regression(history: DataFrame) -> LeastSquares:
 
 def freight_forest(history: DataFrame, settings: ForestSettings = FOREST) -> TreeEnsemble:
     """A random forest on the same terms as the regression."""
-    return fit_forest(history, NUMERIC, CATEGORICAL, COST, ["shipment_id"], settings)
+    return fit_forest(history, NUMERIC, CATEGORICAL, COST, "shipment_id", settings)
 
 
 def ols_coefficients(spark: SparkSession, fit: LeastSquares) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The shipment-delay job, and reports from its models."""
+"""The shipment-delay job, and reports from its models.
+
+Their ``settings`` are those of the forest, among them ``max_rows``, the size of its sample.
+"""
 
 from __future__ import annotations
 
@@ -38,8 +41,8 @@ def delay_results(shipments: DataFrame, settings: ForestSettings = FOREST) -> Re
 
     # Every test row must get a score, so there an unseen level counts as the first.
     held_out = Cases(test, "forest", unseen_as_first=True)
-    test, book = forest.predict_together(held_out, delays.book_cases(book))
-    test, scored = _test_scores(test, logistic), delays.delay_risks(book)
+    test, predicted = forest.predict_together(held_out, delays.book_cases(book))
+    test, scored = _test_scores(test, logistic), delays.delay_risks(predicted)
     by_model = evaluation.model_comparison(
         test, {LOGISTIC: "logistic", RANDOM_FOREST: "forest"}, "score"
     )
@@ -59,6 +62,7 @@ def delay_results(shipments: DataFrame, settings: ForestSettings = FOREST) -> Re
         "Risk_Watchlist": delays.risk_watchlist(scored),
         "details/Scored_Shipments": scored,
         "details/ROC_Curves": evaluation.roc_curve(by_model, "model"),
+        "details/Level_Coverage": delays.level_coverage(book, train, settings),
     }
 
 
@@ -117,6 +121,14 @@ def delay_feature_importance(
     return delays.delay_forest(history, settings).feature_importance(spark)
 
 
+def delay_level_coverage(
+    spark: SparkSession, input_dir: str, settings: ForestSettings = FOREST
+) -> DataFrame:
+    """Which weathers and carriers the forest has learned, knows thinly, or cannot score."""
+    book = materialize(_book(spark, input_dir))
+    return delays.level_coverage(book, delays.labelled_history(book), settings)
+
+
 def monitor_delay_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the logistic model's warnings hold up, when it is refitted before every quarter."""
     return delays.quarterly_model_health(read_input(spark, input_dir, "shipments"))

@@ -83,3 +83,8 @@ def ship_with_tasks(module_name: str) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for CPU-heavy steps that must not be coalesced by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the submitting machine's JVM may take."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
