@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,10 +85,17 @@ class Design:
             for number in range(2, len(levels) + 1)
         ]
 
-    def features(self) -> str:
-        """SQL for all terms of encoded rows as one array, with the numbers unscaled."""
-        terms = [*self.numeric, *self.indicators()]
-        return f"array({', '.join(f'double({term})' for term in terms)})"
+    def features(self, without: Collection[int] = ()) -> str:
+        """SQL for the terms of encoded rows as one array, with the numbers unscaled."""
+        terms = enumerate([*self.numeric, *self.indicators()])
+        return f"array({', '.join(f'double({term})' for n, term in terms if n not in without)})"
+
+    def absent_from(self, rows: DataFrame) -> list[int]:
+        """The places among the terms of those levels that none of the rows has."""
+        present = {c: set(levels) for c, levels in _levels(rows, list(self.levels)).items()}
+        indicated = [(c, level) for c, levels in self.levels.items() for level in levels[1:]]
+        places = enumerate(indicated, len(self.numeric))
+        return [place for place, (column, level) in places if level not in present[column]]
 
 
 def _levels(rows: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -115,13 +115,15 @@ class Cases(NamedTuple):
 class TreeEnsemble:
     """Groves whose predictions are averaged by tree count; none without training rows.
 
-    ``design`` describes all training rows, of which ``fitted_rows`` went into the trees.
+    ``design`` describes all training rows, of which ``fitted_rows`` went into the trees. The
+    ``idle_terms``, given by their places, were zero in all of those and are hidden from the trees.
     """
 
     design: Design
     groves: list[Grove]
     fitted_rows: int = 0
     wave_nodes: int = _NODES_PER_WAVE
+    idle_terms: Sequence[int] = ()
 
     @property
     def waves(self) -> list[list[Grove]]:
@@ -164,7 +166,7 @@ class TreeEnsemble:
         return self.design.encode(cases.rows).select(
             F.struct(*(f"`{column}`" for column in cases.rows.columns)).alias(row_column),
             F.expr(allowed).alias("_allowed"),
-            _vector(self.design).alias("_features"),
+            _vector(self.design, self.idle_terms).alias("_features"),
         )
 
     def _summed_in_waves(self, encoded: DataFrame) -> DataFrame:
@@ -177,8 +179,9 @@ class TreeEnsemble:
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each term's share of the impurity reduction, 0 if unused, ranked; ties go by name."""
         shares = np.zeros(len(self.design.terms))
+        seen = np.delete(np.arange(len(shares)), list(self.idle_terms))
         for grove in self.groves:
-            shares += grove.trees * np.array(grove.importances)
+            shares[seen] += grove.trees * np.array(grove.importances)
         shares = (shares / (shares.sum() or 1)).round(4).tolist()
         ranked = sorted(zip(self.design.terms, shares, strict=True), key=lambda x: (-x[1], x[0]))
         rows = [(term, share, rank) for rank, (term, share) in enumerate(ranked, 1)]
@@ -197,9 +200,8 @@ class TreeEnsemble:
             raise FileNotFoundError(f"{folder} holds no model")
         listed = enumerate(stored["groves"])
         groves = [Grove(**grove | {"source": f"{folder}/part-{n}"}) for n, grove in listed]
-        design = Design(**stored["design"])
-        fitted_rows = stored.get("fitted_rows", design.rows)
-        return cls(design, groves, fitted_rows, stored.get("wave_nodes", _NODES_PER_WAVE))
+        plain = {field.name: stored[field.name] for field in fields(cls) if field.name in stored}
+        return cls(**plain | {"design": Design(**stored["design"]), "groves": groves})
 
 
 def _with_sum(rows: DataFrame, groves: Sequence[Grove]) -> DataFrame:
@@ -213,10 +215,10 @@ def _with_sum(rows: DataFrame, groves: Sequence[Grove]) -> DataFrame:
     return rows
 
 
-def _vector(design: Design) -> Column:
+def _vector(design: Design, idle_terms: Sequence[int]) -> Column:
     """Vectors cannot hold nulls, so an incomplete row gets zeros; its prediction is discarded."""
-    zeros = f"array_repeat(0D, {len(design.terms)})"
-    return array_to_vector(F.expr(f"IF(complete, {design.features()}, {zeros})"))
+    zeros = f"array_repeat(0D, {len(design.terms) - len(idle_terms)})"
+    return array_to_vector(F.expr(f"IF(complete, {design.features(set(idle_terms))}, {zeros})"))
 
 
 def _partitions(rows: int, rows_per_task: int) -> int:
@@ -226,14 +228,19 @@ def _partitions(rows: int, rows_per_task: int) -> int:
 
 
 def _examples(
-    rows: DataFrame, design: Design, label: str, keys: Sequence[str], partitions: int
+    rows: DataFrame,
+    design: Design,
+    label: str,
+    keys: Sequence[str],
+    partitions: int,
+    idle_terms: Sequence[int] = (),
 ) -> DataFrame:
     """Training vectors in a layout that depends on the rows alone, as MLlib samples by position."""
     needed = rows.select(*dict.fromkeys([*keys, *design.numeric, *design.levels, label]))
     laid_out = needed.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return materialize(
         design.encode(laid_out).select(
-            _vector(design).alias("_features"), F.expr(f"double({label}) AS label")
+            _vector(design, idle_terms).alias("_features"), F.expr(f"double({label}) AS label")
         )
     )
 
@@ -283,8 +290,9 @@ def fit_forest(
     by side, which keeps executors busy while one grove's splits are being chosen. Unless they all
     fit in memory, each finished grove moves to the shared folder.
 
-    Every level of the rows becomes a term. One that ``forest_sample`` misses is never split on,
-    so it has no importance and its rows are predicted like those of the first level.
+    Every level of the rows becomes a term. One that ``forest_sample`` misses has no importance,
+    and its rows are predicted like those of the first level. MLlib is not shown such terms, as it
+    ends a branch wherever the few terms that it draws for a split are all constant.
     """
     spark, rows = rows.sparkSession, materialize(rows)
     design = Design.fit(rows, numeric, categorical)
@@ -293,7 +301,9 @@ def fit_forest(
     fitted_rows = min(design.rows, settings.max_rows or design.rows)
     cores = spark.sparkContext.defaultParallelism
     plan = GrowthPlan.of(fitted_rows, settings, heap_bytes(spark), cores)
-    examples = _examples(forest_sample(rows, key, settings), design, label, [key], plan.partitions)
+    sample = materialize(forest_sample(rows, key, settings))
+    idle_terms = design.absent_from(sample) if fitted_rows < design.rows else []
+    examples = _examples(sample, design, label, [key], plan.partitions, idle_terms)
     folder = work_folder(spark, "forest")
 
     def grow(grove: int) -> Grove:
@@ -314,7 +324,7 @@ def fit_forest(
         return grown.stored_in(f"{folder}/part-{grove}") if plan.shelved else grown
 
     groves = concurrently(spark, grow, range(plan.groves), plan.concurrent_fits)
-    return TreeEnsemble(design, groves, fitted_rows, settings.wave_nodes)
+    return TreeEnsemble(design, groves, fitted_rows, settings.wave_nodes, idle_terms)
 
 
 def fit_boosting(

@@ -1,6 +1,6 @@
-"""The design matrix of the delay models in DuckDB SQL."""
+"""What the delay models learn from and whom they can score, in DuckDB SQL."""
 
-from stockwright.operators.delays import NUMERIC
+from stockwright.operators.delays import FOREST, NUMERIC
 
 
 def _scaled(column: str) -> str:
@@ -8,13 +8,15 @@ def _scaled(column: str) -> str:
     return f"({column} - (SELECT avg({column}) FROM history)) / {deviation} AS z_{column}"
 
 
-DELAY_DESIGN = f"""
+_HISTORY = f"""
 WITH complete AS (
     SELECT DISTINCT * FROM shipments
     WHERE {" AND ".join(f"isfinite({column}::DOUBLE)" for column in NUMERIC)}
       AND weather IS NOT NULL AND carrier IS NOT NULL
 ),
-history AS (SELECT * FROM complete WHERE delayed IN (0, 1))
+history AS (SELECT * FROM complete WHERE delayed IN (0, 1))"""
+
+DELAY_DESIGN = f"""{_HISTORY}
 SELECT shipment_id, {", ".join(map(_scaled, NUMERIC))},
        list_transform(weathers[2:], lambda level: (level = weather)::INT)
            || list_transform(carriers[2:], lambda level: (level = carrier)::INT) AS indicators,
@@ -24,3 +26,41 @@ FROM (SELECT *, (SELECT list_sort(list(DISTINCT weather)) FROM history) AS weath
       FROM complete)
 WHERE weathers IS NOT NULL
 """
+
+LEVEL_COVERAGE = f"""{_HISTORY},
+book AS (
+    SELECT DISTINCT *, shipment_id IN (SELECT shipment_id FROM history) AS labelled FROM shipments
+),
+levels AS (
+    SELECT 'weather' AS feature, weather AS level, labelled, delayed FROM book
+    UNION ALL SELECT 'carrier', carrier, labelled, delayed FROM book
+)
+SELECT feature, level, count(*) AS shipments, count(*) FILTER (labelled) AS history_rows,
+       avg(delayed) FILTER (labelled) AS delayed_share,
+       -- Up to {FOREST.max_rows} labelled shipments, the trees are grown on all of them.
+       history_rows AS fitted_rows,
+       CASE WHEN history_rows = 0 THEN 'unseen'
+            WHEN history_rows < {FOREST.min_leaf} THEN 'thin'
+            ELSE 'learned' END AS status
+FROM levels WHERE level IS NOT NULL
+GROUP BY feature, level
+"""
+
+# The parts of the forest's results that no sample and no seed may change.
+SCORABLE_SHIPMENTS = f"""{_HISTORY}
+SELECT DISTINCT shipment_id, delayed,
+       shipment_id IN (SELECT shipment_id FROM complete
+                       WHERE weather IN (SELECT weather FROM history)
+                         AND carrier IN (SELECT carrier FROM history)) AS scored
+FROM shipments
+"""
+
+FOREST_FEATURES = f"""{_HISTORY}
+SELECT unnest({list(NUMERIC)}) AS feature
+UNION SELECT 'weather_' || weather FROM history WHERE weather > (SELECT min(weather) FROM history)
+UNION SELECT 'carrier_' || carrier FROM history WHERE carrier > (SELECT min(carrier) FROM history)
+"""
+
+SPLIT_SIZES = f"""{_HISTORY}
+SELECT count(*) - (count(*) + 3) // 4 AS train_rows, (count(*) + 3) // 4 AS test_rows FROM history
+"""

@@ -108,10 +108,10 @@ def test_every_shipment_is_routed_to_exactly_one_table(spark, odd_inputs, tmp_pa
 
 def test_the_forest_is_full_grown_on_a_bounded_sample(spark, medium_inputs):
     book = delays.shipment_book(spark.read.parquet(f"{medium_inputs}/shipments.parquet"))
-    settings = replace(delays.FOREST, trees=4)
-    forest = delays.delay_forest(delays.labelled_history(book), settings, max_rows=4000)
+    settings = replace(delays.FOREST, trees=4, max_rows=4000)
+    forest = delays.delay_forest(delays.labelled_history(book), settings)
     depths = [tree.depth for grove in forest.groves for tree in grove.model().trees]
-    assert forest.design.rows == 4000
+    assert forest.fitted_rows == 4000 < forest.design.rows == len(history_of(medium_inputs))
     assert 10 < min(depths) and max(depths) < settings.max_depth
 
 

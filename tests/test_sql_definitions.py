@@ -52,6 +52,7 @@ DEFINITIONS = {
     inventory.observed_reorder_point: inventory_sql.OBSERVED_REORDER_POINT,
     inventory.demand_driven_reorder_point: inventory_sql.DEMAND_DRIVEN_REORDER_POINT,
     delays.delay_design: delays_sql.DELAY_DESIGN,
+    delays.delay_level_coverage: delays_sql.LEVEL_COVERAGE,
     suppliers.assess_suppliers: suppliers_sql.VENDOR_SCORECARD,
     suppliers.vendor_defect_rates: suppliers_sql.VENDOR_DEFECT_RATES,
     suppliers.p_chart_limits: suppliers_sql.P_CHART_LIMITS,
