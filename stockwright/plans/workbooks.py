@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -12,17 +13,16 @@ from stockwright.models.trees import BoostingSettings
 from stockwright.operators import quality
 from stockwright.operators.forecasting import BOOSTING
 from stockwright.operators.ordering import running_totals
-from stockwright.operators.skew import Lookup
-from stockwright.plans.forecasting import forecast_demand
-from stockwright.plans.inventory import plan_inventory
-from stockwright.plans.suppliers import assess_suppliers
+from stockwright.plans import suite
 from stockwright.session import concurrently
+from stockwright.sources.folders import MAX_FILE_BYTES
 from stockwright.sources.schemas import event_time
 from stockwright.sources.storage import materialize, work_folder
 from stockwright.sources.tables import Results, conform, publish, read_input
 from stockwright.sources.workbooks import (
     SHEET_TABLES,
     archive_uploads,
+    misfiled,
     read_folder,
     read_uploads,
     scan_workbooks,
@@ -31,7 +31,12 @@ from stockwright.sources.workbooks import (
     without_copies,
 )
 
-DEPOT_KINDS = ("inventory", "demand", "quality")
+# The kinds of workbook that each table of uploads takes.
+UPLOAD_KINDS = {
+    "workbooks": ("inventory", "demand", "quality"),
+    "logistics_workbooks": ("delays", "freight", "tender", "segments"),
+}
+DEPOT_ANALYSES = ("plan_inventory", "forecast_demand", "assess_suppliers")
 SWAP_DAY = date(2025, 1, 1)
 
 # What identifies a row, in the tables where a later sheet row restates an earlier one.
@@ -45,11 +50,16 @@ _KEYS = {
 }
 
 
-def workbook_results(uploads: DataFrame, kind: str) -> Results:
-    """A table per sheet from the files that have all their sheets, and the files skipped."""
-    scan = materialize(scan_workbooks(uploads))
+def workbook_results(uploads: DataFrame, kind: str, *extra: str) -> Results:
+    """A table per sheet from the files of a kind that have all their sheets, and those skipped.
+
+    Each file is read once. Quality files hold no keys, so those with equal content count once.
+    """
+    scan = materialize(scan_workbooks(uploads.filter(F.col("kind") == kind)))
+    if kind == "quality":
+        scan = without_copies(scan)
     intact = scan.filter("file_ok")
-    sheets = {sheet: sheet_rows(intact, kind, sheet) for sheet in SHEET_TABLES[kind]}
+    sheets = {sheet: sheet_rows(intact, kind, sheet, *extra) for sheet in SHEET_TABLES[kind]}
     return {**sheets, "Skipped_Files": sheet_statuses(scan).filter("status != 'ok'")}
 
 
@@ -62,6 +72,8 @@ def _as_table(rows: DataFrame, table: str) -> DataFrame:
     if table == "lead_times":
         place = F.concat_ws(":", "source_file", "sheet_row", "shipment_ref")
         rows = rows.withColumn("shipment_ref", place)
+    if table == "basket_lines":
+        rows = rows.dropna(subset="txn_id")
     if keys := _KEYS.get(table):
         order = F.struct("uploaded_at", "source_file", "sheet_row")
         last = F.max_by(F.struct(*rows.columns), order).alias("row")
@@ -76,14 +88,13 @@ def import_uploads(
 
     A row counts as recorded when its file was uploaded. Each demand file is one series. Where rows
     need a key, such as a SKU or a series' week, those without it are left out, and the last by
-    upload time, file and row wins. Every inspection and delivery counts, but quality files with
-    equal content only once. A table that already exists fails the import, unless ``replace``.
+    upload time, file and row wins, complete or not. A receipt's lines may come from several files.
+    Every inspection and delivery counts, but quality files with equal content only once. A table
+    that already exists fails the import, unless ``replace``.
     """
-    uploads = uploads.filter(F.col("kind") == kind)
-    results = workbook_results(without_copies(uploads) if kind == "quality" else uploads, kind)
-    times = Lookup(uploads.select("source_file", "uploaded_at"), "source_file")
+    results = workbook_results(uploads, kind, "uploaded_at")
     for sheet, table in SHEET_TABLES[kind].items():
-        rows = _as_table(times.join(results[sheet], "sheet_row"), table)
+        rows = _as_table(results[sheet], table)
         rows.write.parquet(f"{input_dir}/{table}.parquet", "overwrite" if replace else "error")
     return results["Skipped_Files"]
 
@@ -95,28 +106,54 @@ def import_workbooks(
     return import_uploads(read_folder(spark, folder, kind), kind, input_dir, replace)
 
 
+def _stacked(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
+    """The rows of all tables under their ``label``, with nulls for the columns of the others."""
+    named = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def analyse_workbooks(
-    spark: SparkSession, folder: str, output_dir: str, settings: BoostingSettings = BOOSTING
-) -> Results:
-    """Import the depots' workbooks (see ``read_uploads``) and publish their three analyses.
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    only: Iterable[str] | None = None,
+    settings: Mapping[str, object] | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
+    """Import a folder of workbooks (see ``read_uploads``), then retrain and publish all analyses.
 
     The output folder gets ``inputs``, a folder per analysis and ``Skipped_Files``. All of them
-    replace those of an earlier run. Returns the main table of each analysis, as stored.
+    replace those of an earlier run, so an analysis without usable rows has empty results. A file
+    that is not imported is reported, as "other_kind" if no chosen analysis reads its kind and as
+    "unreadable" if it is over ``max_file_bytes``. ``only``, ``settings`` and the list of tables
+    that is returned are those of ``run_all_analyses``.
     """
-    uploads, inputs = read_uploads(spark, folder), f"{output_dir}/inputs"
-    jobs = {
-        "plan_inventory": plan_inventory,
-        "forecast_demand": partial(forecast_demand, settings=settings),
-        "assess_suppliers": assess_suppliers,
-    }
+    names = suite.chosen_analyses(only)
+    needed = {table for name in names for table in suite.ANALYSES[name].inputs}
+    kinds = [kind for kind, sheets in SHEET_TABLES.items() if needed.intersection(sheets.values())]
+    uploads, inputs = read_uploads(spark, folder, max_file_bytes), f"{output_dir}/inputs"
+
     import_kind = partial(import_uploads, uploads, input_dir=inputs, replace=True)
-    skipped = reduce(DataFrame.union, concurrently(spark, import_kind, DEPOT_KINDS))
-    publish({"Skipped_Files": skipped}, output_dir)
-    tables = concurrently(spark, lambda job: jobs[job](spark, inputs, f"{output_dir}/{job}"), jobs)
-    return dict(zip(jobs, tables, strict=True))
+    skipped = _stacked(dict(zip(kinds, concurrently(spark, import_kind, kinds))), "kind")
+    others = uploads.filter(F.isnull("kind") | ~F.col("kind").isin(kinds))
+    others = others.selectExpr("kind", "source_file", "'other_kind' AS status")
+    publish({"Skipped_Files": skipped.unionByName(others, allowMissingColumns=True)}, output_dir)
+    return suite.run_all_analyses(spark, inputs, output_dir, names, settings)
+
 
+def _uploads(spark: SparkSession, input_dir: str, table: str = "workbooks") -> DataFrame:
+    """A table of uploads. A kind that it does not take is prefixed, so that no import takes it."""
+    kind = F.col("kind")
+    own = F.when(kind.isin(*UPLOAD_KINDS[table]), kind)
+    marked = own.otherwise(F.concat(F.lit(f"{table}: "), kind))
+    return read_input(spark, input_dir, table).withColumn("kind", marked)
 
-def _uploads(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
+
+def _all_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reduce(DataFrame.union, (_uploads(spark, input_dir, table) for table in UPLOAD_KINDS))
+
+
+def _depot_uploads(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
     return read_input(spark, input_dir, "workbooks").filter(F.col("kind").isin(*kinds))
 
 
@@ -125,7 +162,7 @@ def read_sku_workbooks(
 ) -> DataFrame:
     """File the inventory uploads in a folder, and ingest that folder into one typed table."""
     folder = output_dir or work_folder(spark, "workbooks")
-    archive_uploads(_uploads(spark, input_dir, "inventory"), f"{folder}/uploads")
+    archive_uploads(_depot_uploads(spark, input_dir, "inventory"), f"{folder}/uploads")
     files = read_uploads(spark, f"{folder}/uploads")
     return publish(workbook_results(files, "inventory"), folder)["SKUs"]
 
@@ -134,13 +171,13 @@ def read_demand_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the demand uploads, one series per file, into one long table."""
-    results = workbook_results(_uploads(spark, input_dir, "demand"), "demand")
+    results = workbook_results(_depot_uploads(spark, input_dir, "demand"), "demand")
     return publish(results, output_dir)["Demand"]
 
 
 def workbook_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every upload for its sheets and columns, and quarantine the files that fail."""
-    uploads = _uploads(spark, input_dir, *DEPOT_KINDS)
+    uploads = _depot_uploads(spark, input_dir, *UPLOAD_KINDS["workbooks"])
     audit = materialize(sheet_statuses(scan_workbooks(uploads)))
     faults = audit.filter("status != 'ok'").drop("data_rows")
     results = {"Workbook_Audit": audit, "Quarantine": faults.join(uploads, "source_file")}
@@ -151,25 +188,69 @@ def workbook_vendor_summary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each vendor's defect rate and mean lead time in the quality uploads; copies count once."""
-    results = workbook_results(without_copies(_uploads(spark, input_dir, "quality")), "quality")
+    results = workbook_results(_depot_uploads(spark, input_dir, "quality"), "quality")
     publish({"Skipped_Files": results["Skipped_Files"]}, output_dir)
     return quality.vendor_summary(results["Inspections"], results["LeadTimes"])
 
 
-def _headlines(results: Results) -> DataFrame:
+def misfiled_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The uploads that are skipped only because they came under the wrong kind."""
+    return misfiled(_all_uploads(spark, input_dir))
+
+
+def _depot_findings(published: Callable[[str], DataFrame]) -> DataFrame:
     """One row per analysis and SKU, vendor or series, with what the analysis says of it."""
-    forecasts = results["forecast_demand"].groupBy(F.col("series_id").alias("subject"))
-    figures = {
-        "plan_inventory": results["plan_inventory"].selectExpr(
+    series = published("forecast_demand/Forecast_12wk").groupBy(F.col("series_id").alias("subject"))
+    findings = {
+        "plan_inventory": published("plan_inventory/Replenishment_Plan").selectExpr(
             "sku_id AS subject", "abc_class", "EOQ", "reorder_point"
         ),
-        "assess_suppliers": results["assess_suppliers"].selectExpr(
+        "assess_suppliers": published("assess_suppliers/Scorecard").selectExpr(
             "vendor AS subject", "defect_rate", "tier"
         ),
-        "forecast_demand": forecasts.agg(F.sum("forecast_cartons").alias("forecast_cartons")),
+        "forecast_demand": series.agg(F.sum("forecast_cartons").alias("forecast_cartons")),
     }
-    named = (table.select(F.lit(job).alias("analysis"), "*") for job, table in figures.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return _stacked(findings, "analysis")
+
+
+def _logistics_findings(published: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per shipment, lane, segmented SKU and rule, with what the models say of it."""
+    findings = {
+        "shipment": published("predict_delays/details/Scored_Shipments").selectExpr(
+            "shipment_id AS subject", "delay_risk"
+        ),
+        "lane": published("model_freight/Lane_Quotes").selectExpr(
+            "lane AS subject", "OLS_quote_inr", "RF_quote_inr"
+        ),
+        "sku": published("segment_and_mine/SKU_Segments").selectExpr(
+            "sku_id AS subject", "segment"
+        ),
+        "rule": published("segment_and_mine/Association_Rules").selectExpr(
+            "rule AS subject", "lift"
+        ),
+    }
+    return _stacked(findings, "result")
+
+
+def _swap_and_rerun(
+    uploads: DataFrame,
+    output_dir: str | None,
+    swap_on: date,
+    findings: Callable[[Callable[[str], DataFrame]], DataFrame],
+    **options,
+) -> DataFrame:
+    """Analyse the earlier uploads and then the later ones in one folder, reading back each time."""
+    spark = uploads.sparkSession
+    folder = output_dir or work_folder(spark, "workbooks")
+    is_earlier = F.coalesce(F.col("uploaded_at").cast("date") < swap_on, F.lit(False))
+    editions = {}
+    for edition, chosen in enumerate([is_earlier, ~is_earlier], 1):
+        archive = f"{folder}/uploads/edition_{edition}"
+        archive_uploads(uploads.filter(chosen), archive)
+        analyse_workbooks(spark, archive, folder, **options)
+        found = findings(lambda table: spark.read.parquet(f"{folder}/{table}"))
+        editions[edition] = materialize(found)
+    return _stacked(editions, "edition")
 
 
 def rerun_from_workbooks(
@@ -179,14 +260,22 @@ def rerun_from_workbooks(
     swap_on: date = SWAP_DAY,
     settings: BoostingSettings = BOOSTING,
 ) -> DataFrame:
-    """Analyse the earlier uploads, swap in the later ones, and return both editions' results."""
-    folder = output_dir or work_folder(spark, "workbooks")
-    uploads = _uploads(spark, input_dir, *DEPOT_KINDS)
-    is_earlier = F.col("uploaded_at").cast("date") < swap_on
-    editions = []
-    for edition, chosen in enumerate([is_earlier, ~is_earlier], 1):
-        archive = f"{folder}/uploads/edition_{edition}"
-        archive_uploads(uploads.filter(chosen), archive)
-        rows = _headlines(analyse_workbooks(spark, archive, folder, settings))
-        editions.append(materialize(rows.select(F.lit(edition).alias("edition"), "*")))
-    return reduce(DataFrame.union, editions)
+    """Analyse the depots' earlier uploads, swap in the later ones, and return both editions."""
+    options = {"only": DEPOT_ANALYSES, "settings": {"forecast_demand": settings}}
+    uploads = _uploads(spark, input_dir)
+    return _swap_and_rerun(uploads, output_dir, swap_on, _depot_findings, **options)
+
+
+def rerun_all_from_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    swap_on: date = SWAP_DAY,
+    settings: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Run all six analyses from the earlier uploads, and again with the later ones swapped in.
+
+    Returns each edition's delay risks, lane quotes, SKU segments and co-purchase rules.
+    """
+    uploads = _all_uploads(spark, input_dir)
+    return _swap_and_rerun(uploads, output_dir, swap_on, _logistics_findings, settings=settings)

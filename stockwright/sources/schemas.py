@@ -36,6 +36,12 @@ PROFILE_FEATURES = {
     "demand_cv": "double",
     "lead_time_days": "bigint",
 }
+UPLOAD = {
+    "source_file": "string",
+    "kind": "string",
+    "uploaded_at": "timestamp_ntz",
+    "content": "binary",
+}
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "demand": {
@@ -91,12 +97,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "lanes": {"lane": "string", **COST_FACTORS, "requested_at": "timestamp_ntz"},
     "sku_profile": {"sku_id": "string", **PROFILE_FEATURES},
     "basket_lines": {"txn_id": "string", "item": "string", "scanned_at": "timestamp_ntz"},
-    "workbooks": {
-        "source_file": "string",
-        "kind": "string",
-        "uploaded_at": "timestamp_ntz",
-        "content": "binary",
-    },
+    "workbooks": UPLOAD,
+    "logistics_workbooks": UPLOAD,
 }
 
 

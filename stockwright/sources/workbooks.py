@@ -1,27 +1,27 @@
 """Ingesting spreadsheets: files are decoded in parallel, and a broken one is only reported.
 
-``uploads`` is a DataFrame with a ``source_file`` name, a ``kind`` and the file's ``content``.
+``uploads`` is a DataFrame with a ``source_file`` name, a ``kind``, the time ``uploaded_at`` and the
+file's ``content``, which is null if it could not be read. Names are unique within a kind.
 """
 
 from __future__ import annotations
 
-import posixpath
+import hashlib
 from collections.abc import Iterator
-from functools import reduce
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockwright.functions.numbers import finite
-from stockwright.session import ship_with_tasks, shuffle_partitions, small_frame
+from stockwright.session import ship_with_tasks, shuffle_partitions
+from stockwright.sources.folders import MAX_FILE_BYTES, arrow_uri, list_files, with_contents
 from stockwright.sources.schemas import SCHEMAS, event_time
-from stockwright.sources.storage import exists, make_folder, qualified
+from stockwright.sources.storage import exists, make_folder
 from stockwright.sources.tables import write_results
 from stockwright.sources.xlsx import read_sheets
 
@@ -39,12 +39,12 @@ SHEET_TABLES = {
 }
 
 _SCAN_SCHEMA = (
-    "source_file string, sheet string, file_ok boolean, status string, missing_columns string,"
-    " data_rows bigint, sheet_row int, cells array<struct<kind: string, text: string>>"
+    "source_file string, kind string, uploaded_at timestamp_ntz, sheet string, file_ok boolean,"
+    " status string, missing_columns string, data_rows bigint, digest binary,"
+    " sheet_row int, cells array<struct<kind: string, text: string>>"
 )
 _ROWS_PER_BATCH = 5_000
-_BYTES_PER_TASK = 64 * 1024 * 1024
-_MANIFEST = "manifest"
+_MANIFEST = "stockwright_manifest"
 # Spreadsheets count days from this date; these counts reach the years 1 and 9999.
 _DAY_ZERO = "DATE '1899-12-30'"
 _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
@@ -57,89 +57,62 @@ def sheet_columns(table: str) -> dict[str, str]:
     return {name: kind for name, kind in dates_first if name not in assigned}
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+def _as_uploads(files: DataFrame, kind: Column) -> DataFrame:
+    named = files.select("name", kind, "modified_at", "content")
+    return named.toDF("source_file", "kind", "uploaded_at", "content")
 
 
-def _content(spark: SparkSession, folder: str, name: str) -> Column:
-    """The bytes of the file that column ``name`` locates in a folder, read inside the tasks."""
-    uri = _arrow_uri(spark, folder)
-
-    def read_files(names: pa.Array) -> pa.Array:
-        filesystem, root = FileSystem.from_uri(uri)
-        contents = []
-        for relative in names.to_pylist():
-            with filesystem.open_input_file(f"{root}/{relative}") as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
-    return F.arrow_udf(read_files, "binary")(name)
-
-
-def _with_contents(files: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace each file's ``size`` by its ``content``, with a bounded share for each task."""
-    tasks = (files.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TASK + 1
-    spread = files.repartition(tasks, name).drop("size")
-    return spread.withColumn("content", _content(files.sparkSession, folder, name))
+def read_folder(
+    spark: SparkSession, folder: str, kind: str, max_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Every file at any depth of a folder as an upload of one kind, named by its relative path."""
+    return _as_uploads(with_contents(list_files(spark, folder), folder, max_bytes), F.lit(kind))
 
 
-def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Every file at any depth of a folder as an upload, named by its relative path.
+def read_uploads(spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """The uploads in a folder that has a subfolder per kind, or that ``archive_uploads`` wrote.
 
-    Spark's file sources pass over empty files and names that start with a dot or an underscore,
-    so the folder is listed and read through Arrow's file systems instead.
+    Files are named by their path below the subfolder. One that lies in none has a null kind.
     """
-    filesystem, root = FileSystem.from_uri(_arrow_uri(spark, folder))
-    listing = [
-        (posixpath.relpath(entry.path, root), kind, entry.mtime.replace(tzinfo=None), entry.size)
-        for entry in filesystem.get_file_info(FileSelector(root, recursive=True))
-        if entry.is_file
-    ]
-    columns = "source_file string, kind string, uploaded_at timestamp_ntz, size bigint"
-    return _with_contents(small_frame(spark, listing, columns), folder, "source_file")
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads in a folder that has a subfolder per kind, or that ``archive_uploads`` wrote."""
     if exists(spark, f"{folder}/{_MANIFEST}"):
-        manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")
-        return _with_contents(manifest, folder, "stored_as").drop("stored_as")
-    kinds = [kind for kind in SHEET_TABLES if exists(spark, f"{folder}/{kind}")]
-    if not kinds:
+        return with_contents(spark.read.parquet(f"{folder}/{_MANIFEST}"), folder, max_bytes)
+    if not any(exists(spark, f"{folder}/{kind}") for kind in SHEET_TABLES):
         raise FileNotFoundError(f"{folder} has none of the subfolders {', '.join(SHEET_TABLES)}")
-    return reduce(DataFrame.union, (read_folder(spark, f"{folder}/{kind}", kind) for kind in kinds))
+    files = with_contents(list_files(spark, folder), folder, max_bytes)
+    parts = F.split("name", "/", 2)
+    placed = {"name": F.element_at(parts, -1), "subfolder": F.try_element_at(parts, F.lit(-2))}
+    return _as_uploads(files.withColumns(placed), F.col("subfolder"))
 
 
 def archive_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each upload to a file in a shared folder, with a manifest that lists just these.
 
-    Files are named by a hash of ``source_file``, so that no uploaded name can leave the folder.
+    Files are named by a hash of kind and name, so that no uploaded name can leave the folder.
     """
-    uri = _arrow_uri(uploads.sparkSession, folder)
+    uri = arrow_uri(uploads.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for upload in batch.select(["stored_as", "content"]).to_pylist():
-                with filesystem.open_output_stream(f"{root}/{upload['stored_as']}") as file:
-                    file.write(upload["content"])
+            for upload in batch.select(["path", "content"]).to_pylist():
+                with filesystem.open_output_stream(f"{root}/{upload['path']}") as file:
+                    file.write(upload["content"] or b"")
             yield batch.drop_columns("content")
 
     named = uploads.selectExpr(
-        "*", "sha2(source_file, 256) || '.xlsx' AS stored_as", "length(content) AS size"
+        "*",
+        "sha2(to_json(array(kind, source_file)), 256) || '.xlsx' AS path",
+        "bigint(length(content)) AS size",
     )
     make_folder(uploads.sparkSession, folder)
     write_results({_MANIFEST: named.mapInArrow(write_files, named.drop("content").schema)}, folder)
 
 
-def without_copies(uploads: DataFrame) -> DataFrame:
-    """Of files with the same content, only the first by name."""
-    firsts = uploads.groupBy(F.sha2("content", 256)).agg(F.min("source_file").alias("source_file"))
-    return uploads.join(firsts.select("source_file"), "source_file", "semi")
-
-
 def scan_workbooks(uploads: DataFrame) -> DataFrame:
-    """A status row for each sheet that a file's kind requires, and its data rows as raw cells."""
+    """A status row for each sheet that a file's kind requires, and its data rows as raw cells.
+
+    This is the only step that reads the contents. Files of other kinds give no rows.
+    """
     schema = StructType.fromDDL(_SCAN_SCHEMA)
     record_type = pa.struct(to_arrow_schema(schema))
     wanted = {
@@ -150,13 +123,15 @@ def scan_workbooks(uploads: DataFrame) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for upload in batch.to_pylist():
-                sheets = read_sheets(upload["content"], wanted[upload["kind"]])
+                content = upload.pop("content") or b""
+                sheets = read_sheets(content, wanted[upload["kind"]])
                 file_ok = all(status == "ok" for status, _, _ in sheets.values())
+                digest = hashlib.sha256(content).digest()
                 for sheet, (status, missing, rows) in sheets.items():
-                    origin = upload["source_file"], sheet, file_ok, status
+                    origin = *upload.values(), sheet, file_ok, status
                     count = len(rows) if status == "ok" else None
-                    yield *origin, ",".join(missing) or None, count, None, None
-                    yield from ((*origin, None, None, *row) for row in rows)
+                    yield *origin, ",".join(missing) or None, count, digest, None, None
+                    yield from ((*origin, None, None, None, *row) for row in rows)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(records(batches), _ROWS_PER_BATCH):
@@ -165,12 +140,25 @@ def scan_workbooks(uploads: DataFrame) -> DataFrame:
     # Decoding a file costs far more than moving it, so the files are spread evenly first.
     return (
         uploads.filter(F.col("kind").isin(*SHEET_TABLES))
-        .select("source_file", "kind", "content")
+        .select("source_file", "kind", "uploaded_at", "content")
         .repartition(shuffle_partitions(uploads.sparkSession), "source_file")
         .mapInArrow(decode, schema)
     )
 
 
+def without_copies(scan: DataFrame) -> DataFrame:
+    """Of intact files with equal content, keep the first by name and mark the rest "duplicate"."""
+    intact = scan.filter("file_ok AND sheet_row IS NULL")
+    firsts = intact.groupBy("kind", "digest").agg(F.min("source_file").alias("source_file"))
+    file = ["kind", "source_file"]
+    copies = intact.join(firsts, file, "anti").selectExpr(*file, "true AS is_copy").distinct()
+    marks = {
+        "status": F.expr("IF(is_copy, 'duplicate', status)"),
+        "file_ok": F.expr("file_ok AND is_copy IS NULL"),
+    }
+    return scan.join(copies, file, "left").withColumns(marks).drop("is_copy")
+
+
 def sheet_statuses(scan: DataFrame) -> DataFrame:
     """Per file and required sheet: "ok", "unreadable", "missing_sheet" or "missing_column"."""
     return scan.filter("sheet_row IS NULL").selectExpr(
@@ -178,6 +166,27 @@ def sheet_statuses(scan: DataFrame) -> DataFrame:
     )
 
 
+def misfiled(uploads: DataFrame) -> DataFrame:
+    """The uploads that fail as their own ``kind`` but have every sheet and column of another.
+
+    There is a row for each kind that such a file ``looks_like``, with the ``data_rows`` that it
+    would give. Only files that fail are decoded again.
+    """
+    file = ["source_file", "kind"]
+    statuses = scan_workbooks(uploads).filter("sheet_row IS NULL")
+    settled = statuses.filter("file_ok OR status = 'unreadable'").select(*file)
+    trials = uploads.join(settled, file, "anti").select(
+        F.to_json(F.array(*file)).alias("source_file"),
+        F.explode(F.lit(list(SHEET_TABLES))).alias("kind"),
+        "uploaded_at",
+        "content",
+    )
+    fitting = scan_workbooks(trials).filter("sheet_row IS NULL AND file_ok")
+    own = F.from_json("source_file", "array<string>")
+    totals = fitting.groupBy(own[0], own[1], "kind").agg(F.sum("data_rows"))
+    return totals.toDF(*file, "looks_like", "data_rows")
+
+
 def _typed(cell: str, kind: str) -> str:
     """SQL that turns a raw cell into a value of a column type, or null if it holds none."""
     text = f"{cell}.text"
@@ -198,12 +207,14 @@ def _typed(cell: str, kind: str) -> str:
     return f"IF({number} % 1 = 0 AND {precise} % 1 = 0, try_cast({precise} AS {kind}), NULL)"
 
 
-def sheet_rows(scan: DataFrame, kind: str, sheet: str) -> DataFrame:
+def sheet_rows(scan: DataFrame, kind: str, sheet: str, *extra: str) -> DataFrame:
     """The typed rows of one sheet over all scanned files of a kind, with where each came from."""
     columns = enumerate(sheet_columns(SHEET_TABLES[kind][sheet]).items())
-    return scan.filter(f"sheet = '{sheet}' AND sheet_row IS NOT NULL").selectExpr(
+    rows = scan.filter(f"kind = '{kind}' AND sheet = '{sheet}' AND sheet_row IS NOT NULL")
+    return rows.selectExpr(
         "source_file",
         "sheet_row",
+        *extra,
         *(f"{_typed(f'cells[{i}]', column_type)} AS {name}" for i, (name, column_type) in columns),
     )
 
