@@ -10,24 +10,40 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import batched, chain, pairwise
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.operators.skew import Lookup
-from stockwright.session import small_frame
-from stockwright.sources.storage import already_stored, read_json, remove_folder, write_json
+from stockwright.session import session_settings, shuffle_partitions, small_frame
+from stockwright.sources.storage import (
+    already_stored,
+    materialize,
+    read_json,
+    remove_folder,
+    write_json,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # This many folders of one generation are merged into one of the next, which keeps both the number
 # of folders and the rewrites of a row logarithmic in the number of batches.
 _FOLDERS_PER_MERGE = 8
-_BUCKETS = 4096
-_MAX_RANGES = 32
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+_STRETCHES_PER_TASK = 8
+_PAGE_ROWS = 200
+_SMALL_PAGES = {"parquet.page.row.count.limit": str(_PAGE_ROWS)}
+# A lookup's hashes become part of its plan, where each costs about as much as a scan of these rows.
+MAX_PROBES = 50_000
+_ROWS_PER_PROBE = 1_000
+# Parquet skips pages by each value of a list only if Spark hands the list over as equalities. Spark
+# itself is to look the values up in sets, since as switch statements they outgrow a Java method.
+_HASHES_PER_LIST = 250
+_PROBING = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST),
+    "spark.sql.optimizer.inSetSwitchThreshold": "0",
+}
 
 
 def latest_by(*keys: str) -> Transform:
@@ -40,17 +56,19 @@ def latest_by(*keys: str) -> Transform:
     return merge
 
 
-def _covering(buckets: Sequence[int]) -> str:
-    """A few ranges that hold all these sorted buckets, in a form that Parquet can skip pages by."""
-    gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    edges = sorted([buckets[0], *chain.from_iterable(gaps), buckets[-1]])
-    return " OR ".join(f"_bucket BETWEEN {low} AND {high}" for low, high in batched(edges, 2))
+def _hash_among(hashes: Sequence[int]) -> str:
+    """SQL for the rows with one of these sorted hashes: a binary search down to short lists."""
+    if len(hashes) <= _HASHES_PER_LIST:
+        return f"_hash IN ({', '.join(map(str, hashes))})" if hashes else "false"
+    low, high = hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]
+    below, above = f"_hash < {high[0]}", f"_hash > {low[-1]}"
+    return f"({below} AND {_hash_among(low)} OR {above} AND {_hash_among(high)})"
 
 
 class StoredTable:
     """A table with a single writer. ``merge`` must give the same result when applied in stages.
 
-    With a ``key``, files are sorted by a hash bucket of it, so ``matching`` reads only a few pages.
+    With a ``key``, files have small pages and are sorted by a hash of it, for ``matching``.
 
     Folders that a merge has replaced are deleted after ``grace_seconds``, which readers have to
     finish, but only if this object wrote them. Those of earlier runs are never touched.
@@ -66,17 +84,17 @@ class StoredTable:
         grace_seconds: float = 3600,
     ):
         self._spark, self._folder, self._merge = spark, folder, merge
-        self._bucket = f"int(pmod(xxhash64({key}), {_BUCKETS})) AS _bucket" if key else None
+        self._hash = f"int(shiftright(xxhash64({key}), 32)) AS _hash" if key else None
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = declared.names
-        self._schema = StructType(list(declared)).add("_version", "long").add("_bucket", "integer")
+        self._schema = StructType(list(declared)).add("_version", "long").add("_hash", "integer")
         self._control_file = f"{folder}/_table.json"
         self._grace_seconds = grace_seconds
         self._last_listed: dict[str, float] = {}
 
     def _state(self) -> dict:
-        empty = {"version": 0, "batch_id": None, "newest": None, "parts": []}
-        return read_json(self._spark, self._control_file) or empty
+        empty = {"version": 0, "batch_id": None, "newest": None, "parts": [], "rows": 0}
+        return empty | (read_json(self._spark, self._control_file) or {})
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -88,16 +106,20 @@ class StoredTable:
         return self._scan([name for name, _ in self._state()["parts"]])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.drop("_bucket")
+        rows = rows.drop("_hash")
         return (self._merge(rows) if self._merge else rows).selectExpr(*self._columns)
 
     def _write(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:09}-{uuid.uuid4().hex[:8]}"
         versioned = rows.selectExpr(*self._columns, f"{version}L AS _version")
         writer = versioned.write
-        if self._bucket:
-            bucketed = versioned.selectExpr("*", self._bucket).hint("rebalance", "_bucket")
-            writer = bucketed.sortWithinPartitions("_bucket").write.options(**_SMALL_PAGES)
+        if self._hash:
+            # Tasks take long stretches of hashes, as a page that spans a gap is rarely skipped.
+            width = 2**32 // (_STRETCHES_PER_TASK * shuffle_partitions(self._spark))
+            stretch = F.expr(f"_hash DIV {width}")
+            hashed = versioned.selectExpr("*", self._hash).withColumn("_stretch", stretch)
+            dealt = hashed.hint("rebalance", "_stretch").drop("_stretch")
+            writer = dealt.sortWithinPartitions("_hash").write.options(**_SMALL_PAGES)
         writer.parquet(f"{self._folder}/{name}")
         self._last_listed[name] = time.monotonic()
         return name
@@ -125,17 +147,24 @@ class StoredTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in its columns, which include the key.
 
-        The scan is limited to the wanted buckets, and to the range of each column. The latter
-        passes over older folders wherever values, such as weeks or receipt numbers, rise with time.
+        The hash of every wanted key goes to the scan, which then reads a page or two per key and
+        folder. Beyond ``MAX_PROBES`` keys, or one per thousand stored rows, all pages are read.
+        Either way the range of each column limits the scan, which passes over older folders
+        wherever values, such as weeks or receipt numbers, rise with time.
         """
         keys = Lookup(wanted.distinct(), wanted.columns[0]).table
-        ranges = (f"array(min({column}), max({column}))" for column in wanted.columns)
-        bucketed = keys.selectExpr("*", self._bucket)
-        buckets, *ranges = bucketed.selectExpr("sort_array(collect_set(_bucket))", *ranges).first()
-        rows = self._current().filter(f"_bucket IS NULL OR {_covering(buckets or [-1])}")
+        ranges = keys.selectExpr(*(f"array(min({c}), max({c}))" for c in wanted.columns)).first()
+        rows = self._current()
         for column, (lowest, highest) in zip(wanted.columns, ranges, strict=True):
             rows = rows.filter(F.col(column).between(lowest, highest))
-        return self._merged(rows.join(keys, wanted.columns, "semi"))
+
+        worthwhile = min(self._state()["rows"] // _ROWS_PER_PROBE, MAX_PROBES)
+        hashes = [row[0] for row in keys.selectExpr(self._hash).distinct().take(worthwhile + 1)]
+        if len(hashes) > worthwhile:
+            return self._merged(rows.join(keys, wanted.columns, "semi"))
+        with session_settings(self._spark, _PROBING):
+            probed = materialize(rows.filter(f"_hash IS NULL OR {_hash_among(sorted(hashes))}"))
+        return self._merged(probed.join(keys, wanted.columns, "semi"))
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add a batch, unless it is the last one delivered again, and return it as stored."""
@@ -157,6 +186,7 @@ class StoredTable:
             parts[-_FOLDERS_PER_MERGE:] = [[merged, parts[-1][1] + 1]]
         last = last if batch_id is None else batch_id
         committed = {"version": version, "batch_id": last, "newest": newest, "parts": parts}
+        committed["rows"] = state["rows"] + (self._scan([newest]).count() if self._hash else 0)
         write_json(self._spark, self._control_file, committed)
         self._expire(state, committed)
         return self._scan([newest]).select(*self._columns)

@@ -148,13 +148,48 @@ def test_a_table_expires_only_replaced_folders_that_it_wrote_itself(spark, tmp_p
     assert_rows(table.read(), [(batch,) for batch in range(10)])
 
 
-def test_a_lookup_of_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_path):
+@pytest.fixture
+def rows_scanned(spark, monkeypatch):
+    """How many rows Parquet handed over for each lookup that probed a table by its hashes."""
+    counts = []
+
+    def measure(rows):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        counts.append(scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    monkeypatch.setattr(stored_table, "materialize", measure)
+    return counts
+
+
+def test_a_lookup_of_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_path, rows_scanned):
     history = spark.range(200_000).selectExpr("string(id % 10000) AS key", "id")
     table = StoredTable(spark, str(tmp_path), history.schema, key="key")
     for batch in range(2):
         table.commit(history, batch)
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.matching(small_frame(spark, [("0",), ("9999",)], "key string"))
-        assert len(found.collect()) == 80
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 80 <= scan.metrics().apply("numOutputRows").value() < 0.05 * 400_000
+    assert table.matching(small_frame(spark, [("0",), ("9999",)], "key string")).count() == 80
+    assert 80 <= rows_scanned[0] < 0.05 * 400_000
+    assert table.matching(small_frame(spark, [], "key string")).isEmpty()
+
+
+def test_a_thousand_scattered_keys_read_a_small_share_of_millions(spark, tmp_path, rows_scanned):
+    history = spark.range(4_000_000).selectExpr("id % 2000000 AS key", "id")
+    table = StoredTable(spark, str(tmp_path), history.schema, key="key")
+    table.commit(history, 0)
+    found = table.matching(spark.range(0, 2_000_000, 2000).toDF("key"))
+    assert_rows(found, [(row % 2_000_000, row) for row in range(0, 4_000_000, 2000)])
+    assert rows_scanned[0] < 0.08 * 4_000_000
+
+    assert table.matching(spark.range(0, 2_000_000, 20).toDF("key")).count() == 200_000
+    assert len(rows_scanned) == 1
+
+
+def test_rows_stored_without_a_hash_are_still_found(spark, tmp_path, rows_scanned):
+    history = spark.range(50_000).selectExpr("id % 1000 AS key", "id")
+    StoredTable(spark, str(tmp_path), history.schema).commit(history, 0)
+    table = StoredTable(spark, str(tmp_path), history.schema, key="key")
+    table.commit(history, 1)
+    assert table.matching(spark.range(0, 1000, 100).toDF("key")).count() == 1000
+    assert rows_scanned
