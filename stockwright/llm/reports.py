@@ -1,7 +1,8 @@
-"""Each corpus operator with its production settings, as a report with one row per document.
+"""Each corpus operator with its production settings, as a report over its whole table.
 
 A report takes a session and a folder with ``documents.parquet`` (doc_id, text, lang, source) and,
-for leaks, ``benchmark.parquet`` (item_id, text).
+for leaks, ``benchmark.parquet`` (item_id, text). Whitening reads ``embeddings.parquet`` (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -10,22 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.decontamination import completion_items, find_leaks
-from stockwright.llm.frames import utf8
+from stockwright.llm.frames import stored, utf8
 from stockwright.llm.language import identify_language, learn_languages
 from stockwright.llm.licenses import find_licenses
 from stockwright.llm.minhash import MinHash, Similarity
 from stockwright.llm.mixing import plan_mix, repeating_weights
 from stockwright.llm.near_duplicates import near_duplicate_groups
+from stockwright.llm.periodic_runs import find_periodic_runs, run_digests
+from stockwright.llm.pieces import decode_ids, encode_texts, load_vocabulary
 from stockwright.llm.quality import judge_quality
 from stockwright.llm.repeats import remove_repeats
 from stockwright.llm.secret_scan import FORMS, find_secrets
 from stockwright.llm.sharding import assign_shards
 from stockwright.llm.token_counts import compile_tokenizer, count_tokens
+from stockwright.llm.whitening import FixedPoint, Whitening, fit_whitening, identity_error, whiten
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 CONTEXT_TOKENS = 4096
+COMPONENTS = 8
+EMBEDDING_UNITS = FixedPoint(scale=1024, offset=100_000)
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -148,3 +154,50 @@ def repeated_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Digests of every document's ids, with an end id, and of the text that they decode to."""
+    vocabulary = load_vocabulary()
+    encoded = encode_texts(_texts(spark, input_dir), vocabulary, add_end=True)
+    return decode_ids(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def periodic_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's runs of twelve or more repeating words, and a digest of it without them."""
+    return run_digests(find_periodic_runs(_texts(spark, input_dir)), "doc_id")
+
+
+def _deviation(model: Whitening) -> Column:
+    """A vector's squared distance from the mean, times the rows squared; null beyond a long."""
+    sums = F.lit(",".join(map(str, model.sums)) or "0")
+    gaps = F.zip_with(
+        model.fixed_point.of("embedding"),
+        F.split(sums, ",").cast("array<decimal(37, 0)>"),
+        lambda x, total: (x.cast("decimal(19, 0)") * model.rows - total).try_cast("long"),
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every usable embedding on each of the eight leading components, and how white they are."""
+    embeddings = spark.read.parquet(f"{input_dir}/embeddings.parquet").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, COMPONENTS, EMBEDDING_UNITS)
+    deviation = _deviation(model).alias("deviation")
+    rows = stored(whiten(embeddings, model).select("vec_id", deviation, "whitened"))
+    explained = F.lit(model.explained).cast("array<double>")
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, "place").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )

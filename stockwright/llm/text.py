@@ -136,6 +136,12 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def wordwise(texts: list[bytes]) -> pa.ListArray:
+    """The words of each text, as parted by ASCII white space; null for a text without any."""
+    trimmed = pa.array([text.strip() or None for text in texts], pa.large_binary())
+    return pc.ascii_split_whitespace(trimmed.view(pa.large_string()))
+
+
 def word_hashes(spaced: Ragged, blank: np.ndarray) -> Ragged:
     """A 64-bit hash of every word, a word being a run of values that are not ``blank``."""
     data, value_bytes = spaced.values.view(np.uint8), spaced.values.itemsize

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import string
@@ -9,6 +10,8 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations, groupby
 
+import numpy as np
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -109,3 +112,33 @@ def mix_targets(sizes: Mapping, weights: Mapping, volume: float, max_copies: int
                 targets[source] = float(max_copies * sizes[source])
                 takers.remove(source)
     return targets
+
+
+def periodic_runs(items, min_length=12):
+    """Start, length and smallest period of every run, by trying every period at every place."""
+    numbers = {item: number for number, item in enumerate(items)}
+    values, periods = np.array([numbers[item] for item in items]), {}
+    for period in range(1, len(values) // 2 + 1):
+        repeats = np.concatenate([[False], values[period:] == values[:-period], [False]])
+        for start, end in np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).tolist():
+            if end - start + period >= max(min_length, 2 * period):
+                periods.setdefault((start, end - start + period), period)
+    return sorted(((*run, period) for run, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed_text(text, min_length=12):
+    """The runs of a text's words, and the words that none of them repeats."""
+    every = (text or "").encode().split()
+    found = periodic_runs(every, min_length)
+    dropped = {start + at for start, length, period in found for at in range(period, length)}
+    return found, b" ".join(word for at, word in enumerate(every) if at not in dropped).decode()
+
+
+def run_digests(text):
+    found, collapsed = collapsed_text(text)
+    longest = min(found, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if longest else (None,) * 4
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in found)
+    digests = (hashlib.sha256(value.encode()).hexdigest() for value in (lines, collapsed))
+    count, kept = (len((value or "").encode().split()) for value in (text, collapsed))
+    return len(found), *figures, *digests, count, count - kept

@@ -17,6 +17,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = (
     "key size shard slot byte_offset documents partition first copies target source_size weight "
     "due kept reason n_words secrets score lang_pred n_tokens leaks digest spans removed "
+    "ids decoded runs collapsed n_dropped "
     "kept_bytes id node component keep_one row col count _ odd.name `ticked`"
 ).split()
 
