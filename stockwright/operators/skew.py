@@ -32,12 +32,13 @@ def _setting(df: DataFrame, name: str) -> int:
     return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+def hot_keys(df: DataFrame, key: str, piece: int | None = None) -> DataFrame | None:
     """The heaviest keys with the number of pieces (``_salts``) each needs, or None if none is hot.
 
-    The result has at most 10,000 rows, whatever the input, and is marked for broadcast.
+    Rows that are costly to work on may call for a smaller ``piece`` than the session's. The result
+    has at most 10,000 rows, whatever the input, and is marked for broadcast.
     """
-    piece = _setting(df, HOT_KEY_ROWS)
+    piece = piece or _setting(df, HOT_KEY_ROWS)
     heavy = df.groupBy(key).count().filter(f"count > {piece}").orderBy(F.desc("count"))
     salts = [(k, min(math.ceil(rows / piece), _MAX_SALTS)) for k, rows in heavy.take(_HOT_KEYS)]
     if not salts:
@@ -45,6 +46,22 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     return F.broadcast(small_frame(df.sparkSession, salts, heavy.toDF(key, "_salts").schema))
 
 
+def salted(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides of a join on the key of ``hot``, a result of ``hot_keys``.
+
+    The rows of a hot key are spread by a hash of ``spread_by``, and the table's are repeated.
+    """
+    key = hot.columns[0]
+    spread = f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
+    repeated = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+    return (
+        rows.join(hot, key, "left").selectExpr("* EXCEPT (_salts)", spread),
+        table.join(hot, key, "left").selectExpr("* EXCEPT (_salts)", repeated),
+    )
+
+
 class Lookup:
     """A table with one row per key, computed and measured once however often it is joined."""
 
@@ -88,12 +105,7 @@ class Lookup:
         if hot is None:
             return rows.join(table.hint("merge"), key, how)
 
-        salted_rows = rows.join(hot, key, "left").selectExpr(
-            "* EXCEPT (_salts)", f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
-        )
-        salted_table = table.join(hot, key, "left").selectExpr(
-            "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-        )
+        salted_rows, salted_table = salted(rows, table, hot, spread_by)
         return salted_rows.join(salted_table.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
