@@ -1,11 +1,12 @@
 """A BM25 inverted index, weighted in Spark and searched inside tasks by block-max WAND.
 
-A unit's score for a query is the sum of its BM25 impacts for the query's distinct terms, as a
-share of what its own text would score. One threshold therefore suits short and long units alike.
+A unit's score for a query is the sum of its BM25 impacts for the query's distinct terms. Impacts
+are scaled for each unit, so that one threshold suits short and long units alike.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +22,40 @@ FULL_SCORE = 1 << 24
 _POSTINGS_PER_BLOCK = 16
 
 
-def weighted_postings(units: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """A row per ``unit`` and ``term`` with its ``impact``, from a row of ``terms`` per unit."""
+def weighted_postings(
+    units: DataFrame, k1: float = 1.2, b: float = 0.75, idf_floor: float = 0.0
+) -> DataFrame:
+    """A row per ``unit`` and ``term`` with its ``tf`` and ``impact``, from each unit's ``terms``.
+
+    An impact is a share of what the unit's own text would score. No term's inverse frequency
+    falls below ``idf_floor`` times that of a term which only one unit has.
+    """
     count, mean_length = units.selectExpr("count(*)", "avg(size(terms))").first()
     occurrences = units.selectExpr("unit", "size(terms) AS length", "explode(terms) AS term")
     postings = occurrences.groupBy("unit", "length", "term").agg(F.count("*").alias("tf"))
     holders = postings.groupBy("term").agg(F.count("*").alias("df"))
     tf, df = F.col("tf"), F.col("df")
     saturation = k1 * (1 - b + b * F.col("length") / (mean_length or 1))
-    weight = F.log1p((count - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + saturation)
+    least_idf = idf_floor * math.log1p((count - 0.5) / 1.5)
+    idf = F.greatest(F.log1p((count - df + 0.5) / (df + 0.5)), F.lit(least_idf))
+    weight = idf * tf * (k1 + 1) / (tf + saturation)
     weighted = join_summary(postings, holders, "term")
     weighted = weighted.withColumn("weight", F.ceil(weight * FULL_SCORE))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("unit"))
-    return weighted.select("unit", "term", F.ceil(share * FULL_SCORE).alias("impact"))
+    return weighted.select("unit", "term", "tf", F.ceil(share * FULL_SCORE).alias("impact"))
+
+
+def scaled_to_thresholds(postings: DataFrame, units: DataFrame) -> DataFrame:
+    """Scale impacts so that a unit scores ``FULL_SCORE`` with the weakest ``needed`` of its terms.
+
+    Any query that holds so many of them, counted by their places in the unit, then retrieves it.
+    """
+    by_place = "sort_array(flatten(collect_list(array_repeat(impact DIV tf, int(tf))))) AS places"
+    weakest = postings.groupBy("unit").agg(F.expr(by_place)).join(units["unit", "needed"], "unit")
+    threshold = "aggregate(slice(places, 1, needed), 0L, (total, x) -> total + x) AS threshold"
+    scaled = f"(impact * {FULL_SCORE} + threshold - 1) DIV threshold AS impact"
+    thresholds = weakest.selectExpr("unit", threshold)
+    return postings.join(thresholds, "unit").selectExpr("unit", "term", scaled)
 
 
 class InvertedIndex(NamedTuple):

@@ -3,6 +3,7 @@
 The items go into a BM25 index whose terms are pairs of adjacent words. Every document is cut into
 overlapping passages, each passage is a query, and all items that score above a threshold are
 retrieved. A retrieved item has leaked if enough of its question and its answer really stand there.
+Each item's threshold is the least that any leak of it can score, so retrieval loses none.
 
 The index is broadcast and the documents are not shuffled. Benchmarks too large for one broadcast
 are indexed in parts that share their statistics, with one pass over the documents for each part.
@@ -10,19 +11,19 @@ are indexed in parts that share their statistics, with one pass over the documen
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.bm25 import FULL_SCORE, InvertedIndex, weighted_postings
+from stockwright.llm.bm25 import FULL_SCORE, InvertedIndex, scaled_to_thresholds, weighted_postings
 from stockwright.llm.frames import pack, per_text, stored, unpack, with_fields
 from stockwright.llm.text import (
     SPACE,
@@ -36,41 +37,75 @@ from stockwright.llm.text import (
 )
 from stockwright.operators.skew import Lookup
 
+log = logging.getLogger(__name__)
+
 _TERM_WORDS = 2
 # Items are indexed in units of at most this many terms. Passages are twice as long and start this
 # far apart, so wherever a unit stands in a document, one passage holds all of it.
 _UNIT = 64
 # The most that a word of an item adds to a broadcast: its hash, and a posting list of its own.
-_BYTES_PER_WORD = 72
-_EVIDENCE = "score: double, question_overlap: double, answer_overlap: double"
+_BYTES_PER_WORD = 80
+_EVIDENCE = "score: double, question_overlap: double, answer_overlap: double, match: string"
+# The starts and ends of the code points of kana and Chinese characters, which no spaces part.
+_UNSPACED = (0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000)
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When an item counts as leaked. Words are runs of letters and digits, in any case.
+    """When an item counts as leaked. Words are runs of letters and digits, in any case, and single
+    Chinese or Japanese characters. An item's words are those of its question, then of its answer.
+
+    A document is read in passages of 129 words that start every 64. An item of over 65 words is
+    read in pieces of 65 that overlap by ``sure_words - 1``, the last one ending with the item. A
+    word is quoted if it lies in a run of ``run_words``, or in the whole of a shorter item, that
+    the passage holds. An item has leaked if one passage does any of these for one piece:
+
+    - It quotes ``sure_words`` of its words. So any excerpt of that length is a leak.
+    - It quotes ``min_overlap`` of the question and of the answer, the piece being the whole item.
+      If anything is quoted, a part shorter than a run also counts where it stands whole.
+    - It rewords a piece of at least ``sure_words``: ``min_overlap`` of its words keep a neighbour.
 
-    A passage retrieves an item if it scores ``min_score`` of what the item itself would. The
-    overlap of a question or answer is the share of its words that lie in runs of ``run_words``
-    found near such a passage; a shorter one must be found whole. An item has leaked if each part
-    that it has reaches ``min_overlap``, or if ``sure_words`` of its words are found in all.
+    Items of under ``min_words`` are too short to judge; ``unjudged_items`` lists them.
     """
 
-    min_score: float = 0.25
     run_words: int = 4
     min_overlap: float = 0.7
     sure_words: int = 13
+    min_words: int = 3
+
+    def __post_init__(self):
+        runs_fit = _TERM_WORDS <= self.run_words <= self.sure_words <= _UNIT // 2
+        if not (runs_fit and 0 < self.min_overlap <= 1 and self.min_words >= _TERM_WORDS):
+            raise ValueError(f"Settings out of range: {self}")
+
+    def terms_needed(self, words: Column, question_words: Column, item_words: Column) -> Column:
+        """The fewest terms that a passage shares with a piece of so many words that it leaks."""
+        in_runs, run = 1 - 1 / self.run_words, F.least(words, F.lit(self.run_words))
+        parts = question_words, item_words - question_words
+        in_long_parts = sum(F.when(part >= run, part).otherwise(0) for part in parts)
+        by_parts = F.greatest(run - 1, in_long_parts * self.min_overlap * (1 - 1 / run))
+        by_words = F.least(F.lit(self.sure_words * in_runs), words * self.min_overlap / 2)
+        fewest = F.least(
+            F.when(words == item_words, by_parts), F.when(words >= self.sure_words, by_words)
+        )
+        return F.greatest(F.ceil(fewest - 1e-9), F.lit(1)).cast("int")
 
 
 def _words(texts: list[bytes]) -> Ragged:
-    characters = folded_characters(texts, str.isalnum)
-    return word_hashes(characters, characters.values == SPACE)
+    codes, bounds = folded_characters(texts, str.isalnum)
+    high = np.flatnonzero(codes >= _UNSPACED[0])
+    alone = high[np.searchsorted(_UNSPACED, codes[high], side="right") % 2 == 1]
+    if len(alone):
+        codes = np.insert(codes, np.append(alone, alone + 1), SPACE)
+        bounds = bounds + 2 * np.searchsorted(alone, bounds)
+    return word_hashes(Ragged(codes, bounds), codes == SPACE)
 
 
 def _signed(hashes: Ragged) -> Ragged:
     return Ragged(hashes.values.view(np.int64), hashes.bounds)
 
 
-def _hashed_items(items: DataFrame, rules: LeakRules) -> DataFrame:
+def _hashed_items(items: DataFrame) -> DataFrame:
     """Each distinct ``item``, numbered, with hashes of its ``words`` and ``terms``."""
 
     def hashed(texts: list[bytes]) -> tuple:
@@ -83,29 +118,37 @@ def _hashed_items(items: DataFrame, rules: LeakRules) -> DataFrame:
     return stored(
         with_fields(items.distinct(), both)
         .selectExpr("item_id", "size(question.words) AS question_words", "text.*")
-        .filter(F.size("words") >= max(rules.run_words, _TERM_WORDS))
         .withColumn("item", F.monotonically_increasing_id())
     )
 
 
-def _units(items: DataFrame) -> DataFrame:
-    """The terms of each item, cut into numbered units of about equal length."""
-    width = f"CAST(ceil(size(terms) / ceil(size(terms) / {_UNIT})) AS INT)"
-    cut = f"transform(sequence(1, size(terms), {width}), at -> slice(terms, at, {width}))"
-    units = items.selectExpr("item", f"explode({cut}) AS terms")
-    return stored(units.withColumn("unit", F.monotonically_increasing_id()))
+def _units(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The numbered pieces of each item: their ``first`` word, ``terms`` and terms ``needed``."""
+    last, stride = f"greatest(size(terms) - {_UNIT}, 0)", _UNIT + _TERM_WORDS - rules.sure_words
+    firsts = f"explode(array_union(sequence(0, {last}, {stride}), array({last}))) AS first"
+    terms = F.slice("terms", F.col("first") + 1, _UNIT)
+    needed = rules.terms_needed(F.size(terms) + 1, F.col("question_words"), F.size("words"))
+    units = items.selectExpr("*", firsts).select("item", "first", terms, needed)
+    numbered = units.select("*", F.monotonically_increasing_id())
+    return stored(numbered.toDF("item", "first", "terms", "needed", "unit"))
 
 
 def _row_numbers(table: pa.Table, wanted: pa.Table, key: str) -> np.ndarray:
     return np.searchsorted(table[key].to_numpy(), wanted[key].to_numpy())
 
 
-def _index_parts(items: DataFrame, max_bytes: int) -> Iterator[tuple]:
-    """An index, its items and the item of each unit, in as many parts as their size calls for."""
-    size = F.sum(_BYTES_PER_WORD * F.size("words").cast("long"))
-    parts = math.ceil((items.agg(size).first()[0] or 0) / max_bytes)
-    units = _units(items)
-    postings = stored(weighted_postings(units))
+def _index_parts(items: DataFrame, rules: LeakRules, max_bytes: int) -> Iterator[tuple]:
+    """In as many parts as their size calls for: an index, its items, and for each unit the row of
+    its item, its first word and its own score."""
+    items, is_judged = _hashed_items(items), F.size("words") >= rules.min_words
+    size = F.sum(F.when(is_judged, _BYTES_PER_WORD * F.size("words").cast("long")))
+    total, too_short = items.agg(size, F.count_if(~is_judged)).first()
+    if too_short:
+        log.warning("%d benchmark items are too short to judge; see unjudged_items", too_short)
+    items, parts = items.filter(is_judged), math.ceil((total or 0) / max_bytes)
+    units = _units(items, rules)
+    # Without the floor, wording that most items share would bring their thresholds close to zero.
+    postings = stored(scaled_to_thresholds(weighted_postings(units, idf_floor=0.5), units))
     for part in range(parts):
         in_part = F.pmod(F.xxhash64("item"), parts) == part
         own_items = items.filter(in_part).drop("terms").toArrow().sort_by("item")
@@ -115,8 +158,10 @@ def _index_parts(items: DataFrame, max_bytes: int) -> Iterator[tuple]:
             unit = _row_numbers(own_units, weighted, "unit")
             renumbered = weighted.drop_columns("unit").append_column("unit", [unit])
             index = InvertedIndex.build(renumbered, len(own_units))
+            own_scores = np.bincount(unit, weighted["impact"].to_numpy()).astype(np.int64)
+            about = _row_numbers(own_items, own_units, "item"), own_units["first"], own_scores
             # Plain arrays, which executors can unpickle without having this package.
-            yield tuple(index), own_items, _row_numbers(own_items, own_units, "item")
+            yield tuple(index), own_items, np.column_stack(about)
 
 
 def _passages(words: Ragged) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
@@ -133,39 +178,62 @@ def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[offset:] for offset in range(length)))
 
 
-def _found_words(part: list[int], surroundings: list[np.ndarray], run_words: int) -> int:
-    """How many words of a question or answer lie in runs that the surroundings also hold."""
-    length = min(run_words, len(part))
-    nearby = chain.from_iterable(_runs(words.tolist(), length) for words in surroundings)
-    shared = set(_runs(part, length)).intersection(nearby)
-    starts = [at for at, run in enumerate(_runs(part, length)) if run in shared]
-    return len({start + offset for start in starts for offset in range(length)})
-
-
-def _overlaps(item: dict, surroundings: list[np.ndarray], rules: LeakRules) -> list | None:
-    """The overlap of an item's question and of its answer, or None if it has not leaked."""
-    parts = item["words"][: item["question_words"]], item["words"][item["question_words"] :]
-    found = [_found_words(part, surroundings, rules.run_words) for part in parts]
-    overlaps = [count / len(part) if part else None for count, part in zip(found, parts)]
-    weakest = min(overlap for overlap in overlaps if overlap is not None)
-    return overlaps if weakest >= rules.min_overlap or sum(found) >= rules.sure_words else None
+def _in_shared_runs(words: list[int], passage: list[int], length: int) -> set[int]:
+    """The places of the words that lie in runs of this length which the passage also holds."""
+    held = set(_runs(passage, length))
+    starts = (at for at, run in enumerate(_runs(words, length)) if run in held)
+    return {start + offset for start in starts for offset in range(length)}
+
+
+def _leaked_words(
+    piece: list[int], parts: list[range], passage: list[int], rules: LeakRules
+) -> set[int]:
+    """The places of a piece's words that a passage leaks, if it leaks the piece at all."""
+    run = min(rules.run_words, len(piece))
+    quoted = _in_shared_runs(piece, passage, run)
+    if quoted and len(piece) == parts[-1].stop:
+        short = (part for part in parts if 0 < len(part) < run)
+        whole = (p for p in short if _in_shared_runs(piece[p.start : p.stop], passage, len(p)))
+        found = quoted.union(*whole)
+        if all(len(found.intersection(part)) >= rules.min_overlap * len(part) for part in parts):
+            return found
+    if len(quoted) >= rules.sure_words:
+        return quoted
+    paired = _in_shared_runs(piece, passage, _TERM_WORDS)
+    reworded = len(piece) >= rules.sure_words and len(paired) >= rules.min_overlap * len(piece)
+    return paired if reworded else set()
+
+
+def _evidence(found: set[int], parts: list[range]) -> tuple:
+    """The overlaps of question and answer, and the kind of match."""
+    overlaps = [sum(at in part for at in found) / len(part) if part else None for part in parts]
+    if len(found) == parts[-1].stop:
+        return *overlaps, "whole"
+    return *overlaps, "excerpt" if max(found) - min(found) < len(found) else "reworded"
 
 
 def _find_leaks(texts: list[bytes], part: tuple, rules: LeakRules) -> list[list[tuple]]:
-    arrays, items, item_of = part
-    index, threshold = InvertedIndex(*arrays), max(math.ceil(rules.min_score * FULL_SCORE), 1)
-    words, retrieved = _words(texts), defaultdict(list)
+    arrays, items, units = part
+    index, words, retrieved = InvertedIndex(*arrays), _words(texts), defaultdict(list)
     for passages, text_of, start_of in _passages(words):
-        for passage, unit, score in index.search(passages, threshold).tolist():
-            retrieved[text_of[passage], item_of[unit]].append((score, start_of[passage]))
+        for passage, unit, score in index.search(passages, FULL_SCORE).tolist():
+            row, first, own_score = units[unit].tolist()
+            retrieved[text_of[passage], row].append((start_of[passage], first, score / own_score))
 
     leaks = [[] for _ in texts]
-    for (text, row), places in retrieved.items():
-        starts, text_words = {start for _, start in places}, _signed(words).of(text)
-        near = [text_words[max(at - _UNIT, 0) : at + 3 * _UNIT] for at in starts]
-        (item,) = items.slice(row, 1).to_pylist()
-        if overlaps := _overlaps(item, near, rules):
-            leaks[text].append((item["item_id"], min(max(places)[0] / FULL_SCORE, 1.0), *overlaps))
+    for (text, row), hits in retrieved.items():
+        text_words, item_words = _signed(words).of(text), items["words"][row].values.to_numpy()
+        asked = items["question_words"][row].as_py()
+        parts, found, scores = [range(asked), range(asked, len(item_words))], set(), []
+        for start, first, score in hits:
+            piece = item_words[first : first + _UNIT + 1].tolist()
+            passage = text_words[start : start + 2 * _UNIT + 1].tolist()
+            if leaked := _leaked_words(piece, parts, passage, rules):
+                found.update(first + place for place in leaked)
+                scores.append(score)
+        if found:
+            item_id = items["item_id"][row].as_py()
+            leaks[text].append((item_id, max(scores), *_evidence(found, parts)))
     return leaks
 
 
@@ -184,7 +252,7 @@ def _with_leaks(
         return per_text(lambda texts: [_find_leaks(texts, shipped.value, rules)], schema, "text")
 
     no_leaks = F.array().cast(leaks_type)
-    searches = list(map(search_in, _index_parts(_hashed_items(items, rules), max_index_bytes)))
+    searches = list(map(search_in, _index_parts(items, rules, max_index_bytes)))
     rows = pack(docs, text=F.col(text_col), digest=F.md5(text_col))
     searched = with_fields(rows, searches.pop() if searches else F.struct(no_leaks.alias("leaks")))
     if searches:
@@ -198,11 +266,15 @@ def _with_leaks(
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """Add ``leaks``: the ``item_id``, BM25 ``score`` and overlaps of each leaked item, by id.
+    """Add ``leaks``: every item that has leaked into the text by the ``LeakRules``, in id order.
+
+    A leak has its ``item_id``, its best BM25 ``score`` as a share of the piece's own, the shares
+    of its question and answer that were found, and a ``match``: "whole", "excerpt" if the words
+    found are one stretch of the item, and "reworded" if they are several.
 
     ``items`` has the columns ``item_id``, ``question`` and ``answer``; a part that is null or has
-    no words has a null overlap. An item shorter than one run is never found, and an item given
-    twice counts once. The settings are ``rules``, ``text_col`` and ``max_index_bytes``.
+    no words has a null overlap. An item given twice counts once, and items too short to judge are
+    counted in a warning. The settings are ``rules``, ``text_col`` and ``max_index_bytes``.
 
     Every row is searched alone and whole, so repeated rows get equal results and nulls in other
     columns pass through. Null and empty texts have no leaks, nor has any text when there are no
@@ -216,8 +288,19 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFram
     return unpack(_with_leaks(docs, items, **settings).filter("size(leaks) = 0"))
 
 
+def unjudged_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of each distinct item that is too short to be looked for."""
+    sizes = _hashed_items(items).selectExpr("item_id", "size(words) AS n_words")
+    return sizes.filter(F.col("n_words") < rules.min_words)
+
+
 def completion_items(texts: DataFrame) -> DataFrame:
-    """Read rows of ``item_id`` and ``text`` as completion tasks: the last third is the answer."""
+    """Read rows of ``item_id`` and ``text`` as completion tasks: the last third is the answer.
+
+    A null text gives null parts, an empty one empty parts, and one of under three words or without
+    spaces an empty answer. Texts of any length are kept whole, repeated rows stay, other columns
+    are left out, and an empty table stays empty.
+    """
     words = F.split(F.trim("text"), r"\s+")
     asked = F.ceil(F.array_size(words) * 2 / 3).cast("int")
     question, answer = F.slice(words, 1, asked), F.slice(words, asked + 1, F.array_size(words))

@@ -6,11 +6,16 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """Wording that announces a license. Licenses of one ``family`` are worded much alike."""
+    """Wording that announces a license. Licenses of one ``family`` are worded much alike.
+
+    A notice with a ``lead_in`` is a clause that its license adds to another of the family. Within
+    that many words before it, the other's wording announces nothing of its own.
+    """
 
     license: str
     family: str
     text: str
+    lead_in: int = 0
 
 
 # SPDX identifiers with the customary one-line mentions and standard paragraphs of each license.
@@ -28,16 +33,6 @@ _WORDINGS = {
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    "BSD-2-Clause": (
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    "BSD-3-Clause": (
-        "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from "
-        "this software without specific prior written permission",
-    ),
     "ISC": (
         "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -54,12 +49,29 @@ _WORDINGS = {
     "CC0-1.0": ("CC0 1.0 Universal",),
 }
 
+# The opening that both BSD licenses share, and the third clause, which follows some 80 words on.
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met"
+)
+_BSD_THIRD_CLAUSE = (
+    "nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission"
+)
+_BSD = (
+    Notice("BSD-2-Clause", "BSD", "BSD 2-Clause License"),
+    Notice("BSD-2-Clause", "BSD", _BSD_OPENING),
+    Notice("BSD-3-Clause", "BSD", "BSD 3-Clause License"),
+    Notice("BSD-3-Clause", "BSD", _BSD_THIRD_CLAUSE, lead_in=85),
+)
+
 # The GNU licenses with their versions, and the elements and versions of Creative Commons licenses.
-_GNU = {
-    "GPL": ("GNU General Public License", ("2.0", "3.0")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
-    "AGPL": ("GNU Affero General Public License", ("3.0",)),
-}
+_GNU = (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+)
 _GNU_PARAGRAPH = (
     "you can redistribute it and/or modify it under the terms of the {name} as published by the "
     "Free Software Foundation, either version {version} of the License"
@@ -77,7 +89,8 @@ _CC_VERSIONS = ("3.0", "4.0")
 def standard_notices() -> list[Notice]:
     """Common software and content licenses, their SPDX tags, and the reservation of all rights."""
     notices = [Notice(name, name, text) for name, texts in _WORDINGS.items() for text in texts]
-    for short, (name, versions) in _GNU.items():
+    notices += _BSD
+    for short, name, versions in _GNU:
         for version in versions:
             spoken = version.removesuffix(".0")
             texts = f"{name}, version {spoken}", _GNU_PARAGRAPH.format(name=name, version=spoken)

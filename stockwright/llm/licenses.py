@@ -3,7 +3,7 @@
 Texts become sequences of three-word shingles, cut into overlapping windows. Each window's MinHash
 bands are looked up in a broadcast index of the notices, and every notice that this retrieves is
 verified by exact shingle containment in the passage around the window. Only those passages are
-shuffled, never the texts.
+shuffled, never the texts. Where related licenses match the same words, the closest one stays.
 
 Notices are indexed in pieces so short that wherever one occurs, some window holds all of it. That
 bounds the Jaccard similarity ``j`` of piece and window from below, and each piece gets as many
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.frames import stored
@@ -29,6 +29,7 @@ _WORD = r"[\p{L}\p{N}]+"
 _WINDOW = 8
 _STRIDE = 4
 _PIECE = _WINDOW - _STRIDE + 1
+_CELL = 64
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,35 @@ class Retrieval:
 def _with_shingles(texts: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
     return texts.withColumn("words", words).selectExpr(
-        "* EXCEPT (text, words)",
+        "* EXCEPT (text)",
         "transform(slice(words, 3, size(words)), (third, i) -> "
         "xxhash64(words[i], words[i + 1], third)) AS shingles",
     )
 
 
+def _catalogue(spark: SparkSession, notices: Sequence[Notice], retrieval: Retrieval) -> DataFrame:
+    """Each notice's ``shingles`` and distinct ``wording``, with what a match of it must meet.
+
+    A match begins with a shingle of the ``opening`` and takes up at most ``room`` shingles. For
+    each word that is a number of the license's name, ``versions`` lists the shingles that hold it.
+    """
+    rows = [(number, *notice) for number, notice in enumerate(notices)]
+    schema = "notice int, license string, family string, text string, lead_in int"
+    share = f"CAST({retrieval.min_containment} AS DECIMAL(10, 9))"
+    is_version = r"array_contains(regexp_extract_all(license, r'\d+', 0), word)"
+    holding = "slice(shingles, greatest(i - 1, 1), least(i + 1, 3))"
+    return stored(
+        _with_shingles(small_frame(spark, rows, schema)).selectExpr(
+            "* EXCEPT (words)",
+            "array_distinct(shingles) AS wording",
+            f"slice(wording, 1, int(floor(size(wording) * (1 - {share}))) + 1) AS opening",
+            f"int(ceil(size(shingles) / {share})) AS room",
+            f"array_compact(transform(words, (word, i) -> IF({is_version}, {holding}, NULL)))"
+            " AS versions",
+        )
+    )
+
+
 def _windows(shingled: DataFrame, width: int, stride: int) -> tuple[DataFrame, list[str]]:
     """A row per window, with its ``start`` and a column for each of its shingles."""
     last_start = f"greatest(size(shingles) - {width - stride + 1}, 0)"
@@ -91,10 +115,10 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, retrieval: Retrieval) -> D
     piece_size = F.size(F.array_distinct(F.array(*members)))
     pieces = pieces.withColumn("bands", retrieval.bands_for(piece_size))
     index = _with_band_keys(pieces, members, F.col("bands"), retrieval.rows_per_band)
-    index = index.selectExpr("band", "notice", f"size(shingles) + {_WINDOW} AS reach").distinct()
+    index = index.selectExpr("band", "notice", f"room + {_WINDOW} AS reach").distinct()
 
     bands = F.lit(pieces.agg(F.max("bands")).first()[0] or 1)
-    windows, members = _windows(_with_shingles(texts), _WINDOW, _STRIDE)
+    windows, members = _windows(_with_shingles(texts).drop("words"), _WINDOW, _STRIDE)
     probes = _with_band_keys(windows, members, bands, retrieval.rows_per_band)
     # Passages lie on a grid, so the many windows of one occurrence ask for the same few.
     first = F.expr("CAST(greatest(start DIV reach - 1, 0) * reach AS INT)")
@@ -103,51 +127,90 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, retrieval: Retrieval) -> D
     return hits.selectExpr("id", "notice", "first", passage).distinct()
 
 
+def _verified(retrieved: DataFrame, retrieval: Retrieval) -> DataFrame:
+    """The matches in retrieved passages, tried from each place where a notice's opening sets in."""
+
+    def containment(shingles: str) -> Column:
+        return F.size(F.array_intersect(shingles, "wording")) / F.size("wording")
+
+    # What comes before a passage is unknown, but another passage holds its first place well inside.
+    follows_opening = "IF(at = 0, first > 0, array_contains(opening, passage[at - 1]))"
+    sets_in = f"shingle = wording[0] OR array_contains(opening, shingle) AND NOT {follows_opening}"
+    stretches = (
+        retrieved.filter(containment("passage") >= retrieval.min_containment)
+        .selectExpr("*", "posexplode(passage) AS (at, shingle)")
+        .filter(sets_in)
+        .selectExpr("*", "slice(passage, at + 1, room) AS stretch", "first + at AS word_offset")
+        .withColumn("containment", containment("stretch"))
+        .withColumn("shared", F.array_intersect("stretch", "wording"))
+    )
+    has_versions = F.forall("versions", lambda holding: F.arrays_overlap(holding, "stretch"))
+    matches = stretches.filter((F.col("containment") >= retrieval.min_containment) & has_versions)
+    return matches.selectExpr(
+        "id",
+        "family",
+        "license",
+        "containment",
+        "bigint(word_offset) AS word_offset",
+        "greatest(word_offset - lead_in, 0) AS claim_start",
+        "word_offset + array_position(stretch, element_at(shared, -1)) + 2 AS claim_end",
+        "(word_offset + claim_end) DIV 2 AS middle",
+        "struct(lead_in > 0, size(shared), containment) AS strength",
+    )
+
+
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches whose middle word no stronger match of their family claims.
+
+    Rivals meet in short cells of a document, so no group grows with the document's length.
+    """
+    cells = f"explode(sequence(claim_start DIV {_CELL}, (claim_end - 1) DIV {_CELL})) AS cell"
+    match = F.struct(*matches.drop("id", "family").columns)
+    grouped = matches.selectExpr("*", cells).groupBy("id", "family", "cell")
+    beats = "rival.strength > strength AND rival.claim_start <= middle AND middle < rival.claim_end"
+    return (
+        grouped.agg(F.collect_set(match).alias("rivals"))
+        .selectExpr("*", "inline(rivals)")
+        .filter(f"middle DIV {_CELL} = cell AND NOT exists(rivals, rival -> {beats})")
+    )
+
+
 def find_licenses(
     docs: DataFrame,
     notices: Sequence[Notice] | None = None,
     retrieval: Retrieval = Retrieval(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_catalogue_characters: int = MAX_CATALOGUE_CHARACTERS,
 ) -> DataFrame:
     """One row per document and license: ``doc_id``, ``license``, ``containment``, ``word_offset``.
 
-    Containment is the share of a notice's distinct shingles that one passage holds, ignoring case
-    and punctuation; the offset counts the words before the first of them. Within a family only
-    the best-contained licenses of a document are reported, all of them if they tie, each at its
+    Containment is the share of a notice's distinct shingles that one stretch of text holds,
+    ignoring case and punctuation. The stretch is at most ``1 / min_containment`` times as long as
+    the notice and must have its version numbers; the offset counts the words before it. Notices
+    of a family compete only for the same words. There an added clause wins, then the notice with
+    more shingles found, then the better contained; ties all stay. Each license is reported at its
     earliest best place.
 
     Texts of any length are scanned whole. Null texts, and texts or notices of under three words,
     match nothing. Rows with the same id, null included, count as one document, so repeated rows
-    change nothing. An empty table gives no rows, and other input columns are ignored.
+    change nothing. An empty table gives no rows, and other input columns are ignored. The notices
+    are broadcast, and refused if they have over ``max_catalogue_characters`` in all.
     """
     notices = standard_notices() if notices is None else notices
-    if sum(len(notice.text or "") for notice in notices) > MAX_CATALOGUE_CHARACTERS:
-        raise ValueError(f"Scan for at most {MAX_CATALOGUE_CHARACTERS} characters at a time")
-    rows = [(number, *notice) for number, notice in enumerate(notices)]
-    schema = "notice int, license string, family string, text string"
-    catalogue = stored(_with_shingles(small_frame(docs.sparkSession, rows, schema)))
+    if (size := sum(len(notice.text or "") for notice in notices)) > max_catalogue_characters:
+        raise ValueError(f"The notices have {size} characters, more than max_catalogue_characters")
+    catalogue = _catalogue(docs.sparkSession, notices, retrieval)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Different texts under one id must not compete with each other.
+    row = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text"))
+    texts = docs.select(row.alias("id"), F.col(text_col).alias("text"))
     retrieved = _retrieve(texts, catalogue, retrieval).join(F.broadcast(catalogue), "notice")
-    verified = retrieved.withColumn("shared", F.array_intersect("passage", "shingles")).selectExpr(
-        "id",
-        "family",
-        "license",
-        "size(shared) / size(array_distinct(shingles)) AS containment",
-        "first + array_position(passage, get(shared, 0)) - 1 AS word_offset",
-    )
-    matches = (
-        verified.filter(F.col("containment") >= retrieval.min_containment)
-        .groupBy("id", "family", "license")
+    return (
+        _unbeaten(_verified(retrieved, retrieval))
+        .groupBy("id.doc_id", "license")
         .agg(
             F.max("containment").alias("containment"),
             F.expr("min_by(word_offset, struct(-containment, word_offset)) AS word_offset"),
         )
     )
-    best = F.max("containment").over(Window.partitionBy("id", "family"))
-    return (
-        matches.withColumn("best", best)
-        .filter("containment = best")
-        .selectExpr("id AS doc_id", "license", "containment", "word_offset")
-    )

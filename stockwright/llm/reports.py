@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm.decontamination import completion_items, find_leaks
+from stockwright.llm.decontamination import completion_items, find_leaks, unjudged_items
 from stockwright.llm.frames import stored, utf8
 from stockwright.llm.language import identify_language, learn_languages
 from stockwright.llm.licenses import find_licenses
@@ -79,6 +79,11 @@ def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     return scanned.drop("found_in").fillna({"licenses": "", "n_licenses": 0, "containment": 0.0})
 
 
+def license_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A row for each license that a document announces: how fully, and from which word on."""
+    return find_licenses(_texts(spark, input_dir))
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words taken of every document for a mix of 150%, with sources weighted 5, 2, 1."""
     docs = read_documents(spark, input_dir).select("doc_id", "text", "source")
@@ -135,16 +140,27 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether every document is contaminated, and by which benchmark items, comma-joined."""
-    return find_leaks(_texts(spark, input_dir), read_benchmark(spark, input_dir)).selectExpr(
+    """Whether every document is contaminated, and by which benchmark items, comma-joined.
+
+    ``items_unjudged`` counts the items of the benchmark that are too short to be looked for.
+    """
+    items = read_benchmark(spark, input_dir)
+    return find_leaks(_texts(spark, input_dir), items).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "CAST(size(leaks) AS BIGINT) AS n_items",
         "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS item_ids",
         "coalesce(array_max(leaks.score), 0D) AS score",
+        f"{unjudged_items(items).count()}L AS items_unjudged",
     )
 
 
+def leak_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A row for each benchmark item that a document holds whole, as an excerpt or reworded."""
+    leaks = find_leaks(_texts(spark, input_dir), read_benchmark(spark, input_dir))
+    return leaks.selectExpr("doc_id", "inline(leaks)")
+
+
 def repeated_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """What every document loses to repeats of 200 bytes, and a digest of what it keeps."""
     return remove_repeats(_texts(spark, input_dir)).select(

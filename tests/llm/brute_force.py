@@ -8,7 +8,8 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import combinations, groupby
+from fractions import Fraction
+from itertools import combinations, groupby, product
 
 import numpy as np
 
@@ -142,3 +143,81 @@ def run_digests(text):
     digests = (hashlib.sha256(value.encode()).hexdigest() for value in (lines, collapsed))
     count, kept = (len((value or "").encode().split()) for value in (text, collapsed))
     return len(found), *figures, *digests, count, count - kept
+
+
+def _leak_words(text):
+    return re.findall(r"[ぁ-ヿ一-鿿]|[^\W_ぁ-ヿ一-鿿]+", (text or "").lower())
+
+
+def _covered(items, places, held, width):
+    windows = zip(runs(places, width), runs(items[places.start : places.stop], width))
+    return {at for window, spelt in windows if spelt in held[width] for at in window}
+
+
+def _leaked(items, parts, places, held, rules):
+    width = min(rules.run_words, len(places))
+    quoted = _covered(items, places, held, width)
+    if quoted and len(places) == len(items):
+        short = [_covered(items, part, held, len(part)) for part in parts if 0 < len(part) < width]
+        found = quoted.union(*short)
+        if all(len(found & set(part)) >= rules.min_overlap * len(part) for part in parts):
+            return found
+    if len(quoted) >= rules.sure_words:
+        return quoted
+    paired = _covered(items, places, held, 2)
+    if len(places) >= rules.sure_words and len(paired) >= rules.min_overlap * len(places):
+        return paired
+    return set()
+
+
+def leak_rows(texts, items, rules):
+    """Document, item, overlaps and match, with every passage tried against every piece."""
+    prepared = [(name, *map(_leak_words, parts)) for name, *parts in set(items)]
+    for doc_id, text in texts:
+        own = _leak_words(text)
+        passages = [own[at : at + 129] for at in range(0, max(len(own) - 65, 1), 64)]
+        widths = range(1, rules.run_words + 1)
+        passages = [{width: set(runs(passage, width)) for width in widths} for passage in passages]
+        for name, question, answer in prepared:
+            every, found = question + answer, set()
+            parts = range(len(question)), range(len(question), len(every))
+            last = max(len(every) - 65, 0)
+            for first, held in product([*range(0, last, 66 - rules.sure_words), last], passages):
+                places = range(len(every))[first : first + 65]
+                if len(every) >= rules.min_words:
+                    found |= _leaked(every, parts, places, held, rules)
+            if found:
+                overlaps = [len(found & set(part)) / len(part) if part else None for part in parts]
+                match = "excerpt" if sum(at - 1 not in found for at in found) == 1 else "reworded"
+                yield doc_id, name, *overlaps, "whole" if len(found) == len(every) else match
+
+
+def _license_matches(own, notice, least):
+    wording = re.findall(r"[^\W_]+", notice.text.lower())
+    grams, held = runs(wording, 3), runs(own, 3)
+    distinct = list(dict.fromkeys(grams))
+    opening = distinct[: math.floor(len(distinct) * (1 - least)) + 1]
+    versions = [at for at, word in enumerate(wording) if word in re.findall(r"\d+", notice.license)]
+    for start, gram in enumerate(held):
+        if gram == grams[0] or gram in opening and not (start and held[start - 1] in opening):
+            stretch = held[start : start + math.ceil(len(grams) / least)]
+            shared = set(stretch) & set(grams)
+            versioned = all(shared & set(grams[max(at - 2, 0) : at + 1]) for at in versions)
+            if versioned and len(shared) >= least * len(distinct):
+                strength = notice.lead_in > 0, len(shared), len(shared) / len(distinct)
+                yield notice, strength, start, start + max(map(stretch.index, shared)) + 3
+
+
+def license_rows(text, notices, least=Fraction(4, 5)):
+    """License, containment and offset, with every notice tried at every word and every rival."""
+    own = re.findall(r"[^\W_]+", text.lower())
+    matches = [match for notice in notices for match in _license_matches(own, notice, least)]
+    places = defaultdict(list)
+    for notice, strength, start, end in matches:
+        if not any(
+            rival.family == notice.family and stronger > strength
+            for rival, stronger, first, last in matches
+            if first - rival.lead_in <= (start + end) // 2 < last
+        ):
+            places[notice.license].append((-strength[2], start))
+    return [(name, -min(found)[0], min(found)[1]) for name, found in places.items()]

@@ -1,5 +1,6 @@
 """License notices are found at any place and through light edits, and nothing else is."""
 
+import random
 import re
 
 import pytest
@@ -50,6 +51,54 @@ def test_only_the_best_version_of_a_family_is_reported(spark):
     assert_rows(found.select("license"), [("GPL-2.0",), ("proprietary",)])
 
 
+def wording(name):
+    return max((notice.text for notice in standard_notices() if notice.license == name), key=len)
+
+
+def test_related_licenses_compete_only_for_the_same_words(spark):
+    conditions = f"{wording('BSD-2-Clause')}: {prose('first two clauses', 53)}"
+    three_clauses = f"{conditions} Neither the name of the holder {wording('BSD-3-Clause')}."
+    mention = "GNU General Public License, version 3"
+    cases = {
+        f"{edited(wording('LGPL-2.1'), 1, 0)} {prose(0, 2000)} {mention}": ["GPL-3.0", "LGPL-2.1"],
+        f"{wording('LGPL-2.1')} {wording('GPL-3.0')}": ["GPL-3.0", "LGPL-2.1"],
+        f"{wording('GPL-2.0')} {wording('LGPL-3.0')}": ["GPL-2.0", "LGPL-3.0"],
+        wording("GPL-2.0").replace("version 2", "version 1"): ["GPL-1.0"],
+        wording("GPL-2.0").replace("version 2", "version 7"): [],
+        three_clauses: ["BSD-3-Clause"],
+        conditions: ["BSD-2-Clause"],
+        f"{conditions} {prose('warranty', 110)} {three_clauses}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "Text: CC BY-SA 4.0. Photos: CC BY-NC-ND 3.0.": ["CC-BY-NC-ND-3.0", "CC-BY-SA-4.0"],
+    }
+    expected = [(number, name) for number, names in enumerate(cases.values()) for name in names]
+    assert_rows(find_licenses(documents(spark, list(cases)))["doc_id", "license"], expected)
+
+
+def test_crowded_notices_of_one_family_match_as_trying_every_place_says(spark):
+    draw, notices, texts = random.Random(0), standard_notices(), []
+    for number in range(150):
+        family = [n.text for n in notices if n.family == ("GNU", "GNU", "BSD", "CC")[number % 4]]
+        chosen = [edited(text, draw.randrange(3), draw.random()) for text in draw.sample(family, 4)]
+        texts.append(" ".join(f"{prose(text, draw.choice([0, 2, 70]))} {text}" for text in chosen))
+    rows = [brute_force.license_rows(text, notices) for text in texts]
+    assert sum(len(found) > 1 for found in rows) > 50
+    expected = [(number, *row) for number, found in enumerate(rows) for row in found]
+    assert_rows(find_licenses(documents(spark, texts)), expected)
+
+
+def test_ties_all_stay_and_texts_under_one_id_do_not_compete(spark):
+    twins = [Notice(name, "twins", "free to copy and share") for name in "AB"]
+    found = find_licenses(documents(spark, ["Free to copy and share. " * 3000]), twins)
+    assert_rows(found, [(0, "A", 1.0, 0), (0, "B", 1.0, 0)])
+    docs = documents(spark, map(wording, ["GPL-2.0", "AGPL-3.0"])).withColumn("doc_id", F.lit(1))
+    assert_rows(find_licenses(docs).select("license"), [("GPL-2.0",), ("AGPL-3.0",)])
+
+
+def test_a_catalogue_over_its_bound_is_refused(spark):
+    with pytest.raises(ValueError, match="max_catalogue_characters"):
+        find_licenses(empty_documents(spark), max_catalogue_characters=1000)
+
+
 def test_bands_are_enough_for_the_weakest_match(spark):
     for rows, expected in [(1, 69), (2, 585)]:
         bands = spark.range(1).select(Retrieval(rows_per_band=rows).bands_for(F.lit(1))).first()[0]
@@ -83,3 +132,10 @@ def test_the_report_keeps_the_licenses_of_a_document_without_an_id(spark, tmp_pa
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     expected = [(None, "proprietary", 1, 1.0), (1, "", 0, 0.0)]
     assert_rows(reports.license_scan(spark, str(tmp_path)), expected)
+
+
+def test_the_findings_on_the_sample_corpus(spark, small_inputs):
+    docs, notices = reports.read_documents(spark, small_inputs).collect(), standard_notices()
+    rows = [(d.doc_id, *row) for d in docs for row in brute_force.license_rows(d.text, notices)]
+    assert rows
+    assert_rows(reports.license_findings(spark, small_inputs), rows)
