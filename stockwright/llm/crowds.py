@@ -1,7 +1,7 @@
 """Candidate links inside crowded MinHash buckets, which are too large to pair up.
 
-Members are first compared with one hub, and that joins most of a crowd of near copies. Links that
-could still join different components are then found by an exact prefix filter (Xiao et al. 2008):
+Members are first compared with one hub, and that joins most of a crowd of near copies. In buckets
+that still hold several components, links are found by an exact prefix filter (Xiao et al. 2008):
 with shingles ordered rarest first, two linked sets must share one near the front of both. Texts
 whose front holds only edits of their own meet nobody, however large the crowd is.
 """
@@ -38,6 +38,14 @@ def hub_pairs(crowded: DataFrame) -> DataFrame:
     return pairs.filter("a < b")
 
 
+def unsettled(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, if one of its buckets also holds another component."""
+    placed = stored(crowded.select("node", "bucket").join(labels, "node"))
+    buckets = placed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
+    in_mixed = join_summary(placed, buckets.filter("mixed"), "bucket")
+    return stored(in_mixed.select("node", "component").distinct())
+
+
 def _shingles_and_parity(similarity: Similarity) -> Column:
     """A text's shingle hashes, and for each of 512 classes of them whether it has an odd number."""
     bits = 64 * _PARITY_WORDS

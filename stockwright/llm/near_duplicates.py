@@ -3,7 +3,8 @@
 1. Every text is sketched, and texts with equal shingle sets become one node.
 2. Nodes that share a band are candidates. Buckets of a few nodes are paired up; crowded ones are
    resolved exactly, without their pairs, by ``crowds``.
-3. Candidates whose signatures agree are confirmed on their full shingle sets.
+3. Candidates whose signatures agree are confirmed on their full shingle sets. The pairs of a node
+   that has many, such as the hub of a crowd, are spread over all tasks.
 4. Alternating large-star and small-star steps turn the links into components.
 
 Only the texts of nodes that share a bucket are fetched again. A link right on the threshold is
@@ -15,14 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.crowds import hub_pairs, remaining_pairs
+from stockwright.llm.crowds import hub_pairs, remaining_pairs, unsettled
 from stockwright.llm.frames import carried, join_summary, pack, stored, unpack, utf8, with_fields
 from stockwright.llm.minhash import MinHash
 from stockwright.operators.components import connected_components
-from stockwright.operators.skew import Lookup
+from stockwright.operators.skew import Lookup, hot_keys, salted
+from stockwright.session import shuffle_partitions
 
 # Larger buckets are crowded. The choice affects only the plan.
 _PAIRED_UP_TO = 8
+# A node's text is sent once for this many of its pairs.
+_PAIRS_PER_SHARE = 64
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -43,17 +47,33 @@ def _bucket_pairs(small: DataFrame) -> DataFrame:
     return firsts.selectExpr("a", "explode(slice(nodes, place + 2, size(nodes))) AS b")
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    for end in "ab":
-        pairs = pairs.join(table.selectExpr(f"node AS {end}", f"{column} AS {column}_{end}"), end)
+def _with_both(
+    pairs: DataFrame, table: DataFrame, column: str, busy: DataFrame | None = None
+) -> DataFrame:
+    """Add a column of both ends' nodes to the pairs, with those of ``busy`` nodes salted.
+
+    Near copies shuffle as so few bytes that adaptive execution would neither split their
+    partitions nor keep them apart, so the number of tasks is fixed.
+    """
+    tasks = shuffle_partitions(pairs.sparkSession)
+    for end, other in ("ab", "ba"):
+        nodes = table.selectExpr(f"node AS {end}", f"{column} AS {column}_{end}")
+        if busy is None:
+            pairs = pairs.join(nodes, end)
+        else:
+            sides = salted(pairs, nodes, busy.withColumnRenamed("node", end), other)
+            pairs, nodes = (side.repartition(tasks, end, "_salt") for side in sides)
+            pairs = pairs.join(nodes.hint("merge"), [end, "_salt"]).drop("_salt")
     return pairs
 
 
 def _links(candidates: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    signed = _with_both(candidates.distinct(), suspects, "signature")
+    pairs = stored(candidates.distinct())
+    busy = hot_keys(pairs.selectExpr("explode(array(a, b)) AS node"), "node", _PAIRS_PER_SHARE)
+    signed = _with_both(pairs, suspects, "signature", busy)
     likely = signed.filter(minhash.agree("signature_a", "signature_b")).select("a", "b")
     confirmed = minhash.similarity.confirms("text_a", "text_b")
-    return stored(_with_both(likely, suspects, "text").filter(confirmed).select("a", "b"))
+    return stored(_with_both(likely, suspects, "text", busy).filter(confirmed).select("a", "b"))
 
 
 def _relabelled(table: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,18 +87,19 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     """The ``component`` of every ``node`` that shares a bucket with another."""
     shared = stored(_shared_buckets(nodes))
     is_crowded = F.col("members") > _PAIRED_UP_TO
-    sharing = shared.groupBy("node").agg(F.bool_or(is_crowded).alias("in_crowd"))
+    sharing = shared.select("node").distinct()
     sharing = stored(nodes.select("key", "node", "signature").join(sharing, "node"))
     fetched = texts.join(Lookup(sharing.select("key", "node"), "key").table, "key")
     suspects = stored(fetched.dropDuplicates(["node"]).join(sharing, "node").drop("key"))
 
     pairs = _bucket_pairs(shared.filter(~is_crowded)).union(hub_pairs(shared.filter(is_crowded)))
-    apart = sharing.selectExpr("node", "in_crowd", "node AS component")
+    apart = sharing.selectExpr("node", "node AS component")
     labels = stored(_relabelled(apart, _links(pairs, suspects, minhash)))
-    if labels.filter("in_crowd").isEmpty():
+    undecided = unsettled(shared.filter(is_crowded), labels)
+    if undecided.isEmpty():
         return labels
 
-    crowd = stored(suspects.filter("in_crowd").join(labels.drop("in_crowd"), "node"))
+    crowd = stored(suspects.join(undecided, "node"))
     bridges = _links(remaining_pairs(crowd.drop("signature"), minhash.similarity), crowd, minhash)
     bridged = _with_both(bridges, labels, "component").select("component_a", "component_b")
     return _relabelled(labels, bridged.toDF("a", "b"))

@@ -3,13 +3,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from stockwright.llm import reports
+from stockwright.llm import near_duplicates, reports
 from stockwright.llm.crowds import remaining_pairs
 from stockwright.llm.frames import with_fields
 from stockwright.llm.minhash import MinHash, Similarity
 from stockwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from stockwright.session import session_settings, shuffle_partitions
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, empty_documents, in_order, odd_documents, prose
 from tests.support import assert_rows
@@ -44,6 +48,36 @@ def test_a_crowd_of_unlinked_texts_is_not_paired_up(spark):
     assert (7, 2000) in pairs and len(pairs) < len(texts)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_links_of_one_hub_are_confirmed_by_all_tasks(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    def counting(similarity, text_a, text_b):
+        def note_and_confirm(first: pa.Array, second: pa.Array) -> pa.Array:
+            with open(tmp_path / str(TaskContext.get().taskAttemptId()), "a") as tally:
+                tally.write("." * len(first))
+            return pa.array([True] * len(first))
+
+        return F.arrow_udf(note_and_confirm, "boolean")(text_a, text_b)
+
+    monkeypatch.setattr(Similarity, "confirms", counting)
+    # The hub joins the whole crowd, so the prefix filter must not be needed.
+    monkeypatch.delattr(near_duplicates, "remaining_pairs")
+    form = prose("form letter", 300)
+    docs = documents(spark, [f"{form} ref{number}" for number in range(6000)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_rows(near_duplicate_groups(docs).groupBy("component_id").count(), [(0, 6000)])
+    pairs_by_task = [tally.stat().st_size for tally in tmp_path.iterdir()]
+    assert 5999 <= sum(pairs_by_task) < 6600
+    assert max(pairs_by_task) < 2 * sum(pairs_by_task) / shuffle_partitions(spark)
+
+
+def test_salted_hubs_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PAIRS_PER_SHARE", 2)
+    found = near_duplicate_groups(documents(spark, families()))
+    assert_rows(found, brute_force.near_duplicate_rows(families(), 80))
+
+
 def test_signatures_estimate_the_similarity(spark):
     minhash, texts = MinHash(), [edited(prose("base", 400), 3 * i, i) for i in range(12)]
     signatures = in_order(with_fields(documents(spark, texts), minhash.sketch("text")), "signature")
