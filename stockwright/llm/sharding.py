@@ -1,24 +1,38 @@
 """Contiguous shards of near-equal byte size.
 
-Documents are laid end to end in id order. Per-partition totals give each one its global byte
-offset, the whole length is cut at equal targets, and a document goes where its middle falls.
+Documents are laid end to end, in id order or shuffled. Per-partition totals give each one its
+global byte offset, the whole length is cut at equal targets, and a document goes where its middle
+falls.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.llm.frames import pack, unpack, utf8
+from stockwright.llm.frames import pack, stored, unpack, utf8
 from stockwright.llm.prefix_sums import PrefixSums, with_ledger
+from stockwright.sources.storage import data_files
 
 MAX_SHARDS = 1_000_000
 
 _BYTES_BESIDE_TEXT = 200
 
 
+def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
+    """Order by a hash of key and copy number. ``with_ledger`` has left no key with many copies."""
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("size"))
+    lot = F.xxhash64(F.lit(seed), "key", "copy").alias("lot")
+    numbered = rows.withColumn("copy", copy)
+    return numbered.withColumn("key", F.struct(lot, "key", "copy")).drop("copy")
+
+
 def assign_shards(
-    docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    shards: int = 16,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shuffle_seed: int | None = None,
 ) -> DataFrame:
     """Add ``size``, ``byte_offset``, ``shard`` (from 0) and ``slot`` (gapless from 0 per shard).
 
@@ -27,12 +41,17 @@ def assign_shards(
     divided; one longer than a shard leaves its neighbours empty. Null ids come first, equal ids
     are ordered by a hash of their text, and each copy of a repeated row gets a slot of its own.
     An empty table stays empty, and input columns named like the results are replaced.
+
+    With a ``shuffle_seed`` the order is random but repeatable, and the copies of a repeated row
+    fall apart like any other rows. Numbering them costs a second shuffle of the texts.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}, not {shards}")
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     size = F.octet_length(utf8(text_col)).cast("long") + 1
     rows, ledger = with_ledger(pack(docs, key=key, size=size, documents=F.lit(1)))
+    if shuffle_seed is not None:
+        rows, ledger = _shuffled(rows, shuffle_seed), stored(_shuffled(ledger, shuffle_seed))
     total = ledger.agg(F.sum("size")).first()[0] or 1
     sums = PrefixSums(ledger, ["size", "documents"], F.col("size") + _BYTES_BESIDE_TEXT)
 
@@ -47,6 +66,10 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, one ``shard=<n>`` folder per shard.
 
-    There is no further shuffle. Read in name order, the files of a shard follow its slots.
+    There is no further shuffle. Read in name order, the files of a shard follow its slots. All
+    rows and columns are written as they are. An empty shard gets no folder, and an empty table
+    only a file that holds its schema. A folder that exists already is refused.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    if data_files(sharded.sparkSession, path).isEmpty():
+        sharded.limit(0).write.parquet(path, "append")

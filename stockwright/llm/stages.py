@@ -7,7 +7,7 @@ deleted or renamed: if an attempt left a part of ``<stage>`` behind, the next wr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain, count
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from stockwright.sources.storage import data_files, exists, read_json, write_json
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+Writer = Callable[[DataFrame, str], None]
 
 _PROGRESS = "progress.json"
 
@@ -46,22 +47,32 @@ def _fingerprint(spark: SparkSession, table: str) -> int | None:
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
-def _store(result: DataFrame, name: str, output_dir: str) -> FinishedStage:
+def _write_flat(result: DataFrame, path: str) -> None:
+    result.write.parquet(path)
+
+
+def _store(result: DataFrame, name: str, output_dir: str, write: Writer) -> FinishedStage:
     spark = result.sparkSession
     attempts = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
     folder = next(folder for folder in attempts if not exists(spark, f"{output_dir}/{folder}"))
-    result.write.parquet(f"{output_dir}/{folder}")
+    write(result, f"{output_dir}/{folder}")
     documents = spark.read.schema(result.schema).parquet(f"{output_dir}/{folder}").count()
     return FinishedStage(name, folder, documents, result.schema.jsonValue())
 
 
 def run_stages(
-    docs: DataFrame, stages: Sequence[Stage], input_dir: str, tables: Sequence[str], output_dir: str
+    docs: DataFrame,
+    stages: Sequence[Stage],
+    input_dir: str,
+    tables: Sequence[str],
+    output_dir: str,
+    writers: Mapping[str, Writer] | None = None,
 ) -> DataFrame:
     """Run the stages that ``output_dir`` lacks, each on the stored result of the one before it.
 
     ``tables`` names what is read from ``input_dir``. A folder that was begun on other files of
     theirs, or with stages of other names, is refused. Changed code or settings are not noticed.
+    ``writers`` names the stages whose Parquet files are to be laid out in a way of their own.
     """
     spark, path = docs.sparkSession, f"{output_dir}/{_PROGRESS}"
     inputs = {table: _fingerprint(spark, f"{input_dir}/{table}") for table in tables}
@@ -73,7 +84,8 @@ def run_stages(
     if done:
         docs = done[-1].read(spark, output_dir)
     for name, stage in stages[len(done) :]:
-        done.append(_store(stage(spark, docs, input_dir), name, output_dir))
+        write = (writers or {}).get(name, _write_flat)
+        done.append(_store(stage(spark, docs, input_dir), name, output_dir, write))
         write_json(spark, path, {"inputs": inputs, "stages": [asdict(each) for each in done]})
         docs = done[-1].read(spark, output_dir)
     return docs
