@@ -20,12 +20,13 @@ from stockwright.llm.decontamination import drop_contaminated
 from stockwright.llm.mixing import mix_sources, repeating_weights
 from stockwright.llm.near_duplicates import drop_near_duplicates
 from stockwright.llm.quality import drop_low_quality
-from stockwright.llm.sharding import assign_shards
+from stockwright.llm.sharding import assign_shards, write_shards
 from stockwright.llm.stages import finished_stages, run_stages
 from stockwright.session import build_session
 from stockwright.sources.storage import work_folder
 
 INPUTS = ("documents.parquet", "benchmark.parquet")
+SHUFFLE_SEED = 7
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,24 +35,36 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group whose five-word shingles are 80% alike."""
+    """Keep one row, with the lowest id, of each group whose five-word shingles are 80% alike.
+
+    One copy of a repeated row stays. Texts without words are alike to none.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item; null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item; null and empty texts hold none.
+
+    The copies of a repeated row all stay or all go.
+    """
     return drop_contaminated(docs, reports.read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that sources, null last, weigh 5, 2, 1 in turn."""
+    """Take each document up to twice, so that sources, null last, weigh 5, 2, 1 in turn.
+
+    Each copy of a repeated row is drawn on its own, and equal sizes are ordered by a hash.
+    """
     weights = repeating_weights(docs, reports.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, volume=reports.MIX_VOLUME)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, ``size``, ``byte_offset``, ``shard`` and ``slot``; each copy gets a slot."""
-    return assign_shards(docs, reports.SHARDS)
+    """Shuffle the mix and add, or replace, ``size``, ``byte_offset``, ``shard`` and ``slot``.
+
+    Each copy of a document gets a place of its own, so training does not meet it twice in a row.
+    """
+    return assign_shards(docs, reports.SHARDS, shuffle_seed=SHUFFLE_SEED)
 
 
 STAGES = [
@@ -67,10 +80,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents, writing each to ``<output_dir>/<stage>``.
 
     By default the output folder is a new one in the shared folder. Given that of an earlier run on
-    the same inputs, only the stages that it did not finish are applied.
+    the same inputs, only the stages that it did not finish are applied. The last stage's folder
+    holds one ``shard=<n>`` folder per shard.
     """
     folder = output_dir or work_folder(spark, "corpus")
-    return run_stages(reports.read_documents(spark, sf_dir), STAGES, sf_dir, INPUTS, folder)
+    docs = reports.read_documents(spark, sf_dir)
+    return run_stages(docs, STAGES, sf_dir, INPUTS, folder, {"sharding": write_shards})
 
 
 if __name__ == "__main__":
