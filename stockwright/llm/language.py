@@ -100,6 +100,7 @@ def learn_languages(
     min_ratio: float = 0.25,
     text_col: str = "text",
     lang_col: str = "lang",
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageFilters:
     """Build the filters from n-gram counts over all labelled texts.
 
@@ -108,14 +109,16 @@ def learn_languages(
     language. Both are relative, so quotations and wrong labels stay out at any corpus size.
 
     Rows without a label, a text or a letter teach nothing, and repeated rows count each time.
-    Without any other rows the result knows no language.
+    Without any other rows the result knows no language. Texts of any length count in full, and
+    other columns are ignored. The filters are broadcast, at 256 kB a language, so more than
+    ``max_languages`` labels are refused: clean the label column, or raise the bound.
     """
     labelled = docs.select(F.col(lang_col).cast("string"), utf8(text_col)).toDF("lang", "text")
     counts = stored(_gram_counts(labelled.filter("lang IS NOT NULL"), orders))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    known = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
-    if len(known) > MAX_LANGUAGES:
-        raise ValueError(f"Column {lang_col} holds more than {MAX_LANGUAGES} languages")
+    known = totals.orderBy(F.desc("total"), "lang").take(max_languages + 1)
+    if len(known) > max_languages:
+        raise ValueError(f"Column {lang_col} has more labels than max_languages={max_languages}")
 
     numbered = [(number, *row) for number, row in enumerate(known)]
     totals = small_frame(docs.sparkSession, numbered, "language int, lang string, total long")

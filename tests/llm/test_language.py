@@ -1,14 +1,15 @@
-"""Language identification on texts that training never saw."""
+"""Language identification against plain sets of n-grams, and on texts that training never saw."""
 
 import random
 import zlib
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from stockwright.llm import reports
-from stockwright.llm.language import identify_language, learn_languages
+from stockwright.llm.language import _grams, _popcounts, identify_language, learn_languages
 from stockwright.session import small_frame
 from tests.llm.corpus import (
     annotated_odd_rows,
@@ -28,11 +29,67 @@ def spoken(language, seed, words):
     return prose(seed, words, ["".join(draw.choices(ALPHABETS[language], k=3)) for _ in range(20)])
 
 
-@pytest.fixture(scope="module")
-def filters(spark):
+def labelled():
     rows = [(spoken(lang, i, 200), lang) for lang in ALPHABETS for i in range(20)]
     rows += [(spoken("l1", "wrongly labelled", 200), "l0"), (spoken("l3", "most", 2000), "l3")]
-    return learn_languages(small_frame(spark, rows, "text string, lang string"))
+    return rows
+
+
+@pytest.fixture(scope="module")
+def filters(spark):
+    return learn_languages(small_frame(spark, labelled(), "text string, lang string"))
+
+
+def plain_grams(text):
+    words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    return [f" {w} "[at : at + n] for w in words for n in (2, 3, 4) for at in range(len(w) + 3 - n)]
+
+
+def typical_grams(rows, min_share=2e-6, min_ratio=0.25):
+    counts, best = defaultdict(Counter), Counter()
+    for text, lang in rows:
+        counts[lang].update(plain_grams(text))
+    for own in counts.values():
+        total = own.total()
+        best |= {gram: count / total for gram, count in own.items()}
+    least = {gram: max(min_share, min_ratio * share) for gram, share in best.items()}
+    totals = {lang: own.total() for lang, own in counts.items()}
+    return {
+        lang: {gram for gram, count in own.items() if count / totals[lang] >= least[gram]}
+        for lang, own in counts.items()
+    }
+
+
+def test_masks_popcounts_and_scores_equal_those_of_plain_sets(spark, filters):
+    typical, names = typical_grams(labelled()), filters.languages
+    texts = [f"{spoken(a, b, 9)} 42 {spoken(b, a, 4).upper()} xyz" for a in names for b in names]
+    grams = list(map(plain_grams, texts))
+    hits = np.array([[sum(g in typical[lang] for g in own) for lang in names] for own in grams])
+    portions = _grams([text.encode() for text in texts], filters.orders)
+    popcounts = sum(_popcounts(portion, filters.planes) for portion in portions)
+    assert popcounts[:, : len(names)].tolist() == hits.tolist()
+
+    # A word of two letters has just one n-gram of four, so its popcounts are that n-gram's mask.
+    words = [a + b for a in ALPHABETS["l0"] for b in ALPHABETS["l0"]]
+    rows = [(f"{word} {word[::-1]}", names[n % 10]) for n, word in enumerate(words[::2])]
+    narrow = learn_languages(small_frame(spark, rows, "text string, lang string"))
+    (fourgrams,) = _grams([word.encode() for word in words], [4])
+    sets = list(map(typical_grams(rows).get, narrow.languages))
+    masks = [[f" {word} " in own for own in sets] for word in words]
+    assert _popcounts(fourgrams, narrow.planes)[:, :10].tolist() == masks
+
+    chance = filters.false_positive_rates
+    shares = (hits / np.array([[len(own)] for own in grams]) - chance) / (1 - chance)
+    predicted = identify_language(documents(spark, texts), filters)
+    assert in_order(predicted, "lang_pred") == [names[best] for best in shares.argmax(axis=1)]
+    assert in_order(predicted, "score") == pytest.approx(shares.max(axis=1))
+
+
+def test_more_labels_than_the_bound_are_refused(spark):
+    docs = spark.range(300).selectExpr("'some words' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="max_languages=256"):
+        learn_languages(docs)
+    assert len(learn_languages(docs, max_languages=300).languages) == 300
 
 
 def test_unseen_texts_are_identified_in_any_case(spark, filters):

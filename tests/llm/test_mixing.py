@@ -1,7 +1,8 @@
-"""Source targets against repeated resharing, and the sampling against its guarantees."""
+"""Source targets against repeated resharing, and the draws against a serial sampler."""
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -51,6 +52,28 @@ def test_every_source_comes_within_one_document_of_its_target(spark, volume, max
     assert_targets_met(planned.collect(), weights, **settings)
 
 
+@pytest.mark.parametrize("partitions", [1, 23])
+def test_draws_equal_those_of_a_serial_sampler(spark, partitions):
+    docs, weights = skewed_corpus(spark), {"web": 3.0, "Wiki": 5.0, "books": 2.0, None: 0.5}
+    # Spark supplies only the random numbers: a lot for each document and an offset for each source.
+    lot = "xxhash64(7, doc_id, text)"
+    offset = "pmod(xxhash64(7, isnull(source), source), 1000000000)"
+    queues = defaultdict(list)
+    for doc_id, text, source, *draws in docs.selectExpr("*", lot, offset).collect():
+        queues[source, Fraction(draws[1], 10**9)].append((len(text.split()), draws[0], doc_id))
+    sizes = {source: sum(size for size, _, _ in queue) for (source, _), queue in queues.items()}
+    targets, expected = brute_force.mix_targets(sizes, weights, 0.9, 2), []
+    for (source, position), queue in queues.items():
+        for _, _, doc_id in sorted(queue):
+            copies, position = divmod(position + Fraction(targets[source]) / sizes[source], 1)
+            expected.append((doc_id, copies))
+
+    assert {copies for _, copies in expected} == {0, 1, 2}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        planned = plan_mix(docs, weights_of(spark, weights.items()), volume=0.9)
+        assert_rows(planned["doc_id", "copies"], expected)
+
+
 def test_the_mix_follows_the_seed_and_not_the_layout(spark):
     docs, weights = skewed_corpus(spark), weights_of(spark, [("web", 3.0), ("books", 1.0)])
     planned = plan_mix(docs, weights).collect()
