@@ -24,7 +24,7 @@ from stockwright.llm.repeats import remove_repeats
 from stockwright.llm.secret_scan import FORMS, find_secrets
 from stockwright.llm.sharding import assign_shards
 from stockwright.llm.token_counts import compile_tokenizer, count_tokens
-from stockwright.llm.whitening import FixedPoint, Whitening, fit_whitening, identity_error, whiten
+from stockwright.llm.whitening import FixedPoint, fit_whitening, identity_error, whiten
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -189,24 +189,11 @@ def periodic_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_digests(find_periodic_runs(_texts(spark, input_dir)), "doc_id")
 
 
-def _deviation(model: Whitening) -> Column:
-    """A vector's squared distance from the mean, times the rows squared; null beyond a long."""
-    sums = F.lit(",".join(map(str, model.sums)) or "0")
-    gaps = F.zip_with(
-        model.fixed_point.of("embedding"),
-        F.split(sums, ",").cast("array<decimal(37, 0)>"),
-        lambda x, total: (x.cast("decimal(19, 0)") * model.rows - total).try_cast("long"),
-    )
-    zero = F.lit(0).cast("long")
-    return F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
-
-
 def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every usable embedding on each of the eight leading components, and how white they are."""
     embeddings = spark.read.parquet(f"{input_dir}/embeddings.parquet").select("vec_id", "embedding")
     model = fit_whitening(embeddings, COMPONENTS, EMBEDDING_UNITS)
-    deviation = _deviation(model).alias("deviation")
-    rows = stored(whiten(embeddings, model).select("vec_id", deviation, "whitened"))
+    rows = stored(whiten(embeddings, model).drop("embedding"))
     explained = F.lit(model.explained).cast("array<double>")
     return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)").select(
         "vec_id",

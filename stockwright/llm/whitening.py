@@ -15,11 +15,12 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.frames import with_fields
-from stockwright.llm.text import bounds_of, steps
+from stockwright.llm.text import Ragged, steps
 from stockwright.sources.storage import read_json, write_json
 
 # The cross-products of this many dimensions, two million, reach the submitting machine.
@@ -42,15 +43,15 @@ class FixedPoint:
         if not (0 < self.scale < float("inf") and abs(self.offset) <= _LARGEST):
             raise ValueError(f"Settings out of range: {self}")
 
-    def of(self, vector_col: str) -> Column:
-        """A vector as integers; null if it is null or empty or has a null or non-finite entry."""
-        vector, largest = F.col(vector_col).cast("array<double>"), F.lit(float(_LARGEST))
-
-        def fixed(entry: Column) -> Column:
-            return F.floor(F.greatest(F.least(entry * self.scale, largest), -largest)) + self.offset
-
-        finite = F.forall(vector, lambda entry: F.abs(entry) < float("inf"))
-        return F.when(finite & (F.size(vector) > 0), F.transform(vector, fixed))
+    def of(self, vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which vectors have so many entries, all of them finite, and those as rows of integers."""
+        usable = pc.list_value_length(vectors).fill_null(0).to_numpy() == (dimensions or -1)
+        entries = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False)
+        rows = entries.reshape(usable.sum(), dimensions)
+        usable[np.flatnonzero(usable)] = finite = np.isfinite(rows).all(axis=1)
+        reach = _LARGEST / self.scale
+        scaled = np.floor(rows[finite].clip(-reach, reach) * self.scale)
+        return usable, scaled.astype(np.int64) + self.offset
 
 
 @dataclass(frozen=True)
@@ -122,19 +123,18 @@ def cross_products(vectors: np.ndarray) -> np.ndarray:
     return shifted + mixed + mixed.T + len(vectors) * np.outer(lowest, lowest)
 
 
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors that are not null, as rows."""
-    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, dimensions)
+def _doubles(vector_col: str) -> Column:
+    return F.col(vector_col).cast("array<double>").alias("vector")
 
 
-def scatter_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """``cross_products`` over a whole table with one column of integer vectors of this length."""
+def scatter_matrix(vectors: DataFrame, fixed_point: FixedPoint, dimensions: int) -> np.ndarray:
+    """``cross_products`` over the usable rows of a table with one column of double vectors."""
     upper, digit = np.triu_indices(dimensions + 1), pa.decimal128(38, 0)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dimensions + 1,) * 2, object)
         for batch in batches:
-            rows = _matrix(batch[0], dimensions)
+            _, rows = fixed_point.of(batch[0], dimensions)
             for start in range(0, len(rows), _ROWS_PER_SLICE):
                 total += cross_products(rows[start : start + _ROWS_PER_SLICE])
         if total[-1, -1]:
@@ -152,7 +152,9 @@ def scatter_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
 
 
 def _usual_length(vectors: DataFrame) -> int:
-    lengths = vectors.groupBy(F.size("x").alias("length")).count()
+    # NaN is the largest double, and a null entry makes the second test null.
+    finite = (F.array_max("vector") < np.inf) & ~F.array_contains("vector", -np.inf)
+    lengths = vectors.filter(finite).groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     return commonest.length if commonest else 0
 
@@ -167,7 +169,7 @@ def fit_whitening(
 ) -> Whitening:
     """Learn up to ``components`` principal axes, by default all, from every usable vector.
 
-    A vector is usable if ``FixedPoint.of`` takes it and it has ``dimensions`` entries. By default
+    A vector is usable if it has ``dimensions`` entries, none of them null or non-finite. By default
     that is the commonest length, the larger on a tie, and finding it costs a pass. More than
     ``max_dimensions`` are refused. Repeated rows count each time, and other columns are ignored.
 
@@ -177,11 +179,11 @@ def fit_whitening(
     """
     if components is not None and components < 1:
         raise ValueError(f"components must be at least 1, not {components}")
-    vectors = embeddings.select(fixed_point.of(vector_col).alias("x")).dropna()
+    vectors = embeddings.select(_doubles(vector_col))
     dimensions = dimensions or _usual_length(vectors)
     if dimensions > max_dimensions:
         raise ValueError(f"The vectors have {dimensions} entries, more than max_dimensions")
-    scatter = scatter_matrix(vectors.filter(F.size("x") == dimensions), dimensions)
+    scatter = scatter_matrix(vectors, fixed_point, dimensions)
 
     rows, sums = scatter[-1, -1], scatter[-1, :-1]
     centred = rows * scatter[:-1, :-1] - np.outer(sums, sums)
@@ -195,32 +197,37 @@ def fit_whitening(
 
 
 def whiten(embeddings: DataFrame, model: Whitening, vector_col: str = "embedding") -> DataFrame:
-    """Add ``whitened``: each vector's coordinates on the model's axes, in standard deviations.
+    """Add ``whitened``, each vector's coordinates on the model's axes in standard deviations, and
+    ``deviation``, its exact squared distance from the mean times the model's rows squared.
 
-    It is null for a vector that the model could not have learned from, and empty if the model has
-    no components. Every row is projected alone, so repeated rows get equal results and nulls in
-    other columns pass through. An empty table stays empty, and an input column called
-    ``whitened`` is replaced.
+    Both are null for a vector that the model could not have learned from. The first is empty if
+    the model has no components, and the second is null if no long can hold it. Every row is
+    projected alone, so repeated rows get equal results and nulls in other columns pass through.
+    An empty table stays empty, and input columns named like the results are replaced.
     """
-    dimensions = len(model.sums)
+    fixed_point, dimensions, rows = model.fixed_point, len(model.sums), max(model.rows, 1)
     # The whole part of the mean is taken off in integers, so no offset costs any precision.
-    means = [divmod(total, max(model.rows, 1)) for total in model.sums]
-    whole = np.array([quotient for quotient, _ in means], np.int64)
-    fraction = np.array([remainder / max(model.rows, 1) for _, remainder in means])
+    means = np.array([divmod(total, rows) for total in model.sums], np.int64)
+    whole, remainder = means.reshape(dimensions, 2).T
     axes = model.axes.reshape(len(model.eigenvalues), dimensions)
     context = embeddings.sparkSession.sparkContext
     scaled_axes = context.broadcast(axes / np.sqrt(model.eigenvalues)[:, None])
 
     def project(vectors: pa.Array) -> pa.Array:
-        usable = vectors.is_valid().to_numpy(zero_copy_only=False)
-        centred = _matrix(vectors, dimensions) - whole - fraction
+        usable, fixed = fixed_point.of(vectors, dimensions)
+        centred = fixed - whole - remainder / rows
         values = np.einsum("rd,kd->rk", centred, scaled_axes.value)
-        offsets = bounds_of(usable * values.shape[1]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, values.ravel(), mask=vectors.is_null())
+        coordinates = Ragged(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
+
+        # The integer sum is exact unless it has wrapped round, which the rounded one reveals.
+        exact = (((fixed - whole) * rows - remainder) ** 2).sum(axis=1)
+        wrapped = (exact < 0) | (((centred * rows) ** 2).sum(axis=1) > 1.5 * 2.0**63)
+        both = coordinates.to_arrow(), pa.array(exact, mask=wrapped)
+        results = pa.StructArray.from_arrays(both, ["whitened", "deviation"])
+        return results.take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
-    fixed = F.when(F.size(vector_col) == dimensions, model.fixed_point.of(vector_col))
-    projected = F.arrow_udf(project, "array<double>")(fixed)
-    return with_fields(embeddings, F.struct(projected.alias("whitened")))
+    projected = F.arrow_udf(project, "whitened array<double>, deviation long")
+    return with_fields(embeddings, projected(_doubles(vector_col)))
 
 
 def identity_error(whitened: DataFrame, vector_col: str = "whitened") -> float:
