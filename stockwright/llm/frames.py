@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -33,6 +35,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(stored(summary), key, how)
 
 
+class _WithItsClasses:
+    """Unpickles as the value that it was given, whose classes need not be importable there."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of this package to executors that do not have the package."""
+    return spark.sparkContext.broadcast(_WithItsClasses(model))
+
+
 def utf8(text_col: str) -> Column:
     """The bytes of a text; a null text has none."""
     return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))

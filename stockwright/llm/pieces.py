@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.frames import per_text, with_fields
+from stockwright.llm.frames import broadcast_model, per_text, with_fields
 from stockwright.llm.merges import WINDOW, MergeTable
 from stockwright.llm.text import SPACE, VALUES_PER_STEP, Ragged, bounds_of, changes, steps
 from stockwright.llm.token_counts import DEFAULT_MODEL
@@ -193,7 +193,7 @@ def encode_texts(
     begin, end = [vocabulary.begin_id] * add_begin, [vocabulary.end_id] * add_end
     if -1 in begin + end:
         raise ValueError("The model lacks the begin or end id that was asked for")
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shipped = broadcast_model(docs.sparkSession, vocabulary)
 
     def encode(texts: list[bytes]) -> list[pa.Array]:
         ids = shipped.value.encode(texts)
@@ -215,7 +215,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") ->
     texts and nulls in other columns pass through. An empty table stays empty, and an input column
     called ``decoded`` is replaced.
     """
-    shipped = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shipped = broadcast_model(rows.sparkSession, vocabulary)
 
     def decode(lists: pa.Array) -> pa.Array:
         counts, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwright.llm import reports, text
+from stockwright.llm.frames import broadcast_model
 from stockwright.llm.merges import MergeTable
 from stockwright.llm.pieces import DEFAULT_MODEL, decode_ids, encode_texts, load_vocabulary
 from stockwright.llm.text import Ragged, bounds_of
@@ -137,6 +140,16 @@ def test_other_kinds_of_model_are_refused(tmp_path):
         load_vocabulary(f"{tmp_path}/other.model")
 
 
+def test_executors_need_neither_this_package_nor_the_library(spark, vocabulary, library):
+    script = (
+        "import pickle, sys; sys.modules.update(stockwright=None, sentencepiece=None);"
+        "print(pickle.load(open(sys.argv[1], 'rb')).encode([b'far away']).values.tolist())"
+    )
+    shipped = broadcast_model(spark, vocabulary)
+    printed = subprocess.check_output([sys.executable, "-c", script, shipped._path], text=True)
+    assert printed.strip() == str(library.encode("far away"))
+
+
 def test_the_report_on_the_sample_corpus(spark, medium_inputs, library, capsys):
     def expected(doc):
         ids = library.encode(doc.text, add_eos=True)
