@@ -8,6 +8,8 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from stockwright.models.trees import BoostingSettings, ForestSettings
+from stockwright.operators.delays import labelled_history
+from stockwright.operators.evaluation import roc_auc
 from stockwright.plans import baskets_sql, suite, workbooks
 from stockwright.sources import folders
 from stockwright.sources.schemas import UPLOAD
@@ -234,3 +236,20 @@ def test_each_edition_gives_what_its_tables_give_and_leaves_nothing_behind(spark
     assert_rows(read_input(spark, f"{output}/inputs", "skus").select("sku_id"), [("new",)])
     skipped = spark.read.parquet(f"{output}/Skipped_Files")["source_file", "status"]
     assert_rows(skipped, [("wrong table", "other_kind")])
+
+
+def test_each_edition_of_the_sample_uploads_ranks_its_own_history_well(
+    spark, medium_inputs, tmp_path
+):
+    full_delay_forest = QUICK | {"predict_delays": None}
+    editions = workbooks.rerun_all_from_workbooks(spark, medium_inputs, settings=full_delay_forest)
+    uploads = read_input(spark, medium_inputs, "logistics_workbooks")
+    for edition, year in enumerate([2024, 2025], 1):
+        own = uploads.filter(f"year(uploaded_at) = {year}")
+        workbooks.import_uploads(own, "delays", f"{tmp_path}/{year}")
+        book = read_input(spark, f"{tmp_path}/{year}", "shipments")
+        risks = editions.filter(f"edition = {edition} AND result = 'shipment'")
+        assert_rows(risks.select("subject"), book.select("shipment_id").collect())
+        risks = risks.selectExpr("subject AS shipment_id", "delay_risk AS score").dropna()
+        cases = labelled_history(book).join(risks, "shipment_id")
+        assert roc_auc(cases.withColumnRenamed("delayed", "label")).first().ROC_AUC > 0.75
