@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,23 @@ from stockwright.sources.storage import already_stored, remove_folder, work_fold
 _PARTS_PER_FOLD = 16
 
 
+def _write(table: DataFrame) -> dict[str, DataFrame]:
+    """Store a table in a new folder, and give it under that folder's path."""
+    folder = work_folder(table.sparkSession, "sums")
+    table.write.parquet(folder)
+    return {folder: table.sparkSession.read.schema(table.schema).parquet(folder)}
+
+
+def _fold(stored: dict[str, DataFrame], key: str, amount: str) -> dict[str, DataFrame]:
+    """Replace tables that ``_write`` stored by their total."""
+    rows = reduce(DataFrame.union, stored.values())
+    total = F.sum(amount).cast(rows.schema[amount].dataType).alias(amount)
+    folded = _write(rows.groupBy(key).agg(total))
+    for folder in stored:
+        remove_folder(rows.sparkSession, folder)
+    return folded
+
+
 def add_up(
     parts: Iterable[DataFrame], key: str, amount: str, parts_per_fold: int = _PARTS_PER_FOLD
 ) -> DataFrame:
@@ -21,28 +39,12 @@ def add_up(
     broadcasts can be released. Written parts are folded into one whenever ``parts_per_fold`` have
     gathered, and then deleted, so the disk holds no more than that many and their total.
     """
-    folders: list[str] = []
-
-    def write(table: DataFrame) -> str:
-        folder = work_folder(spark, "sums")
-        table.write.parquet(folder)
-        return folder
-
-    def fold() -> None:
-        total = F.sum(amount).cast(schema[amount].dataType).alias(amount)
-        folded = write(spark.read.schema(schema).parquet(*folders).groupBy(key).agg(total))
-        for folder in folders:
-            remove_folder(spark, folder)
-        folders[:] = [folded]
-
-    for part in parts:
-        spark, schema = part.sparkSession, part.select(key, amount).schema
-        folders.append(write(part.select(key, amount)))
-        del part
-        if len(folders) >= parts_per_fold:
-            fold()
-    if not folders:
+    stored: dict[str, DataFrame] = {}
+    for written in map(lambda part: _write(part.select(key, amount)), parts):
+        stored |= written
+        if len(stored) >= parts_per_fold:
+            stored = _fold(stored, key, amount)
+    if not stored:
         raise ValueError("There are no parts to add up")
-    if len(folders) > 1:
-        fold()
-    return already_stored(spark.read.schema(schema).parquet(*folders))
+    (total,) = (stored if len(stored) == 1 else _fold(stored, key, amount)).values()
+    return already_stored(total)
