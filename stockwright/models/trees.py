@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from functools import reduce
@@ -49,6 +51,10 @@ class ForestSettings:
     ``growing_nodes`` bounds the groves that are fitted at once. They live on the submitting
     machine, and by default get a third of its heap. ``wave_nodes`` bounds those that are applied
     at once, which every executor must hold.
+
+    ``forest_store`` names a shared folder that keeps every finished grove, and changes no result
+    either. A fit that was stopped carries on from there, and one on the same training rows and
+    settings grows nothing, so new lanes or live shipments cost only their scoring.
     """
 
     trees: int = 400
@@ -60,6 +66,7 @@ class ForestSettings:
     max_rows: int | None = None
     growing_nodes: int | None = None
     wave_nodes: int = _NODES_PER_WAVE
+    forest_store: str | None = None
 
     def __post_init__(self):
         counts = self.trees, self.min_leaf, self.max_rows, self.growing_nodes, self.wave_nodes
@@ -103,6 +110,29 @@ class Grove:
         return replace(self, source=folder)
 
 
+@dataclass(frozen=True)
+class Shelf:
+    """A folder with the finished groves of one forest, by their numbers.
+
+    Every attempt writes a folder of its own, which counts once a control file names it. So a stop
+    never leaves part of a grove in use, and nothing has to be deleted.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def find(self, number: int) -> Grove | None:
+        listed = read_json(self.spark, f"{self.folder}/grove-{number}.json")
+        return listed and Grove(**listed | {"source": f"{self.folder}/{listed['source']}"})
+
+    def keep(self, number: int, grove: Grove) -> Grove:
+        name = f"grove-{number}-{uuid.uuid4().hex[:8]}"
+        stored = grove.stored_in(f"{self.folder}/{name}")
+        listed = asdict(replace(stored, source=name))
+        write_json(self.spark, f"{self.folder}/grove-{number}.json", listed)
+        return stored
+
+
 class Cases(NamedTuple):
     """Rows to predict, the column to add, and whether an unseen level counts as the first."""
 
@@ -275,6 +305,17 @@ def forest_sample(rows: DataFrame, key: str, settings: ForestSettings) -> DataFr
     return random_sample(rows, key, settings.max_rows, settings.seed + 1)
 
 
+def _fingerprint(
+    sample: DataFrame, design: Design, settings: ForestSettings, plan: GrowthPlan
+) -> str:
+    """A name for all that shapes the trees, in whatever order the sampled rows come."""
+    rows = sample.agg(F.sum(F.xxhash64(*sample.columns).cast("decimal(20)"))).first()[0]
+    shaping = replace(settings, max_rows=None, growing_nodes=None, wave_nodes=1, forest_store=None)
+    layout = plan.partitions, plan.groves, sample.sparkSession.version
+    described = repr((rows, sample.columns, design.levels, shaping, layout))
+    return hashlib.sha256(described.encode()).hexdigest()[:32]
+
+
 def fit_forest(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -288,7 +329,8 @@ def fit_forest(
     On a 0/1 label this is a classifier: variance picks the splits that Gini impurity would, and a
     leaf's mean is its probability. Trees are independent, so they are grown as several groves side
     by side, which keeps executors busy while one grove's splits are being chosen. Unless they all
-    fit in memory, each finished grove moves to the shared folder.
+    fit in memory, each finished grove moves to the shared folder. With a ``forest_store`` it always
+    moves there, and only the groves that the store lacks are grown.
 
     Every level of the rows becomes a term. One that ``forest_sample`` misses has no importance,
     and its rows are predicted like those of the first level. MLlib is not shown such terms, as it
@@ -303,10 +345,20 @@ def fit_forest(
     plan = GrowthPlan.of(fitted_rows, settings, heap_bytes(spark), cores)
     sample = materialize(forest_sample(rows, key, settings))
     idle_terms = design.absent_from(sample) if fitted_rows < design.rows else []
+
+    shelf, finished = Shelf(spark, work_folder(spark, "forest")), [None] * plan.groves
+    if settings.forest_store:
+        used = sample.select(key, *numeric, *categorical, label)
+        name = _fingerprint(used, design, settings, plan)
+        shelf = Shelf(spark, f"{settings.forest_store}/{name}")
+        finished = concurrently(spark, shelf.find, range(plan.groves))
+    if all(finished):
+        return TreeEnsemble(design, finished, fitted_rows, settings.wave_nodes, idle_terms)
     examples = _examples(sample, design, label, [key], plan.partitions, idle_terms)
-    folder = work_folder(spark, "forest")
 
     def grow(grove: int) -> Grove:
+        if finished[grove]:
+            return finished[grove]
         model = RandomForestRegressor(
             featuresCol="_features",
             predictionCol="_prediction",
@@ -321,7 +373,7 @@ def fit_forest(
             seed=settings.seed + (grove << 32),
         ).fit(examples)
         grown = Grove.of(model)
-        return grown.stored_in(f"{folder}/part-{grove}") if plan.shelved else grown
+        return shelf.keep(grove, grown) if plan.shelved or settings.forest_store else grown
 
     groves = concurrently(spark, grow, range(plan.groves), plan.concurrent_fits)
     return TreeEnsemble(design, groves, fitted_rows, settings.wave_nodes, idle_terms)

@@ -6,9 +6,11 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
 
 from stockwright import cli
+from stockwright.models import trees as tree_models
 from stockwright.models.trees import ForestSettings, GrowthPlan, TreeEnsemble, forest_sample
 from stockwright.operators import delays, freight
 from stockwright.operators.partial_sums import add_up
@@ -55,6 +57,19 @@ def columns_written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def groves_grown(monkeypatch):
+    """The seed of every grove that MLlib fits from now on."""
+    seeds, fit = [], RandomForestRegressor.fit
+
+    def record(learner, examples):
+        seeds.append(learner.getSeed())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", record)
+    return seeds
+
+
 def test_a_sampled_forest_has_every_level_but_only_small_trees(spark, rare_levels):
     book = delays.shipment_book(read_input(spark, rare_levels, "shipments"))
     history = delays.labelled_history(book)
@@ -188,6 +203,57 @@ def test_fits_run_side_by_side_although_a_wave_holds_one_tree():
     assert plan(64, 8).shelved and not GrowthPlan.of(300, freight.FOREST, GIGABYTE, 8).shelved
 
 
+def test_a_stopped_fit_grows_only_the_groves_that_it_lacks(
+    spark, odd_inputs, tmp_path, monkeypatch, groves_grown
+):
+    history = storage.materialize(freight.invoice_history(read_input(spark, odd_inputs, "freight")))
+    plain = replace(freight.FOREST, trees=3)
+    kept = replace(plain, forest_store=str(tmp_path))
+
+    def fail_on_one(spark, path, value, write=tree_models.write_json):
+        if path.endswith("grove-1.json"):
+            raise OSError("a failure made up for the test")
+        write(spark, path, value)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(tree_models, "write_json", fail_on_one)
+        freight.freight_forest(history, kept)
+    groves_grown.clear()
+    resumed = freight.freight_forest(history.repartition(3), replace(kept, growing_nodes=1))
+    assert groves_grown == [plain.seed + (1 << 32)]
+    at_once = freight.freight_forest(history, plain)
+    assert_rows(resumed.predict(history, "cost"), at_once.predict(history, "cost").collect(), 0)
+    assert_rows(resumed.feature_importance(spark), at_once.feature_importance(spark).collect(), 0)
+
+
+def test_other_rows_or_settings_never_get_a_stored_forest(
+    spark, odd_inputs, tmp_path, groves_grown
+):
+    history = storage.materialize(freight.invoice_history(read_input(spark, odd_inputs, "freight")))
+    settings = ForestSettings(trees=1, max_depth=2, forest_store=str(tmp_path))
+    is_first = (history.shipment_id == history.first().shipment_id).cast("long")
+    one_rupee_more = history.withColumn(freight.COST, history[freight.COST] + is_first)
+    freight.freight_forest(history, settings)
+    freight.freight_forest(one_rupee_more, settings)
+    freight.freight_forest(history, replace(settings, min_leaf=9))
+    assert len(groves_grown) == len(list(tmp_path.iterdir())) == 3
+
+
+def test_new_live_shipments_are_scored_without_growing_a_tree(
+    spark, odd_inputs, tmp_path, groves_grown
+):
+    settings = replace(SAMPLED, trees=2, forest_store=f"{tmp_path}/forests")
+    before = delay_plans.score_shipments(spark, odd_inputs, settings).collect()
+    rows = odd_rows.tables()["shipments"]
+    live = [row | {"shipment_id": f"new {n}", "delayed": None} for n, row in enumerate(rows[:50])]
+    later = write_inputs(tmp_path / "later", shipments=live + rows)
+    groves_grown.clear()
+    scores = storage.materialize(delay_plans.score_shipments(spark, later, settings))
+    assert groves_grown == []
+    assert_matches_sql(scores.drop("delay_risk"), delays_sql.SCORABLE_SHIPMENTS, later)
+    assert_rows(scores.filter("shipment_id NOT LIKE 'new %'"), before, tolerance=0)
+
+
 @pytest.mark.parametrize("count", [1, 3, 8])
 def test_partial_sums_are_exact_and_never_pile_up(spark, scratch, count):
     def parts():
