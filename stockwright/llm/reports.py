@@ -190,7 +190,10 @@ def periodic_runs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every usable embedding on each of the eight leading components, and how white they are."""
+    """Every usable embedding on each of the eight leading components, and how white they are.
+
+    With millions of vectors ``deviation`` outgrows a long and is null; ``wide_deviation`` holds it.
+    """
     embeddings = spark.read.parquet(f"{input_dir}/embeddings.parquet").select("vec_id", "embedding")
     model = fit_whitening(embeddings, COMPONENTS, EMBEDDING_UNITS)
     rows = stored(whiten(embeddings, model).drop("embedding"))
@@ -199,8 +202,9 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.rows).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         F.col("value").alias("whitened"),
         F.get(explained, "place").alias("explained"),
         F.lit(identity_error(rows)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )

@@ -30,6 +30,7 @@ _LARGEST = 2**61
 _ROWS_PER_SLICE = 4096
 # A task's sums outgrow any SQL type, so they travel as two digits of this base.
 _BASE = 2**96
+_DIGITS = 38
 
 
 @dataclass(frozen=True)
@@ -196,12 +197,25 @@ def fit_whitening(
     return Whitening(fixed_point, rows, sums.tolist(), np.array(signed), values[chosen], total)
 
 
+def _deviations(offsets: np.ndarray, rows: int, remainder: np.ndarray) -> pa.Array:
+    """The exact sum of ``(rows * offset - remainder) ** 2`` per vector, if a decimal can hold it.
+
+    The square is multiplied out, so that only three numbers a vector need more than a word.
+    """
+    reach = int(np.abs(offsets).max(initial=0))
+    if reach * max(reach, rows) * len(remainder) >= 2**63:
+        offsets = offsets.astype(object)
+    squares, mixed = ((offsets * by).sum(axis=1).astype(object) for by in (offsets, remainder))
+    exact = rows**2 * squares - 2 * rows * mixed + sum(part**2 for part in remainder.tolist())
+    return pa.array(np.where(exact < 10**_DIGITS, exact, None), pa.decimal128(_DIGITS, 0))
+
+
 def whiten(embeddings: DataFrame, model: Whitening, vector_col: str = "embedding") -> DataFrame:
     """Add ``whitened``, each vector's coordinates on the model's axes in standard deviations, and
     ``deviation``, its exact squared distance from the mean times the model's rows squared.
 
     Both are null for a vector that the model could not have learned from. The first is empty if
-    the model has no components, and the second is null if no long can hold it. Every row is
+    the model has no components, and the second, a decimal, is null beyond 38 digits. Every row is
     projected alone, so repeated rows get equal results and nulls in other columns pass through.
     An empty table stays empty, and input columns named like the results are replaced.
     """
@@ -215,18 +229,14 @@ def whiten(embeddings: DataFrame, model: Whitening, vector_col: str = "embedding
 
     def project(vectors: pa.Array) -> pa.Array:
         usable, fixed = fixed_point.of(vectors, dimensions)
-        centred = fixed - whole - remainder / rows
-        values = np.einsum("rd,kd->rk", centred, scaled_axes.value)
+        offsets = fixed - whole
+        values = np.einsum("rd,kd->rk", offsets - remainder / rows, scaled_axes.value)
         coordinates = Ragged(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
-
-        # The integer sum is exact unless it has wrapped round, which the rounded one reveals.
-        exact = (((fixed - whole) * rows - remainder) ** 2).sum(axis=1)
-        wrapped = (exact < 0) | (((centred * rows) ** 2).sum(axis=1) > 1.5 * 2.0**63)
-        both = coordinates.to_arrow(), pa.array(exact, mask=wrapped)
+        both = coordinates.to_arrow(), _deviations(offsets, rows, remainder)
         results = pa.StructArray.from_arrays(both, ["whitened", "deviation"])
         return results.take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
-    projected = F.arrow_udf(project, "whitened array<double>, deviation long")
+    projected = F.arrow_udf(project, f"whitened array<double>, deviation decimal({_DIGITS})")
     return with_fields(embeddings, projected(_doubles(vector_col)))
 
 
