@@ -6,7 +6,7 @@ retrieved. A retrieved item has leaked if enough of its question and its answer
 Each item's threshold is the least that any leak of it can score, so retrieval loses none.
 
 The index is broadcast and the documents are not shuffled. Benchmarks too large for one broadcast
-are indexed in parts that share their statistics, with one pass over the documents for each part.
+are indexed in parts that share their statistics, and a pass over the documents searches several.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -212,15 +214,15 @@ def _evidence(found: set[int], parts: list[range]) -> tuple:
     return *overlaps, "excerpt" if max(found) - min(found) < len(found) else "reworded"
 
 
-def _find_leaks(texts: list[bytes], part: tuple, rules: LeakRules) -> list[list[tuple]]:
+def _leaks_of_part(words: Ragged, part: tuple, rules: LeakRules) -> list[list[tuple]]:
     arrays, items, units = part
-    index, words, retrieved = InvertedIndex(*arrays), _words(texts), defaultdict(list)
+    index, retrieved = InvertedIndex(*arrays), defaultdict(list)
     for passages, text_of, start_of in _passages(words):
         for passage, unit, score in index.search(passages, FULL_SCORE).tolist():
             row, first, own_score = units[unit].tolist()
             retrieved[text_of[passage], row].append((start_of[passage], first, score / own_score))
 
-    leaks = [[] for _ in texts]
+    leaks = [[] for _ in words.counts]
     for (text, row), hits in retrieved.items():
         text_words, item_words = _signed(words).of(text), items["words"][row].values.to_numpy()
         asked = items["question_words"][row].as_py()
@@ -237,22 +239,34 @@ def _find_leaks(texts: list[bytes], part: tuple, rules: LeakRules) -> list[list[
     return leaks
 
 
+def _find_leaks(texts: list[bytes], parts: list[tuple], rules: LeakRules) -> list[list[tuple]]:
+    words = _words(texts)
+    by_part = (_leaks_of_part(words, part, rules) for part in parts)
+    return [list(chain(*of_text)) for of_text in zip(*by_part, strict=True)]
+
+
 def _with_leaks(
     docs: DataFrame,
     items: DataFrame,
     rules: LeakRules = LeakRules(),
     text_col: str = "text",
     max_index_bytes: int = 64 << 20,
+    parts_per_pass: int = 4,
 ) -> DataFrame:
+    if parts_per_pass < 1:
+        raise ValueError(f"parts_per_pass must be at least 1, not {parts_per_pass}")
     leaks_type = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, {_EVIDENCE}>>"
 
-    def search_in(part: tuple) -> Column:
-        shipped = docs.sparkSession.sparkContext.broadcast(part)
-        schema = f"leaks {leaks_type}"
-        return per_text(lambda texts: [_find_leaks(texts, shipped.value, rules)], schema, "text")
+    def search_in(shipped: tuple[Broadcast, ...]) -> Column:
+        def search(texts: list[bytes]) -> list:
+            return [_find_leaks(texts, [part.value for part in shipped], rules)]
+
+        return per_text(search, f"leaks {leaks_type}", "text")
 
     no_leaks = F.array().cast(leaks_type)
-    searches = list(map(search_in, _index_parts(items, rules, max_index_bytes)))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    parts = map(broadcast, _index_parts(items, rules, max_index_bytes))
+    searches = list(map(search_in, batched(parts, parts_per_pass)))
     rows = pack(docs, text=F.col(text_col), digest=F.md5(text_col))
     searched = with_fields(rows, searches.pop() if searches else F.struct(no_leaks.alias("leaks")))
     if searches:
@@ -274,7 +288,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
 
     ``items`` has the columns ``item_id``, ``question`` and ``answer``; a part that is null or has
     no words has a null overlap. An item given twice counts once, and items too short to judge are
-    counted in a warning. The settings are ``rules``, ``text_col`` and ``max_index_bytes``.
+    counted in a warning. The settings are ``rules``, ``text_col`` and two that change no result:
+    ``max_index_bytes`` bounds a part of the index, and a task holds ``parts_per_pass`` of them.
 
     Every row is searched alone and whole, so repeated rows get equal results and nulls in other
     columns pass through. Null and empty texts have no leaks, nor has any text when there are no
