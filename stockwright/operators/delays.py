@@ -13,6 +13,7 @@ from stockwright.models.design import Design
 from stockwright.models.linear import LinearModel, fit_logistic
 from stockwright.models.trees import Cases, ForestSettings, TreeEnsemble, fit_forest, forest_sample
 from stockwright.operators.evaluation import classification_metrics
+from stockwright.operators.explanations import input_effects, typical_values
 from stockwright.operators.ordering import top_n
 from stockwright.session import concurrently, shuffle_partitions, small_frame
 from stockwright.sources.schemas import SHIPMENT_FEATURES, categorical, numeric
@@ -152,10 +153,27 @@ def score_shipments(forest: TreeEnsemble, book: DataFrame) -> DataFrame:
     return delay_risks(forest.predict(*book_cases(book)))
 
 
+def _riskiest(scored: DataFrame, n: int) -> DataFrame:
+    return top_n(scored, [F.desc("delay_risk"), "shipment_id"], n).filter("scored")
+
+
 def risk_watchlist(scored: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` shipments with the highest rounded risk."""
-    order = [F.desc("delay_risk"), "shipment_id"]
-    return top_n(scored, order, n).filter("scored").selectExpr(*WATCHLIST_COLUMNS)
+    return _riskiest(scored, n).selectExpr(*WATCHLIST_COLUMNS)
+
+
+def watchlist_reasons(
+    forest: TreeEnsemble, book: DataFrame, history: DataFrame, n: int = 15
+) -> DataFrame:
+    """For each shipment of the watchlist, what each of its features adds to its risk.
+
+    The ``effect`` is the risk that would go if that one feature were typical of ``history``, on
+    which the forest was trained. ``reason`` 1 is the feature that adds the most.
+    """
+    listed = _riskiest(score_shipments(forest, book), n)
+    shown = materialize(listed.select("rank", "shipment_id", "delay_risk", *SHIPMENT_FEATURES))
+    typical = typical_values(forest.design, history)
+    return input_effects(forest, shown, "shipment_id", typical, places=3)
 
 
 def walk_forward_scores(history: DataFrame, period: str) -> DataFrame:

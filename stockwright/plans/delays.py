@@ -11,6 +11,7 @@ from stockwright.models.linear import LinearModel
 from stockwright.models.trees import Cases, ForestSettings
 from stockwright.operators import delays, evaluation, splits
 from stockwright.operators.delays import FOREST
+from stockwright.operators.explanations import permutation_importance
 from stockwright.session import side_by_side
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Results, publish, read_input
@@ -113,6 +114,15 @@ def risk_watchlist(
     return delays.risk_watchlist(_scored_book(spark, input_dir, settings))
 
 
+def watchlist_reasons(
+    spark: SparkSession, input_dir: str, settings: ForestSettings = FOREST
+) -> DataFrame:
+    """Why each shipment is on the watchlist: the risk that each of its features adds."""
+    book = materialize(_book(spark, input_dir))
+    history = delays.labelled_history(book)
+    return delays.watchlist_reasons(delays.delay_forest(history, settings), book, history)
+
+
 def delay_feature_importance(
     spark: SparkSession, input_dir: str, settings: ForestSettings = FOREST
 ) -> DataFrame:
@@ -121,6 +131,17 @@ def delay_feature_importance(
     return delays.delay_forest(history, settings).feature_importance(spark)
 
 
+def delay_permutation_importance(
+    spark: SparkSession, input_dir: str, settings: ForestSettings = FOREST
+) -> DataFrame:
+    """The causes of delay, ranked by how much worse held-out risks get when each is shuffled."""
+    history = delays.labelled_history(_book(spark, input_dir))
+    history = splits.stratified_split(history, "shipment_id", "delayed")
+    train, test = history.filter("split = 'train'"), history.filter("split = 'test'")
+    forest = delays.delay_forest(train, settings)
+    return permutation_importance(forest, test, "shipment_id", "delayed")
+
+
 def delay_level_coverage(
     spark: SparkSession, input_dir: str, settings: ForestSettings = FOREST
 ) -> DataFrame:
