@@ -12,9 +12,12 @@ from stockwright.functions.normality import with_jarque_bera, with_omnibus
 from stockwright.functions.numbers import complete, double, flushed, rounded, whole
 from stockwright.models.linear import LeastSquares, LinearModel, fit_least_squares
 from stockwright.models.trees import Cases, ForestSettings, TreeEnsemble, fit_forest
+from stockwright.operators.bands import COVERAGE, error_margins
 from stockwright.operators.ordering import with_previous
+from stockwright.operators.skew import join_lookup
 from stockwright.session import shuffle_partitions, small_frame
 from stockwright.sources.schemas import COST_FACTORS, categorical, numeric
+from stockwright.sources.storage import materialize
 
 COST = "total_cost_inr"
 NUMERIC = numeric(COST_FACTORS)
@@ -129,3 +132,23 @@ def lane_cases(lanes: DataFrame) -> Cases:
 def forest_quotes(predicted: DataFrame) -> DataFrame:
     """Turn the prediction for ``lane_cases`` into a quote in whole rupees."""
     return predicted.selectExpr("* EXCEPT (cost)", f"{whole('cost')} AS RF_quote_inr")
+
+
+def quote_bands(lanes: DataFrame, held_out: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """Every lane's quote, and the band in which its invoice falls with a chance of ``coverage``.
+
+    Both tables hold one model's predicted ``cost``, and that model must not have been trained on
+    the ``held_out`` invoices. Each vehicle type gets margins of its own. A lane has no band if it
+    has no quote, or if its vehicle type has too few held-out invoices.
+    """
+    errors = held_out.selectExpr("vehicle_type", "shipment_id", f"{COST} - cost AS error")
+    margins = error_margins(errors, "vehicle_type", "shipment_id", coverage)
+    quotes = materialize(lanes.select("lane", "vehicle_type", "cost"))
+    return join_lookup(quotes, margins, "vehicle_type", "lane", "left").selectExpr(
+        "lane",
+        "vehicle_type",
+        f"{whole('cost')} AS quote_inr",
+        f"{whole('cost + below')} AS low_inr",
+        f"{whole('cost + above')} AS high_inr",
+        "coalesce(held_out_rows, 0) AS held_out_rows",
+    )

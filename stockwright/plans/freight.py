@@ -100,11 +100,15 @@ def freight_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.residuals(fitted, COST, "expected", "shipment_id")
 
 
-def regression_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The regression against a constant, trained on older invoices and tested on the newest."""
+def _older_and_newest(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     order = ["invoiced_at", "shipment_id"]
     history = materialize(splits.chronological_split(_history(spark, input_dir), order))
-    train, test = history.filter("split = 'train'"), history.filter("split = 'test'")
+    return history.filter("split = 'train'"), history.filter("split = 'test'")
+
+
+def regression_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The regression against a constant, trained on older invoices and tested on the newest."""
+    train, test = _older_and_newest(spark, input_dir)
     test = costs.freight_regression(train).model.predict(test, "ols").filter("known_levels")
     test = with_overall(test.withColumnRenamed(COST, "actual"), train, mean=f"avg({COST})")
     return evaluation.regression_metrics(test, {"ols": "ols", "mean": "mean"})
@@ -126,3 +130,21 @@ def lane_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     model = costs.freight_regression(_history(spark, input_dir)).model
     quotes = costs.lane_quotes(read_input(spark, input_dir, "lanes"), model)
     return quotes.select("lane", "status", "OLS_quote_inr")
+
+
+def lane_quote_bands(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every lane's regression quote from the older invoices, with a 90% band from the newest."""
+    train, test = _older_and_newest(spark, input_dir)
+    model, lanes = costs.freight_regression(train).model, read_input(spark, input_dir, "lanes")
+    return costs.quote_bands(model.predict(lanes, "cost"), model.predict(test, "cost"))
+
+
+def forest_quote_bands(
+    spark: SparkSession, input_dir: str, settings: ForestSettings = FOREST
+) -> DataFrame:
+    """Every lane's forest quote, as ``model_freight`` gives it, with a 90% band."""
+    history = splits.train_test_split(_history(spark, input_dir), "shipment_id")
+    forest = costs.freight_forest(history.filter("split = 'train'"), settings)
+    lanes = costs.lane_cases(read_input(spark, input_dir, "lanes"))
+    held_out = Cases(history.filter("split = 'test'"), "cost")
+    return costs.quote_bands(*forest.predict_together(lanes, held_out))

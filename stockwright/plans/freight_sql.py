@@ -86,3 +86,20 @@ SELECT model, count(*) AS test_rows, {rounded("1 - avg(e * e) / var_pop(actual)"
        {rounded("100 * avg(abs(e) / nullif(actual, 0))", 2)} AS MAPE_pct
 FROM errors GROUP BY model
 """
+
+LANE_QUOTE_BANDS = f"""
+WITH {_regression("NOT newest")},
+errors AS (
+    SELECT vehicle_type, count(*) AS n, nullif((count(*) + 1) // 20, 0) AS outermost,
+           list_sort(list(total_cost_inr - predicted)) AS sorted
+    FROM ({_predicted("history")}) WHERE newest AND known_levels GROUP BY vehicle_type
+),
+quotes AS (
+    SELECT lane, vehicle_type, CASE WHEN {_COMPLETE} AND known_levels THEN predicted END AS cost
+    FROM ({_predicted("lanes")})
+)
+SELECT lane, vehicle_type, {whole("cost")} AS quote_inr,
+       {whole("(cost + sorted[outermost])")} AS low_inr,
+       {whole("(cost + sorted[-outermost])")} AS high_inr, coalesce(n, 0) AS held_out_rows
+FROM quotes LEFT JOIN errors USING (vehicle_type)
+"""

@@ -68,6 +68,7 @@ DEFINITIONS = {
     freight.freight_residuals: freight_sql.FREIGHT_RESIDUALS,
     freight.regression_metrics: freight_sql.REGRESSION_METRICS,
     freight.lane_quotes: freight_sql.LANE_QUOTES,
+    freight.lane_quote_bands: freight_sql.LANE_QUOTE_BANDS,
     segments.standardize: segments_sql.STANDARDIZE,
     baskets.baskets: baskets_sql.BASKETS,
     baskets.item_support: baskets_sql.ITEM_SUPPORT,
