@@ -22,6 +22,7 @@ from stockwright.sources.tables import Results, conform, publish, read_input
 from stockwright.sources.workbooks import (
     SHEET_TABLES,
     archive_uploads,
+    cell_faults,
     misfiled,
     read_folder,
     read_uploads,
@@ -198,6 +199,17 @@ def misfiled_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
     return misfiled(_all_uploads(spark, input_dir))
 
 
+def workbook_cell_faults(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cells of the uploads that hold something, but that an import reads as missing."""
+    return cell_faults(scan_workbooks(_all_uploads(spark, input_dir)))
+
+
+def folder_cell_faults(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Publish ``Cell_Faults`` for a folder with a subfolder per kind, without importing it."""
+    faults = cell_faults(scan_workbooks(read_uploads(spark, folder)))
+    return publish({"Cell_Faults": faults}, output_dir)["Cell_Faults"]
+
+
 def _depot_findings(published: Callable[[str], DataFrame]) -> DataFrame:
     """One row per analysis and SKU, vendor or series, with what the analysis says of it."""
     series = published("forecast_demand/Forecast_12wk").groupBy(F.col("series_id").alias("subject"))

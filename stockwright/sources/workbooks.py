@@ -18,12 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockwright.functions.numbers import finite
-from stockwright.session import ship_with_tasks, shuffle_partitions
+from stockwright.session import ship_with_tasks, shuffle_partitions, small_frame
 from stockwright.sources.folders import MAX_FILE_BYTES, arrow_uri, list_files, with_contents
 from stockwright.sources.schemas import SCHEMAS, event_time
 from stockwright.sources.storage import exists, make_folder
 from stockwright.sources.tables import write_results
-from stockwright.sources.xlsx import read_sheets
+from stockwright.sources.xlsx import MAX_UNPACKED_BYTES, read_sheets
 
 ship_with_tasks(__name__)
 
@@ -38,6 +38,8 @@ SHEET_TABLES = {
     "segments": {"SKU_Profile": "sku_profile", "Transactions": "basket_lines"},
 }
 
+UNPACKED_BYTES = "spark.stockwright.maxUnpackedBytes"
+
 _SCAN_SCHEMA = (
     "source_file string, kind string, uploaded_at timestamp_ntz, sheet string, file_ok boolean,"
     " status string, missing_columns string, data_rows bigint, digest binary,"
@@ -111,8 +113,10 @@ def archive_uploads(uploads: DataFrame, folder: str) -> None:
 def scan_workbooks(uploads: DataFrame) -> DataFrame:
     """A status row for each sheet that a file's kind requires, and its data rows as raw cells.
 
-    This is the only step that reads the contents. Files of other kinds give no rows.
+    This is the only step that reads the contents. Files of other kinds give no rows, and one that
+    unpacks to more than the session's ``spark.stockwright.maxUnpackedBytes`` is unreadable.
     """
+    max_unpacked = int(uploads.sparkSession.conf.get(UNPACKED_BYTES, str(MAX_UNPACKED_BYTES)))
     schema = StructType.fromDDL(_SCAN_SCHEMA)
     record_type = pa.struct(to_arrow_schema(schema))
     wanted = {
@@ -124,7 +128,7 @@ def scan_workbooks(uploads: DataFrame) -> DataFrame:
         for batch in batches:
             for upload in batch.to_pylist():
                 content = upload.pop("content") or b""
-                sheets = read_sheets(content, wanted[upload["kind"]])
+                sheets = read_sheets(content, wanted[upload["kind"]], max_unpacked)
                 file_ok = all(status == "ok" for status, _, _ in sheets.values())
                 digest = hashlib.sha256(content).digest()
                 for sheet, (status, missing, rows) in sheets.items():
@@ -219,6 +223,43 @@ def sheet_rows(scan: DataFrame, kind: str, sheet: str, *extra: str) -> DataFrame
     )
 
 
+def cell_faults(scan: DataFrame) -> DataFrame:
+    """A row for each filled cell of an intact file that ``sheet_rows`` has to read as null.
+
+    It says where the cell is, the type that was ``expected``, the text ``found`` and the ``fault``:
+    "error_value", "not_a_date", "not_a_number", "fraction" or "out_of_range". Blank cells and
+    columns that no table needs are no faults. All sheets are checked in one pass.
+    """
+    layout = [
+        (kind, sheet, place, *column)
+        for kind, sheets in SHEET_TABLES.items()
+        for sheet, table in sheets.items()
+        for place, column in enumerate(sheet_columns(table).items())
+    ]
+    schema = "kind string, sheet string, place int, column string, expected string"
+    columns = F.broadcast(small_frame(scan.sparkSession, layout, schema))
+    types = sorted({column_type for *_, column_type in layout})
+    lost = " ".join(f"WHEN '{each}' THEN {_typed('cell', each)} IS NULL" for each in types)
+    origin, number = ["source_file", "kind", "sheet", "sheet_row"], _typed("cell", "double")
+    return (
+        scan.filter("file_ok")
+        .selectExpr(*origin, "posexplode(cells) AS (place, cell)")
+        .join(columns, ["kind", "sheet", "place"])
+        .filter(f"trim(cell.text) != '' AND CASE expected {lost} END")
+        .selectExpr(
+            *origin,
+            "column",
+            "expected",
+            "cell.text AS found",
+            f"""CASE WHEN cell.kind = 'error' THEN 'error_value'
+                     WHEN expected = 'date' THEN 'not_a_date'
+                     WHEN {number} IS NULL THEN 'not_a_number'
+                     WHEN {number} % 1 != 0 THEN 'fraction'
+                     ELSE 'out_of_range' END AS fault""",
+        )
+    )
+
+
 def read_workbooks(spark: SparkSession, folder: str, kind: str, sheet: str) -> DataFrame:
     """One table from the same sheet of every workbook in a folder."""
     return sheet_rows(scan_workbooks(read_folder(spark, folder, kind)), kind, sheet)

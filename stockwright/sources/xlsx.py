@@ -12,6 +12,9 @@ from stockwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A full sheet of ten columns unpacks to less than half of this.
+MAX_UNPACKED_BYTES = 1024**3
+
 # A cell is its kind ("number", "text" or "error") and its stored text. A blank cell is None.
 Cell = tuple[str, str]
 # A sheet is its status, its missing columns, and each data row's number and cells.
@@ -32,6 +35,13 @@ def _text(item: ElementTree.Element) -> str:
     return "".join(t.text or "" for t in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
 
 
+def _shared_texts(source: io.IOBase) -> Iterator[str]:
+    for _, item in ElementTree.iterparse(source):
+        if item.tag.rpartition("}")[2] == "si":
+            yield _text(item)
+            item.clear()
+
+
 def _cell(element: ElementTree.Element, shared: Sequence[str]) -> Cell | None:
     kind = element.get("t", "n")
     if kind == "inlineStr":
@@ -82,22 +92,28 @@ def _sheet(source: io.IOBase, shared: Sequence[str], columns: Sequence[str]) ->
     return ("missing_column", missing, []) if missing else ("ok", [], rows)
 
 
-def read_sheets(content: bytes, wanted: Mapping[str, Sequence[str]]) -> dict[str, Sheet]:
+def read_sheets(
+    content: bytes, wanted: Mapping[str, Sequence[str]], max_unpacked: int = MAX_UNPACKED_BYTES
+) -> dict[str, Sheet]:
     """Read the wanted columns of each wanted sheet, taking row 1 as its headers.
 
     Uploads are arbitrary bytes and every decompressor has errors of its own, so any failure is
-    reported as the status "unreadable". The format bounds a sheet at 1,048,576 rows.
+    reported as the status "unreadable". So is a file that would unpack to over ``max_unpacked``
+    bytes, before any of it is unpacked. The format bounds a sheet at 1,048,576 rows.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            # A member is never unpacked beyond the size that it declares.
+            if sum(member.file_size for member in archive.infolist()) > max_unpacked:
+                raise zipfile.LargeZipFile("The members would not fit in a task")
             if archive.testzip():
                 raise zipfile.BadZipFile("A member fails its checksum")
             workbook = _relations(archive, "")["officeDocument"]
             parts = _relations(archive, workbook)
             shared = []
             if "sharedStrings" in parts:
-                strings = ElementTree.XML(archive.read(parts["sharedStrings"]))
-                shared = [_text(item) for item in strings.iterfind("{*}si")]
+                with archive.open(parts["sharedStrings"]) as source:
+                    shared = list(_shared_texts(source))
             sheets: dict[str, Sheet] = dict.fromkeys(wanted, ("missing_sheet", [], []))
             for entry in ElementTree.XML(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
                 attributes = {key.rpartition("}")[2]: value for key, value in entry.items()}
