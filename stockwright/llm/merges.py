@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from stockwright.llm.text import Ragged, bounds_of, spread, steps
+from stockwright.llm.text import Ragged, bounds_of, changes, spread, steps
 
 # A word takes up to one round per symbol, so a longer one is merged in overlapping windows.
 WINDOW = 96
@@ -82,6 +83,18 @@ class MergeTable:
             offers[changed] = self._join(symbols[changed], symbols[changed + 1])
         return pieces
 
+    def merge_each_once(self, words: Ragged) -> np.ndarray:
+        """``merge_words``, with only the first of equal words taking part in the rounds."""
+        counts, edges = words.counts, words.bounds * words.values.itemsize
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.values)]
+        spelt = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+        # Words are numbered as they first appear, so a new one raises the highest number so far.
+        numbers = spelt.dictionary_encode().indices.to_numpy()
+        is_first = changes(np.maximum.accumulate(numbers))
+        distinct = Ragged(words.values[np.repeat(is_first, counts)], bounds_of(counts[is_first]))
+        shifts = np.repeat(distinct.bounds[numbers] - words.bounds[:-1], counts)
+        return self.merge_words(distinct)[np.arange(len(shifts)) + shifts]
+
     def merge_long_word(self, symbols: np.ndarray) -> np.ndarray:
         """``merge_words`` for one word of any length, in linear time.
 

@@ -94,7 +94,7 @@ class Vocabulary:
             is_short = counts <= WINDOW
             in_short = np.repeat(is_short, counts)
             short = Ragged(symbols.values[portion][in_short], bounds_of(counts[is_short]))
-            pieces[portion][in_short] = self.merges.merge_words(short)
+            pieces[portion][in_short] = self.merges.merge_each_once(short)
             for word in first + np.flatnonzero(~is_short):
                 whole = slice(bounds[word], bounds[word + 1])
                 pieces[whole] = self.merges.merge_long_word(symbols.values[whole])

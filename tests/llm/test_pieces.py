@@ -77,6 +77,14 @@ def test_any_vocabulary_merges_as_a_priority_queue_would(longer, repetitions):
     assert table.merge_long_word(symbols).tolist() == at_once.tolist()
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text("eth", min_size=1, max_size=4)))
+def test_equal_words_share_one_merge(vocabulary, words):
+    symbols = vocabulary.characters[[ord(character) for character in "".join(words)]]
+    block, merges = Ragged(symbols, bounds_of([*map(len, words)])), vocabulary.merges
+    assert merges.merge_each_once(block).tolist() == merges.merge_words(block).tolist()
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(TEXTS | st.binary(max_size=12), min_size=1, max_size=6))
 def test_any_block_of_texts_is_encoded_as_by_the_library(vocabulary, library, texts):
