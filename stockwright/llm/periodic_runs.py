@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.frames import per_text, with_fields
-from stockwright.llm.occurrences import Blocks, SuffixIndex
+from stockwright.llm.occurrences import SuffixIndex
 from stockwright.llm.text import changes, spread, steps, wordwise
 
 _RUN_FIELDS = ("start", "length", "period")
@@ -28,27 +28,40 @@ _FOUND = (
 )
 
 
-def _progressions(index: SuffixIndex, blocks: Blocks, nearest: int) -> Iterator[np.ndarray]:
-    """The occurrences that lie from ``nearest`` to under four widths after each block.
+def _progressions(index: SuffixIndex, blocks: np.ndarray, narrowest: int) -> Iterator[np.ndarray]:
+    """The occurrences that lie about two to four widths after each block, or nearer if it is of
+    the ``narrowest`` width. ``blocks`` has rows of starts, widths and both ends of their ranges.
 
     Gives rows of the block's start, its width, the distance of a progression's first member, the
     distance under which its members lie, and its step, which is 0 if it has no second member.
     """
-    width, starts, ranges = blocks
-    least, limit = starts + nearest, np.minimum(starts + 4 * width - 1, index.positions.beyond)
-    while len(starts):
-        first = index.positions.successors(ranges, least)
+    starts, widths = blocks[:2]
+    least = starts + np.where(widths == narrowest, 1, 2 * widths - 1)
+    limit = np.minimum(starts + 4 * widths - 1, index.positions.beyond)
+    while len(limit):
+        first = index.positions.successors(blocks[2:], least)
         near = first < limit
-        starts, ranges, first, limit = starts[near], ranges[:, near], first[near], limit[near]
-        if not len(starts):
+        blocks, first, limit = blocks.compress(near, axis=1), first[near], limit[near]
+        if not len(limit):
             return
-        second = index.positions.successors(ranges, first + 1)
-        end = np.minimum(first + width, limit)
+        starts, widths = blocks[:2]
+        second = index.positions.successors(blocks[2:], first + 1)
+        end = np.minimum(first + widths, limit)
         step = np.where(second < end, second - first, 0)
-        yield np.stack([starts, np.full(len(starts), width), first - starts, end - starts, step])
+        yield np.stack([starts, widths, first - starts, end - starts, step])
         least = np.maximum(second, end)
         more = least < limit
-        starts, ranges, least, limit = starts[more], ranges[:, more], least[more], limit[more]
+        blocks, least, limit = blocks.compress(more, axis=1), least[more], limit[more]
+
+
+def _repeated_blocks(index: SuffixIndex, narrowest: int) -> np.ndarray:
+    """The blocks of all widths in one array, so that they share each walk down the tree."""
+    by_width = (
+        np.vstack([starts, np.full_like(starts, width), ranges])
+        for width, starts, ranges in index.blocks
+        if width >= narrowest
+    )
+    return np.hstack([np.empty((4, 0), np.int32), *by_width])
 
 
 def _candidates(index: SuffixIndex, progressions: np.ndarray) -> np.ndarray:
@@ -89,16 +102,13 @@ def maximal_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     index = SuffixIndex(np.concatenate([[-1], symbols, [-2]]))
     # At least half a run matches itself a period later, which leaves room for a block this wide.
     narrowest = 1 << max(((min_length + 1) // 2 + 1).bit_length() - 2, 0)
-    found = [np.empty((3, 0), np.int64)]
-    for width, starts, ranges in index.blocks[narrowest.bit_length() - 1 :]:
-        nearest = 1 if width == narrowest else 2 * width - 1
-        for first, last in steps(len(starts), weight=8):
-            some = Blocks(width, starts[first:last].astype(np.int64), ranges[:, first:last])
-            for progressions in _progressions(index, some, nearest):
-                at, period = _candidates(index, progressions)
-                start, end = index.extent(at, period)
-                long_enough = end - start >= np.maximum(2 * period, min_length)
-                found.append(_distinct(np.stack([start - 1, end - 1, period])[:, long_enough]))
+    blocks, found = _repeated_blocks(index, narrowest), [np.empty((3, 0), np.int64)]
+    for first, last in steps(blocks.shape[1], weight=32):
+        for progressions in _progressions(index, blocks[:, first:last].astype(np.int64), narrowest):
+            at, period = _candidates(index, progressions)
+            start, end = index.extent(at, period)
+            long_enough = end - start >= np.maximum(2 * period, min_length)
+            found.append(_distinct(np.stack([start - 1, end - 1, period])[:, long_enough]))
     runs = _distinct(np.hstack(found))
     return runs[:, np.lexsort((runs[2], runs[0]))]
 
