@@ -205,9 +205,13 @@ def workbook_cell_faults(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def folder_cell_faults(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Publish ``Cell_Faults`` for a folder with a subfolder per kind, without importing it."""
-    faults = cell_faults(scan_workbooks(read_uploads(spark, folder)))
-    return publish({"Cell_Faults": faults}, output_dir)["Cell_Faults"]
+    """Write ``Cell_Faults`` for a folder with a subfolder per kind, without importing it.
+
+    An earlier list in the output folder fails the job rather than being replaced.
+    """
+    table = f"{output_dir}/Cell_Faults"
+    cell_faults(scan_workbooks(read_uploads(spark, folder))).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def _depot_findings(published: Callable[[str], DataFrame]) -> DataFrame:
