@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import finite
+from stockwright.operators.copies import gather_copies
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column, its nulls and non-finite values, beside the table's rows and repeated rows.
 
-    One scan serves all figures: equal rows are counted together, and then weighted by that count.
+    One grouping serves all figures: equal rows are counted together, then weighted by that count.
     """
 
     def rows_where(condition: str) -> str:
@@ -28,7 +29,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         for name, kind in df.dtypes
     ]
     return (
-        df.groupBy(*df.columns)
+        gather_copies(df, df.count())
+        .groupBy(*df.columns)
         .agg(F.expr("count(*) AS _copies"))
         .selectExpr(f"array({', '.join(per_column)}) AS columns")
         .selectExpr("inline(columns)")
