@@ -87,6 +87,25 @@ def test_rare_and_frequent_items_meet_in_bulk_and_ordinary_baskets(spark, as_if_
     assert_rows(baskets.pair_support(members, 0, 5)["item_a", "item_b", "baskets"], expected)
 
 
+@pytest.mark.parametrize("listed_items", [5, 1000])
+def test_hopeless_pairs_are_dropped_before_they_are_stored(spark, monkeypatch, listed_items):
+    handed_on, join = [], cooccurrence.join_both_items
+
+    def record(pairs, *arguments):
+        handed_on.extend(pairs.collect())
+        return join(pairs, *arguments)
+
+    monkeypatch.setattr(cooccurrence, "join_both_items", record)
+    monkeypatch.setattr(cooccurrence, "_MAX_LISTED_ITEMS", listed_items, raising=False)
+    bulk = [["a", "b", *(f"{order}-{n}" for n in range(40))] for order in range(4)]
+    chance = [[f"0-{n}", f"1-{n}", f"2-{n}"] for n in range(40)]
+    members = members_of(spark, [*bulk, *chance, "ab", *[["a", "3-0"]] * 4])
+    ordinary, in_bulk = cooccurrence.split_by_size(members)
+    counts = cooccurrence.combine_counts(cooccurrence.ordinary_tallies(ordinary), in_bulk, 5)
+    assert_rows(counts, [("a", "b", 5), ("3-0", "a", 5)])
+    assert len(handed_on) == 2
+
+
 def test_partners_are_ranked_by_exact_fractions(spark):
     # As doubles, all but the first of these shares of the partner's baskets are equal.
     big = 10**15
