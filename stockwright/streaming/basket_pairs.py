@@ -8,31 +8,49 @@ from pyspark.sql import functions as F
 from stockwright.operators.baskets import MIN_SHARED_BASKETS
 from stockwright.operators.cooccurrence import (
     BULK_SIZE,
+    IS_ORDINARY,
     PAIR,
     combine_counts,
+    listed_members,
+    listed_tallies,
     ordinary_tallies,
     split_by_size,
     sum_by_pair,
 )
-from stockwright.operators.skew import join_lookup
+from stockwright.operators.copies import gather_copies
+from stockwright.operators.skew import in_pieces, join_lookup
 from stockwright.sources.storage import materialize
 from stockwright.streaming.job import StreamJob, batch_job
 from stockwright.streaming.stored_table import StoredTable, latest_by
 
 _MEMBERS = "txn_id string, item string"
 _COUNTS = "item_a string, item_b string, baskets bigint"
+# Up to this many stored members per line of a batch, reading them all costs less than lookups.
+_MEMBERS_PER_BROAD_LINE = 8
 
 
-def _touched_baskets(stored: StoredTable, lines: DataFrame) -> DataFrame:
-    """All members of the receipts in ``lines``, flagged ``fresh``, ``is_bulk`` and ``was_bulk``."""
-    arrived = lines.filter("item IS NOT NULL").selectExpr("txn_id", "item", "true AS fresh")
-    known = stored.matching(arrived.select("txn_id"))
-    members = materialize(
-        known.selectExpr("txn_id", "item", "false AS fresh")
-        .unionByName(arrived)
-        .groupBy("txn_id", "item")
+def _touched_baskets(known: DataFrame, arrived: DataFrame, rows: int) -> DataFrame:
+    """Like ``item_lists`` for the receipts that may have grown, and their ``known`` items."""
+    lines = known.withColumn("fresh", F.lit(False)).union(arrived.withColumn("fresh", F.lit(True)))
+    parted, keys = in_pieces(lines, "txn_id", "item")
+    return (
+        gather_copies(parted, rows, *keys)
+        .groupBy("txn_id", "_piece", "item")
         .agg(F.expr("every(fresh) AS fresh"))
+        .groupBy("txn_id", "_piece")
+        .agg(
+            F.expr("sort_array(collect_list(item)) AS items"),
+            F.expr("sort_array(collect_list(IF(fresh, NULL, item))) AS known"),
+        )
+        .filter("size(items) > size(known) OR _piece IS NOT NULL")
     )
+
+
+def _large_members(touched: DataFrame) -> DataFrame:
+    """The members of long or parted lists, flagged ``fresh``, ``is_bulk`` and ``was_bulk``."""
+    sides = "stack(2, true, array_except(items, known), false, known) AS (fresh, side)"
+    large = touched.filter(f"NOT {IS_ORDINARY}").selectExpr("txn_id", sides)
+    members = materialize(large.selectExpr("txn_id", "explode(side) AS item", "fresh"))
     sizes = members.groupBy("txn_id").agg(
         F.expr(f"count(*) > {BULK_SIZE} AS is_bulk"),
         F.expr(f"count_if(NOT fresh) > {BULK_SIZE} AS was_bulk"),
@@ -40,6 +58,15 @@ def _touched_baskets(stored: StoredTable, lines: DataFrame) -> DataFrame:
     return join_lookup(members, sizes.filter("is_bulk"), "txn_id", "item", "left").fillna(False)
 
 
+def _tally_changes(ordinary: DataFrame, large: DataFrame) -> DataFrame:
+    """What the touched receipts contribute now, less what they contributed before."""
+    now = listed_tallies(ordinary).union(ordinary_tallies(large.filter("NOT is_bulk")))
+    before = listed_tallies(ordinary.selectExpr("known AS items")).union(
+        ordinary_tallies(large.filter("NOT fresh AND NOT was_bulk"))
+    )
+    return sum_by_pair(now.union(before.selectExpr(*PAIR, "-baskets"))).filter("baskets != 0")
+
+
 def basket_pairs(
     basket_lines: DataFrame, folder: str, min_baskets: int = MIN_SHARED_BASKETS
 ) -> StreamJob:
@@ -48,7 +75,8 @@ def basket_pairs(
     Ordinary baskets are tallied once: a batch adds what the receipts it touches contribute now and
     takes back what they contributed before. Bulk baskets are never tallied. Their members are kept
     apart and combined with the tallies for the items that the batch touched. Of all these tables, a
-    batch reads only what belongs to its own receipts and their items.
+    batch reads only what belongs to its own receipts and their items. A broad batch, with an eighth
+    as many lines as there are members or more, touches most items, and so reads the tables whole.
     """
     spark = basket_lines.sparkSession
     members = StoredTable(spark, f"{folder}/members", _MEMBERS, key="txn_id")
@@ -56,22 +84,35 @@ def basket_pairs(
     tallies = StoredTable(spark, f"{folder}/tallies", _COUNTS, sum_by_pair, key="item_a")
     pairs = StoredTable(spark, f"{folder}/table", _COUNTS, latest_by(*PAIR))
 
-    def apply(lines: DataFrame, batch_id: int) -> None:
-        touched = _touched_baskets(members, lines)
-        now = ordinary_tallies(touched.filter("NOT is_bulk"))
-        before = ordinary_tallies(touched.filter("NOT fresh AND NOT was_bulk"))
-        change = sum_by_pair(now.unionByName(before.selectExpr(*PAIR, "-baskets AS baskets")))
-        tallies.commit(change.filter("baskets != 0"), batch_id)
-        bulk.commit(touched.filter("is_bulk AND (fresh OR NOT was_bulk)"), batch_id)
-
-        items = materialize(touched.select("item").distinct())
+    def counts_among(items: DataFrame) -> DataFrame:
         tallied = tallies.matching(items.toDF("item_a"))
         tallied = join_lookup(tallied, items.toDF("item_b"), "item_b", "item_a")
         # Cut down to the touched items, many bulk baskets are of ordinary size.
         few, many = split_by_size(materialize(bulk.matching(items)))
-        counts = combine_counts(tallied.unionByName(ordinary_tallies(few)), many, min_baskets)
+        return combine_counts(tallied.unionByName(ordinary_tallies(few)), many, min_baskets)
+
+    def commit(touched: DataFrame, is_broad: bool, batch_id: int) -> None:
+        large = _large_members(touched)
+        tallies.commit(_tally_changes(touched.filter(IS_ORDINARY), large), batch_id)
+        bulk.commit(large.filter("is_bulk AND (fresh OR NOT was_bulk)"), batch_id)
+        if is_broad:
+            _, many = split_by_size(bulk.read())
+            counts = combine_counts(tallies.unmerged(), many, min_baskets, tallies.committed_rows)
+        else:
+            counts = counts_among(materialize(listed_members(touched).select("item").distinct()))
         pairs.commit(counts, batch_id)
         # Last, so that a batch which is delivered again finds the same lines to be fresh.
-        members.commit(touched.filter("fresh"), batch_id)
+        fresh = touched.selectExpr("txn_id", "array_except(items, known) AS items")
+        members.commit(listed_members(fresh), batch_id)
+
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        arrived, rows = lines.filter("item IS NOT NULL").select("txn_id", "item"), lines.count()
+        is_broad = rows * _MEMBERS_PER_BROAD_LINE >= members.committed_rows
+        known = members.read() if is_broad else materialize(members.matching(arrived[["txn_id"]]))
+        touched = _touched_baskets(known, arrived, rows + known.count()).persist()
+        try:
+            commit(touched, is_broad, batch_id)
+        finally:
+            touched.unpersist()
 
     return batch_job(basket_lines, folder, apply, pairs.read)
