@@ -24,7 +24,7 @@ def test_baskets_are_listed_in_the_tasks_that_drop_repeats(spark, monkeypatch, c
 
 def test_a_giant_receipt_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(copies, "_ROWS_PER_TASK", 20_000)
-    columns = "string(id DIV 300000) AS txn_id", "string(id % 200000) AS item"
+    columns = "IF(id < 300000, 'giant', '') AS txn_id", "string(id % 200000) AS item"
     lines = spark.range(300_000).selectExpr(*columns)
     members = baskets.basket_members(lines)
     assert max(task_sizes(members)) < 100_000
