@@ -96,3 +96,20 @@ def test_layout_and_storage_change_no_tree(spark, examples, tiny_branches, monke
     shares = first.feature_importance(spark).collect()
     assert_rows(second.feature_importance(spark), shares)
     assert sum(row.importance for row in shares) == pytest.approx(1, abs=0.001)
+
+
+def test_groves_share_the_passes_for_their_first_splits(examples, tiny_branches, monkeypatch):
+    def predicted():
+        forest = fit_forest(examples, ["a", "b"], ["zone"], "y", "id", ForestSettings(trees=3))
+        return forest.predict(examples, "p").collect()
+
+    def record(blocks, count, numbers, rules):
+        started.append(numbers)
+        return split_crowded(blocks, count, numbers, rules)
+
+    as_one_grove, started, split_crowded = predicted(), [], branches.split_crowded
+    monkeypatch.setattr(branches, "split_crowded", record)
+    monkeypatch.setattr(trees, "_SHUFFLED_BYTES_PER_GROVE", 1)
+    monkeypatch.setattr(trees, "_GROVES_PER_PASS", 2)
+    assert_rows(predicted(), as_one_grove, tolerance=0)
+    assert started == [[0, 1], [2]]
