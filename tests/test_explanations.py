@@ -115,3 +115,17 @@ def test_distance_and_congestion_matter_on_held_out_shipments(spark, medium_inpu
     assert features.keys() == {*delays.NUMERIC, *delays.CATEGORICAL}
     for name in ("distance_km", "congestion_index"):
         assert features[name].rank <= 4 and features[name].rise_pct > 1
+
+
+def test_a_shuffle_that_leaves_a_row_as_it_was_is_not_predicted(priced, exact_model, monkeypatch):
+    asked, predict = [], type(exact_model).predict
+
+    def record(model, rows, name):
+        asked.append(rows.count())
+        return predict(model, rows, name)
+
+    monkeypatch.setattr(type(exact_model), "predict", record)
+    north = priced.filter("zone = 'north'").withColumn("y", priced.y + 2)
+    ranked = by_key(permutation_importance(exact_model, north, "id", "y"), "feature")
+    assert asked == [3 * north.count()]
+    assert ranked["zone"][1:4] == (north.count(), 2.0, 0.0)
